@@ -1,0 +1,51 @@
+"""Intermediate results, kept in the shared folder so that they outlive any executor."""
+
+import functools
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+@functools.cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """One folder per process, which lasts until the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tillbook-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return _local_folder().name
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing uses yet."""
+    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage with a reliable checkpoint."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Write the rows as a scratch table and read it back.
+
+    Unlike a checkpoint, the table is compressed, has a known size, and lets each reader skip the
+    columns and partitions it does not need.
+    """
+    folder = new_folder(rows.sparkSession, "stage")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
