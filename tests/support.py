@@ -2,13 +2,18 @@
 
 import math
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tillbook.model import EXTRACTED, INCOMING_ROWS
+from tillbook.functions.duckdb_sql import TERMS
+from tillbook.model import EXTRACTED, INCOMING_ROWS, SPECS
 from tillbook.session import build_session
 
 
@@ -19,10 +24,12 @@ def local_session(scratch: Path, **settings: str) -> SparkSession:
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": (
-                f"-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
+                "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+                f" -Dderby.system.home={scratch}"
             ),
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -38,6 +45,40 @@ def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def add_file(folder: Path, name: str, rows: list[dict]) -> None:
+    """Add one Parquet file of rows to a table's extract."""
+    extract = folder / f"{name}.parquet"
+    extract.mkdir(parents=True, exist_ok=True)
+    table = pa.Table.from_pylist(rows, to_arrow_schema(SPECS[name].schema))
+    pq.write_table(table, extract / f"part-{len(list(extract.iterdir())):03d}.parquet")
+
+
+def write_extracts(folder: Path, tables: dict[str, list[dict]], files: int = 1) -> str:
+    """Write each table's rows, dealt out over ``files`` files, and return the folder."""
+    for name, rows in tables.items():
+        for file in range(files):
+            add_file(folder, name, rows[file::files])
+    return str(folder)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Rows as a DataFrame that lives in the JVM, so that no Python worker has to start."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def as_text(result: DataFrame) -> str:
+    """A small result on one line, in its order: values joined by commas, rows by semicolons."""
+    return "; ".join(",".join(map(str, row)) for row in tuples(result))
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan that ran for a result, after adaptive execution has revised it."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def ask_duckdb(folder: str, statement: str) -> pa.Table:
     """The answer to a statement over a folder's extracts."""
     with duckdb.connect() as database:
@@ -54,9 +95,18 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def exact(folder: str, statement: str) -> list[tuple]:
+    """DuckDB's rows for a statement that may use the shared business terms, such as ``sales``."""
+    return tuples(ask_duckdb(folder, f"WITH {TERMS} {statement}"))
+
+
 def in_order(rows: list[tuple]) -> list[tuple]:
     """Rows sorted by their exact columns, nulls first."""
-    return sorted(rows, key=lambda row: [(v is not None, v) for v in row if not isinstance(v, float)])
+
+    def exact_values(row: tuple) -> list:
+        return [(value is not None, value) for value in row if not isinstance(value, float)]
+
+    return sorted(rows, key=exact_values)
 
 
 def _same(found: object, wanted: object) -> bool:

@@ -87,7 +87,8 @@ def product_affinity_groups(
     """
     members = basket_members(Tables.of(spark, source))
     either = F.expr("baskets_a + baskets_b - shared")
-    links = supported_pairs(members, min_shared).where(F.col("shared") * 100 >= either * min_overlap_pct)
+    is_strong = F.col("shared") * 100 >= either * min_overlap_pct
+    links = supported_pairs(members, min_shared).where(is_strong)
     components = connected_components(links.selectExpr("item_a AS a", "item_b AS b"))
     sized = lookup(components, components.groupBy("component").count(), "component")
     return (

@@ -57,7 +57,7 @@ def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def customer_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """Every buyer's fifth, from 1 to 5, on recency, frequency and spend. Equal values score alike."""
+    """Every buyer's fifth, 1 to 5, on recency, frequency and spend. Equal values score alike."""
     totals = facts.buyer_totals(Tables.of(spark, source))
     buyers = materialize(totals.withColumn("net_revenue", cents("net")).drop("net"))
     measures = {
@@ -72,6 +72,7 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each month's first-time buyers who complete an order in each later month."""
     orders = Tables.of(spark, source)["sales_orders"].where(facts.has_status(facts.COMPLETED))
     months_since = month_number("month") - month_number("cohort_month")
+    cohort = Window.partitionBy("cohort_month")
     return (
         orders.select("customer_id", month_of("order_date").alias("month"))
         .dropna()
@@ -79,7 +80,7 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", F.max("active_customers").over(cohort))
         .withColumn("retention_pct", percent("active_customers", "cohort_size"))
     )
 

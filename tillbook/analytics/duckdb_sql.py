@@ -4,7 +4,8 @@ from tillbook.functions.duckdb_sql import MONTH, NET, TERMS, cents, percent, rat
 
 _REVENUE = f"{cents('sum(net)')} AS net_revenue"
 _MARGIN = "sum(net - quantity * unit_cost)"
-_COSTED = "JOIN products USING (product_id) JOIN categories USING (category_id) WHERE unit_cost IS NOT NULL"
+_COSTED = """
+JOIN products USING (product_id) JOIN categories USING (category_id) WHERE unit_cost IS NOT NULL"""
 
 TOTAL_NET_REVENUE = f"WITH {TERMS} SELECT {_REVENUE} FROM sales"
 
@@ -114,7 +115,8 @@ earned AS (
     WHERE store_id IS NOT NULL AND month IS NOT NULL GROUP BY ALL
 ),
 calendar AS (
-    SELECT store_id, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+    SELECT store_id,
+           unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
     FROM earned GROUP BY 1
 ),
 months AS (
@@ -161,7 +163,8 @@ FROM names QUALIFY place <= 10
 PRODUCT_ABC_CLASSES = f"""
 WITH {TERMS},
 ranked AS (
-    SELECT *, row_number() OVER best AS place, sum(net) OVER best AS so_far, sum(net) OVER () AS whole
+    SELECT *, row_number() OVER best AS place, sum(net) OVER best AS so_far,
+           sum(net) OVER () AS whole
     FROM (SELECT product_id, sum(net) AS net FROM sales GROUP BY 1)
     WHERE product_id IS NOT NULL AND net > 0
     WINDOW best AS (ORDER BY net DESC, product_id)
@@ -189,7 +192,9 @@ FROM sellers
 
 STORE_SCORECARD = f"""
 WITH {TERMS},
-trade AS (SELECT store_id, count(DISTINCT order_id) AS orders, sum(net) AS net FROM sales GROUP BY 1),
+trade AS (
+    SELECT store_id, count(DISTINCT order_id) AS orders, sum(net) AS net FROM sales GROUP BY 1
+),
 given_back AS (
     SELECT store_id, sum(amount) AS refunded
     FROM all_refunds JOIN all_orders USING (order_id) GROUP BY 1
@@ -309,7 +314,8 @@ FROM amounts
 RESTOCK_PRIORITIES = f"""
 WITH {TERMS},
 demand AS (
-    SELECT store_id, product_id, sum(quantity) AS units FROM completed JOIN all_lines USING (order_id)
+    SELECT store_id, product_id, sum(quantity) AS units
+    FROM completed JOIN all_lines USING (order_id)
     WHERE quantity > 0 AND DATE '2025-12-31' - order_date BETWEEN 0 AND 89 GROUP BY ALL
 ),
 low AS (
@@ -328,7 +334,8 @@ IDLE_STOCK_VALUE = f"""
 WITH {TERMS},
 last_sales AS (
     SELECT store_id, product_id, max(order_date) AS last_sold
-    FROM completed JOIN all_lines USING (order_id) WHERE order_date <= DATE '2025-12-31' GROUP BY ALL
+    FROM completed JOIN all_lines USING (order_id)
+    WHERE order_date <= DATE '2025-12-31' GROUP BY ALL
 )
 SELECT store_id, product_id, on_hand, last_sold, {cents("on_hand * unit_cost")} AS stock_value
 FROM stock LEFT JOIN last_sales USING (store_id, product_id) LEFT JOIN products USING (product_id)
@@ -431,7 +438,7 @@ credits AS (
 )
 SELECT campaign_id, count(DISTINCT order_id) AS order_count,
        {cents("coalesce(sum(net), 0)")} AS net_revenue,
-       CASE WHEN budget > 0 THEN {ratio("coalesce(sum(net), 0)", "budget")} END AS revenue_per_budget
+       if(budget > 0, {ratio("coalesce(sum(net), 0)", "budget")}, NULL) AS revenue_per_budget
 FROM campaigns LEFT JOIN (credits JOIN sales USING (order_id)) USING (campaign_id)
 GROUP BY campaign_id, budget
 """
@@ -443,7 +450,8 @@ counted AS (
            count(DISTINCT customer_id) FILTER (order_date BETWEEN starts_on AND ends_on)
                AS buyers_during,
            count(DISTINCT customer_id)
-               FILTER (starts_on - order_date BETWEEN 1 AND ends_on - starts_on + 1) AS buyers_before
+               FILTER (starts_on - order_date BETWEEN 1 AND ends_on - starts_on + 1)
+               AS buyers_before
     FROM reached JOIN campaigns USING (campaign_id) LEFT JOIN completed USING (customer_id)
     WHERE ends_on >= starts_on GROUP BY ALL
 )
@@ -463,7 +471,8 @@ pairs AS (
     SELECT x.product_id AS a, y.product_id AS b, count(*) AS shared,
            sx.support AS with_a, sy.support AS with_b
     FROM members x JOIN members y ON x.order_id = y.order_id AND x.product_id < y.product_id
-    JOIN supports sx ON sx.product_id = x.product_id JOIN supports sy ON sy.product_id = y.product_id
+    JOIN supports sx ON sx.product_id = x.product_id
+    JOIN supports sy ON sy.product_id = y.product_id
     GROUP BY ALL HAVING count(*) >= 3
 )"""
 
@@ -481,7 +490,8 @@ holdings(order_id, ids) AS (
     UNION ALL
     SELECT order_id, list_append(ids, product_id) FROM holdings JOIN members USING (order_id)
     WHERE product_id > ids[-1]
-    QUALIFY count(*) OVER (PARTITION BY ids, product_id) >= (SELECT greatest(5, n / 1000) FROM everything)
+    QUALIFY count(*) OVER (PARTITION BY ids, product_id)
+        >= (SELECT greatest(5, n / 1000) FROM everything)
 )
 SELECT array_to_string(ids, ',') AS product_ids, len(ids)::INT AS set_size, count(*) AS basket_count
 FROM holdings WHERE len(ids) > 1 GROUP BY ids

@@ -34,8 +34,9 @@ def margin_after_refunds(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables.of(spark, source)
     sold = facts.product_totals(facts.sales(tables, facts.SOLD))
+    orders = facts.orders(tables, facts.SOLD)
     refunded = (
-        lookup(facts.paid_refunds(tables), facts.orders(tables, facts.SOLD), "order_id", "left_semi")
+        lookup(facts.paid_refunds(tables), orders, "order_id", "left_semi")
         .groupBy("product_id")
         .agg(F.sum("amount").alias("amount"))
     )

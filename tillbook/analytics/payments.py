@@ -15,10 +15,11 @@ def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     show as ``unknown_order``.
     """
     tables = Tables.of(spark, source)
+    due = or_zero(F.when(facts.has_status(facts.SOLD), F.col("net")))
     owed = (
         tables.distinct("sales_orders")
         .join(facts.line_totals(tables), "order_id", "left")
-        .select("order_id", or_zero(F.when(facts.has_status(facts.SOLD), F.col("net"))).alias("due"))
+        .select("order_id", due.alias("due"))
     )
     paid = (
         tables.distinct("payments", facts.filled("order_id"))

@@ -133,7 +133,7 @@ def top_products_by_store(spark: SparkSession, source: Source, size: int = 10) -
 
 
 def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank all earning products, and class those that bring the first 80, next 15 and last 5 percent.
+    """Rank all earning products, and class them by the first 80, next 15 and last 5 percent.
 
     The product that crosses a boundary still belongs to the better class.
     """
@@ -160,7 +160,7 @@ def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def employee_sales_ranking(spark: SparkSession, source: Source) -> DataFrame:
-    """Each store's sellers by monthly revenue, with their share and discounts. Ties share a place."""
+    """Each store's sellers by monthly revenue, with share and discounts. Ties share a place."""
     attributable = facts.filled("store_id", "employee_id", "order_date")
     sellers = (
         facts.order_totals(Tables.of(spark, source), where=attributable)
@@ -173,7 +173,11 @@ def employee_sales_ranking(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     ranked = over_ordered_groups(
-        sellers, ["store_id", "month"], [F.desc("net_revenue")], place=rank(), whole=group_sum("net")
+        sellers,
+        group=["store_id", "month"],
+        order=[F.desc("net_revenue")],
+        place=rank(),
+        whole=group_sum("net"),
     )
     share = percent("net", "whole").alias("share_pct")
     return ranked.select(*sellers.columns, share, F.col("place").cast("int")).drop("net")

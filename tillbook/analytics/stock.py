@@ -17,7 +17,7 @@ _SHELF = ["store_id", "product_id"]
 
 
 def restock_priorities(spark: SparkSession, source: Source, today: date = YEAR_END) -> DataFrame:
-    """Each store's low-stock products, by how soon the last 90 days' pace of sales would empty them.
+    """Each store's low-stock products, by how soon the last 90 days' sales would empty them.
 
     Products that did not sell come last, the largest shortfall first.
     """
@@ -76,7 +76,9 @@ def stock_transfer_plan(spark: SparkSession, source: Source) -> DataFrame:
     is then one transfer, so stores are never paired off. A window holds one row per store.
     """
     tables = Tables.of(spark, source)
-    uneven = facts.current_stock(tables).where("least(on_hand, min_stock) >= 0 AND on_hand != min_stock")
+    uneven = facts.current_stock(tables).where(
+        "on_hand >= 0 AND min_stock >= 0 AND on_hand != min_stock"
+    )
     stock = lookup(uneven, tables["stores"].select("store_id", "region").dropna(), "store_id")
     gives = F.col("on_hand") > F.col("min_stock")
     amount = F.abs(F.col("on_hand") - F.col("min_stock"))

@@ -9,7 +9,7 @@ from tillbook.model import Field, TableSpec
 NET = "quantity::DECIMAL(18,0) * unit_price::DECIMAL(20,2) * (1 - discount_pct * 0.01)"
 MONTH = "date_trunc('month', order_date)::DATE"
 
-# Common table expressions for the business terms. DuckDB skips those that a statement leaves unused.
+# Common table expressions for the business terms. DuckDB skips those that go unused.
 TERMS = f"""
 all_orders AS (SELECT DISTINCT * FROM sales_orders),
 all_lines AS (SELECT DISTINCT * FROM order_lines),
@@ -67,7 +67,7 @@ def given(field: Field) -> str:
 def text_of(field: Field) -> str:
     """A field's text in a record, or its default if it is omitted."""
     text = f"(doc ->> '{field.name}')"
-    return f"(CASE WHEN {given(field)} THEN {text} ELSE '{field.default}' END)" if field.default else text
+    return f"if({given(field)}, {text}, '{field.default}')" if field.default else text
 
 
 def value_of(field: Field) -> str:

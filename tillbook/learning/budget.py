@@ -1,9 +1,10 @@
 """The extra margin that campaigns cause, and a marketing budget that follows it.
 
 Campaigns were not run as experiments, so the effect is a difference in differences. The customers a
-campaign reached are expected to move, from the equally long time before it, in step with the rest
-of their segment; what they bring in beyond that is put down to the campaign. Audiences picked for
-an unusually good or bad spell would bias this, which is why budgets move only within limits.
+campaign alone reached are expected to move, from the equally long time before it, in step with
+those of their segment whom no campaign reached; what they bring in beyond that is put down to the
+campaign. Audiences picked for an unusually good or bad spell would bias this, which is why budgets
+move only within limits.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics import facts
 from tillbook.analytics.campaigns import campaign_periods
+from tillbook.functions.dates import month_number
 from tillbook.functions.money import cents, margin_amount, or_zero
 from tillbook.model import CAMPAIGN_TYPES, SEGMENTS
 from tillbook.operators.joins import lookup
@@ -39,60 +41,109 @@ def _before_and_during() -> list[Column]:
     ]
 
 
-def campaign_effects(tables: Tables) -> DataFrame:
-    """Per campaign and segment: ``contacts``, ``spend``, the ``extra`` margin and its ``variance``.
-
-    Only campaigns with a budget, whose two periods lie within the sales history, can be judged.
-    """
+def _daily_margins(tables: Tables, segments: DataFrame) -> DataFrame:
+    """The ``margin`` of each known customer's purchase days, with their segment."""
     sold = facts.sales(tables, where=facts.filled("customer_id", "order_date"))
-    segments = tables["customers"].select("customer_id", _listed_or_other("segment", SEGMENTS))
-    daily = materialize(
+    return (
         lookup(sold, tables["products"].where(facts.filled("unit_cost")), "product_id")
         .groupBy("customer_id", "order_date")
         .agg(F.sum(margin_amount()).alias("margin"))
         .join(segments, "customer_id")
     )
-    first_day, last_day = daily.agg(F.min("order_date"), F.max("order_date")).first()
-    campaigns = (
-        campaign_periods(tables)
-        .where((F.col("before_from") >= first_day) & (F.col("ends_on") <= last_day))
-        .where("budget > 0")
-        .withColumn("campaign_type", _listed_or_other("campaign_type", CAMPAIGN_TYPES))
+
+
+def _by_month(campaigns: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    months = F.sequence(month_number(first_day), month_number(last_day))
+    return campaigns.withColumn("month", F.explode(months))
+
+
+def _exposures(tables: Tables, measured: DataFrame, running: DataFrame) -> DataFrame:
+    """The customers whom any campaign reached within a measured campaign's two periods.
+
+    ``reached`` marks its own audience, and ``alone`` those of them whom no other campaign reached.
+    """
+    concurrent = (
+        _by_month(measured, "before_from", "ends_on")
+        .join(_by_month(running, "other_from", "other_to"), "month")
+        .where("other_from <= ends_on AND other_to >= before_from")
+        .select("campaign_id", "other_id")
+        .distinct()
     )
-    whole_segments = (
-        campaigns.withColumn("order_date", F.explode(F.sequence("before_from", "ends_on")))
-        .join(daily.groupBy("segment", "order_date").agg(F.sum("margin").alias("margin")), "order_date")
-        .groupBy("campaign_id", "segment")
-        .agg(*_before_and_during())
-        .withColumnsRenamed({"before": "all_before", "during": "all_during"})
+    contacts = facts.contacts(tables).withColumnRenamed("campaign_id", "other_id")
+    is_own = F.col("other_id") == F.col("campaign_id")
+    return (
+        lookup(contacts, concurrent, "other_id")
+        .groupBy("campaign_id", "customer_id")
+        .agg(F.bool_or(is_own).alias("reached"), F.bool_and(is_own).alias("alone"))
     )
-    contacts = lookup(lookup(facts.contacts(tables), campaigns, "campaign_id"), segments, "customer_id")
+
+
+def _audience_sums(exposed: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per campaign and segment, the margins of all exposed customers and of those reached alone."""
     audience = ["campaign_id", "budget", *_CELL]
-    audiences = materialize(
-        lookup(contacts, daily.drop("segment"), "customer_id", "left")
-        .groupBy(*audience, "customer_id")
+
+    def sum_if_alone(amount: str) -> Column:
+        return F.sum(F.when(F.col("alone"), F.expr(amount)))
+
+    return (
+        lookup(exposed, daily.drop("segment"), "customer_id", "left")
+        .groupBy(*audience, "customer_id", "reached", "alone")
         .agg(*_before_and_during())
         .groupBy(*audience)
         .agg(
-            F.count("*").alias("contacts"),
-            F.sum("before").alias("before"),
-            F.sum("during").alias("during"),
-            F.sum((F.col("during") - F.col("before")) ** 2).alias("variance"),
+            F.count_if("reached").alias("contacts"),
+            F.count_if("alone").alias("observed"),
+            F.sum("before").alias("exposed_before"),
+            F.sum("during").alias("exposed_during"),
+            sum_if_alone("before").alias("own_before"),
+            sum_if_alone("during").alias("own_during"),
+            sum_if_alone("pow(during - before, 2)").alias("variance"),
         )
     )
+
+
+def campaign_effects(tables: Tables) -> DataFrame:
+    """Per campaign and segment: ``contacts``, ``spend``, the ``extra`` margin and its ``variance``.
+
+    Only campaigns with a budget, whose two periods lie within the sales history, can be measured.
+    """
+    segments = tables["customers"].select("customer_id", _listed_or_other("segment", SEGMENTS))
+    daily = materialize(_daily_margins(tables, segments))
+    first_day, last_day = map(F.lit, daily.agg(F.min("order_date"), F.max("order_date")).first())
+    campaigns = campaign_periods(tables)
+    measured = campaigns.where(
+        (F.col("before_from") >= first_day) & (F.col("ends_on") <= last_day) & (F.col("budget") > 0)
+    ).withColumn("campaign_type", _listed_or_other("campaign_type", CAMPAIGN_TYPES))
+    running = campaigns.select(
+        F.col("campaign_id").alias("other_id"),
+        F.greatest("starts_on", first_day).alias("other_from"),
+        F.least("ends_on", last_day).alias("other_to"),
+    ).where("other_from <= other_to")
+    exposed = lookup(_exposures(tables, measured, running), measured, "campaign_id")
+    audiences = materialize(_audience_sums(lookup(exposed, segments, "customer_id"), daily))
+    segment_days = daily.groupBy("segment", "order_date").agg(F.sum("margin").alias("margin"))
+    whole_segments = (
+        measured.withColumn("order_date", F.explode(F.sequence("before_from", "ends_on")))
+        .join(segment_days, "order_date")
+        .groupBy("campaign_id", "segment")
+        .agg(*_before_and_during())
+    )
     reach = audiences.groupBy("campaign_id").agg(F.sum("contacts").alias("reach"))
-    rest_before, rest_during = F.expr("all_before - before"), F.expr("all_during - during")
+    rest_before, rest_during = F.expr("before - exposed_before"), F.expr("during - exposed_during")
     drift = F.when(rest_before >= 1, rest_during / rest_before).otherwise(1)
+    extra = F.col("own_during") - F.col("own_before") * drift
+    to_whole_audience = F.col("contacts") / F.col("observed")
     return (
-        audiences.join(whole_segments, ["campaign_id", "segment"])
+        audiences.where("observed > 0")
+        .join(whole_segments, ["campaign_id", "segment"])
         .join(reach, "campaign_id")
         .select(
             "campaign_id",
             *_CELL,
             "contacts",
             F.expr("budget * contacts / reach").alias("spend"),
-            (F.col("during") - F.col("before") * drift).alias("extra"),
-            "variance",
+            (extra * to_whole_audience).alias("extra"),
+            (F.col("variance") * to_whole_audience**2).alias("variance"),
         )
     )
 
@@ -122,7 +173,8 @@ def pooled_returns(effects: DataFrame) -> DataFrame:
     ).first()
     spread = max(spread or 0.0, 0.0)
     trust = or_zero(F.try_divide(F.lit(spread), F.col("standard_error") ** 2 + spread))
-    return cells.withColumn("expected_return", (F.col("measured_return") - overall) * trust + overall)
+    expected = (F.col("measured_return") - overall) * trust + overall
+    return cells.withColumn("expected_return", expected)
 
 
 def reallocate(cells: DataFrame, max_shift_pct: int) -> DataFrame:
@@ -143,10 +195,11 @@ def reallocate(cells: DataFrame, max_shift_pct: int) -> DataFrame:
 def campaign_budget_reallocation(
     spark: SparkSession, source: Source, max_shift_pct: int = 30
 ) -> DataFrame:
-    """Propose how to reassign the judged campaigns' budget among campaign types and segments.
+    """Propose how to reassign the measured campaigns' budget among campaign types and segments.
 
     ``expected_gain`` is the margin that a cell's change of budget should win or lose. Unlisted
     types and segments are pooled as ``other``.
     """
     plan = reallocate(pooled_returns(campaign_effects(Tables.of(spark, source))), max_shift_pct)
-    return plan.withColumn("expected_gain", F.expr("(proposed_budget - current_budget) * expected_return"))
+    gain = F.expr("(proposed_budget - current_budget) * expected_return")
+    return plan.withColumn("expected_gain", gain)

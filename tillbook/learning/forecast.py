@@ -26,7 +26,7 @@ LEVEL_MONTHS = 24
 
 
 def seasonal_trend(totals: Mapping[int, float], months: Iterable[int]) -> dict[int, float]:
-    """Fit steady growth times a factor per season to positive totals, and evaluate it at ``months``.
+    """Fit steady growth times a factor per season to positive totals; evaluate it at ``months``.
 
     Months are running numbers. This is least squares on the logarithms: growth is learned only from
     comparing a season with itself in other years. A season that was never seen counts as average.

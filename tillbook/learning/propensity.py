@@ -68,7 +68,7 @@ def _category_risks(bought: DataFrame) -> DataFrame:
 def order_return_model(
     spark: SparkSession, source: Source, target: str | None = None, split: date = HOLDOUT_FROM
 ) -> DataFrame:
-    """Learn from orders before ``split`` which come back, by channel, segment and categories bought."""
+    """Learn from orders before ``split`` which come back, by channel, segment and categories."""
     tables = Tables.of(spark, source)
     orders = facts.orders(tables, facts.SOLD, facts.filled("order_date"))
     orders = materialize(

@@ -1,8 +1,9 @@
 """Products that a customer has not bought yet, but is likely to.
 
-A product scores its share of all baskets, plus what each product the customer did buy adds to the
+A product scores its share of all buyers, plus what each product the customer did buy adds to the
 chance of finding it in a basket. Customers are never paired with the whole assortment: a product
-that nothing adds to can only win on popularity, and the most popular unbought ones are found exactly.
+that nothing adds to can only win on popularity, and the most popular unbought ones are found
+exactly.
 """
 
 from datetime import date
@@ -35,7 +36,8 @@ def _purchases(tables: Tables, split: date) -> DataFrame:
     lines = tables["order_lines"].where(facts.filled("product_id"))
     early = F.col("order_date") < split
     bought = lookup(lines, orders, "order_id").groupBy(*_PAIR)
-    return materialize(bought.agg(F.bool_or(early).alias("before"), F.bool_or(~early).alias("after")))
+    periods = [F.bool_or(early).alias("before"), F.bool_or(~early).alias("after")]
+    return materialize(bought.agg(*periods))
 
 
 def _popularity(known: DataFrame, customers: int) -> DataFrame:
@@ -128,7 +130,8 @@ def product_recommendations(
             "score", F.round(F.col("share") + F.col("gain"), 9)
         )
         best = top_per_group(scored, ["customer_id"], [F.desc("score"), "rank"], size)
-        ours = change.replace("recommendations", best.select("customer_id", "place", "product_id", "score"))
+        best = best.select("customer_id", "place", "product_id", "score")
+        ours = change.replace("recommendations", best)
         later = purchases.where("after").select(*_PAIR)
         report_quality(change, _against_baseline(ours, baseline, later))
     return store.read("recommendations")

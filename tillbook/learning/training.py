@@ -1,4 +1,4 @@
-"""Steps that the learning jobs share: fitting, storing and judging a model."""
+"""Steps that the learning jobs share: fitting, storing and testing a model."""
 
 import logging
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from tillbook.operators.joins import union_all
 from tillbook.sources.store import Change, Store
 from tillbook.sources.workspace import materialize
 
-# Models learn from the time before this day, and are judged on the time from it on.
+# Models learn from the time before this day, and are tested on the time from it on.
 HOLDOUT_FROM = date(2025, 7, 1)
 # Hashing fixes the model's size, and takes unseen values and nulls in its stride.
 HASHED_FEATURES = 2048
@@ -57,7 +57,7 @@ def _classifier_quality(scores: DataFrame, label: str) -> DataFrame:
 def learn_and_score(
     store: Store, examples: DataFrame, keys: Sequence[str], label: str
 ) -> DataFrame:
-    """Fit a logistic regression, store it, and score the ``held_out`` examples with the stored copy.
+    """Fit a logistic regression, store it, and score the ``held_out`` examples with that copy.
 
     All columns but the keys, the boolean label and ``held_out`` are features. The store gets
     ``model``, ``scores`` and ``quality`` together; the scores are returned.

@@ -309,6 +309,8 @@ MODEL = {
         CAMPAIGN_CONTACTS,
     )
 }
+# Master data is extracted with each key once. Other extracts may repeat a row.
+MASTER_DATA = (STORES, CUSTOMERS, CATEGORIES, PRODUCTS, CAMPAIGNS)
 # Employees and suppliers normally come through the change feed alone.
 FEED_ONLY = (EMPLOYEES, SUPPLIERS)
 EXTRACTED = tuple(spec for spec in MODEL.values() if spec not in FEED_ONLY)

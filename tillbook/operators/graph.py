@@ -15,7 +15,7 @@ ITERATIONS_PER_CHECKPOINT = 5
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge twice, as ``node`` and ``neighbour``, with its other columns."""
-    ends = F.inline(F.expr("array(struct(a AS node, b AS neighbour), struct(b AS node, a AS neighbour))"))
+    ends = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour")
     return edges.select(ends, *(name for name in edges.columns if name not in ("a", "b")))
 
 
@@ -30,12 +30,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node ``b``, and its lower neighbours ``a``, to the lowest of those."""
     lowest = edges.groupBy("b").agg(F.min("a").alias("lowest"))
-    return lookup(edges, lowest, "b").selectExpr("lowest AS a", "if(a = lowest, b, a) AS b").distinct()
+    relinked = lookup(edges, lowest, "b").selectExpr("lowest AS a", "if(a = lowest, b, a) AS b")
+    return relinked.distinct()
 
 
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
-    nodes = both_ways(edges).groupBy("node").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("links"))
+    around = both_ways(edges).groupBy("node")
+    nodes = around.agg(F.min("neighbour").alias("lowest"), F.count("*").alias("links"))
     return nodes.where("lowest < node AND links > 1").isEmpty()
 
 

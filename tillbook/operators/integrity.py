@@ -57,7 +57,9 @@ def repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def rows_of_repeated_keys(rows: DataFrame, spec: TableSpec, repeated: DataFrame | None = None) -> DataFrame:
+def rows_of_repeated_keys(
+    rows: DataFrame, spec: TableSpec, repeated: DataFrame | None = None
+) -> DataFrame:
     """All rows of each repeated key, the first one too. ``repeated`` saves finding them again."""
     repeated = repeated_keys(rows, spec) if repeated is None else repeated
     sharing = lookup(rows, repeated.select(*spec.key), spec.key, "left_semi")
@@ -96,8 +98,16 @@ def classify(rows: DataFrame, spec: TableSpec, parent_ids: Mapping[str, DataFram
     ``loaded``. If it came more than once, a second entry counts its ``copies``.
     """
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_times"))
-    variants = distinct.groupBy(*spec.key).agg(F.count_if(F.col("_times") > 0).alias("_variants"))
-    checked = lookup(distinct, variants.where("_variants > 1"), spec.key, "left")
+    # Counting through _times, and reading the key from an aggregate, leaves the optimizer nothing
+    # to prune or push down on this side, so both uses of the distinct rows share one shuffle.
+    contested = (
+        distinct.groupBy(*spec.key)
+        .agg(F.count_if(F.col("_times") > 0), *map(F.max, spec.key))
+        .drop(*spec.key)
+        .toDF("_variants", *spec.key)
+        .where("_variants > 1")
+    )
+    checked = lookup(distinct, contested, spec.key, "left")
     checked = with_missing_parent(checked, spec, parent_ids).withColumns(
         {
             "_value": F.when(F.col("unreadable") != "", TYPE_RULE).otherwise(

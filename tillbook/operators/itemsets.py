@@ -26,7 +26,7 @@ def _extend(rows: DataFrame) -> DataFrame:
 
 
 def frequent_itemsets(members: DataFrame, at_least: int) -> DataFrame:
-    """All sorted sets of two or more ``items`` held by ``at_least`` baskets, counted in ``baskets``.
+    """All sorted sets of two or more ``items`` that ``at_least`` so many ``baskets`` hold.
 
     ``members`` holds distinct ``basket`` and ``item`` ids. Only frequent items are gathered into
     lists, and there can be no more of them than ``members`` has rows divided by ``at_least``.

@@ -140,7 +140,8 @@ def grades(rows: DataFrame, measures: Mapping[str, Column], best: int) -> dict[s
     of each grade is collected, so grading the rows takes neither a sort nor a join.
     """
     values = rows.select(*(value.alias(name) for name, value in measures.items()))
-    counts = values.unpivot([], list(measures), "measure", "value").groupBy("measure", "value").count()
+    stacked = values.unpivot([], list(measures), "measure", "value")
+    counts = stacked.groupBy("measure", "value").count()
     counted = over_ordered_groups(
         counts, ["measure"], ["value"], up_to=running_sum("count"), everyone=group_sum("count")
     )

@@ -24,7 +24,7 @@ MOST_HELD_BACK = 2
 def tiled_pairs(
     rows: DataFrame, group: Sequence[str], item: str, size: Column, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Pair the rows of each group of ``size`` rows, as structs ``a`` and ``b`` with rising ``item``.
+    """Pair the rows of each group of ``size`` rows, as structs ``a`` and ``b`` by rising ``item``.
 
     Rows are hashed into blocks of about ``tile_size``, and the join runs on pairs of blocks.
     """
@@ -38,7 +38,7 @@ def tiled_pairs(
 
 
 def shared_baskets(members: DataFrame, at_least: int) -> DataFrame:
-    """The pairs ``item_a < item_b`` in ``at_least`` baskets together, and that number as ``shared``.
+    """The pairs ``item_a < item_b`` that have ``at_least`` so many ``shared`` baskets.
 
     ``members`` holds distinct ``basket`` and ``item`` ids with the ``basket_size``. It is read
     several times, so it should be materialized.

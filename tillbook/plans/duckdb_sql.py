@@ -1,4 +1,4 @@
-"""What the loads, merges and the report must return, in DuckDB SQL for the tests to compare with."""
+"""What the loads, merges and report must return, in DuckDB SQL for the tests to compare with."""
 
 from tillbook.analytics import duckdb_sql as analytics
 from tillbook.functions.duckdb_sql import (
@@ -20,14 +20,14 @@ def _any(conditions: list[str]) -> str:
     return " OR ".join(f"({condition})" for condition in conditions) or "false"
 
 
-def _judged_extract(spec: TableSpec) -> str:
+def _screened_extract(spec: TableSpec) -> str:
     orphaned = [
         f"{field.name} NOT IN (SELECT {field.name} FROM valid_{field.parent})"
         for field in spec.foreign_keys
         if MODEL[field.parent] in EXTRACTED
     ]
     return f"""
-    judged_{spec.name} AS MATERIALIZED (
+    screened_{spec.name} AS MATERIALIZED (
         SELECT *, CASE
             WHEN {_any([f"NOT ({rule.condition})" for rule in spec.rules()])} THEN 'bad_value'
             WHEN count(*) OVER (PARTITION BY {", ".join(spec.key)}) > 1 THEN 'bad_key'
@@ -35,10 +35,12 @@ def _judged_extract(spec: TableSpec) -> str:
             ELSE 'loaded' END AS verdict
         FROM (SELECT DISTINCT * FROM {spec.name})
     ),
-    valid_{spec.name} AS (SELECT * EXCLUDE (verdict) FROM judged_{spec.name} WHERE verdict = 'loaded')"""
+    valid_{spec.name} AS (
+        SELECT * EXCLUDE (verdict) FROM screened_{spec.name} WHERE verdict = 'loaded'
+    )"""
 
 
-VALID_ROWS = ",".join(map(_judged_extract, EXTRACTED))
+VALID_ROWS = ",".join(map(_screened_extract, EXTRACTED))
 
 LOAD_ACCOUNTS = f"WITH {VALID_ROWS} " + _UNION.join(
     f"""SELECT '{spec.name}' AS table_name, (SELECT count(*) FROM {spec.name}) AS rows_read,
@@ -47,7 +49,7 @@ LOAD_ACCOUNTS = f"WITH {VALID_ROWS} " + _UNION.join(
                count(*) FILTER (verdict = 'bad_key') AS bad_key,
                count(*) FILTER (verdict = 'orphan') AS orphan,
                count(*) FILTER (verdict = 'loaded') AS loaded
-        FROM judged_{spec.name}"""
+        FROM screened_{spec.name}"""
     for spec in EXTRACTED
 )
 
@@ -101,7 +103,7 @@ PUBLISHED_FIGURES = _UNION.join(
 )
 
 
-def _judged_records(spec: TableSpec) -> str:
+def _screened_records(spec: TableSpec) -> str:
     missing = [
         f"{field.name} IS NULL AND {given(field) if field.name == spec.serial_key else 'true'}"
         for field in spec.fields
@@ -113,7 +115,7 @@ def _judged_records(spec: TableSpec) -> str:
         for field in spec.foreign_keys
     ]
     return f"""
-    judged_{spec.name} AS MATERIALIZED (
+    screened_{spec.name} AS MATERIALIZED (
         SELECT record_id, table_name, {spec.key[0]} AS id, CASE
             WHEN doc IS NULL THEN 'malformed'
             WHEN unreadable THEN 'unreadable'
@@ -124,16 +126,16 @@ def _judged_records(spec: TableSpec) -> str:
         FROM {feed_rows(spec)}
     ),
     known_{spec.name} AS (
-        SELECT id FROM judged_{spec.name} WHERE verdict = 'accepted'
+        SELECT id FROM screened_{spec.name} WHERE verdict = 'accepted'
         {f"UNION SELECT {spec.key[0]} FROM {spec.name}" if spec in EXTRACTED else ""}
     )"""
 
 
 RECORD_VERDICTS = f"""
-WITH {RECORDS}, {",".join(map(_judged_records, MODEL.values()))},
-judged AS ({_UNION.join(f"SELECT record_id, verdict FROM judged_{name}" for name in MODEL)})
+WITH {RECORDS}, {",".join(map(_screened_records, MODEL.values()))},
+screened AS ({_UNION.join(f"SELECT record_id, verdict FROM screened_{name}" for name in MODEL)})
 SELECT record_id, table_name, coalesce(verdict, 'unknown_table') AS verdict
-FROM records LEFT JOIN judged USING (record_id)
+FROM records LEFT JOIN screened USING (record_id)
 """
 
 _ORDER_CHANGES = f"""{TERMS}, {RECORDS},
@@ -152,7 +154,8 @@ SELECT order_id, customer_id, employee_id, store_id, order_date, status, channel
 FROM changes
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, record_id DESC) = 1
 UNION ALL
-SELECT * EXCLUDE (received_at), 'kept', received_at FROM all_orders ANTI JOIN changes USING (order_id)
+SELECT * EXCLUDE (received_at), 'kept', received_at
+FROM all_orders ANTI JOIN changes USING (order_id)
 """
 
 MERGED_INVENTORY = f"""
@@ -198,7 +201,8 @@ WITH {TERMS},
 placed AS (
     SELECT 'sales_orders' AS table_name, {MONTH} AS month, status, order_id FROM all_orders
     UNION ALL
-    SELECT 'order_lines', {MONTH}, status, order_id FROM all_lines LEFT JOIN all_orders USING (order_id)
+    SELECT 'order_lines', {MONTH}, status, order_id
+    FROM all_lines LEFT JOIN all_orders USING (order_id)
     UNION ALL
     SELECT 'refunds', date_trunc('month', refund_date)::DATE, status, order_id
     FROM all_refunds LEFT JOIN all_orders USING (order_id)

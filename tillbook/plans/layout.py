@@ -132,8 +132,9 @@ def write_clustered(
 def wide_sales(tables: Tables) -> DataFrame:
     """Every completed or returned sale with its names and exact amounts; null for unknown ids."""
     orders = facts.orders(tables, facts.SOLD)
-    orders = lookup(orders, tables["stores"].selectExpr("store_id", "name AS store"), "store_id", "left")
-    orders = lookup(orders, tables["customers"].select("customer_id", "segment"), "customer_id", "left")
+    stores = tables["stores"].selectExpr("store_id", "name AS store")
+    segments = tables["customers"].select("customer_id", "segment")
+    orders = lookup(lookup(orders, stores, "store_id", "left"), segments, "customer_id", "left")
     categories = tables["categories"].withColumnRenamed("name", "category")
     products = tables["products"].withColumnRenamed("name", "product")
     products = lookup(products, categories, "category_id", "left")

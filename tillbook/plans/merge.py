@@ -21,12 +21,14 @@ from tillbook.sources.workspace import materialize
 
 def _usable_changes(change: Change, tables: Tables, spec: TableSpec) -> DataFrame:
     """A table's accepted records. The skipped ones are set aside as part of ``change``."""
-    judged = materialize(feed.judge(feed.read_feed(tables, spec), spec))
-    change.replace(f"quarantine/{spec.name}_changes", feed.rejected(judged))
-    return feed.accepted(judged, spec)
+    screened = materialize(feed.screen(feed.read_feed(tables, spec), spec))
+    change.replace(f"quarantine/{spec.name}_changes", feed.rejected(screened))
+    return feed.accepted(screened, spec)
 
 
-def _merge(change: Change, spec: TableSpec, seed: DataFrame | None, winners: DataFrame) -> DataFrame:
+def _merge(
+    change: Change, spec: TableSpec, seed: DataFrame | None, winners: DataFrame
+) -> DataFrame:
     """Merge into the stored table, which starts as ``seed``; return it with each row's action."""
     first_time = spec.name not in change
     before = seed if first_time else change.read(spec.name)

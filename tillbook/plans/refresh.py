@@ -19,7 +19,7 @@ def _arrived_before(instant: str) -> Column:
 
 
 def _just_after_last_arrival(tables: Tables) -> str | None:
-    arrivals = union_all(tables[name].select("received_at") for name in ("sales_orders", "order_lines"))
+    arrivals = union_all([tables["sales_orders"], tables["order_lines"]])
     return arrivals.selectExpr("string(max(received_at) + INTERVAL 1 MICROSECOND)").first()[0]
 
 
@@ -58,7 +58,7 @@ def advance_monthly_revenue(
         until = max(since, until, key=datetime.fromisoformat)
     gained = facts.monthly_totals(_gained_sales(tables, since, until))
     stored = store.read(TABLE) if TABLE in store else gained.limit(0)
-    amounts = [stored.selectExpr("month", "net AS before"), gained.selectExpr("month", "net AS gain")]
+    amounts = [stored.selectExpr("month", "net AS before"), gained.withColumnRenamed("net", "gain")]
     months = (
         union_all(amounts)
         .groupBy("month")

@@ -65,7 +65,8 @@ def conform_feed_types(spark: SparkSession, source: Source, target: str | None =
             change.replace(spec.name, typed.select(*spec.columns, *feed.RECORD_ORDER))
 
         concurrently(spark, deliver, MODEL.values())
-        aside = records.join(faulty, "record_id", "left_semi").union(records.where("fields IS NULL"))
+        malformed = records.where("fields IS NULL")
+        aside = records.join(faulty, "record_id", "left_semi").unionByName(malformed)
         change.replace("quarantine/incoming_rows", aside.select(*INCOMING_ROWS.columns))
     return values
 

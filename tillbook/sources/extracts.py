@@ -59,7 +59,7 @@ def _verify_footers(spark: SparkSession, paths: list[str], spec: TableSpec) -> N
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
         # The files disagree on a type. Halving the list leads to one that can be named.
-        files = [unquote(uri) for uri in spark.read.schema(spec.schema).parquet(*paths).inputFiles()]
+        files = list(map(unquote, spark.read.schema(spec.schema).parquet(*paths).inputFiles()))
         _verify_footers(spark, files[: len(files) // 2], spec)
         _verify_footers(spark, files[len(files) // 2 :], spec)
         return

@@ -26,7 +26,7 @@ def is_for(*specs: TableSpec) -> Column:
 
 
 def is_accepted() -> Column:
-    """Whether a judged record has no fault."""
+    """Whether a screened record has no fault."""
     return F.col("verdict") == ACCEPTED
 
 
@@ -56,15 +56,16 @@ def read_feed(tables: Tables, *specs: TableSpec) -> DataFrame:
 
 
 def typed_rows(decoded: DataFrame, spec: TableSpec) -> DataFrame:
-    """A table's records with its declared columns, defaults for omitted ones, and ``unreadable``."""
+    """A table's records with its declared columns, defaults where omitted, and ``unreadable``."""
     texts = {field.name: F.col("fields")[field.name] for field in spec.fields}
     for field in spec.fields:
         if field.default:
-            texts[field.name] = F.when(omits(field.name), field.default).otherwise(texts[field.name])
+            default = F.when(omits(field.name), field.default)
+            texts[field.name] = default.otherwise(texts[field.name])
     return convert(decoded.where(is_for(spec)).withColumns(texts), spec.fields)
 
 
-def judge(decoded: DataFrame, spec: TableSpec, keyless_allowed: bool = False) -> DataFrame:
+def screen(decoded: DataFrame, spec: TableSpec, keyless_allowed: bool = False) -> DataFrame:
     """A table's records with its declared columns and the first ``verdict`` that fits.
 
     The verdicts are ``malformed``, ``unreadable``, ``missing_value``, ``bad_value`` and
@@ -88,17 +89,17 @@ def judge(decoded: DataFrame, spec: TableSpec, keyless_allowed: bool = False) ->
     return typed_rows(decoded, spec).select(*columns)
 
 
-def accepted(judged: DataFrame, spec: TableSpec) -> DataFrame:
+def accepted(screened: DataFrame, spec: TableSpec) -> DataFrame:
     """The typed rows of the accepted records, with ``changed_at`` and ``record_id``."""
-    return judged.where(is_accepted()).select(*spec.columns, *RECORD_ORDER)
+    return screened.where(is_accepted()).select(*spec.columns, *RECORD_ORDER)
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(screened: DataFrame) -> DataFrame:
     """The other records as they came, with their verdict."""
-    return judged.where(~is_accepted()).select(*INCOMING_ROWS.columns, "verdict")
+    return screened.where(~is_accepted()).select(*INCOMING_ROWS.columns, "verdict")
 
 
 def feed_table(tables: Tables, spec: TableSpec) -> DataFrame:
     """A table built from the feed alone: the newest accepted record of each key."""
-    versions = accepted(judge(read_feed(tables, spec), spec), spec)
+    versions = accepted(screen(read_feed(tables, spec), spec), spec)
     return latest(versions, spec.key, RECORD_ORDER).select(*spec.columns)

@@ -50,6 +50,20 @@ class Store:
         """The Parquet folders and files that hold a table now, for readers outside this library."""
         return [f"{self.path}/{path}" for path in self.tables[name]["paths"]]
 
+    def superseded(self) -> list[str]:
+        """The tables' folders that nothing current lies in, for a retention job to clear.
+
+        Ask only while no job is writing, since folders of an unfinished change are listed too.
+        """
+        in_use = {
+            part
+            for entry in self.tables.values()
+            for path in entry["paths"]
+            for part in path.split("/")
+        }
+        homes = [Location(self.spark, f"{self.path}/{_TABLES}/{name}") for name in self.tables]
+        return [f"{home}/{name}" for home in homes for name in home.names() if name not in in_use]
+
     def read(self, name: str) -> DataFrame:
         """A table's rows. Later changes to the store do not affect the returned DataFrame."""
         return self.open(self.tables[name])
@@ -119,7 +133,7 @@ class Change:
         rejects: str,
         append: bool = False,
     ) -> None:
-        """In one pass, put the accepted rows' ``columns`` in ``table`` and the rest in ``rejects``."""
+        """In one pass, put the accepted rows' ``columns`` in ``table``, the rest in ``rejects``."""
         folder = _new_folder(table)
         marked = rows.withColumn("accepted", accepted.eqNullSafe(True))
         marked.write.partitionBy("accepted").parquet(f"{self._store.path}/{folder}")

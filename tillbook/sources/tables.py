@@ -6,7 +6,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillbook.model import SPECS
+from tillbook.model import MASTER_DATA, SPECS
 from tillbook.sources.extracts import extract_path, read_table
 from tillbook.sources.files import Location
 from tillbook.sources.store import Store
@@ -68,9 +68,9 @@ class Tables:
         Rows that share an id are copies, so the id alone decides and unused columns are still
         pruned. Rows that share a two-column key may differ.
         """
-        if self.unique_keys:
-            return rows
         spec = SPECS[name]
+        if self.unique_keys or spec in MASTER_DATA:
+            return rows
         return rows.dropDuplicates(spec.key) if spec.serial_key else rows.distinct()
 
 

@@ -21,14 +21,15 @@ STOCK_COUNTS = dataclasses.replace(
 )
 
 
-def _merge_customers(change: Change, judged: DataFrame) -> None:
+def _merge_customers(change: Change, screened: DataFrame) -> None:
     """Let each record compete with the stored row, so that an older one never overwrites it."""
-    updates = feed.accepted(judged, CUSTOMERS).withColumnRenamed("changed_at", "updated_at")
+    updates = feed.accepted(screened, CUSTOMERS).withColumnRenamed("changed_at", "updated_at")
     ids = updates.select("customer_id").distinct()
     stored = change.read("customers").join(ids, "customer_id", "left_semi")
-    winners = materialize(latest(updates.unionByName(stored), CUSTOMERS.key, ["updated_at", "record_id"]))
+    versions = updates.unionByName(stored)
+    winners = materialize(latest(versions, CUSTOMERS.key, ["updated_at", "record_id"]))
     change.replace_keys("customers", winners.select("customer_id"), winners)
-    change.append("quarantine/customers_changes", feed.rejected(judged))
+    change.append("quarantine/customers_changes", feed.rejected(screened))
 
 
 def stream_customer_upsert(
@@ -40,18 +41,22 @@ def stream_customer_upsert(
     """
     job = StreamJob(spark, source, target, pace)
     if "customers" not in job.store:
-        unchanged = ["CAST(NULL AS timestamp_ntz) AS updated_at", "CAST(NULL AS bigint) AS record_id"]
+        seed = Tables.of(spark, source)["customers"].selectExpr(
+            "*", "CAST(NULL AS timestamp_ntz) AS updated_at", "CAST(NULL AS bigint) AS record_id"
+        )
         with job.store.change() as change:
-            change.replace("customers", Tables.of(spark, source)["customers"].selectExpr("*", *unchanged))
+            change.replace("customers", seed)
     records = feed.decode(job.read_once(INCOMING_ROWS, feed.is_for(CUSTOMERS)))
-    store = job.run(feed.judge(records, CUSTOMERS), _merge_customers)
+    store = job.run(feed.screen(records, CUSTOMERS), _merge_customers)
     return store.read("customers").drop("record_id")
 
 
 def stock_alerts(counts: DataFrame) -> DataFrame:
-    """The distinct counts at which a product's stock in a store turns ``low`` or has ``recovered``."""
+    """The counts at which a product's stock in a store turns ``low`` or has ``recovered``."""
     states = counts.withColumn("alert", F.expr("if(on_hand < min_stock, 'low', 'recovered')"))
-    compared = over_ordered_groups(states, INVENTORY.key, feed.RECORD_ORDER, before=previous("alert"))
+    compared = over_ordered_groups(
+        states, INVENTORY.key, feed.RECORD_ORDER, before=previous("alert")
+    )
     return compared.where("alert != coalesce(before, 'recovered')").drop("before")
 
 
@@ -80,7 +85,7 @@ def stream_low_stock_alerts(
     """
     job = StreamJob(spark, source, target, pace)
     records = feed.decode(job.read_once(INCOMING_ROWS, feed.is_for(INVENTORY)))
-    counts = feed.accepted(feed.judge(records, STOCK_COUNTS), STOCK_COUNTS).select(
+    counts = feed.accepted(feed.screen(records, STOCK_COUNTS), STOCK_COUNTS).select(
         "record_id", *INVENTORY.key, "changed_at", "on_hand", "min_stock"
     )
     return job.run(counts, _correct_alerts).read("stock_alerts")

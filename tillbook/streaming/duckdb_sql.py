@@ -1,4 +1,4 @@
-"""Where the streams must end up, in DuckDB SQL over the whole input, for the tests to compare with."""
+"""Where the streams must end up, in DuckDB SQL over their whole input, for the tests."""
 
 from tillbook.functions.duckdb_sql import RECORDS, TERMS, cents, feed_rows, percent
 from tillbook.model import CUSTOMERS, INVENTORY
@@ -48,7 +48,7 @@ WITH {TERMS}
 SELECT order_id, store_id, received_at FROM completed o
 WHERE NOT EXISTS (
     FROM payments p WHERE p.order_id = o.order_id AND amount > 0
-    AND p.received_at BETWEEN o.received_at - INTERVAL 168 HOUR AND o.received_at + INTERVAL 168 HOUR
+    AND abs(date_diff('microsecond', o.received_at, p.received_at)) <= 168 * 3600 * 1000000::BIGINT
 )
 """
 
@@ -70,7 +70,9 @@ changes AS (
     FROM {feed_rows(CUSTOMERS)}
     WHERE customer_id IS NOT NULL AND name IS NOT NULL AND city IS NOT NULL
       AND registered_on IS NOT NULL AND segment IN ('VIP', 'regular', 'new')
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, record_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY changed_at DESC, record_id DESC
+    ) = 1
 )
 SELECT * FROM changes UNION ALL SELECT *, NULL FROM customers ANTI JOIN changes USING (customer_id)
 """

@@ -14,12 +14,13 @@ from tillbook.streaming.runner import Pace, StreamJob, stored_or_empty, with_sto
 def stream_order_arrivals(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``order_arrivals`` current: each store's orders by day of arrival, and how late they were.
+    """Keep ``order_arrivals`` current: each store's orders by day of arrival, and their delays.
 
     Orders dated in an earlier month change figures that may have been reported already.
     """
     job = StreamJob(spark, source, target, pace)
     delay = F.datediff("arrival_date", "order_date")
+    from_earlier_month = F.col("order_date") < month_of("arrival_date")
     arrivals = (
         job.read_once(SALES_ORDERS)
         .withColumn("arrival_date", F.col("received_at").cast("date"))
@@ -27,7 +28,7 @@ def stream_order_arrivals(
         .agg(
             F.count("*").alias("order_count"),
             F.count_if(delay > 0).alias("late_orders"),
-            F.count_if(F.col("order_date") < month_of("arrival_date")).alias("earlier_month_orders"),
+            F.count_if(from_earlier_month).alias("earlier_month_orders"),
             F.max(delay).alias("max_delay_days"),
         )
     )

@@ -72,10 +72,10 @@ def stream_top_products(
         sold = lookup(lines, within_id_range(orders, lines, "order_id"), "order_id")
         gained = materialize(name_totals(tables, sold, "month"))
         months = gained.select("month").distinct()
-        earlier = stored_or_empty(change, "name_totals", like=gained).join(months, "month", "left_semi")
+        earlier = stored_or_empty(change, "name_totals", like=gained)
+        amounts = gained.unionByName(earlier.join(months, "month", "left_semi"))
         # Sorting keeps a month's totals in few files, which is all that its next batch rewrites.
-        totals = _summed(gained.unionByName(earlier), "month", "product").orderBy("month", "product")
-        totals = materialize(totals)
+        totals = materialize(_summed(amounts, "month", "product").orderBy("month", "product"))
         change.replace_keys("name_totals", months, totals)
         change.replace_keys("top_products", months, best_selling_names(totals, "month", size))
 

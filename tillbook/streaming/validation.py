@@ -13,17 +13,18 @@ from tillbook.streaming.runner import Pace, StreamJob
 QUARANTINE = "quarantine/order_lines"
 
 
-def judge_lines(tables: Tables, lines: DataFrame) -> DataFrame:
+def screen_lines(tables: Tables, lines: DataFrame) -> DataFrame:
     """The lines with the first ``verdict`` that fits. Their parents need only exist."""
     orders = within_id_range(tables.distinct("sales_orders"), lines, "order_id")
     parent_ids = {
         "sales_orders": orders.select("order_id"),
         "products": tables["products"].select("product_id"),
     }
+    order_rule = parent_rule(ORDER_LINES.field("order_id"))
     verdict = (
         F.when(first_broken(ORDER_LINES.rules(RuleKind.REQUIRED)).isNotNull(), "missing_value")
         .when(first_broken(ORDER_LINES.rules(RuleKind.RANGE)).isNotNull(), "out_of_range")
-        .when(F.col("missing_parent") == parent_rule(ORDER_LINES.field("order_id")), "unknown_order")
+        .when(F.col("missing_parent") == order_rule, "unknown_order")
         .when(F.isnotnull("missing_parent"), "unknown_product")
         .otherwise("accepted")
     )
@@ -42,7 +43,7 @@ def stream_validate_lines(
 
     def sort_out(change: Change, lines: DataFrame) -> None:
         change.split(
-            judge_lines(tables, lines),
+            screen_lines(tables, lines),
             F.col("verdict") == "accepted",
             table=ORDER_LINES.name,
             columns=lines.columns,
