@@ -31,8 +31,19 @@ def spoiled(tmp_path_factory):
     return write_extracts(tmp_path_factory.mktemp("spoiled"), tables)
 
 
-def test_a_strict_load_names_the_broken_rules_and_writes_nothing(spark, shop, spoiled, tmp_path):
-    counts = dict(tuples(load_tables(spark, shop, str(tmp_path))))
+@pytest.fixture(scope="module")
+def unrelated(tmp_path_factory):
+    """The small shop with two different orders of one id, and a payment without an order."""
+    tables = small_shop()
+    tables["sales_orders"].append(valid_row("sales_orders", order_id=1))
+    tables["payments"].append(valid_row("payments", payment_id=2, order_id=99))
+    return write_extracts(tmp_path_factory.mktemp("unrelated"), tables)
+
+
+def test_a_strict_load_is_all_or_nothing(spark, spoiled, unrelated, tmp_path):
+    doubled = {name: rows * 2 for name, rows in small_shop().items()}
+    source = write_extracts(tmp_path / "doubled", doubled)
+    counts = dict(tuples(load_tables(spark, source, str(tmp_path))))
     assert counts == {spec.name: len(small_shop()[spec.name]) for spec in EXTRACTED}
     before = files_below(tmp_path)
     with pytest.raises(LoadRejected, match="customers: segment IN") as refusal:
@@ -40,7 +51,13 @@ def test_a_strict_load_names_the_broken_rules_and_writes_nothing(spark, shop, sp
     assert refusal.value.findings == {
         ("customers", "segment IN ('VIP', 'regular', 'new')"): 1,
         ("inventory", "on_hand >= 0"): 1,
-        ("inventory", "UNIQUE (product_id, store_id)"): 1,
+    }
+    # Keys and parents are checked once every row is sound on its own.
+    with pytest.raises(LoadRejected) as refusal:
+        load_tables(spark, unrelated, str(tmp_path))
+    assert refusal.value.findings == {
+        ("sales_orders", "UNIQUE (order_id)"): 1,
+        ("payments", "order_id IN sales_orders"): 1,
     }
     assert files_below(tmp_path) == before
     assert as_text(total_net_revenue(spark, str(tmp_path))) == "821.30"

@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +29,12 @@ def _fit(buyers: DataFrame, clusters: int) -> PipelineModel:
         ]
     ).fit(buyers)
     scaled = scaling.transform(buyers)
-    starts = [
-        KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_id")
-        for seed in SEEDS
-    ]
-    fits = concurrently(buyers.sparkSession, lambda start: start.fit(scaled), starts)
+
+    def fit_from(seed: int) -> KMeansModel:
+        means = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_id")
+        return means.fit(scaled)
+
+    fits = concurrently(buyers.sparkSession, fit_from, SEEDS).values()
     return PipelineModel([*scaling.stages, min(fits, key=lambda fit: fit.summary.trainingCost)])
 
 

@@ -70,7 +70,7 @@ def learn_and_score(
     pipeline = Pipeline(
         stages=[
             FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES),
-            LogisticRegression(labelCol=label, regParam=0.001, maxIter=50),
+            LogisticRegression(labelCol=label, regParam=0.001, maxIter=50, tol=1e-4),
         ]
     )
     with store.change() as change:

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.model import Field, Rule, TableSpec
+from tillbook.model import MODEL, Field, Rule, TableSpec
 from tillbook.operators.joins import lookup
+from tillbook.sources.workspace import stage
 
 TYPE_RULE = "values fit their types"
 
@@ -46,24 +47,39 @@ def violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def _value_fault(spec: TableSpec) -> Column:
+    return F.when(F.col("unreadable") != "", TYPE_RULE).otherwise(first_broken(spec.rules()))
+
+
+def bad_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The prepared rows that are unreadable or break a rule on their own, by the first such."""
+    return rows.withColumn("rule", _value_fault(spec)).dropna(subset="rule")
+
+
 def repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The keys that several rows hold: ``row_count`` rows, of which ``variants`` are distinct."""
-    return (
-        rows.groupBy(*rows.columns)
-        .count()
-        .groupBy(*spec.key)
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
-        .where("row_count > 1")
-    )
+    """The keys that several rows hold, in a scratch table. Only the keys are shuffled.
+
+    Few keys repeat as a rule, and a written table's size tells Spark whether it may broadcast them.
+    """
+    return stage(rows.groupBy(*spec.key).count().where("count > 1").drop("count"))
 
 
-def rows_of_repeated_keys(
-    rows: DataFrame, spec: TableSpec, repeated: DataFrame | None = None
-) -> DataFrame:
-    """All rows of each repeated key, the first one too. ``repeated`` saves finding them again."""
-    repeated = repeated_keys(rows, spec) if repeated is None else repeated
-    sharing = lookup(rows, repeated.select(*spec.key), spec.key, "left_semi")
-    return sharing.withColumn("rule", F.lit(key_rule(spec)))
+def rows_sharing_keys(rows: DataFrame, spec: TableSpec, repeated: DataFrame) -> DataFrame:
+    """All rows of each of the :func:`repeated_keys`, the first one too."""
+    return lookup(rows, repeated, spec.key, "left_semi").withColumn("rule", F.lit(key_rule(spec)))
+
+
+def key_variants(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each key's ``row_count``, and how many distinct ``variants`` there are among those rows."""
+    distinct = rows.groupBy(*rows.columns).count()
+    counts = [F.sum("count").alias("row_count"), F.count("*").alias("variants")]
+    return distinct.groupBy(*spec.key).agg(*counts)
+
+
+def conflicting_keys(rows: DataFrame, spec: TableSpec, repeated: DataFrame) -> DataFrame:
+    """Those of the :func:`repeated_keys` whose rows differ."""
+    keys = key_variants(rows_sharing_keys(rows, spec, repeated), spec)
+    return keys.where("variants > 1").withColumn("rule", F.lit(key_rule(spec)))
 
 
 def orphans(rows: DataFrame, field: Field, parent_ids: DataFrame) -> DataFrame:
@@ -74,55 +90,56 @@ def orphans(rows: DataFrame, field: Field, parent_ids: DataFrame) -> DataFrame:
 
 
 def with_missing_parent(
-    rows: DataFrame, spec: TableSpec, parent_ids: Mapping[str, DataFrame]
+    rows: DataFrame, spec: TableSpec, parent_ids: Mapping[TableSpec, DataFrame]
 ) -> DataFrame:
     """Add ``missing_parent``, the rule of the first foreign key that does not resolve, or null.
 
-    ``parent_ids`` maps table names to their distinct ids. Other parents are not looked up.
+    ``parent_ids`` maps tables to their distinct ids. Other parents are not looked up.
     """
     rows = rows.withColumn("missing_parent", F.lit(None).cast("string"))
     for field in spec.foreign_keys:
-        if field.parent in parent_ids:
-            known = parent_ids[field.parent].toDF(field.name).withColumn("_found", F.lit(True))
+        if (ids := parent_ids.get(MODEL[field.parent])) is not None:
+            known = ids.toDF(field.name).withColumn("_found", F.lit(True))
             missing = F.coalesce("missing_parent", F.when(F.isnull("_found"), parent_rule(field)))
             rows = lookup(rows, known, field.name, "left")
             rows = rows.withColumn("missing_parent", missing).drop("_found")
     return rows
 
 
-def classify(rows: DataFrame, spec: TableSpec, parent_ids: Mapping[str, DataFrame]) -> DataFrame:
-    """Account for every prepared row with a ``verdict``, its ``rule`` and a ``row_count``.
+def distinct_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each distinct row with its number of ``copies``, and whether its key is ``contested``.
+
+    Only the rows of repeated keys are compared with each other; the rest pass through in order.
+    """
+    repeated = repeated_keys(rows, spec)
+    alone = rows.withColumns({"copies": F.lit(0).cast("bigint"), "contested": F.lit(False)})
+    if repeated.isEmpty():
+        return alone
+    sharing = stage(rows_sharing_keys(rows, spec, repeated).groupBy(*rows.columns).count())
+    keys = sharing.groupBy(*spec.key).agg((F.count("*") > 1).alias("contested"))
+    counted = lookup(sharing, keys, spec.key).withColumn("copies", F.col("count") - 1)
+    return lookup(alone, repeated, spec.key, "left_anti").unionByName(counted.drop("count"))
+
+
+def classify(
+    rows: DataFrame, spec: TableSpec, parent_ids: Mapping[TableSpec, DataFrame]
+) -> DataFrame:
+    """Account for prepared :func:`distinct_rows` with ``verdict``, ``rule`` and ``row_count``.
 
     Each distinct row gets the first verdict that fits: ``bad_value`` if it breaks a rule on its
     own, ``bad_key`` if a different row has its key, ``orphan`` if a parent is missing, or else
     ``loaded``. If it came more than once, a second entry counts its ``copies``.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_times"))
-    # Counting through _times, and reading the key from an aggregate, leaves the optimizer nothing
-    # to prune or push down on this side, so both uses of the distinct rows share one shuffle.
-    contested = (
-        distinct.groupBy(*spec.key)
-        .agg(F.count_if(F.col("_times") > 0), *map(F.max, spec.key))
-        .drop(*spec.key)
-        .toDF("_variants", *spec.key)
-        .where("_variants > 1")
-    )
-    checked = lookup(distinct, contested, spec.key, "left")
-    checked = with_missing_parent(checked, spec, parent_ids).withColumns(
-        {
-            "_value": F.when(F.col("unreadable") != "", TYPE_RULE).otherwise(
-                first_broken(spec.rules())
-            ),
-            "_key": F.when(F.isnotnull("_variants"), key_rule(spec)),
-        }
-    )
-    entries = """inline(array(
-        named_struct(
-            'verdict', CASE WHEN _value IS NOT NULL THEN 'bad_value'
-                            WHEN _key IS NOT NULL THEN 'bad_key'
-                            WHEN missing_parent IS NOT NULL THEN 'orphan'
-                            ELSE 'loaded' END,
-            'rule', coalesce(_value, _key, missing_parent),
-            'row_count', 1L),
-        named_struct('verdict', 'copies', 'rule', NULL, 'row_count', _times - 1)))"""
-    return checked.selectExpr(*rows.columns, entries).where("row_count > 0")
+    faults = {
+        "bad_value": _value_fault(spec),
+        "bad_key": F.when(F.col("contested"), key_rule(spec)),
+        "orphan": F.col("missing_parent"),
+    }
+    verdict = F.coalesce(*(F.when(F.isnotnull(name), name) for name in faults), F.lit("loaded"))
+    own_entry = (verdict, F.coalesce(*faults), F.lit(1).cast("bigint"))
+    copies_entry = (F.lit("copies"), F.lit(key_rule(spec)), "copies")
+    entries = F.stack(F.lit(2), *own_entry, *copies_entry).alias("verdict", "rule", "row_count")
+    checked = with_missing_parent(rows, spec, parent_ids).withColumns(faults)
+    table_name = F.lit(spec.name).alias("table_name")
+    accounted = checked.select(table_name, *spec.schema.names, "unreadable", entries)
+    return accounted.where("row_count > 0")

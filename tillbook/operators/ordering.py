@@ -92,11 +92,11 @@ def over_ordered_groups(
     The sorted rows are checkpointed right away: slice boundaries come from a sample, and must not
     move between the two passes or after the loss of an executor.
     """
-    sliced = materialize(
-        rows.orderBy(*group, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        )
-    )
+    marks = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    sliced = rows.orderBy(*group, *order).withColumns(marks)
+    if not group:
+        sliced, group = sliced.withColumn("_whole_table", F.lit(True)), ["_whole_table"]
+    sliced = materialize(sliced)
     piece_id = F.struct("_slice", *group).alias("_piece")
     pieces = Window.partitionBy(*group).orderBy("_slice")
     carries = (

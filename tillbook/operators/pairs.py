@@ -33,7 +33,8 @@ def tiled_pairs(
     each = F.explode(F.sequence(F.lit(0), blocks - 1))
     left = rows.select(*group, F.struct("*").alias("a"), own.alias("_row"), each.alias("_column"))
     right = rows.select(*group, F.struct("*").alias("b"), each.alias("_row"), own.alias("_column"))
-    tiles = left.join(right, [*group, "_row", "_column"])
+    # Spark's size estimates overlook the explode, so it must not consider a broadcast here.
+    tiles = left.join(right.hint("merge"), [*group, "_row", "_column"])
     return tiles.where(F.col("a")[item] < F.col("b")[item]).select(*group, "a", "b")
 
 
@@ -43,12 +44,15 @@ def shared_baskets(members: DataFrame, at_least: int) -> DataFrame:
     ``members`` holds distinct ``basket`` and ``item`` ids with the ``basket_size``. It is read
     several times, so it should be materialized.
     """
+    members = members.select("basket", "item", "basket_size")
     is_large = F.col("basket_size") > TILE_SIZE
     large = members.where(is_large)
     largest_first = [F.desc("basket_size"), "basket"]
     held = top_per_group(large, ["item"], largest_first, min(at_least - 1, MOST_HELD_BACK))
-    held = held.select("basket", "item")
-    proposing = members.where(~is_large).unionByName(large.join(held, held.columns, "left_anti"))
+    held = materialize(held.select("basket", "item"))
+    left_over = large.select(*held.columns).join(held, held.columns, "left_anti")
+    new_sizes = left_over.groupBy("basket").agg(F.count("*").alias("basket_size"))
+    proposing = members.where(~is_large).unionByName(lookup(left_over, new_sizes, "basket"))
     proposed = materialize(
         tiled_pairs(proposing, ["basket"], "item", F.col("basket_size"))
         .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.analytics import facts
-from tillbook.functions.money import cents
+from tillbook.functions.money import cents, or_zero
 from tillbook.operators.joins import union_all, within_id_range
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Source, Tables
 
 TABLE = "monthly_revenue"
+RESTATEMENTS = "last_restatements"
 
 
 def _arrived_before(instant: str) -> Column:
@@ -41,6 +42,13 @@ def _gained_sales(tables: Tables, since: str | None, until: str | None) -> DataF
     return of_new_lines.unionByName(_sales_of(tables, new_orders, early_lines))
 
 
+def _restate(stored: DataFrame, gained: DataFrame) -> DataFrame:
+    """The months that gained a sale, with their sum ``before`` and their new ``net``."""
+    earlier = stored.selectExpr("month AS stored_month", "net AS before")
+    both = gained.join(earlier, F.expr("month <=> stored_month"), "left")
+    return both.select("month", "before", (or_zero("before") + F.col("net")).alias("net"))
+
+
 def advance_monthly_revenue(
     spark: SparkSession, source: Source, target: str | None = None, until: str | None = None
 ) -> DataFrame:
@@ -58,24 +66,17 @@ def advance_monthly_revenue(
         until = max(since, until, key=datetime.fromisoformat)
     gained = facts.monthly_totals(_gained_sales(tables, since, until))
     stored = store.read(TABLE) if TABLE in store else gained.limit(0)
-    amounts = [stored.selectExpr("month", "net AS before"), gained.withColumnRenamed("net", "gain")]
-    months = (
-        union_all(amounts)
-        .groupBy("month")
-        .agg(
-            F.sum("before").alias("net_before"),
-            F.sum(F.coalesce("before", "gain")).alias("net"),
-            (F.count("gain") > 0).alias("restated"),
-        )
-    )
     with store.change(covered_until=until) as change:
-        change.replace(TABLE, months)
-    return store.read(TABLE).select(
-        "month",
-        cents("net_before").alias("revenue_before"),
-        cents("net").alias("net_revenue"),
-        "restated",
-    )
+        restated = change.replace(RESTATEMENTS, _restate(stored, gained))
+        same_month = stored["month"].eqNullSafe(restated["month"])
+        untouched = stored.join(restated, same_month, "left_anti")
+        change.replace(TABLE, untouched.unionByName(restated.drop("before")))
+    months = [
+        restated.withColumn("restated", F.lit(True)),
+        untouched.withColumns({"before": F.col("net"), "restated": F.lit(False)}),
+    ]
+    amounts = [cents("before").alias("revenue_before"), cents("net").alias("net_revenue")]
+    return union_all(months).select("month", *amounts, "restated")
 
 
 def refresh_monthly_revenue(

@@ -17,7 +17,6 @@ from tillbook.session import concurrently
 from tillbook.sources import feed
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Source, Tables
-from tillbook.sources.workspace import stage
 
 
 def _rows(tables: Tables, spec: TableSpec) -> DataFrame:
@@ -78,13 +77,14 @@ def check_primary_key(spark: SparkSession, source: Source, target: str | None =
     with Store.at(spark, target).change() as change:
 
         def check(spec: TableSpec) -> DataFrame:
-            repeated = stage(integrity.repeated_keys(tables[spec.name], spec))
-            rows = integrity.rows_of_repeated_keys(tables[spec.name], spec, repeated)
-            change.replace(f"repeated_keys/{spec.name}", rows)
-            return repeated.select(*_whereabouts(spec), "row_count", "variants")
+            rows = tables[spec.name]
+            sharing = integrity.rows_sharing_keys(rows, spec, integrity.repeated_keys(rows, spec))
+            stored = change.replace(f"repeated_keys/{spec.name}", sharing)
+            keys = integrity.key_variants(stored, spec)
+            return keys.select(*_whereabouts(spec), "row_count", "variants")
 
         summaries = concurrently(spark, check, EXTRACTED)
-    return union_all(summaries)
+    return union_all(summaries.values())
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:

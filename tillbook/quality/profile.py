@@ -32,4 +32,4 @@ def profile_extracts(spark: SparkSession, source: str) -> DataFrame:
         columns = profile(read_table(spark, source, spec))
         return columns.select(F.lit(spec.name).alias("table_name"), "*")
 
-    return union_all(concurrently(spark, verified_profile, (*EXTRACTED, INCOMING_ROWS)))
+    return union_all(concurrently(spark, verified_profile, (*EXTRACTED, INCOMING_ROWS)).values())

@@ -23,7 +23,7 @@ SETTINGS = {
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 16
 
 
 def build_session(
@@ -63,11 +63,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
+def concurrently(spark: SparkSession, job: Callable, items: Iterable) -> dict:
     """Submit one Spark job per item side by side, so that small tables don't idle the cluster.
 
-    Results keep the order of the items. A failure is raised once all jobs have ended.
+    Returns each item's result under the item. A failure is raised once all jobs have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in running]
+        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+    return {item: future.result() for item, future in running.items()}

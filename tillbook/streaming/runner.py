@@ -16,7 +16,7 @@ from tillbook.session import adopt, child_session, no_rows
 from tillbook.sources.extracts import extract_path
 from tillbook.sources.files import Location
 from tillbook.sources.store import Change, Store
-from tillbook.sources.workspace import materialize
+from tillbook.sources.workspace import is_local, materialize
 
 _STATE = "spark.sql.streaming.stateStore"
 STREAM_SETTINGS = {
@@ -29,6 +29,14 @@ STREAM_SETTINGS = {
 }
 
 
+def _stream_session(spark: SparkSession) -> SparkSession:
+    defaults = dict(STREAM_SETTINGS)
+    if is_local(spark):
+        # Every partition opens a state store, and streams cannot merge small partitions.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return child_session(spark, defaults)
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a stream is consumed.
@@ -47,7 +55,7 @@ class StreamJob:
     def __init__(self, spark: SparkSession, source: str, target: str | None, pace: Pace):
         self.store = Store.at(spark, target)
         self._spark = spark
-        self._session = child_session(spark, STREAM_SETTINGS)
+        self._session = _stream_session(spark)
         self._source = source
         self._pace = pace
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.model import ORDER_LINES, RuleKind
+from tillbook.model import ORDER_LINES, PRODUCTS, SALES_ORDERS, RuleKind
 from tillbook.operators.integrity import first_broken, parent_rule, with_missing_parent
 from tillbook.operators.joins import within_id_range
 from tillbook.sources.store import Change
@@ -17,8 +17,8 @@ def screen_lines(tables: Tables, lines: DataFrame) -> DataFrame:
     """The lines with the first ``verdict`` that fits. Their parents need only exist."""
     orders = within_id_range(tables.distinct("sales_orders"), lines, "order_id")
     parent_ids = {
-        "sales_orders": orders.select("order_id"),
-        "products": tables["products"].select("product_id"),
+        SALES_ORDERS: orders.select("order_id"),
+        PRODUCTS: tables["products"].select("product_id"),
     }
     order_rule = parent_rule(ORDER_LINES.field("order_id"))
     verdict = (
