@@ -14,6 +14,7 @@ from tillbook.analytics import (
     refunds,
     revenue,
     stock,
+    stores,
 )
 from tillbook.analytics import duckdb_sql as analytics_sql
 from tillbook.learning import discounts
@@ -42,6 +43,7 @@ STATEMENTS = {
     indicators.campaign_efficiency: analytics_sql.CAMPAIGN_EFFICIENCY,
     indicators.campaign_efficiency_budget_once: analytics_sql.CAMPAIGN_EFFICIENCY_BUDGET_ONCE,
     profile.profile_extracts: quality_sql.EXTRACT_PROFILE,
+    merge.upsert_table: plans_sql.MERGED_PRODUCTS,
     merge.upsert_orders: plans_sql.MERGED_ORDERS,
     merge.upsert_inventory: plans_sql.MERGED_INVENTORY,
     layout.write_clustered: plans_sql.CLUSTERED_ROW_COUNTS,
@@ -63,15 +65,18 @@ STATEMENTS = {
     revenue.store_daily_revenue_trend: analytics_sql.STORE_DAILY_REVENUE_TREND,
     revenue.top_products_by_store: analytics_sql.TOP_PRODUCTS_BY_STORE,
     revenue.product_abc_classes: analytics_sql.PRODUCT_ABC_CLASSES,
-    revenue.store_scorecard: analytics_sql.STORE_SCORECARD,
-    revenue.employee_sales_ranking: analytics_sql.EMPLOYEE_SALES_RANKING,
+    stores.store_scorecard: analytics_sql.STORE_SCORECARD,
+    stores.employee_sales_ranking: analytics_sql.EMPLOYEE_SALES_RANKING,
+    stores.store_payroll_productivity: analytics_sql.STORE_PAYROLL_PRODUCTIVITY,
     margins.margin_by_discount: analytics_sql.MARGIN_BY_DISCOUNT,
     margins.margin_after_refunds: analytics_sql.MARGIN_AFTER_REFUNDS,
     refunds.refund_rate_by_order_month: analytics_sql.REFUND_RATE_BY_ORDER_MONTH,
     refunds.supplier_refund_scorecard: analytics_sql.SUPPLIER_REFUND_SCORECARD,
     refunds.refund_audit: analytics_sql.REFUND_AUDIT,
+    payments.payment_method_mix: analytics_sql.PAYMENT_METHOD_MIX,
     payments.payment_reconciliation: analytics_sql.PAYMENT_RECONCILIATION,
     stock.restock_priorities: analytics_sql.RESTOCK_PRIORITIES,
+    stock.supplier_reorder_plan: analytics_sql.SUPPLIER_REORDER_PLAN,
     stock.idle_stock_value: analytics_sql.IDLE_STOCK_VALUE,
     stock.stock_transfer_plan: analytics_sql.STOCK_TRANSFER_PLAN,
     customers.customer_summary: analytics_sql.CUSTOMER_SUMMARY,

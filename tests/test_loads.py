@@ -1,15 +1,17 @@
 """Loads and the report: what they store, and how they behave when stopped and run again."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
-from tests.made_up import small_shop, valid_row
+from tests.made_up import payload_of, record, small_shop, valid_row
 from tests.support import as_text, frame, in_order, tuples, write_extracts
 from tillbook.analytics.indicators import total_net_revenue
 from tillbook.model import EXTRACTED
 from tillbook.plans import markers
 from tillbook.plans.load import LoadRejected, ensure_loaded, load_tables, load_with_quarantine
+from tillbook.plans.merge import upsert_orders
 from tillbook.plans.report import TABLE_NAMES, load_and_publish, publish_report
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Tables
@@ -119,6 +121,9 @@ def test_the_guard_reloads_only_what_is_incomplete(spark, shop, tmp_path, stop_a
         ensure_loaded(spark, shop, target)
     assert files_below(target) == before
 
+    shutil.rmtree(*Store(spark, target).paths("order_lines"))
+    assert as_text(ensure_loaded(spark, shop, target)) == "8,0,True,8,9,1"
+
 
 def test_the_report_is_written_once_unless_overwritten(spark, shop, tmp_path):
     target = str(tmp_path / "report")
@@ -153,7 +158,8 @@ def test_a_resumed_run_skips_the_stages_that_finished(spark, shop, tmp_path, sto
     assert run() == MARGINS
     assert (Store(spark, target).paths("order_lines"), files_below(report)) == (loaded, published)
 
-    with Store(spark, target).change(load_id="a later load"):
-        pass
-    assert run() == MARGINS
-    assert Store(spark, report).notes["published_load"] == "a later load"
+    # A merge into the loaded tables makes the report stale: the Promo order is cancelled.
+    cancelled = payload_of("sales_orders", order_id="8", status="cancelled")
+    feed = {"incoming_rows": [record(1, "sales_orders", cancelled)]}
+    upsert_orders(spark, write_extracts(tmp_path / "feed", feed), target)
+    assert run() == "Home,-13.95,-138.81; Tech,331.25,40.83"

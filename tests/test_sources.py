@@ -15,7 +15,7 @@ from tillbook.session import child_session
 from tillbook.sources import jdbc
 from tillbook.sources.extracts import SchemaMismatch, read_table, verify_each_file
 from tillbook.sources.store import Store
-from tillbook.sources.workspace import new_folder, shared_folder
+from tillbook.workspace import new_folder, shared_folder
 
 
 @pytest.mark.parametrize(

@@ -11,7 +11,7 @@ from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.joins import lookup
 from tillbook.operators.pairs import shared_baskets
 from tillbook.sources.tables import Source, Tables
-from tillbook.sources.workspace import stage
+from tillbook.workspace import stage
 
 
 def basket_members(tables: Tables, orders: DataFrame | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from tillbook.functions.dates import month_number, month_of
 from tillbook.functions.money import cents, or_zero, percent, ratio
 from tillbook.operators.ordering import grades
 from tillbook.sources.tables import Source, Tables
-from tillbook.sources.workspace import materialize
+from tillbook.workspace import materialize
 
 BEST_SCORE = 5
 

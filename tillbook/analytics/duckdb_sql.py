@@ -1,6 +1,16 @@
 """What the analyses must return, stated plainly in DuckDB SQL for the tests to compare with."""
 
-from tillbook.functions.duckdb_sql import MONTH, NET, TERMS, cents, percent, ratio
+from tillbook.functions.duckdb_sql import (
+    MONTH,
+    NET,
+    RECORDS,
+    TERMS,
+    cents,
+    newest_valid,
+    percent,
+    ratio,
+)
+from tillbook.model import EMPLOYEES, SUPPLIERS
 
 _REVENUE = f"{cents('sum(net)')} AS net_revenue"
 _MARGIN = "sum(net - quantity * unit_cost)"
@@ -208,6 +218,21 @@ FROM stores LEFT JOIN trade USING (store_id) LEFT JOIN given_back USING (store_i
      LEFT JOIN low USING (store_id)
 """
 
+STORE_PAYROLL_PRODUCTIVITY = f"""
+WITH {TERMS}, {RECORDS},
+staff AS (SELECT store_id, salary FROM {newest_valid(EMPLOYEES)} WHERE active),
+figures AS (
+    SELECT store_id, count(salary) AS heads, coalesce(sum(salary), 0) AS pay,
+           (SELECT coalesce(sum(net), 0) FROM sales
+            WHERE sales.store_id = stores.store_id AND year(order_date) = 2025) AS net
+    FROM stores LEFT JOIN staff USING (store_id) GROUP BY 1
+)
+SELECT store_id, heads AS active_employees, {cents("pay")} AS payroll,
+       {cents("net")} AS net_revenue, {ratio("net", "heads")} AS revenue_per_employee,
+       {ratio("net", "pay")} AS revenue_per_payroll
+FROM figures
+"""
+
 MARGIN_BY_DISCOUNT = f"""
 WITH {TERMS}
 SELECT department, discount_pct, count(*) AS line_count,
@@ -291,6 +316,17 @@ SELECT refund_id, CASE
 FROM marked LEFT JOIN all_orders o USING (order_id) LEFT JOIN items USING (order_id, product_id)
 """
 
+PAYMENT_METHOD_MIX = f"""
+WITH dated AS (
+    SELECT DISTINCT *, date_trunc('month', paid_on)::DATE AS month FROM payments
+    WHERE paid_on IS NOT NULL AND amount IS NOT NULL
+)
+SELECT month, method, count(*) AS payment_count, {cents("sum(amount)")} AS amount_paid,
+       {percent("sum(amount)", "min(takings)")} AS share_pct
+FROM dated JOIN (SELECT month, sum(amount) AS takings FROM dated GROUP BY 1) USING (month)
+GROUP BY 1, 2
+"""
+
 PAYMENT_RECONCILIATION = f"""
 WITH {TERMS},
 ids AS (SELECT order_id FROM sales_orders UNION SELECT order_id FROM payments),
@@ -330,6 +366,26 @@ SELECT *, row_number() OVER (
 FROM low
 """
 
+SUPPLIER_REORDER_PLAN = f"""
+WITH {TERMS}, {RECORDS},
+held AS (
+    SELECT product_id, sum(greatest(on_hand, 0))::BIGINT AS on_hand,
+           sum(greatest(min_stock, 0))::BIGINT AS min_stock
+    FROM stock GROUP BY 1
+),
+demand AS (
+    SELECT product_id, sum(quantity) AS units FROM completed JOIN all_lines USING (order_id)
+    WHERE quantity > 0 AND DATE '2025-12-31' - order_date BETWEEN 0 AND 89 GROUP BY 1
+)
+SELECT supplier_id, product_id, on_hand, min_stock,
+       ceil(coalesce(units, 0) * lead_time_days / 90)::BIGINT AS lead_time_demand,
+       min_stock + lead_time_demand - on_hand AS order_units,
+       {cents("order_units * unit_cost")} AS order_cost
+FROM held LEFT JOIN demand USING (product_id) JOIN products USING (product_id)
+     JOIN {newest_valid(SUPPLIERS)} USING (supplier_id)
+WHERE order_units > 0
+"""
+
 IDLE_STOCK_VALUE = f"""
 WITH {TERMS},
 last_sales AS (

@@ -10,7 +10,7 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.pairs import tiled_pairs
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Source, Tables
-from tillbook.sources.workspace import materialize
+from tillbook.workspace import materialize
 
 # Sketches of 2**14 entries count distinct values with a standard error of about 0.8 percent.
 SKETCH_BITS = 14

@@ -15,7 +15,7 @@ from tillbook.model import INVENTORY, ORDER_LINES, SALES_ORDERS
 from tillbook.operators.joins import lookup
 from tillbook.operators.merge import latest
 from tillbook.sources.tables import Tables
-from tillbook.sources.workspace import stage
+from tillbook.workspace import stage
 
 # Revenue counts completed orders. Refunds are set against all that was sold, returned or not.
 COMPLETED = ("completed",)

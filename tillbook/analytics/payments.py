@@ -1,13 +1,26 @@
-"""Payments set against what their orders came to."""
+"""How customers pay, and whether that matches what their orders came to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.analytics import facts
-from tillbook.functions.money import cents, or_zero
+from tillbook.functions.dates import month_of
+from tillbook.functions.money import cents, or_zero, percent
 from tillbook.sources.tables import Source, Tables
 
 
+def payment_method_mix(spark: SparkSession, source: Source) -> DataFrame:
+    """Each month's dated payments by method, with the method's share of that month's takings."""
+    methods = (
+        Tables.of(spark, source)
+        .distinct("payments", facts.filled("paid_on", "amount"))
+        .groupBy(month_of("paid_on").alias("month"), "method")
+        .agg(F.count("*").alias("payment_count"), cents(F.sum("amount")).alias("amount_paid"))
+    )
+    takings = F.sum("amount_paid").over(Window.partitionBy("month"))
+    return methods.withColumn("share_pct", percent("amount_paid", takings))
+
+
 def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each order is ``settled``, ``overpaid``, ``unpaid`` or ``short``.
 

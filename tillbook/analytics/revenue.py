@@ -1,4 +1,4 @@
-"""Revenue in depth: drill-downs, trends and rankings of stores, sellers and products."""
+"""Revenue in depth: drill-downs, trends and product rankings."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -157,56 +157,3 @@ def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("C")
         .alias("abc_class"),
     )
-
-
-def employee_sales_ranking(spark: SparkSession, source: Source) -> DataFrame:
-    """Each store's sellers by monthly revenue, with share and discounts. Ties share a place."""
-    attributable = facts.filled("store_id", "employee_id", "order_date")
-    sellers = (
-        facts.order_totals(Tables.of(spark, source), where=attributable)
-        .groupBy("store_id", month_of("order_date").alias("month"), "employee_id")
-        .agg(
-            F.count("*").alias("order_count"),
-            net_revenue(),
-            cents(F.sum("gross") - F.sum("net")).alias("discount_given"),
-            F.sum("net").alias("net"),
-        )
-    )
-    ranked = over_ordered_groups(
-        sellers,
-        group=["store_id", "month"],
-        order=[F.desc("net_revenue")],
-        place=rank(),
-        whole=group_sum("net"),
-    )
-    share = percent("net", "whole").alias("share_pct")
-    return ranked.select(*sellers.columns, share, F.col("place").cast("int")).drop("net")
-
-
-def store_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """Revenue, average ticket, refunds and low stock side by side for every store."""
-    tables = Tables.of(spark, source)
-    trade = (
-        facts.order_ledger(tables)
-        .groupBy("store_id")
-        .agg(
-            F.count("net").alias("orders"),
-            F.sum("net").alias("net"),
-            F.sum("refunded").alias("refunded"),
-        )
-    )
-    low = facts.low_stock(tables).groupBy("store_id").agg(F.count("*").alias("low"))
-    return (
-        tables["stores"]
-        .join(trade, "store_id", "left")
-        .join(low, "store_id", "left")
-        .select(
-            "store_id",
-            F.col("name").alias("store"),
-            or_zero("orders").alias("order_count"),
-            cents(or_zero("net")).alias("net_revenue"),
-            ratio("net", "orders").alias("average_ticket"),
-            cents(or_zero("refunded")).alias("refunded_amount"),
-            or_zero("low").alias("products_below_minimum"),
-        )
-    )

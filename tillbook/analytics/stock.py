@@ -8,33 +8,39 @@ from pyspark.sql import functions as F
 from tillbook.analytics import facts
 from tillbook.functions.dates import YEAR_END
 from tillbook.functions.money import cents, or_zero, ratio
+from tillbook.model import SUPPLIERS
 from tillbook.operators.joins import lookup, within_id_range
 from tillbook.operators.ordering import over_ordered_groups, rank
+from tillbook.sources.feed import feed_table
 from tillbook.sources.tables import Source, Tables
 
 DEMAND_DAYS = 90
 _SHELF = ["store_id", "product_id"]
 
 
-def restock_priorities(spark: SparkSession, source: Source, today: date = YEAR_END) -> DataFrame:
-    """Each store's low-stock products, by how soon the last 90 days' sales would empty them.
-
-    Products that did not sell come last, the largest shortfall first.
-    """
-    tables = Tables.of(spark, source)
+def _recent_demand(tables: Tables, today: date, *per: str) -> DataFrame:
+    """The ``units`` sold in completed orders over the 90 days that end today."""
     is_recent = F.col("order_date").between(today - timedelta(DEMAND_DAYS - 1), today)
     lines = tables["order_lines"].where("quantity > 0")
     lines = within_id_range(lines, tables["sales_orders"].where(is_recent), "order_id")
     recent = lookup(lines, facts.orders(tables, where=is_recent), "order_id")
-    demand = (
+    return (
         tables.without_copies("order_lines", recent)
-        .groupBy(*_SHELF)
+        .groupBy(*per)
         .agg(F.sum("quantity").alias("units"))
     )
+
+
+def restock_priorities(spark: SparkSession, source: Source, today: date = YEAR_END) -> DataFrame:
+    """Each store's low-stock products, by how soon the last 90 days' sales would empty them.
+
+    Products that did not sell come last, the largest shortfall first.
+    """
+    tables = Tables.of(spark, source)
     in_stock = F.greatest("on_hand", F.lit(0)).cast("bigint")
     low = (
         facts.low_stock(tables)
-        .join(demand, _SHELF, "left")
+        .join(_recent_demand(tables, today, *_SHELF), _SHELF, "left")
         .select(
             *_SHELF,
             (F.col("min_stock").cast("bigint") - F.col("on_hand")).alias("shortfall"),
@@ -46,6 +52,39 @@ def restock_priorities(spark: SparkSession, source: Source, today: date = YEAR_E
     return over_ordered_groups(low, ["store_id"], most_urgent_first, priority=rank())
 
 
+def supplier_reorder_plan(spark: SparkSession, source: Source, today: date = YEAR_END) -> DataFrame:
+    """What to order from each supplier, so that the chain still holds its minimum on delivery.
+
+    Sales during the supplier's lead time are expected at the pace of the last 90 days, rounded up.
+    Unknown and negative stock figures count as zero.
+    """
+    tables = Tables.of(spark, source)
+    totals = [F.sum(F.greatest(name, F.lit(0))).alias(name) for name in ("on_hand", "min_stock")]
+    products = (
+        facts.current_stock(tables)
+        .groupBy("product_id")
+        .agg(*totals)
+        .join(_recent_demand(tables, today, "product_id"), "product_id", "left")
+        .join(tables["products"].drop("name"), "product_id")
+    )
+    expected = f"(coalesce(units, 0) * lead_time_days + {DEMAND_DAYS - 1}) DIV {DEMAND_DAYS}"
+    return (
+        lookup(products, feed_table(tables, SUPPLIERS), "supplier_id")
+        .withColumn("lead_time_demand", F.expr(expected))
+        .withColumn("order_units", F.expr("min_stock + lead_time_demand - on_hand"))
+        .where("order_units > 0")
+        .select(
+            "supplier_id",
+            "product_id",
+            "on_hand",
+            "min_stock",
+            "lead_time_demand",
+            "order_units",
+            cents(F.col("order_units") * F.col("unit_cost")).alias("order_cost"),
+        )
+    )
+
+
 def idle_stock_value(
     spark: SparkSession, source: Source, today: date = YEAR_END, idle_days: int = 180
 ) -> DataFrame:

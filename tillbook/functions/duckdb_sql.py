@@ -93,3 +93,12 @@ def feed_rows(spec: TableSpec) -> str:
     )
     return f"""(SELECT record_id, table_name, changed_at, doc, {columns}, {unreadable} AS unreadable
                 FROM records WHERE table_name = '{spec.name}')"""
+
+
+def newest_valid(spec: TableSpec) -> str:
+    """A subquery over ``records``: each key's newest record among those that keep all rules."""
+    return f"""(SELECT {", ".join(spec.columns)} FROM {feed_rows(spec)}
+                WHERE NOT unreadable AND {" AND ".join(rule.condition for rule in spec.rules())}
+                QUALIFY row_number() OVER (
+                    PARTITION BY {", ".join(spec.key)} ORDER BY changed_at DESC, record_id DESC
+                ) = 1)"""

@@ -20,7 +20,7 @@ from tillbook.model import CAMPAIGN_TYPES, SEGMENTS
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import group_sum, over_ordered_groups, running_sum
 from tillbook.sources.tables import Source, Tables
-from tillbook.sources.workspace import materialize
+from tillbook.workspace import materialize
 
 _CELL = ["campaign_type", "segment"]
 

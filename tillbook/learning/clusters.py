@@ -14,7 +14,7 @@ from tillbook.learning.training import save_model
 from tillbook.session import concurrently
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Source, Tables
-from tillbook.sources.workspace import materialize
+from tillbook.workspace import materialize
 
 # K-means can settle on a poor grouping, so it is started several times and the tightest one kept.
 SEEDS = (1, 2, 3)

@@ -19,7 +19,7 @@ from tillbook.functions.money import cents, or_zero
 from tillbook.learning.training import report_quality
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Source, Tables
-from tillbook.sources.workspace import materialize
+from tillbook.workspace import materialize
 
 # A store's level is its share of the chain over this many recent months, or since it opened.
 LEVEL_MONTHS = 24

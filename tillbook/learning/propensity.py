@@ -15,7 +15,7 @@ from tillbook.learning.training import HOLDOUT_FROM, learn_and_score
 from tillbook.operators.joins import lookup
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Source, Tables
-from tillbook.sources.workspace import materialize, stage
+from tillbook.workspace import materialize, stage
 
 # A category's return rate is pulled towards the overall one as if by this many more orders.
 PRIOR_ORDERS = 50

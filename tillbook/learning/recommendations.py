@@ -18,7 +18,7 @@ from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.ordering import over_ordered_groups, rank, top_per_group
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Source, Tables
-from tillbook.sources.workspace import materialize
+from tillbook.workspace import materialize
 
 MIN_SHARED_BASKETS = 3
 # An association is kept if it raises the chance of its product by this much. The chances from one

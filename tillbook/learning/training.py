@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import union_all
 from tillbook.sources.store import Change, Store
-from tillbook.sources.workspace import materialize
+from tillbook.workspace import materialize
 
 # Models learn from the time before this day, and are tested on the time from it on.
 HOLDOUT_FROM = date(2025, 7, 1)

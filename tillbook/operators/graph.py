@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
-from tillbook.sources.workspace import materialize, stage
+from tillbook.workspace import materialize, stage
 
 ITERATIONS_PER_CHECKPOINT = 5
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.model import MODEL, Field, Rule, TableSpec
 from tillbook.operators.joins import lookup
-from tillbook.sources.workspace import stage
+from tillbook.workspace import stage
 
 TYPE_RULE = "values fit their types"
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup, union_all
-from tillbook.sources.workspace import materialize
+from tillbook.workspace import materialize
 
 
 def _extend(rows: DataFrame) -> DataFrame:

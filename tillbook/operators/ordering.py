@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
-from tillbook.sources.workspace import materialize
+from tillbook.workspace import materialize
 
 Order = Sequence[Column | str]
 

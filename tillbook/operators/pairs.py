@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.ordering import top_per_group
-from tillbook.sources.workspace import materialize
+from tillbook.workspace import materialize
 
 TILE_SIZE = 32
 # Each basket that is held back costs a probe per candidate pair, so only a few are.

@@ -9,9 +9,10 @@ from tillbook.functions.duckdb_sql import (
     cents,
     feed_rows,
     given,
+    newest_valid,
     percent,
 )
-from tillbook.model import EXTRACTED, INVENTORY, MODEL, SALES_ORDERS, RuleKind, TableSpec
+from tillbook.model import EXTRACTED, INVENTORY, MODEL, PRODUCTS, SALES_ORDERS, RuleKind, TableSpec
 
 _UNION = "\nUNION ALL "
 
@@ -173,6 +174,13 @@ UNION ALL SELECT *, 'inserted' FROM changes ANTI JOIN stock USING (product_id, s
 UNION ALL SELECT *, 'kept' FROM stock ANTI JOIN changes USING (product_id, store_id)
 """
 
+MERGED_PRODUCTS = f"""
+WITH {RECORDS}, changes AS {newest_valid(PRODUCTS)}
+SELECT *, 'updated' AS action FROM changes SEMI JOIN products USING (product_id)
+UNION ALL SELECT *, 'inserted' FROM changes ANTI JOIN products USING (product_id)
+UNION ALL SELECT *, 'kept' FROM products ANTI JOIN changes USING (product_id)
+"""
+
 ORDER_STATUS_HISTORY = f"""
 WITH {_ORDER_CHANGES},
 states AS (

@@ -5,18 +5,20 @@ on its own. Foreign keys are not looked up. Of one key's records the latest ``ch
 then the highest ``record_id``, so neither arrival order nor copies matter.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.analytics import facts
-from tillbook.model import INVENTORY, SALES_ORDERS, TableSpec
+from tillbook.model import CAMPAIGN_CONTACTS, INVENTORY, MODEL, SALES_ORDERS, TableSpec
 from tillbook.operators.joins import union_all
 from tillbook.operators.merge import latest, upsert
 from tillbook.operators.ordering import following, over_ordered_groups, previous, rank
 from tillbook.sources import feed
 from tillbook.sources.store import Change, Store
 from tillbook.sources.tables import Source, Tables
-from tillbook.sources.workspace import materialize
+from tillbook.workspace import materialize, stage
 
 
 def _usable_changes(change: Change, tables: Tables, spec: TableSpec) -> DataFrame:
@@ -26,50 +28,63 @@ def _usable_changes(change: Change, tables: Tables, spec: TableSpec) -> DataFram
     return feed.accepted(screened, spec)
 
 
+def _rows_so_far(change: Change, tables: Tables, spec: TableSpec) -> DataFrame | None:
+    """One row per key: those stored, or else the source's; none if neither has the table."""
+    resolvers = {INVENTORY: facts.current_stock, CAMPAIGN_CONTACTS: facts.contacts}
+    if spec.name in change:
+        rows = change.read(spec.name)
+    elif spec.name in tables:
+        rows = resolvers[spec](tables) if spec in resolvers else tables.distinct(spec.name)
+    else:
+        return None
+    return rows.withColumnRenamed("received_at", "updated_at")
+
+
 def _merge(
-    change: Change, spec: TableSpec, seed: DataFrame | None, winners: DataFrame
+    change: Change, spec: TableSpec, before: DataFrame | None, winners: DataFrame
 ) -> DataFrame:
-    """Merge into the stored table, which starts as ``seed``; return it with each row's action."""
-    first_time = spec.name not in change
-    before = seed if first_time else change.read(spec.name)
+    """Store the merged table and a log of this merge; return the table with each row's action.
+
+    The first merge writes the whole table. Later ones rewrite only the files that they touch.
+    """
     replaced = None if before is None else before.join(winners, spec.key, "left_semi")
     applied = change.replace(f"last_merge/{spec.name}", upsert(replaced, winners, spec.key))
-    updates = applied.drop("action")
-    if first_time:
-        change.replace(spec.name, upsert(seed, updates, spec.key).drop("action"))
+    keys, updates = applied.select(*spec.key), applied.drop("action")
+    if spec.name in change and change.read(spec.name).columns == updates.columns:
+        change.replace_keys(spec.name, keys, updates)
     else:
-        change.replace_keys(spec.name, updates.select(*spec.key), updates)
+        kept = [] if before is None else [before.join(keys, spec.key, "left_anti")]
+        change.replace(spec.name, union_all([updates, *kept]))
     merged = change.read(spec.name).join(applied.select(*spec.key, "action"), spec.key, "left")
     return merged.fillna({"action": "kept"})
 
 
-def upsert_orders(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Insert the feed's new orders and replace its known ones, in ``target``.
+def upsert_table(
+    spark: SparkSession, source: Source, target: str | None = None, table: str = "products"
+) -> DataFrame:
+    """Insert the feed's new rows of any one table into ``target``, and replace its known ones.
 
-    The stored orders start as those of the source, or empty if it has none. ``updated_at`` is the
-    time of the winning change, or of an untouched order's arrival.
+    If ``target`` lacks the table, it starts as that of the source, or empty. Returns it with the
+    ``action`` taken on each row. In tables that record arrivals, ``updated_at`` takes the place of
+    ``received_at``: the time of the winning change, or of an untouched row's arrival.
     """
-    tables = Tables.of(spark, source)
-    seed = None
-    if SALES_ORDERS.name in tables:
-        seed = tables.distinct(SALES_ORDERS.name).withColumnRenamed("received_at", "updated_at")
-    with Store.at(spark, target).change() as change:
-        changes = _usable_changes(change, tables, SALES_ORDERS)
-        winners = latest(changes, SALES_ORDERS.key, feed.RECORD_ORDER).drop("record_id")
-        stamped = winners.withColumnRenamed("changed_at", "updated_at")
-        merged = _merge(change, SALES_ORDERS, seed, stamped)
-    return merged.select(*SALES_ORDERS.columns, "action", "updated_at")
+    tables, spec = Tables.of(spark, source), MODEL[table]
+    stamp = ["updated_at"] if spec.stamped else []
+    with Store.at(spark, target).change(edition=uuid.uuid4().hex) as change:
+        winners = latest(_usable_changes(change, tables, spec), spec.key, feed.RECORD_ORDER)
+        rows = winners.withColumnRenamed("changed_at", "updated_at").select(*spec.columns, *stamp)
+        merged = _merge(change, spec, _rows_so_far(change, tables, spec), stage(rows))
+    return merged.select(*spec.columns, "action", *stamp)
+
+
+def upsert_orders(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Merge new and changed orders into the stored orders, as :func:`upsert_table` describes."""
+    return upsert_table(spark, source, target, SALES_ORDERS.name)
 
 
 def upsert_inventory(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Merge the feed's stock counts into ``target``, which starts as the source's current stock."""
-    tables = Tables.of(spark, source)
-    seed = facts.current_stock(tables) if INVENTORY.name in tables else None
-    with Store.at(spark, target).change() as change:
-        changes = _usable_changes(change, tables, INVENTORY)
-        winners = latest(changes, INVENTORY.key, feed.RECORD_ORDER).select(*INVENTORY.columns)
-        merged = _merge(change, INVENTORY, seed, winners)
-    return merged
+    """Merge stock counts into the stored inventory, which starts as the source's current stock."""
+    return upsert_table(spark, source, target, INVENTORY.name)
 
 
 def status_versions(orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -80,7 +95,7 @@ def status_versions(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """
     orders = orders.select("order_id", "status")
     changes = changes.selectExpr("order_id", "status", "changed_at AS valid_from", "record_id")
-    changed_ids = changes.select("order_id").distinct()
+    changed_ids = stage(changes.select("order_id").distinct())
     order = [F.asc_nulls_first("valid_from"), "record_id"]
     states = union_all([orders.join(changed_ids, "order_id", "left_semi"), changes])
     steps = over_ordered_groups(states, ["order_id"], order, before=previous("status")).where(

@@ -39,17 +39,17 @@ TABLE_NAMES = {
 }
 
 
-def _publish(report: Store, source: Source, load_id: str | None = None) -> None:
+def _publish(report: Store, source: Source, edition: str | None = None) -> None:
     """Write all indicators from one shared join of orders and lines, and then the marker."""
     spark = report.spark
     tables = facts.with_shared_sales(Tables.of(spark, source))
-    with report.change(published_load=load_id) as change:
+    with report.change(source_edition=edition) as change:
         concurrently(
             spark,
             lambda indicator: change.replace(TABLE_NAMES[indicator], indicator(spark, tables)),
             TABLE_NAMES,
         )
-        markers.stamp(spark, change, markers.PUBLISHED)
+        markers.stamp(report, change, markers.PUBLISHED)
 
 
 def _as_measures(result: DataFrame) -> DataFrame:
@@ -99,14 +99,14 @@ def load_and_publish(
 ) -> DataFrame:
     """Load the extracts into ``target`` if needed, and publish the report of that load.
 
-    Safe to run again at any time: stages that finished are skipped, and a report that belongs to
-    an earlier load is replaced. Returns the published gross margin by department.
+    Safe to run again at any time: stages that finished are skipped, and a report from before the
+    last load or merge is replaced. Returns the published gross margin by department.
     """
     target = Store.at(spark, target).path
     ensure_loaded(spark, source, target)
-    load_id = Store(spark, target).notes["load_id"]
+    edition = Store(spark, target).notes["edition"]
     published = Store.at(spark, report)
-    current = published.notes.get("published_load") == load_id
+    current = published.notes.get("source_edition") == edition
     if not (current and markers.is_marked(published, markers.PUBLISHED)):
-        _publish(published, target, load_id)
+        _publish(published, target, edition)
     return published.read(TABLE_NAMES[indicators.gross_margin_by_department])

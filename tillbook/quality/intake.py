@@ -13,7 +13,7 @@ from tillbook.session import concurrently
 from tillbook.sources import feed
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Source, Tables
-from tillbook.sources.workspace import materialize, stage
+from tillbook.workspace import materialize, stage
 
 _SERIAL = [spec for spec in MODEL.values() if spec.serial_key]
 

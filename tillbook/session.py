@@ -1,10 +1,12 @@
 """Spark sessions with settings that suit these jobs, and small helpers for working in one."""
 
+import contextlib
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -43,7 +46,9 @@ def child_session(spark: SparkSession, defaults: Mapping[str, str] | None = None
     inherited = child.conf.getAll
     for name, value in {**(defaults or {}), **spark.conf.getAll}.items():
         if inherited.get(name) != value:
-            child.conf.set(name, value)
+            # Settings of the whole application cannot be set on a session, and need not be.
+            with contextlib.suppress(AnalysisException):
+                child.conf.set(name, value)
     return child
 
 

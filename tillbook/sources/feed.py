@@ -100,6 +100,8 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 
 def feed_table(tables: Tables, spec: TableSpec) -> DataFrame:
-    """A table built from the feed alone: the newest accepted record of each key."""
+    """Employees or suppliers: the source's own, or else each key's newest accepted record."""
+    if spec.name in tables:
+        return tables.distinct(spec.name)
     versions = accepted(screen(read_feed(tables, spec), spec), spec)
     return latest(versions, spec.key, RECORD_ORDER).select(*spec.columns)

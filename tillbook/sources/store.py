@@ -14,9 +14,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.operators.joins import within_id_range
 from tillbook.session import no_rows
 from tillbook.sources.files import Location
-from tillbook.sources.workspace import new_folder
+from tillbook.workspace import materialize, new_folder
 
 _TABLES = "tables"
 _VERSIONS = "versions"
@@ -50,6 +51,10 @@ class Store:
         """The Parquet folders and files that hold a table now, for readers outside this library."""
         return [f"{self.path}/{path}" for path in self.tables[name]["paths"]]
 
+    def is_present(self, name: str) -> bool:
+        """Whether the store has the table, and nobody has taken its files away."""
+        return name in self and all(Location(self.spark, p).exists() for p in self.paths(name))
+
     def superseded(self) -> list[str]:
         """The tables' folders that nothing current lies in, for a retention job to clear.
 
@@ -153,11 +158,8 @@ class Change:
         if not self._paths(name):
             self.replace(name, rows)
             return
-        entry = self.tables[name]
-        stored = self.read(name)
-        located = stored.select(*keys.columns, stored.metadataColumn("_metadata")["file_name"])
-        matches = located.join(keys, keys.columns, "left_semi").drop(*keys.columns).distinct()
-        touched = {row[0] for row in matches.collect()}
+        entry, stored, keys = self.tables[name], self.read(name), materialize(keys)
+        touched = _files_holding(stored, keys)
         files = [file[file.rindex(f"/{_TABLES}/") + 1 :] for file in stored.inputFiles()]
         stale = [file for file in files if file.rsplit("/", 1)[1] in touched]
         others = self._store.open({**entry, "paths": stale}).join(keys, keys.columns, "left_anti")
@@ -175,5 +177,13 @@ class Change:
         self.tables[name] = {"schema": schema.jsonValue(), "paths": paths}
 
 
+def _files_holding(stored: DataFrame, keys: DataFrame) -> set[str]:
+    """The names of the files in which any of the keys occurs."""
+    file_name = stored.metadataColumn("_metadata")["file_name"].alias("_file")
+    candidates = within_id_range(stored.select(*keys.columns, file_name), keys, keys.columns[0])
+    matches = candidates.join(keys, keys.columns, "left_semi").select("_file").distinct()
+    return {name for (name,) in matches.collect()}
+
+
 def _new_folder(name: str) -> str:
     return f"{_TABLES}/{name}/{uuid.uuid4().hex}"

@@ -12,8 +12,8 @@ from tillbook.operators.ordering import over_ordered_groups, previous
 from tillbook.sources import feed
 from tillbook.sources.store import Change
 from tillbook.sources.tables import Tables
-from tillbook.sources.workspace import materialize
 from tillbook.streaming.runner import Pace, StreamJob, stored_or_empty
+from tillbook.workspace import materialize
 
 # What an alert needs of an inventory record. A fault in the restocking date does not spoil a count.
 STOCK_COUNTS = dataclasses.replace(

@@ -1,5 +1,7 @@
 """Watching orders come in: how late they are, and which ones nobody pays for."""
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tillbook.model import PAYMENTS, SALES_ORDERS
 from tillbook.operators.joins import lookup, union_all, within_id_range
 from tillbook.sources.store import Change
 from tillbook.streaming.runner import Pace, StreamJob, stored_or_empty, with_stored
+from tillbook.workspace import materialize
 
 
 def stream_order_arrivals(
@@ -39,18 +42,34 @@ def stream_order_arrivals(
     return job.run(arrivals, publish, mode="complete").read("order_arrivals")
 
 
-def _settle(change: Change, batch: DataFrame, wait: Column) -> DataFrame:
-    """Update and return the orders that no payment covers so far."""
+def _covered(orders: DataFrame, payments: DataFrame, wait: Column) -> DataFrame:
+    """The ids of the orders that have a payment within the waiting time before or after them."""
+    in_time = F.col("paid_at").between(F.col("received_at") - wait, F.col("received_at") + wait)
+    return lookup(payments, orders, "order_id").where(in_time).select("order_id").distinct()
+
+
+def _advance_clock(change: Change, batch: DataFrame) -> Column:
+    """Note and return the latest arrival seen on either stream."""
+    before = F.lit(change.notes.get("clock")).cast("timestamp_ntz")
+    latest = F.greatest(before, F.max("received_at"), F.max("paid_at"))
+    change.notes["clock"] = batch.agg(latest.cast("string")).first()[0]
+    return F.lit(change.notes["clock"]).cast("timestamp_ntz")
+
+
+def _flag_unpaid(change: Change, batch: DataFrame, wait: Column) -> None:
+    """Release paid orders, flag those whose wait is over, and keep the rest waiting."""
     new_orders = batch.where("paid_at IS NULL").drop("paid_at")
     new_payments = batch.where("paid_at IS NOT NULL").select("order_id", "paid_at").distinct()
     earlier_payments = stored_or_empty(change, "payments_seen", like=new_payments)
-    payments = within_id_range(earlier_payments, new_orders, "order_id").unionByName(
-        change.append("payments_seen", new_payments)
-    )
-    orders = with_stored(change, "open_orders", new_orders)
-    in_time = F.col("paid_at").between(F.col("received_at") - wait, F.col("received_at") + wait)
-    covered = lookup(payments, orders, "order_id").where(in_time).select("order_id").distinct()
-    return change.replace("open_orders", orders.join(covered, "order_id", "left_anti"))
+    new_payments = change.append("payments_seen", new_payments)
+    payments = within_id_range(earlier_payments, new_orders, "order_id").unionByName(new_payments)
+    orders = with_stored(change, "waiting_orders", new_orders)
+    unpaid = materialize(orders.join(_covered(orders, payments, wait), "order_id", "left_anti"))
+    flagged = stored_or_empty(change, "unpaid_orders", like=new_orders)
+    cleared = _covered(within_id_range(flagged, new_payments, "order_id"), new_payments, wait)
+    is_over = F.col("received_at") + wait < _advance_clock(change, batch)
+    change.replace_keys("unpaid_orders", cleared, unpaid.where(is_over))
+    change.replace("waiting_orders", unpaid.where(~is_over))
 
 
 def stream_unpaid_orders(
@@ -69,23 +88,15 @@ def stream_unpaid_orders(
     """
     job = StreamJob(spark, source, target, pace)
     wait = F.make_dt_interval(hours=F.lit(wait_hours))
-
-    def flag(change: Change, batch: DataFrame) -> None:
-        open_orders = _settle(change, batch, wait)
-        clock = F.lit(change.notes.get("clock")).cast("timestamp_ntz")
-        latest = F.greatest(clock, F.max("received_at"), F.max("paid_at"))
-        change.notes["clock"] = batch.agg(latest.cast("string")).first()[0]
-        now = F.lit(change.notes["clock"]).cast("timestamp_ntz")
-        change.replace("unpaid_orders", open_orders.where(F.col("received_at") + wait < now))
-
     orders = job.read_once(SALES_ORDERS, facts.has_status(facts.COMPLETED))
     payments = job.read(PAYMENTS).where("amount > 0 AND order_id IS NOT NULL")
     events = [
         orders.select("order_id", "store_id", "received_at"),
         payments.selectExpr("order_id", "received_at AS paid_at"),
     ]
-    store = job.run(union_all(events), flag)
+    store = job.run(union_all(events), functools.partial(_flag_unpaid, wait=wait))
     if streams_end and not pace.interval:
         with store.change() as change:
-            change.replace("unpaid_orders", store.read("open_orders"))
+            waiting = change.append("unpaid_orders", store.read("waiting_orders"))
+            change.replace("waiting_orders", waiting.limit(0))
     return store.read("unpaid_orders")

@@ -11,8 +11,8 @@ from tillbook.model import ORDER_LINES, REFUNDS, SALES_ORDERS
 from tillbook.operators.joins import lookup, union_all, within_id_range
 from tillbook.sources.store import Change
 from tillbook.sources.tables import Tables
-from tillbook.sources.workspace import materialize
 from tillbook.streaming.runner import Pace, StreamJob, stored_or_empty, with_stored
+from tillbook.workspace import materialize
 
 
 def _summed(rows: DataFrame, *keys: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tillbook.session import adopt, child_session, no_rows
 from tillbook.sources.extracts import extract_path
 from tillbook.sources.files import Location
 from tillbook.sources.store import Change, Store
-from tillbook.sources.workspace import is_local, materialize
+from tillbook.workspace import is_local, materialize
 
 _STATE = "spark.sql.streaming.stateStore"
 STREAM_SETTINGS = {
