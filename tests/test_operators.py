@@ -14,7 +14,7 @@ from tillbook.operators.graph import connected_components, pagerank
 from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.joins import lookup, within_id_range
 from tillbook.operators.merge import latest, upsert
-from tillbook.operators.pairs import shared_baskets, tiled_pairs
+from tillbook.operators.pairs import chunk_baskets, shared_baskets, tiled_pairs
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -101,12 +101,24 @@ def test_upsert_replaces_whole_rows_and_can_be_repeated(spark):
 
 
 def members_of(spark, baskets):
-    rows = [(number, item, len(items)) for number, items in enumerate(baskets) for item in items]
-    return frame(spark, "basket long, item long, basket_size long", rows)
+    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    return frame(spark, "basket long, item long", rows)
+
+
+def chunks_of(spark, baskets):
+    return chunk_baskets(members_of(spark, baskets), spark.range(len(baskets)).toDF("basket"))
+
+
+def test_chunks_stay_small_and_hold_each_item_once(spark):
+    chunks = chunks_of(spark, [[*range(5000), *[7] * 5000], [3, 1, 3]]).collect()
+    assert max(len(chunk.items) for chunk in chunks) < 64
+    assert sorted(chunk.basket for chunk in chunks if chunk.is_first) == [0, 1]
+    gathered = sorted((chunk.basket, item) for chunk in chunks for item in chunk.items)
+    assert gathered == [*((0, item) for item in range(5000)), (1, 1), (1, 3)]
 
 
 def test_tiles_give_each_pair_once(spark):
-    pairs = tiled_pairs(spark.range(-5, 20), [], "id", F.lit(25), tile_size=4)
+    pairs = tiled_pairs(spark.range(-5, 20), [], "id", F.lit(25), chunk_size=4)
     wanted = list(itertools.combinations(range(-5, 20), 2))
     assert sorted(tuples(pairs.selectExpr("a.id AS a", "b.id AS b"))) == wanted
 
@@ -118,13 +130,13 @@ def test_shared_baskets_equal_counting_every_pair(spark, at_least):
     baskets = [sorted(draw.sample(range(80), size)) for size in sizes]
     counts = Counter(pair for items in baskets for pair in itertools.combinations(items, 2))
     wanted = sorted((*pair, count) for pair, count in counts.items() if count >= at_least)
-    assert sorted(tuples(shared_baskets(members_of(spark, baskets), at_least))) == wanted
+    assert sorted(tuples(shared_baskets(chunks_of(spark, baskets), at_least))) == wanted
 
 
 def test_giant_baskets_count_without_being_paired_off(spark):
     # Pairing these off would take five billion rows.
     baskets = [range(70_000), range(70_000), [5, 69_999], [5, 6, 80_000]]
-    found = shared_baskets(members_of(spark, baskets).checkpoint(), 3)
+    found = shared_baskets(chunks_of(spark, baskets), 3)
     assert sorted(tuples(found)) == [(5, 6, 3), (5, 69_999, 3)]
 
 

@@ -2,45 +2,28 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.analytics import facts
 from tillbook.operators.graph import connected_components, pagerank
 from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.joins import lookup
-from tillbook.operators.pairs import shared_baskets
+from tillbook.operators.pairs import chunk_baskets, members, shared_baskets
 from tillbook.sources.tables import Source, Tables
-from tillbook.workspace import stage
 
 
-def basket_members(tables: Tables, orders: DataFrame | None = None) -> DataFrame:
-    """Each ``basket`` with its products as ``item``, and its ``basket_size``, in a scratch table.
-
-    ``orders`` narrows the baskets down from all completed orders. ``is_first`` marks one row of
-    each basket, so that baskets can be counted without a shuffle.
-    """
-    orders = facts.orders(tables) if orders is None else orders
-    members = tables["order_lines"].select("order_id", "product_id").dropna().distinct()
-    baskets = (
-        members.groupBy("order_id")
-        .agg(F.count("*").alias("basket_size"), F.min("product_id").alias("first_product"))
-        .join(orders, "order_id", "left_semi")
-    )
-    return stage(
-        lookup(members, baskets, "order_id").selectExpr(
-            "order_id AS basket",
-            "product_id AS item",
-            "basket_size",
-            "product_id = first_product AS is_first",
-        )
-    )
+def baskets_of(tables: Tables, where: Column | None = None) -> DataFrame:
+    """The baskets of the completed orders that meet ``where``, in chunks of bounded size."""
+    entries = tables["order_lines"].selectExpr("order_id AS basket", "product_id AS item").dropna()
+    completed = facts.orders(tables, where=where).selectExpr("order_id AS basket")
+    return chunk_baskets(entries, completed)
 
 
-def supported_pairs(members: DataFrame, min_shared: int) -> DataFrame:
+def supported_pairs(chunks: DataFrame, min_shared: int) -> DataFrame:
     """The pairs that share enough baskets, with each product's own number of baskets."""
-    pairs = shared_baskets(members, min_shared)
-    support = members.groupBy("item").count()
+    pairs = shared_baskets(chunks, min_shared)
+    support = members(chunks).groupBy("item").count()
     for side in "ab":
         pairs = lookup(pairs, support.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
     return pairs
@@ -48,10 +31,10 @@ def supported_pairs(members: DataFrame, min_shared: int) -> DataFrame:
 
 def product_pair_affinity(spark: SparkSession, source: Source, min_shared: int = 3) -> DataFrame:
     """Products bought together, with the confidence in both directions and the lift."""
-    members = basket_members(Tables.of(spark, source))
-    baskets = members.where("is_first").count()
+    chunks = baskets_of(Tables.of(spark, source))
+    baskets = chunks.where("is_first").count()
     shared = F.col("shared")
-    return supported_pairs(members, min_shared).select(
+    return supported_pairs(chunks, min_shared).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         shared.alias("shared_baskets"),
@@ -68,9 +51,9 @@ def frequent_product_sets(
 
     The share keeps the frequent products below ``one_in`` times the mean basket size at any scale.
     """
-    members = basket_members(Tables.of(spark, source))
-    at_least = max(min_baskets, math.ceil(members.where("is_first").count() / one_in))
-    return frequent_itemsets(members, at_least).select(
+    chunks = baskets_of(Tables.of(spark, source))
+    at_least = max(min_baskets, math.ceil(chunks.where("is_first").count() / one_in))
+    return frequent_itemsets(members(chunks), at_least).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("basket_count"),
@@ -85,14 +68,15 @@ def product_affinity_groups(
     Two products are linked if ``min_shared`` baskets hold both, and these are ``min_overlap_pct``
     of the baskets that hold either. A product without links is a group of one.
     """
-    members = basket_members(Tables.of(spark, source))
+    chunks = baskets_of(Tables.of(spark, source))
     either = F.expr("baskets_a + baskets_b - shared")
     is_strong = F.col("shared") * 100 >= either * min_overlap_pct
-    links = supported_pairs(members, min_shared).where(is_strong)
+    links = supported_pairs(chunks, min_shared).where(is_strong)
     components = connected_components(links.selectExpr("item_a AS a", "item_b AS b"))
     sized = lookup(components, components.groupBy("component").count(), "component")
     return (
-        members.select(F.col("item").alias("node"))
+        members(chunks)
+        .select(F.col("item").alias("node"))
         .distinct()
         .join(sized, "node", "left")
         .selectExpr(
@@ -111,6 +95,6 @@ def product_centrality(
     damping: float = 0.85,
 ) -> DataFrame:
     """PageRank of products over their shared baskets: whose absence would hurt other sales most."""
-    pairs = shared_baskets(basket_members(Tables.of(spark, source)), min_shared)
+    pairs = shared_baskets(baskets_of(Tables.of(spark, source)), min_shared)
     scores = pagerank(pairs.toDF("a", "b", "weight"), iterations, damping)
     return scores.withColumnRenamed("node", "product_id")

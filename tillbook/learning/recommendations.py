@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.analytics import facts
-from tillbook.analytics.baskets import basket_members, supported_pairs
+from tillbook.analytics.baskets import baskets_of, supported_pairs
 from tillbook.learning.training import HOLDOUT_FROM, report_quality
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.ordering import over_ordered_groups, rank, top_per_group
@@ -49,9 +49,8 @@ def _popularity(known: DataFrame, customers: int) -> DataFrame:
 
 def _associations(tables: Tables, split: date) -> DataFrame:
     """By what ``gain`` the ``bought`` product raises the chance of ``product_id`` in its basket."""
-    orders = facts.orders(tables, where=facts.filled("customer_id") & (F.col("order_date") < split))
-    members = basket_members(tables, orders)
-    baskets = members.where("is_first").count()
+    chunks = baskets_of(tables, facts.filled("customer_id") & (F.col("order_date") < split))
+    baskets = chunks.where("is_first").count()
     directions = [
         F.struct(
             F.col(f"item_{one}").alias("bought"),
@@ -63,7 +62,7 @@ def _associations(tables: Tables, split: date) -> DataFrame:
         )
         for one, other in ("ab", "ba")
     ]
-    pairs = supported_pairs(members, MIN_SHARED_BASKETS)
+    pairs = supported_pairs(chunks, MIN_SHARED_BASKETS)
     return pairs.select(F.inline(F.array(*directions))).where(F.col("gain") >= MIN_GAIN)
 
 

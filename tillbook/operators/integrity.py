@@ -97,10 +97,11 @@ def with_missing_parent(
     ``parent_ids`` maps tables to their distinct ids. Other parents are not looked up.
     """
     rows = rows.withColumn("missing_parent", F.lit(None).cast("string"))
-    for field in spec.foreign_keys:
+    # The main parent comes first in a table and is joined last, which leaves its rows together.
+    for field in reversed(spec.foreign_keys):
         if (ids := parent_ids.get(MODEL[field.parent])) is not None:
             known = ids.toDF(field.name).withColumn("_found", F.lit(True))
-            missing = F.coalesce("missing_parent", F.when(F.isnull("_found"), parent_rule(field)))
+            missing = F.coalesce(F.when(F.isnull("_found"), parent_rule(field)), "missing_parent")
             rows = lookup(rows, known, field.name, "left")
             rows = rows.withColumn("missing_parent", missing).drop("_found")
     return rows

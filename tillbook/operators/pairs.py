@@ -1,10 +1,10 @@
 """Exact counts of the baskets that two items share, for baskets of any size.
 
-Pairing off a basket's items costs the square of its size. Two things keep that in hand without
-losing a pair. A pair that shares several baskets can be found from the smallest of them, so each
-item's largest baskets propose no pairs and are only probed for pairs found elsewhere (prefix
-filtering; Chaudhuri, Ganti and Kaushik, 2006). And what is left of a large basket is cut into tiles
-of bounded size, which spread over the tasks.
+Pairing off a basket's items costs the square of its size, so only baskets of a few dozen items are
+paired in place. Two things keep larger ones in hand without losing a pair. A pair that shares
+several baskets can be found from the smallest of them, so each item's largest baskets propose no
+pairs and are only probed for pairs found elsewhere (prefix filtering; Chaudhuri, Ganti and Kaushik,
+2006). And what is left of a large basket is cut into tiles of bounded size, spread over the tasks.
 """
 
 from collections.abc import Sequence
@@ -14,23 +14,56 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.ordering import top_per_group
-from tillbook.workspace import materialize
+from tillbook.workspace import stage
 
-TILE_SIZE = 32
+CHUNK_SIZE = 32
 # Each basket that is held back costs a probe per candidate pair, so only a few are.
 MOST_HELD_BACK = 2
 
 
+def _chunk_count(size: Column, chunk_size: int = CHUNK_SIZE) -> Column:
+    return F.ceil(size / chunk_size)
+
+
+def chunk_baskets(entries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Gather rows of ``basket`` and ``item`` ids, for the ``wanted`` baskets, into sorted sets.
+
+    A basket is one row of ``items``, or several if it is large, so that no set grows far beyond
+    :data:`CHUNK_SIZE`. ``basket_size`` counts its entries, repeats included. ``is_first`` marks one
+    of its rows, so that baskets can be counted without a shuffle. The result is a scratch table.
+    """
+    baskets = (
+        entries.groupBy("basket")
+        .agg(F.count("*").alias("basket_size"), F.min("item").alias("first_item"))
+        .join(wanted, "basket", "left_semi")
+    )
+    chunk = F.pmod(F.xxhash64("item"), _chunk_count(F.col("basket_size"))).alias("chunk")
+    return stage(
+        lookup(entries, baskets, "basket")
+        .groupBy("basket", "basket_size", chunk)
+        .agg(
+            F.sort_array(F.collect_set("item")).alias("items"),
+            F.bool_or(F.col("item") == F.col("first_item")).alias("is_first"),
+        )
+        .drop("chunk")
+    )
+
+
+def members(chunks: DataFrame) -> DataFrame:
+    """One row per ``basket`` and distinct ``item``, with the ``basket_size``."""
+    return chunks.select("basket", "basket_size", F.explode("items").alias("item"))
+
+
 def tiled_pairs(
-    rows: DataFrame, group: Sequence[str], item: str, size: Column, tile_size: int = TILE_SIZE
+    rows: DataFrame, group: Sequence[str], item: str, size: Column, chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
     """Pair the rows of each group of ``size`` rows, as structs ``a`` and ``b`` by rising ``item``.
 
-    Rows are hashed into blocks of about ``tile_size``, and the join runs on pairs of blocks.
+    Rows are hashed into chunks of about ``chunk_size``, and each two chunks make one join key.
     """
-    blocks = F.ceil(size / tile_size).cast("int")
-    own = F.pmod(F.hash(item), blocks)
-    each = F.explode(F.sequence(F.lit(0), blocks - 1))
+    chunks = _chunk_count(size, chunk_size)
+    own = F.pmod(F.xxhash64(item), chunks)
+    each = F.explode(F.sequence(F.lit(0), chunks - 1))
     left = rows.select(*group, F.struct("*").alias("a"), own.alias("_row"), each.alias("_column"))
     right = rows.select(*group, F.struct("*").alias("b"), each.alias("_row"), own.alias("_column"))
     # Spark's size estimates overlook the explode, so it must not consider a broadcast here.
@@ -38,36 +71,40 @@ def tiled_pairs(
     return tiles.where(F.col("a")[item] < F.col("b")[item]).select(*group, "a", "b")
 
 
-def shared_baskets(members: DataFrame, at_least: int) -> DataFrame:
-    """The pairs ``item_a < item_b`` that have ``at_least`` so many ``shared`` baskets.
-
-    ``members`` holds distinct ``basket`` and ``item`` ids with the ``basket_size``. It is read
-    several times, so it should be materialized.
-    """
-    members = members.select("basket", "item", "basket_size")
-    is_large = F.col("basket_size") > TILE_SIZE
-    large = members.where(is_large)
-    largest_first = [F.desc("basket_size"), "basket"]
-    held = top_per_group(large, ["item"], largest_first, min(at_least - 1, MOST_HELD_BACK))
-    held = materialize(held.select("basket", "item"))
-    left_over = large.select(*held.columns).join(held, held.columns, "left_anti")
-    new_sizes = left_over.groupBy("basket").agg(F.count("*").alias("basket_size"))
-    proposing = members.where(~is_large).unionByName(lookup(left_over, new_sizes, "basket"))
-    proposed = materialize(
-        tiled_pairs(proposing, ["basket"], "item", F.col("basket_size"))
-        .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
-        .agg(F.count("*").alias("shared"))
+def _proposals(small: DataFrame, left_over: DataFrame) -> DataFrame:
+    """A row per pair in each small basket, and in what large baskets have left to propose."""
+    in_place = small.select("items", F.posexplode("items").alias("position", "item_a")).selectExpr(
+        "item_a", "explode(slice(items, position + 2, size(items))) AS item_b"
     )
+    sized = lookup(left_over, left_over.groupBy("basket").count(), "basket")
+    tiled = tiled_pairs(sized, ["basket"], "item", F.col("count"))
+    return in_place.union(tiled.select("a.item", "b.item"))
+
 
-    def held_baskets_of(holder: str, partner: str) -> DataFrame:
-        probes = lookup(proposed, held.withColumnRenamed("item", holder), holder)
+def _probed(pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """How many ``more`` baskets a pair shares among those that either of its items held back."""
+
+    def hits(holder: str, partner: str) -> DataFrame:
+        held = large.where("held").selectExpr("basket", f"item AS {holder}")
         partners = large.withColumnRenamed("item", partner)
-        return probes.join(partners, ["basket", partner], "left_semi").drop("shared")
+        probes = lookup(pairs.select("item_a", "item_b"), held, holder)
+        return lookup(probes, partners, ["basket", partner], "left_semi")
+
+    baskets = union_all([hits("item_a", "item_b"), hits("item_b", "item_a")]).distinct()
+    return baskets.groupBy("item_a", "item_b").agg(F.count("*").alias("more"))
+
 
-    probed = union_all([held_baskets_of("item_a", "item_b"), held_baskets_of("item_b", "item_a")])
-    more = probed.distinct().groupBy("item_a", "item_b").agg(F.count("*").alias("more"))
+def shared_baskets(chunks: DataFrame, at_least: int) -> DataFrame:
+    """The pairs ``item_a < item_b`` with ``at_least`` so many ``shared`` baskets in the chunks."""
+    is_large = F.col("basket_size") > CHUNK_SIZE
+    large = members(chunks.where(is_large))
+    largest_first = [F.desc("basket_size"), "basket"]
+    held = top_per_group(large, ["item"], largest_first, min(at_least - 1, MOST_HELD_BACK))
+    large = stage(large.join(held, large.columns, "left").withColumn("held", F.isnotnull("place")))
+    proposals = _proposals(chunks.where(~is_large), large.where("NOT held"))
+    pairs = stage(proposals.groupBy("item_a", "item_b").count())
     return (
-        proposed.join(more, ["item_a", "item_b"], "left")
-        .selectExpr("item_a", "item_b", "shared + coalesce(more, 0) AS shared")
+        pairs.join(stage(_probed(pairs, large)), ["item_a", "item_b"], "left")
+        .selectExpr("item_a", "item_b", "count + coalesce(more, 0) AS shared")
         .where(F.col("shared") >= at_least)
     )

@@ -1,16 +1,16 @@
 """One report per kind of declared rule, over all tables. Clean tables give no rows.
 
 A finding names its row by ``table_name`` and ``row_key``, the key as text with ``:`` between two
-columns. Employees and suppliers are checked in the change feed, where the key is the record's id
-and only readable values count.
+columns. Employees and suppliers that have no table of their own are checked in the change feed,
+where the key is the record's id and only readable values count.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.model import CAMPAIGNS, EXTRACTED, FEED_ONLY, MODEL, RuleKind, TableSpec
+from tillbook.model import CAMPAIGNS, EXTRACTED, MODEL, RuleKind, TableSpec
 from tillbook.operators import integrity
 from tillbook.operators.joins import union_all
 from tillbook.session import concurrently
@@ -18,36 +18,37 @@ from tillbook.sources import feed
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Source, Tables
 
+_PLACE = ("table_name", "row_key", "column_name")
 
-def _rows(tables: Tables, spec: TableSpec) -> DataFrame:
-    """A table's rows in their declared types, copies included."""
-    if spec not in FEED_ONLY:
-        return tables[spec.name]
-    return feed.typed_rows(feed.decode(tables["incoming_rows"]), spec)
 
-
-def _whereabouts(spec: TableSpec) -> list[Column]:
-    key = ["record_id"] if spec in FEED_ONLY else spec.key
+def _whereabouts(spec: TableSpec, key: Sequence[str]) -> list[Column]:
     return [F.lit(spec.name).alias("table_name"), F.concat_ws(":", *key).alias("row_key")]
 
 
+def _located_rows(tables: Tables, specs: Iterable[TableSpec]) -> dict[TableSpec, DataFrame]:
+    """Each table's typed rows, copies included, with ``table_name`` and ``row_key``."""
+    located = {}
+    for spec in specs:
+        if spec in EXTRACTED or spec.name in tables:
+            located[spec] = tables[spec.name].select(*_whereabouts(spec, spec.key), *spec.columns)
+        elif "incoming_rows" in tables:
+            records = feed.typed_rows(feed.decode(tables["incoming_rows"]), spec)
+            located[spec] = records.select(*_whereabouts(spec, ["record_id"]), *spec.columns)
+    return located
+
+
 def _findings(tables: Tables, specs: Iterable[TableSpec], kind: RuleKind) -> DataFrame:
+    located = _located_rows(tables, (spec for spec in specs if spec.rules(kind)))
     return union_all(
-        integrity.violations(_rows(tables, spec), spec.rules(kind)).select(
-            *_whereabouts(spec), "column_name", "value"
-        )
-        for spec in specs
-        if spec.rules(kind)
+        integrity.violations(rows, spec.rules(kind)).select(*_PLACE, "value")
+        for spec, rows in located.items()
     )
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
-    """Nulls in required columns, with the number of the key's rows that hold each."""
-    return (
-        _findings(Tables.of(spark, source), EXTRACTED, RuleKind.REQUIRED)
-        .groupBy("table_name", "row_key", "column_name")
-        .agg(F.count("*").alias("row_count"))
-    )
+    """Nulls in the extracts' required columns, with the number of the key's rows that hold each."""
+    findings = _findings(Tables.of(spark, source), EXTRACTED, RuleKind.REQUIRED)
+    return findings.groupBy(*_PLACE).agg(F.count("*").alias("row_count"))
 
 
 def check_domains(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,7 +82,7 @@ def check_primary_key(spark: SparkSession, source: Source, target: str | None =
             sharing = integrity.rows_sharing_keys(rows, spec, integrity.repeated_keys(rows, spec))
             stored = change.replace(f"repeated_keys/{spec.name}", sharing)
             keys = integrity.key_variants(stored, spec)
-            return keys.select(*_whereabouts(spec), "row_count", "variants")
+            return keys.select(*_whereabouts(spec, spec.key), "row_count", "variants")
 
         summaries = concurrently(spark, check, EXTRACTED)
     return union_all(summaries.values())
@@ -89,15 +90,13 @@ def check_primary_key(spark: SparkSession, source: Source, target: str | None =
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Filled foreign keys that match no parent row. The parent need not be valid itself."""
-    tables = Tables.of(spark, source)
-    rows = {name: _rows(tables, spec) for name, spec in MODEL.items()}
-    ids = {name: rows[name].select(spec.key[0]) for name, spec in MODEL.items()}
+    located = _located_rows(Tables.of(spark, source), MODEL.values())
+    ids = {spec.name: rows.select(spec.key[0]) for spec, rows in located.items()}
     return union_all(
-        integrity.orphans(rows[name], field, ids[field.parent]).select(
-            *_whereabouts(spec),
-            F.lit(field.name).alias("column_name"),
-            F.col(field.name).alias("missing_id"),
-        )
-        for name, spec in MODEL.items()
+        integrity.orphans(rows, field, ids[field.parent])
+        .withColumn("column_name", F.lit(field.name))
+        .select(*_PLACE, F.col(field.name).alias("missing_id"))
+        for spec, rows in located.items()
         for field in spec.foreign_keys
+        if field.parent in ids
     ).distinct()
