@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -99,6 +100,9 @@ def test_upsert_replaces_whole_rows_and_can_be_repeated(spark):
     assert as_text(twice) == "1,old,kept; 2,None,updated; 3,new,updated"
     assert as_text(upsert(None, updates, ["key"])) == "2,None,inserted; 3,new,inserted"
 
+    with pytest.raises(SparkRuntimeException, match="Several updates for the key 2"):
+        upsert(target, updates.union(target), ["key"]).collect()
+
 
 def members_of(spark, baskets):
     rows = [(number, item) for number, items in enumerate(baskets) for item in items]

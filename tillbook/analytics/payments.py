@@ -1,11 +1,12 @@
 """How customers pay, and whether that matches what their orders came to."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.analytics import facts
 from tillbook.functions.dates import month_of
 from tillbook.functions.money import cents, or_zero, percent
+from tillbook.operators.ordering import group_sum, over_ordered_groups
 from tillbook.sources.tables import Source, Tables
 
 
@@ -17,8 +18,8 @@ def payment_method_mix(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(month_of("paid_on").alias("month"), "method")
         .agg(F.count("*").alias("payment_count"), cents(F.sum("amount")).alias("amount_paid"))
     )
-    takings = F.sum("amount_paid").over(Window.partitionBy("month"))
-    return methods.withColumn("share_pct", percent("amount_paid", takings))
+    months = over_ordered_groups(methods, ["month"], ["method"], takings=group_sum("amount_paid"))
+    return months.withColumn("share_pct", percent("amount_paid", "takings")).drop("takings")
 
 
 def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

@@ -23,6 +23,8 @@ from tillbook.workspace import materialize
 
 # A store's level is its share of the chain over this many recent months, or since it opened.
 LEVEL_MONTHS = 24
+# Keeps the curve finite and above zero when stray dates stretch a trend over centuries.
+_MAX_LOG = 100
 
 
 def seasonal_trend(totals: Mapping[int, float], months: Iterable[int]) -> dict[int, float]:
@@ -43,7 +45,8 @@ def seasonal_trend(totals: Mapping[int, float], months: Iterable[int]) -> dict[i
     growth = sum(x * y for x, y in offsets) / (sum(x * x for x, _ in offsets) or 1)
     bases = {season: log - growth * month for season, (month, log) in centres.items()}
     usual = fmean(bases.values() or [0])
-    return {month: math.exp(bases.get(month % 12, usual) + growth * month) for month in months}
+    fitted = {month: bases.get(month % 12, usual) + growth * month for month in months}
+    return {month: math.exp(min(max(log, -_MAX_LOG), _MAX_LOG)) for month, log in fitted.items()}
 
 
 def _at(values: Mapping[int, float], month: Column) -> Column:

@@ -21,20 +21,21 @@ def upsert(
 ) -> DataFrame:
     """Replace the target's rows that have an update, and insert the other updates.
 
-    Each side must hold a key once, which :func:`latest` ensures. A missing target counts as empty.
-    If ``stamp`` names a column, updates get the current time in it. The added column ``action``
-    says whether a row was ``inserted``, ``updated`` or ``kept``.
+    A missing target counts as empty. Two updates of one key fail the job; :func:`latest` picks one
+    beforehand. If ``stamp`` names a column, updates get the current time in it. The added column
+    ``action`` says whether a row was ``inserted``, ``updated`` or ``kept``.
     """
     if stamp:
         updates = updates.withColumn(stamp, F.current_timestamp())
-    if target is None:
-        return updates.withColumn("action", F.lit("inserted"))
     values = F.struct(*(name for name in updates.columns if name not in keys))
-    both = target.select(*keys, values.alias("_old")).join(
-        updates.select(*keys, values.alias("_new")), list(keys), "full"
-    )
+    ambiguous = F.raise_error(F.concat_ws(" ", F.lit("Several updates for the key"), *keys))
+    only_update = F.when(F.count("*") == 1, F.first(values)).otherwise(ambiguous)
+    new = updates.groupBy(*keys).agg(only_update.alias("_new"))
+    old = (updates.limit(0) if target is None else target).select(*keys, values.alias("_old"))
     action = (
         F.when(F.isnull("_new"), "kept").when(F.isnull("_old"), "inserted").otherwise("updated")
     )
-    merged = both.select(*keys, F.coalesce("_new", "_old").alias("_row"), action.alias("action"))
+    merged = old.join(new, list(keys), "full").withColumns(
+        {"_row": F.coalesce("_new", "_old"), "action": action}
+    )
     return merged.select(*keys, "_row.*", "action").select(*updates.columns, "action")

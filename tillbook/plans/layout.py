@@ -160,7 +160,6 @@ def wide_sales(tables: Tables) -> DataFrame:
 def sales_fact_table(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store the wide line-level sales table in month folders, and return it as stored."""
     sales = wide_sales(Tables.of(spark, source)).withColumn("month", month_of("order_date"))
-    store = Store.at(spark, target)
-    with store.change() as change:
-        change.replace("sales_facts", sales, partition_by=["month"])
-    return store.read("sales_facts").drop("month")
+    with Store.at(spark, target).change() as change:
+        stored = change.replace("sales_facts", sales, partition_by=["month"])
+    return stored.drop("month")

@@ -31,7 +31,10 @@ MAX_CONCURRENT_JOBS = 16
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, that of ``spark-submit`` applies."""
+    """Start or reuse a session with :data:`SETTINGS`, which ``settings`` can add to or override.
+
+    Without ``master``, that of ``spark-submit`` applies.
+    """
     builder = SparkSession.builder.appName("tillbook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
