@@ -1,5 +1,6 @@
 """Streams must end at the batch answer, whatever the order of arrival, batches and stops."""
 
+import shutil
 from datetime import datetime, timedelta
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.made_up import messy_chain, payload_of, record, rows_of, small_shop, valid_row
 from tests.support import add_file, as_text, assert_matches_sql, tuples, write_extracts
+from tillbook.plans.upkeep import compact_store
 from tillbook.sources.store import Store
 from tillbook.streaming import changes, orders, revenue, validation
 from tillbook.streaming import duckdb_sql as sql
@@ -46,9 +48,11 @@ def test_shuffled_batches_and_stops_end_at_the_batch_answer(spark, tmp_path, sto
         note.unlink()
     deliver(1)
     deliver(2)
-    stop_at_commit(target)
+    stop_at_commit(target, skipping=1)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         run()
+    for (folder,) in compact_store(spark, str(target), max_pieces=1).collect():
+        shutil.rmtree(folder)
     assert assert_matches_sql(run(), str(source), statement) > 0
 
 
@@ -59,6 +63,9 @@ def test_a_lone_file_is_streamed_once(spark, tmp_path):
     for _ in range(2):
         arrivals = orders.stream_order_arrivals(spark, str(tmp_path), str(tmp_path / "target"))
         assert sum(row.order_count for row in arrivals.collect()) == 8
+    shutil.rmtree(tmp_path / "target" / "checkpoint")
+    with pytest.raises(FileNotFoundError, match="needs a new target"):
+        orders.stream_order_arrivals(spark, str(tmp_path), str(tmp_path / "target"))
 
 
 def test_a_stream_without_files_gives_an_empty_result(spark, tmp_path):

@@ -15,7 +15,7 @@ from tillbook.sources.tables import Source, Tables
 
 def baskets_of(tables: Tables, where: Column | None = None) -> DataFrame:
     """The baskets of the completed orders that meet ``where``, in chunks of bounded size."""
-    entries = tables["order_lines"].selectExpr("order_id AS basket", "product_id AS item").dropna()
+    entries = facts.product_lines(tables).selectExpr("order_id AS basket", "product_id AS item")
     completed = facts.orders(tables, where=where).selectExpr("order_id AS basket")
     return chunk_baskets(entries, completed)
 

@@ -54,6 +54,11 @@ def priced_lines(tables: Tables) -> DataFrame:
     return lines.select(*ORDER_LINES.columns, net_amount().alias("net"))
 
 
+def product_lines(tables: Tables) -> DataFrame:
+    """The lines that name an order and a product, whatever their amounts."""
+    return tables.distinct("order_lines", filled("order_id", "product_id"))
+
+
 def sales(
     tables: Tables, statuses: Sequence[str] = COMPLETED, where: Column | None = None
 ) -> DataFrame:

@@ -85,11 +85,9 @@ def refund_audit(spark: SparkSession, source: Source) -> DataFrame:
         order=["refund_date", "refund_id"],
         refunded=running_sum("amount"),
     )
-    # Few lines are ever refunded, so they are picked out before copies are removed.
     refunded_items = tables["refunds"].where(is_complete).select(*item).distinct()
-    lines = lookup(tables["order_lines"], refunded_items, item, "left_semi")
     sold = (
-        tables.without_copies("order_lines", lines)
+        lookup(facts.product_lines(tables), refunded_items, item, "left_semi")
         .groupBy(*item)
         .agg(cents(or_zero(F.sum(net_amount()))).alias("sold"))
     )

@@ -21,11 +21,11 @@ _SHELF = ["store_id", "product_id"]
 def _recent_demand(tables: Tables, today: date, *per: str) -> DataFrame:
     """The ``units`` sold in completed orders over the 90 days that end today."""
     is_recent = F.col("order_date").between(today - timedelta(DEMAND_DAYS - 1), today)
-    lines = tables["order_lines"].where("quantity > 0")
-    lines = within_id_range(lines, tables["sales_orders"].where(is_recent), "order_id")
-    recent = lookup(lines, facts.orders(tables, where=is_recent), "order_id")
+    recent_ids = tables["sales_orders"].where(is_recent)
+    nearby = within_id_range(tables["order_lines"].where("quantity > 0"), recent_ids, "order_id")
+    lines = tables.without_copies("order_lines", nearby)
     return (
-        tables.without_copies("order_lines", recent)
+        lookup(lines, facts.orders(tables, where=is_recent), "order_id")
         .groupBy(*per)
         .agg(F.sum("quantity").alias("units"))
     )
@@ -92,7 +92,7 @@ def idle_stock_value(
     tables = Tables.of(spark, source)
     orders = facts.orders(tables, where=F.col("order_date") <= today)
     last_sales = (
-        lookup(tables["order_lines"], orders, "order_id")
+        lookup(facts.product_lines(tables), orders, "order_id")
         .groupBy(*_SHELF)
         .agg(F.max("order_date").alias("last_sold"))
     )

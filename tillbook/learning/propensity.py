@@ -80,7 +80,7 @@ def order_return_model(
             (F.col("order_date") >= split).alias("held_out"),
         )
     )
-    lines = lookup(tables["order_lines"], tables["products"], "product_id")
+    lines = lookup(facts.product_lines(tables), tables["products"], "product_id")
     categories = lines.select("order_id", "category_id").dropna().distinct()
     bought = materialize(lookup(categories, orders.drop("channel", "segment"), "order_id"))
     baskets = (

@@ -33,9 +33,8 @@ _PAIR = ["customer_id", "product_id"]
 def _purchases(tables: Tables, split: date) -> DataFrame:
     """Each customer and product bought, and whether ``before`` the split, ``after`` it or both."""
     orders = facts.orders(tables, where=facts.filled("customer_id", "order_date"))
-    lines = tables["order_lines"].where(facts.filled("product_id"))
     early = F.col("order_date") < split
-    bought = lookup(lines, orders, "order_id").groupBy(*_PAIR)
+    bought = lookup(facts.product_lines(tables), orders, "order_id").groupBy(*_PAIR)
     periods = [F.bool_or(early).alias("before"), F.bool_or(~early).alias("after")]
     return materialize(bought.agg(*periods))
 

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.model import MODEL, Field, Rule, TableSpec
-from tillbook.operators.joins import lookup
-from tillbook.workspace import stage
+from tillbook.operators.joins import lookup, union_all
+from tillbook.workspace import materialize, stage
 
 TYPE_RULE = "values fit their types"
+# Once a key has this many rows, so many of the most repeated keys are handled without a shuffle.
+FLOOD_ROWS = 100
+HOTTEST_KEYS = 10_000
 
 
 def key_rule(spec: TableSpec) -> str:
@@ -56,17 +59,29 @@ def bad_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumn("rule", _value_fault(spec)).dropna(subset="rule")
 
 
-def repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The keys that several rows hold, in a scratch table. Only the keys are shuffled.
+def split_by_repeats(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """The rows that have their key to themselves, and all rows of the keys that repeat.
 
-    Few keys repeat as a rule, and a written table's size tells Spark whether it may broadcast them.
+    Finding those keys shuffles nothing but keys. As a rule they are few, and Spark broadcasts them
+    by their measured size. The hottest ones bypass the join in any case: a flood of copies
+    compresses so well that adaptive execution would not notice it.
     """
-    return stage(rows.groupBy(*spec.key).count().where("count > 1").drop("count"))
+    repeated = stage(rows.groupBy(*spec.key).count().where("count > 1"))
+    (most,) = repeated.agg(F.max("count")).first()
+    if most is None:
+        return rows, rows.limit(0)
+    floods = rows.limit(0)
+    if most > FLOOD_ROWS:
+        hottest = F.broadcast(repeated.orderBy(F.desc("count"), *spec.key).limit(HOTTEST_KEYS))
+        floods, rows = (rows.join(hottest, spec.key, how) for how in ("left_semi", "left_anti"))
+    sharing = lookup(rows, repeated, spec.key, "left_semi").unionByName(floods)
+    return lookup(rows, repeated, spec.key, "left_anti"), sharing
 
 
-def rows_sharing_keys(rows: DataFrame, spec: TableSpec, repeated: DataFrame) -> DataFrame:
-    """All rows of each of the :func:`repeated_keys`, the first one too."""
-    return lookup(rows, repeated, spec.key, "left_semi").withColumn("rule", F.lit(key_rule(spec)))
+def rows_of_repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """All rows of each key that several rows hold, the first one too."""
+    _, sharing = split_by_repeats(rows, spec)
+    return sharing.withColumn("rule", F.lit(key_rule(spec)))
 
 
 def key_variants(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -76,12 +91,6 @@ def key_variants(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return distinct.groupBy(*spec.key).agg(*counts)
 
 
-def conflicting_keys(rows: DataFrame, spec: TableSpec, repeated: DataFrame) -> DataFrame:
-    """Those of the :func:`repeated_keys` whose rows differ."""
-    keys = key_variants(rows_sharing_keys(rows, spec, repeated), spec)
-    return keys.where("variants > 1").withColumn("rule", F.lit(key_rule(spec)))
-
-
 def orphans(rows: DataFrame, field: Field, parent_ids: DataFrame) -> DataFrame:
     """The rows whose foreign key is filled, but not among the one-column ``parent_ids``."""
     known = parent_ids.toDF(field.name).distinct()
@@ -112,14 +121,19 @@ def distinct_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     Only the rows of repeated keys are compared with each other; the rest pass through in order.
     """
-    repeated = repeated_keys(rows, spec)
-    alone = rows.withColumns({"copies": F.lit(0).cast("bigint"), "contested": F.lit(False)})
-    if repeated.isEmpty():
-        return alone
-    sharing = stage(rows_sharing_keys(rows, spec, repeated).groupBy(*rows.columns).count())
-    keys = sharing.groupBy(*spec.key).agg((F.count("*") > 1).alias("contested"))
-    counted = lookup(sharing, keys, spec.key).withColumn("copies", F.col("count") - 1)
-    return lookup(alone, repeated, spec.key, "left_anti").unionByName(counted.drop("count"))
+    alone, sharing = split_by_repeats(rows, spec)
+    variants = materialize(sharing.groupBy(*rows.columns).agg((F.count("*") - 1).alias("copies")))
+    keys = variants.groupBy(*spec.key).agg((F.count("*") > 1).alias("contested"))
+    plain = alone.withColumns({"copies": F.lit(0).cast("bigint"), "contested": F.lit(False)})
+    return plain.unionByName(lookup(variants, keys, spec.key))
+
+
+def bad_keys(rows: DataFrame, spec: TableSpec, ids: Mapping[str, DataFrame]) -> DataFrame:
+    """The contested keys of :func:`distinct_rows`, and the rows without a parent in ``ids``."""
+    keys = rows.where("contested").select(*spec.key).distinct()
+    contested = keys.withColumn("rule", F.lit(key_rule(spec)))
+    looked_up = [field for field in spec.foreign_keys if field.parent in ids]
+    return union_all([contested, *(orphans(rows, field, ids[field.parent]) for field in looked_up)])
 
 
 def classify(

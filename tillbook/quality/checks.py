@@ -78,8 +78,7 @@ def check_primary_key(spark: SparkSession, source: Source, target: str | None =
     with Store.at(spark, target).change() as change:
 
         def check(spec: TableSpec) -> DataFrame:
-            rows = tables[spec.name]
-            sharing = integrity.rows_sharing_keys(rows, spec, integrity.repeated_keys(rows, spec))
+            sharing = integrity.rows_of_repeated_keys(tables[spec.name], spec)
             stored = change.replace(f"repeated_keys/{spec.name}", sharing)
             keys = integrity.key_variants(stored, spec)
             return keys.select(*_whereabouts(spec, spec.key), "row_count", "variants")

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tillbook.operators.joins import within_id_range
 from tillbook.session import no_rows
 from tillbook.sources.files import Location
-from tillbook.workspace import materialize, new_folder
+from tillbook.workspace import new_folder, stage
 
 _TABLES = "tables"
 _VERSIONS = "versions"
@@ -158,7 +158,7 @@ class Change:
         if not self._paths(name):
             self.replace(name, rows)
             return
-        entry, stored, keys = self.tables[name], self.read(name), materialize(keys)
+        entry, stored, keys = self.tables[name], self.read(name), stage(keys)
         touched = _files_holding(stored, keys)
         files = [file[file.rindex(f"/{_TABLES}/") + 1 :] for file in stored.inputFiles()]
         stale = [file for file in files if file.rsplit("/", 1)[1] in touched]

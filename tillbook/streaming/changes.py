@@ -12,8 +12,8 @@ from tillbook.operators.ordering import over_ordered_groups, previous
 from tillbook.sources import feed
 from tillbook.sources.store import Change
 from tillbook.sources.tables import Tables
-from tillbook.streaming.runner import Pace, StreamJob, stored_or_empty
-from tillbook.workspace import materialize
+from tillbook.streaming.runner import Pace, StreamJob, first_arrivals, stored_or_empty
+from tillbook.workspace import stage
 
 # What an alert needs of an inventory record. A fault in the restocking date does not spoil a count.
 STOCK_COUNTS = dataclasses.replace(
@@ -21,14 +21,15 @@ STOCK_COUNTS = dataclasses.replace(
 )
 
 
-def _merge_customers(change: Change, screened: DataFrame) -> None:
+def _merge_customers(change: Change, batch: DataFrame) -> None:
     """Let each record compete with the stored row, so that an older one never overwrites it."""
+    screened = first_arrivals(change, batch, "record_id")
     updates = feed.accepted(screened, CUSTOMERS).withColumnRenamed("changed_at", "updated_at")
-    ids = updates.select("customer_id").distinct()
+    ids = stage(updates.select("customer_id").distinct())
     stored = change.read("customers").join(ids, "customer_id", "left_semi")
     versions = updates.unionByName(stored)
-    winners = materialize(latest(versions, CUSTOMERS.key, ["updated_at", "record_id"]))
-    change.replace_keys("customers", winners.select("customer_id"), winners)
+    winners = latest(versions, CUSTOMERS.key, ["updated_at", "record_id"])
+    change.replace_keys("customers", ids, winners)
     change.append("quarantine/customers_changes", feed.rejected(screened))
 
 
@@ -46,7 +47,7 @@ def stream_customer_upsert(
         )
         with job.store.change() as change:
             change.replace("customers", seed)
-    records = feed.decode(job.read_once(INCOMING_ROWS, feed.is_for(CUSTOMERS)))
+    records = feed.decode(job.read(INCOMING_ROWS))
     store = job.run(feed.screen(records, CUSTOMERS), _merge_customers)
     return store.read("customers").drop("record_id")
 
@@ -60,15 +61,16 @@ def stock_alerts(counts: DataFrame) -> DataFrame:
     return compared.where("alert != coalesce(before, 'recovered')").drop("before")
 
 
-def _correct_alerts(change: Change, counts: DataFrame) -> None:
+def _correct_alerts(change: Change, batch: DataFrame) -> None:
     """Work out anew the alerts of the products and stores in a batch.
 
     Their earlier alerts stand in for all counts before the batch's oldest, so only a late record
     makes the job read far back.
     """
+    counts = first_arrivals(change, batch, "record_id")
     oldest = counts.agg(F.min("changed_at").cast("string")).first()[0]
     is_settled = F.col("changed_at") < F.lit(oldest).cast("timestamp_ntz")
-    shelves = counts.select(*INVENTORY.key).distinct()
+    shelves = stage(counts.select(*INVENTORY.key).distinct())
     settled = stored_or_empty(change, "stock_alerts", like=counts).where(is_settled).drop("alert")
     recent = stored_or_empty(change, "stock_counts", like=counts).where(~is_settled)
     history = lookup(settled.unionByName(recent), shelves, INVENTORY.key, "left_semi")
@@ -84,7 +86,7 @@ def stream_low_stock_alerts(
     Counts are ordered by when they were made, so a late one corrects the alerts that follow it.
     """
     job = StreamJob(spark, source, target, pace)
-    records = feed.decode(job.read_once(INCOMING_ROWS, feed.is_for(INVENTORY)))
+    records = feed.decode(job.read(INCOMING_ROWS))
     counts = feed.accepted(feed.screen(records, STOCK_COUNTS), STOCK_COUNTS).select(
         "record_id", *INVENTORY.key, "changed_at", "on_hand", "min_stock"
     )

@@ -10,10 +10,29 @@ from tillbook.functions.dates import month_of
 from tillbook.model import PAYMENTS, SALES_ORDERS
 from tillbook.operators.joins import lookup, union_all, within_id_range
 from tillbook.sources.store import Change
-from tillbook.streaming.runner import Pace, StreamJob, stored_or_empty, with_stored
+from tillbook.streaming.runner import Pace, StreamJob, first_arrivals, stored_or_empty, with_stored
 from tillbook.workspace import materialize
 
 
+def _count_arrivals(change: Change, batch: DataFrame) -> None:
+    delay = F.datediff("arrival_date", "order_date")
+    counted = {
+        "order_count": F.lit(True),
+        "late_orders": delay > 0,
+        "earlier_month_orders": F.col("order_date") < month_of("arrival_date"),
+    }
+    gained = first_arrivals(change, batch, "order_id").select(
+        "store_id",
+        "arrival_date",
+        *(F.when(holds, 1).otherwise(0).alias(name) for name, holds in counted.items()),
+        delay.alias("max_delay_days"),
+    )
+    days = with_stored(change, "order_arrivals", gained).groupBy("store_id", "arrival_date")
+    counts = [F.sum(name).alias(name) for name in counted]
+    longest = F.max("max_delay_days").alias("max_delay_days")
+    change.replace("order_arrivals", days.agg(*counts, longest))
+
+
 def stream_order_arrivals(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -22,24 +41,10 @@ def stream_order_arrivals(
     Orders dated in an earlier month change figures that may have been reported already.
     """
     job = StreamJob(spark, source, target, pace)
-    delay = F.datediff("arrival_date", "order_date")
-    from_earlier_month = F.col("order_date") < month_of("arrival_date")
-    arrivals = (
-        job.read_once(SALES_ORDERS)
-        .withColumn("arrival_date", F.col("received_at").cast("date"))
-        .groupBy("store_id", "arrival_date")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.count_if(delay > 0).alias("late_orders"),
-            F.count_if(from_earlier_month).alias("earlier_month_orders"),
-            F.max(delay).alias("max_delay_days"),
-        )
+    orders = job.read(SALES_ORDERS).selectExpr(
+        "order_id", "store_id", "order_date", "date(received_at) AS arrival_date"
     )
-
-    def publish(change: Change, days: DataFrame) -> None:
-        change.replace("order_arrivals", days)
-
-    return job.run(arrivals, publish, mode="complete").read("order_arrivals")
+    return job.run(orders, _count_arrivals).read("order_arrivals")
 
 
 def _covered(orders: DataFrame, payments: DataFrame, wait: Column) -> DataFrame:
@@ -58,7 +63,7 @@ def _advance_clock(change: Change, batch: DataFrame) -> Column:
 
 def _flag_unpaid(change: Change, batch: DataFrame, wait: Column) -> None:
     """Release paid orders, flag those whose wait is over, and keep the rest waiting."""
-    new_orders = batch.where("paid_at IS NULL").drop("paid_at")
+    new_orders = first_arrivals(change, batch.where("paid_at IS NULL").drop("paid_at"), "order_id")
     new_payments = batch.where("paid_at IS NOT NULL").select("order_id", "paid_at").distinct()
     earlier_payments = stored_or_empty(change, "payments_seen", like=new_payments)
     new_payments = change.append("payments_seen", new_payments)
@@ -88,7 +93,7 @@ def stream_unpaid_orders(
     """
     job = StreamJob(spark, source, target, pace)
     wait = F.make_dt_interval(hours=F.lit(wait_hours))
-    orders = job.read_once(SALES_ORDERS, facts.has_status(facts.COMPLETED))
+    orders = job.read(SALES_ORDERS).where(facts.has_status(facts.COMPLETED))
     payments = job.read(PAYMENTS).where("amount > 0 AND order_id IS NOT NULL")
     events = [
         orders.select("order_id", "store_id", "received_at"),

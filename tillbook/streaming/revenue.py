@@ -11,9 +11,12 @@ from tillbook.model import ORDER_LINES, REFUNDS, SALES_ORDERS
 from tillbook.operators.joins import lookup, union_all, within_id_range
 from tillbook.sources.store import Change
 from tillbook.sources.tables import Tables
-from tillbook.streaming.runner import Pace, StreamJob, stored_or_empty, with_stored
+from tillbook.streaming.runner import Pace, StreamJob, first_arrivals, stored_or_empty, with_stored
 from tillbook.workspace import materialize
 
+_ORDER_HEADER = ("order_id", "status", "order_date", "channel")
+_LINE_AMOUNTS = ("line_id", "order_id", "quantity", "unit_price", "discount_pct")
+
 
 def _summed(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per key, with every other column added up."""
@@ -23,8 +26,16 @@ def _summed(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _add_to_monthly_revenue(change: Change, batch: DataFrame) -> None:
     """Credit the lines whose order is known by now. The others wait, summed per order."""
-    new_orders = batch.where("net IS NULL").select("order_id", "completed", "month", "channel")
-    new_lines = batch.where("net IS NOT NULL").select("order_id", "line_count", "net")
+    headers = batch.where("line_id IS NULL").select(*_ORDER_HEADER)
+    new_orders = first_arrivals(change, headers, "order_id").select(
+        "order_id",
+        facts.has_status(facts.COMPLETED).eqNullSafe(True).alias("completed"),
+        month_of("order_date").alias("month"),
+        "channel",
+    )
+    new_lines = first_arrivals(change, batch.select(*_LINE_AMOUNTS), "line_id").select(
+        "order_id", F.lit(1).alias("line_count"), net_amount().alias("net")
+    )
     earlier_orders = stored_or_empty(change, "orders_seen", like=new_orders)
     orders = within_id_range(earlier_orders, new_lines, "order_id").unionByName(new_orders)
     lines = _summed(with_stored(change, "waiting_lines", new_lines), "order_id")
@@ -45,15 +56,8 @@ def stream_monthly_revenue(
     A line may come any time before or after its order.
     """
     job = StreamJob(spark, source, target, pace)
-    orders = job.read_once(SALES_ORDERS).select(
-        "order_id",
-        facts.has_status(facts.COMPLETED).eqNullSafe(True).alias("completed"),
-        month_of("order_date").alias("month"),
-        "channel",
-    )
-    lines = job.read_once(ORDER_LINES, facts.is_priced()).select(
-        "order_id", F.lit(1).alias("line_count"), net_amount().alias("net")
-    )
+    orders = job.read(SALES_ORDERS).select(*_ORDER_HEADER)
+    lines = job.read(ORDER_LINES).where(facts.is_priced()).select(*_LINE_AMOUNTS)
     return job.run(union_all([orders, lines]), _add_to_monthly_revenue).read("monthly_revenue")
 
 
@@ -68,7 +72,8 @@ def stream_top_products(
     orders = facts.orders(tables, where=facts.filled("order_date"))
     orders = orders.select("order_id", month_of("order_date").alias("month"))
 
-    def rank_again(change: Change, lines: DataFrame) -> None:
+    def rank_again(change: Change, batch: DataFrame) -> None:
+        lines = first_arrivals(change, batch, "line_id").withColumn("net", net_amount())
         sold = lookup(lines, within_id_range(orders, lines, "order_id"), "order_id")
         gained = materialize(name_totals(tables, sold, "month"))
         months = gained.select("month").distinct()
@@ -80,9 +85,8 @@ def stream_top_products(
         change.replace_keys("top_products", months, best_selling_names(totals, "month", size))
 
     job = StreamJob(spark, source, target, pace)
-    lines = job.read_once(ORDER_LINES, facts.is_priced())
-    amounts = lines.select("order_id", "product_id", "quantity", net_amount().alias("net"))
-    return job.run(amounts, rank_again).read("top_products")
+    lines = job.read(ORDER_LINES).where(facts.is_priced()).select(*ORDER_LINES.columns)
+    return job.run(lines, rank_again).read("top_products")
 
 
 def stream_refund_rate(
@@ -94,16 +98,20 @@ def stream_refund_rate(
     """
     revenue = materialize(facts.monthly_totals(facts.sales(Tables.of(spark, source), facts.SOLD)))
 
-    def publish(change: Change, refunds: DataFrame) -> None:
-        rates = refunds.join(revenue, "month", "left").select(
-            *refunds.columns, percent("refunded_amount", "net").alias("refund_rate_pct")
+    def add_refunds(change: Change, batch: DataFrame) -> None:
+        gained = first_arrivals(change, batch, "refund_id").selectExpr(
+            "month", "reason", "1 AS refund_count", "amount AS refunded_amount"
         )
-        change.replace("refund_rate", rates)
+        totals = _summed(with_stored(change, "refund_rate", gained), "month", "reason")
+        rates = totals.join(revenue, "month", "left").withColumns(
+            {
+                "refunded_amount": cents("refunded_amount"),
+                "refund_rate_pct": percent("refunded_amount", "net"),
+            }
+        )
+        change.replace("refund_rate", rates.drop("net"))
 
     job = StreamJob(spark, source, target, pace)
-    totals = (
-        job.read_once(REFUNDS, facts.filled("refund_date", "amount"))
-        .groupBy(month_of("refund_date").alias("month"), "reason")
-        .agg(F.count("*").alias("refund_count"), cents(F.sum("amount")).alias("refunded_amount"))
-    )
-    return job.run(totals, publish, mode="complete").read("refund_rate")
+    refunds = job.read(REFUNDS).where(facts.filled("refund_date", "amount"))
+    dated = refunds.select("refund_id", month_of("refund_date").alias("month"), "reason", "amount")
+    return job.run(dated, add_refunds).read("refund_rate")

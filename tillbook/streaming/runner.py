@@ -1,40 +1,24 @@
 """What the streaming jobs share: reading extracts as streams and applying each batch exactly once.
 
-No job sets a watermark, because a row or a copy of it may come months late and must still be
-handled right. Spark's state store therefore keeps just the ids seen so far, on disk in RocksDB.
-Sums and waiting rows live in the job's store, where a batch touches only what it needs and joins
-can be split at hot keys.
+A row, or a copy of it, may come months late and must still be handled right, so no watermark can
+bound what a job remembers. That memory is therefore kept in tables of the job's store and committed
+with its results. There, an id takes one bit, copies collapse before they are shuffled, and joins
+can be split at hot keys; Spark's stateful operators offer none of these.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.model import TableSpec
-from tillbook.session import adopt, child_session, no_rows
+from tillbook.operators.joins import within_id_range
+from tillbook.session import no_rows
 from tillbook.sources.extracts import extract_path
 from tillbook.sources.files import Location
 from tillbook.sources.store import Change, Store
-from tillbook.workspace import is_local, materialize
-
-_STATE = "spark.sql.streaming.stateStore"
-STREAM_SETTINGS = {
-    f"{_STATE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the state's rows would cost a read before every write.
-    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-def _stream_session(spark: SparkSession) -> SparkSession:
-    defaults = dict(STREAM_SETTINGS)
-    if is_local(spark):
-        # Every partition opens a state store, and streams cannot merge small partitions.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return child_session(spark, defaults)
+from tillbook.workspace import materialize, stage
 
 
 @dataclass(frozen=True)
@@ -55,7 +39,6 @@ class StreamJob:
     def __init__(self, spark: SparkSession, source: str, target: str | None, pace: Pace):
         self.store = Store.at(spark, target)
         self._spark = spark
-        self._session = _stream_session(spark)
         self._source = source
         self._pace = pace
 
@@ -65,34 +48,28 @@ class StreamJob:
         if Location(self._spark, path).is_file():
             # A stream reads a folder or a pattern, so a lone file is named by a pattern.
             path = extract_path(self._source, f"{{{spec.name}}}")
-        reader = self._session.readStream.schema(spec.schema)
+        reader = self._spark.readStream.schema(spec.schema)
         return reader.option("maxFilesPerTrigger", self._pace.files_per_batch).parquet(path)
 
-    def read_once(self, spec: TableSpec, where: Column | str = "true") -> DataFrame:
-        """The stream's rows that meet ``where``, each only the first time it comes."""
-        return self.read(spec).where(where).dropDuplicates(spec.key)
-
-    def run(
-        self, stream: DataFrame, apply: Callable[[Change, DataFrame], None], mode: str = "append"
-    ) -> Store:
+    def run(self, stream: DataFrame, apply: Callable[[Change, DataFrame], None]) -> Store:
         """Pass each batch to ``apply``, and commit its writes together with the batch's number.
 
         A batch that is replayed after a stop is applied only if that commit had not happened.
         """
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            # Even a replayed batch must be computed once, to bring the stream's state up to date.
-            rows = adopt(self._spark, materialize(batch))
             if number > self.store.notes.get("batch", -1):
                 with self.store.change(batch=number) as change:
-                    apply(change, rows)
+                    apply(change, batch)
 
+        checkpoint = Location(self._spark, f"{self.store.path}/checkpoint")
+        if "batch" in self.store.notes and not checkpoint.exists():
+            raise FileNotFoundError(f"{checkpoint} is gone, so the stream needs a new target")
         interval = self._pace.interval
         query = (
-            stream.writeStream.outputMode(mode)
-            .foreachBatch(on_batch)
+            stream.writeStream.foreachBatch(on_batch)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start(checkpointLocation=f"{self.store.path}/checkpoint")
+            .start(checkpointLocation=str(checkpoint))
         )
         try:
             query.awaitTermination()
@@ -105,9 +82,34 @@ class StreamJob:
         return self.store
 
 
+def first_arrivals(change: Change, rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose id came in no earlier batch, each once. Their ids count as seen from now on.
+
+    The table ``seen/<key>`` holds a bit mask for each block of 64 consecutive ids.
+    """
+    name = f"seen/{key}"
+    block = F.shiftright(key, 6).alias("block")
+    bit = F.expr(f"shiftleft(1L, int({key} & 63))")
+    fresh = materialize(rows.where(F.isnotnull(key)).distinct())
+    if name in change:
+        blocks = stage(fresh.select(block).distinct())
+        seen = (
+            within_id_range(change.read(name), blocks, "block")
+            .join(blocks, "block", "left_semi")
+            .groupBy("block")
+            .agg(F.bit_or("ids").alias("ids"))
+        )
+        is_new = F.isnull("ids") | (F.col("ids").bitwiseAND(bit) == 0)
+        compared = fresh.select("*", block).join(seen, "block", "left")
+        fresh = materialize(compared.where(is_new).select(*rows.columns))
+    masks = fresh.groupBy(block).agg(F.bit_or(bit).alias("ids"))
+    change.append(name, masks.sortWithinPartitions("block"))
+    return fresh
+
+
 def with_stored(change: Change, name: str, rows: DataFrame) -> DataFrame:
     """``rows`` together with those of a stored table, which may not exist yet."""
-    return rows.unionByName(change.read(name)) if name in change else rows
+    return rows.unionByName(change.read(name).select(*rows.columns)) if name in change else rows
 
 
 def stored_or_empty(change: Change, name: str, like: DataFrame) -> DataFrame:

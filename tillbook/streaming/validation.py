@@ -8,7 +8,7 @@ from tillbook.operators.integrity import first_broken, parent_rule, with_missing
 from tillbook.operators.joins import within_id_range
 from tillbook.sources.store import Change
 from tillbook.sources.tables import Tables
-from tillbook.streaming.runner import Pace, StreamJob
+from tillbook.streaming.runner import Pace, StreamJob, first_arrivals
 
 QUARANTINE = "quarantine/order_lines"
 
@@ -43,7 +43,7 @@ def stream_validate_lines(
 
     def sort_out(change: Change, lines: DataFrame) -> None:
         change.split(
-            screen_lines(tables, lines),
+            screen_lines(tables, first_arrivals(change, lines, "line_id")),
             F.col("verdict") == "accepted",
             table=ORDER_LINES.name,
             columns=lines.columns,
@@ -52,6 +52,6 @@ def stream_validate_lines(
         )
 
     job = StreamJob(spark, source, target, pace)
-    store = job.run(job.read_once(ORDER_LINES), sort_out)
+    store = job.run(job.read(ORDER_LINES), sort_out)
     accepted = store.read(ORDER_LINES.name).selectExpr("line_id", "'accepted' AS verdict")
     return accepted.union(store.read(QUARANTINE).select("line_id", "verdict"))
