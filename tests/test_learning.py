@@ -115,6 +115,10 @@ def test_cluster_features_of_messy_buyers(spark, messy):
     assert found == [pytest.approx(row) for row in exact(messy, statement)]
 
 
+def test_fewer_buyers_than_clusters_each_get_their_own(spark, shop):
+    assert sorted(row.cluster_id for row in customer_clusters(spark, shop).collect()) == [0, 1]
+
+
 def purchases(folder, period):
     bought = defaultdict(set)
     statement = f"""SELECT customer_id, product_id FROM completed JOIN order_lines USING (order_id)

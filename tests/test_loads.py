@@ -13,6 +13,7 @@ from tillbook.plans import markers
 from tillbook.plans.load import LoadRejected, ensure_loaded, load_tables, load_with_quarantine
 from tillbook.plans.merge import upsert_orders
 from tillbook.plans.report import TABLE_NAMES, load_and_publish, publish_report
+from tillbook.quality.checks import check_foreign_keys
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Tables
 
@@ -93,6 +94,7 @@ def test_rejections_cascade_and_every_row_is_accounted_for(spark, spoiled, tmp_p
     store = Store(spark, str(tmp_path))
     orders = store.read("quarantine/sales_orders").select("order_id", "rule").orderBy("order_id")
     assert as_text(orders) == "1,customer_id IN customers; 2,customer_id IN customers"
+    assert check_foreign_keys(spark, store.path).isEmpty()
     offered = Tables.of(spark, spoiled)["refunds"]
     assert in_order(tuples(store.read("refunds"))) == in_order(tuples(offered))
 

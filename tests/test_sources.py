@@ -11,6 +11,7 @@ from tests.made_up import payload_of, record, rows_of, small_shop
 from tests.support import as_text, frame, in_order, tuples, write_extracts
 from tillbook.analytics.questions import run_sql
 from tillbook.model import INVENTORY, PRODUCTS
+from tillbook.plans.upkeep import compact_store
 from tillbook.session import child_session
 from tillbook.sources import jdbc
 from tillbook.sources.extracts import SchemaMismatch, read_table, verify_each_file
@@ -100,6 +101,19 @@ def test_replacing_keys_rewrites_only_the_files_that_hold_them(spark, tmp_path):
     assert store.superseded() == []
 
 
+def test_compaction_gathers_only_scattered_tables(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with store.change() as change:
+        change.replace("tidy", spark.range(4, numPartitions=4))
+        for first in (6, 0, 3):
+            change.append("scattered", spark.range(first, first + 3))
+    unneeded = compact_store(spark, store.path, max_folders=2)
+    assert sorted(row.folder for row in unneeded.collect()) == sorted(store.paths("scattered"))
+    compacted = Store(spark, store.path)
+    assert as_text(compacted.read("scattered")) == "0; 1; 2; 3; 4; 5; 6; 7; 8"
+    assert compacted.paths("tidy") == store.paths("tidy")
+
+
 def test_scratch_folders_lie_in_the_folder_of_the_setting(spark):
     assert new_folder(spark, "scratch").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -51,7 +51,7 @@ def test_shuffled_batches_and_stops_end_at_the_batch_answer(spark, tmp_path, sto
     stop_at_commit(target, skipping=1)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         run()
-    for (folder,) in compact_store(spark, str(target), max_pieces=1).collect():
+    for (folder,) in compact_store(spark, str(target), max_folders=1).collect():
         shutil.rmtree(folder)
     assert assert_matches_sql(run(), str(source), statement) > 0
 

@@ -31,8 +31,9 @@ def _fit(buyers: DataFrame, clusters: int) -> PipelineModel:
     scaled = scaling.transform(buyers)
 
     def fit_from(seed: int) -> KMeansModel:
-        means = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_id")
-        return means.fit(scaled)
+        # The block solver fails when there are fewer distinct buyers than clusters.
+        means = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, solver="row")
+        return means.setPredictionCol("cluster_id").fit(scaled)
 
     fits = concurrently(buyers.sparkSession, fit_from, SEEDS).values()
     return PipelineModel([*scaling.stages, min(fits, key=lambda fit: fit.summary.trainingCost)])

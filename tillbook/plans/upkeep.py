@@ -6,18 +6,16 @@ from pyspark.sql import functions as F
 from tillbook.sources.store import Store
 
 
-def compact_store(spark: SparkSession, source: str, max_pieces: int = 50) -> DataFrame:
-    """Rewrite the store's tables that lie in more than ``max_pieces`` folders or files.
+def compact_store(spark: SparkSession, source: str, max_folders: int = 20) -> DataFrame:
+    """Rewrite the store's tables that are scattered over more than ``max_folders`` folders.
 
-    Rows are sorted, which puts ids in order so that later batches can skip most files. Run it
-    while no other job writes to the store. Returns each ``folder`` that is no longer needed.
+    Rows are sorted, which puts ids in order so that later merges can skip most files. Run it while
+    no other job writes to the store. Returns each ``folder`` that is no longer needed.
     """
     store = Store(spark, source)
-    scattered = [name for name in store.tables if len(store.paths(name)) > max(max_pieces, 1)]
-    if scattered:
-        with store.change() as change:
-            for name in scattered:
-                rows = store.read(name)
-                change.replace(name, rows.orderBy(*rows.columns))
+    if not store.version:
+        raise FileNotFoundError(f"{source} holds no store")
+    with store.change() as change:
+        change.compact(max_folders)
     folders = F.lit(store.superseded()).cast("array<string>")
     return spark.range(1).select(F.explode(folders).alias("folder"))

@@ -7,6 +7,7 @@ is ever deleted, and a store has one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from tillbook.operators.joins import within_id_range
 from tillbook.session import no_rows
 from tillbook.sources.files import Location
-from tillbook.workspace import new_folder, stage
+from tillbook.workspace import new_folder
 
 _TABLES = "tables"
 _VERSIONS = "versions"
@@ -60,12 +61,7 @@ class Store:
 
         Ask only while no job is writing, since folders of an unfinished change are listed too.
         """
-        in_use = {
-            part
-            for entry in self.tables.values()
-            for path in entry["paths"]
-            for part in path.split("/")
-        }
+        in_use = set().union(*map(_folder_ids, self.tables.values()))
         homes = [Location(self.spark, f"{self.path}/{_TABLES}/{name}") for name in self.tables]
         return [f"{home}/{name}" for home in homes for name in home.names() if name not in in_use]
 
@@ -154,11 +150,12 @@ class Change:
         """Swap the stored rows that match ``keys`` for ``rows``, in an unpartitioned table.
 
         Only the files that hold one of the keys are rewritten. A missing table counts as empty.
+        ``keys`` is read several times, so it should be cheap to compute.
         """
         if not self._paths(name):
             self.replace(name, rows)
             return
-        entry, stored, keys = self.tables[name], self.read(name), stage(keys)
+        entry, stored = self.tables[name], self.read(name)
         touched = _files_holding(stored, keys)
         files = [file[file.rindex(f"/{_TABLES}/") + 1 :] for file in stored.inputFiles()]
         stale = [file for file in files if file.rsplit("/", 1)[1] in touched]
@@ -166,6 +163,13 @@ class Change:
         self._record(name, stored.schema, sorted(set(files) - set(stale)))
         self.append(name, rows.unionByName(others))
 
+    def compact(self, max_folders: int) -> None:
+        """Rewrite, sorted, each table that more than ``max_folders`` writes have scattered."""
+        for name, entry in list(self.tables.items()):
+            if len(_folder_ids(entry)) > max(max_folders, 1):
+                rows = self.read(name)
+                self.replace(name, rows.orderBy(*rows.columns))
+
     def forget(self, name: str) -> None:
         """Take a table out of the store, if it is there. Its files stay where they are."""
         self.tables.pop(name, None)
@@ -187,3 +191,7 @@ def _files_holding(stored: DataFrame, keys: DataFrame) -> set[str]:
 
 def _new_folder(name: str) -> str:
     return f"{_TABLES}/{name}/{uuid.uuid4().hex}"
+
+
+def _folder_ids(entry: dict) -> set[str]:
+    return {re.search("[0-9a-f]{32}", path)[0] for path in entry["paths"]}

@@ -11,7 +11,7 @@ from tillbook.model import PAYMENTS, SALES_ORDERS
 from tillbook.operators.joins import lookup, union_all, within_id_range
 from tillbook.sources.store import Change
 from tillbook.streaming.runner import Pace, StreamJob, first_arrivals, stored_or_empty, with_stored
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize, stage
 
 
 def _count_arrivals(change: Change, batch: DataFrame) -> None:
@@ -73,7 +73,7 @@ def _flag_unpaid(change: Change, batch: DataFrame, wait: Column) -> None:
     flagged = stored_or_empty(change, "unpaid_orders", like=new_orders)
     cleared = _covered(within_id_range(flagged, new_payments, "order_id"), new_payments, wait)
     is_over = F.col("received_at") + wait < _advance_clock(change, batch)
-    change.replace_keys("unpaid_orders", cleared, unpaid.where(is_over))
+    change.replace_keys("unpaid_orders", stage(cleared), unpaid.where(is_over))
     change.replace("waiting_orders", unpaid.where(~is_over))
 
 

@@ -20,6 +20,9 @@ from tillbook.sources.files import Location
 from tillbook.sources.store import Change, Store
 from tillbook.workspace import materialize, stage
 
+# Every batch adds a folder to the tables it appends to, and later batches have to open them all.
+MAX_FOLDERS_PER_TABLE = 200
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -61,6 +64,7 @@ class StreamJob:
             if number > self.store.notes.get("batch", -1):
                 with self.store.change(batch=number) as change:
                     apply(change, batch)
+                    change.compact(MAX_FOLDERS_PER_TABLE)
 
         checkpoint = Location(self._spark, f"{self.store.path}/checkpoint")
         if "batch" in self.store.notes and not checkpoint.exists():
