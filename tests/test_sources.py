@@ -12,9 +12,10 @@ from tests.support import as_text, frame, in_order, tuples, write_extracts
 from tillbook.analytics.questions import run_sql
 from tillbook.model import INVENTORY, PRODUCTS
 from tillbook.plans.upkeep import compact_store
+from tillbook.quality.profile import profile_extract
 from tillbook.session import child_session
 from tillbook.sources import jdbc
-from tillbook.sources.extracts import SchemaMismatch, read_table, verify_each_file
+from tillbook.sources.extracts import SchemaMismatch, read_table
 from tillbook.sources.store import Store
 from tillbook.workspace import new_folder, shared_folder
 
@@ -32,12 +33,14 @@ def test_one_deviating_file_is_named_by_table_and_column(spark, tmp_path, column
     file = Path(folder, "inventory.parquet", "part-001.parquet")
     pq.write_table(spoil(pq.read_table(file)), file)
     with pytest.raises(SchemaMismatch, match=f"inventory.{column} is"):
-        verify_each_file(spark, folder, INVENTORY)
+        profile_extract(spark, folder, INVENTORY)
 
 
 def test_a_column_of_nulls_is_not_a_missing_column(spark, tmp_path):
     rows = rows_of("inventory", "product_id restocked_on", (1, None), (2, "2025-01-01"))
-    verify_each_file(spark, write_extracts(tmp_path, {"inventory": rows}, files=2), INVENTORY)
+    folder = write_extracts(tmp_path, {"inventory": rows}, files=2)
+    profile = profile_extract(spark, folder, INVENTORY).where("null_count > 0")
+    assert as_text(profile) == "inventory,restocked_on,5,2,1,None"
 
 
 def test_a_database_table_survives_a_parallel_extract(spark, tmp_path):

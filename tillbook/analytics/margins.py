@@ -5,21 +5,31 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics import facts
 from tillbook.analytics.indicators import net_revenue
-from tillbook.functions.money import cents, gross_amount, margin_amount, or_zero
+from tillbook.functions.money import cents, gross_amount, margin_amount, net_amount, or_zero
 from tillbook.operators.joins import lookup, union_all
 from tillbook.sources.tables import Source, Tables
 
 
 def margin_by_discount(spark: SparkSession, source: Source) -> DataFrame:
-    """What each discount level costs a department, and how often it sells below cost."""
+    """What each discount level costs a department, and how often it sells below cost.
+
+    Lines of one product, price and discount are all below cost or all not, as long as their
+    quantities have the same sign. They are summed before the cost is looked up.
+    """
     tables = Tables.of(spark, source)
+    offers = (
+        facts.sales(tables)
+        .groupBy("product_id", "unit_price", "discount_pct", F.sign("quantity"))
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
+        .withColumn("net", net_amount())
+    )
     return (
-        lookup(facts.sales(tables), facts.costed_catalogue(tables), "product_id")
+        lookup(offers, facts.costed_catalogue(tables), "product_id")
         .withColumn("margin", margin_amount())
         .groupBy("department", "discount_pct")
         .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.col("margin") < 0).alias("lines_below_cost"),
+            F.sum("lines").alias("line_count"),
+            F.sum(F.expr("if(margin < 0, lines, 0)")).alias("lines_below_cost"),
             cents(F.sum(gross_amount()) - F.sum("net")).alias("discount_given"),
             net_revenue(),
             cents(F.sum("margin")).alias("gross_margin"),

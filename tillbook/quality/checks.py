@@ -5,7 +5,7 @@ columns. Employees and suppliers that have no table of their own are checked in
 where the key is the record's id and only readable values count.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,37 +18,38 @@ from tillbook.sources import feed
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Source, Tables
 
-_PLACE = ("table_name", "row_key", "column_name")
 
-
-def _whereabouts(spec: TableSpec, key: Sequence[str]) -> list[Column]:
-    return [F.lit(spec.name).alias("table_name"), F.concat_ws(":", *key).alias("row_key")]
-
-
-def _located_rows(tables: Tables, specs: Iterable[TableSpec]) -> dict[TableSpec, DataFrame]:
-    """Each table's typed rows, copies included, with ``table_name`` and ``row_key``."""
-    located = {}
+def _typed_rows(tables: Tables, specs: Iterable[TableSpec]) -> dict[TableSpec, DataFrame]:
+    """Each table's rows, copies included, from the table itself or else from the feed."""
+    found = {}
     for spec in specs:
         if spec in EXTRACTED or spec.name in tables:
-            located[spec] = tables[spec.name].select(*_whereabouts(spec, spec.key), *spec.columns)
+            found[spec] = tables[spec.name]
         elif "incoming_rows" in tables:
-            records = feed.typed_rows(feed.decode(tables["incoming_rows"]), spec)
-            located[spec] = records.select(*_whereabouts(spec, ["record_id"]), *spec.columns)
-    return located
+            found[spec] = feed.typed_rows(feed.decode(tables["incoming_rows"]), spec)
+    return found
+
+
+def _located(rows: DataFrame, spec: TableSpec, *details: Column | str) -> DataFrame:
+    """Offending rows as findings: ``table_name``, ``row_key`` and the details."""
+    key = ["record_id"] if "record_id" in rows.columns else spec.key
+    place = [F.lit(spec.name).alias("table_name"), F.concat_ws(":", *key).alias("row_key")]
+    return rows.select(*place, *details)
 
 
 def _findings(tables: Tables, specs: Iterable[TableSpec], kind: RuleKind) -> DataFrame:
-    located = _located_rows(tables, (spec for spec in specs if spec.rules(kind)))
+    with_rules = _typed_rows(tables, (spec for spec in specs if spec.rules(kind)))
     return union_all(
-        integrity.violations(rows, spec.rules(kind)).select(*_PLACE, "value")
-        for spec, rows in located.items()
+        _located(integrity.violations(rows, spec.rules(kind)), spec, "column_name", "value")
+        for spec, rows in with_rules.items()
     )
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls in the extracts' required columns, with the number of the key's rows that hold each."""
     findings = _findings(Tables.of(spark, source), EXTRACTED, RuleKind.REQUIRED)
-    return findings.groupBy(*_PLACE).agg(F.count("*").alias("row_count"))
+    places = findings.groupBy("table_name", "row_key", "column_name")
+    return places.agg(F.count("*").alias("row_count"))
 
 
 def check_domains(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,8 +81,7 @@ def check_primary_key(spark: SparkSession, source: Source, target: str | None =
         def check(spec: TableSpec) -> DataFrame:
             sharing = integrity.rows_of_repeated_keys(tables[spec.name], spec)
             stored = change.replace(f"repeated_keys/{spec.name}", sharing)
-            keys = integrity.key_variants(stored, spec)
-            return keys.select(*_whereabouts(spec, spec.key), "row_count", "variants")
+            return _located(integrity.key_variants(stored, spec), spec, "row_count", "variants")
 
         summaries = concurrently(spark, check, EXTRACTED)
     return union_all(summaries.values())
@@ -89,13 +89,16 @@ def check_primary_key(spark: SparkSession, source: Source, target: str | None =
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Filled foreign keys that match no parent row. The parent need not be valid itself."""
-    located = _located_rows(Tables.of(spark, source), MODEL.values())
-    ids = {spec.name: rows.select(spec.key[0]) for spec, rows in located.items()}
+    typed = _typed_rows(Tables.of(spark, source), MODEL.values())
+    ids = {spec.name: rows.select(spec.key[0]) for spec, rows in typed.items()}
     return union_all(
-        integrity.orphans(rows, field, ids[field.parent])
-        .withColumn("column_name", F.lit(field.name))
-        .select(*_PLACE, F.col(field.name).alias("missing_id"))
-        for spec, rows in located.items()
+        _located(
+            integrity.orphans(rows, field, ids[field.parent]),
+            spec,
+            F.lit(field.name).alias("column_name"),
+            F.col(field.name).alias("missing_id"),
+        )
+        for spec, rows in typed.items()
         for field in spec.foreign_keys
         if field.parent in ids
     ).distinct()

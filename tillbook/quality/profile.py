@@ -1,24 +1,50 @@
 """What arrived in the extracts, column by column."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.model import EXTRACTED, INCOMING_ROWS, TableSpec
+from tillbook.model import EXTRACTED, INCOMING_ROWS, TEXT, TableSpec
 from tillbook.operators.joins import union_all
 from tillbook.session import concurrently
-from tillbook.sources.extracts import read_table, verify_each_file
+from tillbook.sources.extracts import read_table, verify_file, verify_schema
+from tillbook.workspace import materialize
 
 
-def profile(rows: DataFrame) -> DataFrame:
-    """Rows, nulls and the longest text of each column, from a single scan."""
-    measures = ", ".join(
-        f"""named_struct(
-            'column_name', '{name}', 'ordinal', {ordinal},
-            'row_count', count(*), 'null_count', count(*) - count({name}),
-            'max_length', {f"max(length({name}))" if kind == "string" else "CAST(NULL AS int)"})"""
-        for ordinal, (name, kind) in enumerate(rows.dtypes, start=1)
+def _column_measures(spec: TableSpec) -> Column:
+    """One aggregate that measures all of a table's columns, as an array with an entry for each."""
+    entries = []
+    for ordinal, field in enumerate(spec.schema, start=1):
+        longest = f"max(length({field.name}))" if field.dataType == TEXT else "CAST(NULL AS int)"
+        entries.append(
+            f"""struct('{field.name}' AS column_name, {ordinal} AS ordinal, count(*) AS row_count,
+                       count(*) - count({field.name}) AS null_count, {longest} AS max_length)"""
+        )
+    return F.array(*map(F.expr, entries)).alias("measures")
+
+
+def profile_extract(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Rows, nulls and the longest text of each column of one extract, from a single scan.
+
+    Spark reads a column that one file lacks as nulls. The scan therefore measures file by file, and
+    the footers of files with an all-null column are checked on their own.
+    """
+    verify_schema(spark, folder, spec)
+    rows, measures = read_table(spark, folder, spec), _column_measures(spec)
+    files = materialize(rows.groupBy("_metadata.file_path").agg(measures))
+    suspects = files.where("exists(measures, column -> column.null_count = column.row_count)")
+    for (uri,) in suspects.select("file_path").collect():
+        verify_file(spark, uri, spec)
+    # Measuring no rows at all gives the zeros that an empty table reports.
+    return (
+        union_all([files, rows.limit(0).agg(measures)])
+        .select(F.lit(spec.name).alias("table_name"), F.inline("measures"))
+        .groupBy("table_name", "column_name", "ordinal")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("null_count").alias("null_count"),
+            F.max("max_length").alias("max_length"),
+        )
     )
-    return rows.selectExpr(f"array({measures}) AS columns").select(F.inline("columns"))
 
 
 def profile_extracts(spark: SparkSession, source: str) -> DataFrame:
@@ -26,10 +52,6 @@ def profile_extracts(spark: SparkSession, source: str) -> DataFrame:
 
     Fails, naming table and column, if a file lacks a column or holds it in another type.
     """
-
-    def verified_profile(spec: TableSpec) -> DataFrame:
-        verify_each_file(spark, source, spec)
-        columns = profile(read_table(spark, source, spec))
-        return columns.select(F.lit(spec.name).alias("table_name"), "*")
-
-    return union_all(concurrently(spark, verified_profile, (*EXTRACTED, INCOMING_ROWS)).values())
+    specs = (*EXTRACTED, INCOMING_ROWS)
+    profiles = concurrently(spark, lambda spec: profile_extract(spark, source, spec), specs)
+    return union_all(profiles.values())

@@ -5,7 +5,6 @@ from urllib.parse import unquote
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.model import TableSpec
 
@@ -32,24 +31,14 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
 def verify_schema(spark: SparkSession, folder: str, spec: TableSpec) -> None:
     """Raise :class:`SchemaMismatch` unless the files' merged footers show the declared columns.
 
-    No rows are read. A column that only some files lack takes :func:`verify_each_file` to find.
+    No rows are read. A column that only some files lack takes :func:`verify_file` to find.
     """
     _verify_footers(spark, [extract_path(folder, spec.name)], spec)
 
 
-def verify_each_file(spark: SparkSession, folder: str, spec: TableSpec) -> None:
-    """Like :func:`verify_schema`, but also find a column that is absent from a single file.
-
-    Spark reads such a column as nulls, so only files with an all-null column need a closer look.
-    """
-    verify_schema(spark, folder, spec)
-    rows = read_table(spark, folder, spec)
-    if len(rows.inputFiles()) < 2:
-        return
-    fewest_values = F.least(*(F.count(name) for name in rows.columns))
-    files = rows.groupBy("_metadata.file_path").agg(fewest_values.alias("fewest_values"))
-    for suspect in files.where("fewest_values = 0").toLocalIterator():
-        _verify_footers(spark, [unquote(suspect.file_path)], spec)
+def verify_file(spark: SparkSession, uri: str, spec: TableSpec) -> None:
+    """Like :func:`verify_schema`, for one file of an extract."""
+    _verify_footers(spark, [unquote(uri)], spec)
 
 
 def _verify_footers(spark: SparkSession, paths: list[str], spec: TableSpec) -> None:
