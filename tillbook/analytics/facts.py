@@ -6,7 +6,7 @@ exactly, and values that break a declared bound count as they are.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
@@ -14,6 +14,7 @@ from tillbook.functions.money import gross_amount, net_amount
 from tillbook.model import INVENTORY, ORDER_LINES, SALES_ORDERS
 from tillbook.operators.joins import lookup
 from tillbook.operators.merge import latest
+from tillbook.session import concurrently
 from tillbook.sources.tables import Tables
 from tillbook.workspace import stage
 
@@ -62,33 +63,22 @@ def product_lines(tables: Tables) -> DataFrame:
 def sales(
     tables: Tables, statuses: Sequence[str] = COMPLETED, where: Column | None = None
 ) -> DataFrame:
-    """One row per sale: a priced line with the columns of its order, if that is in `orders`."""
-    if "sales" in tables.derived:
-        return tables.derived["sales"].where(_chosen(statuses, where))
+    """One row per sale: a priced line of one of the :func:`orders`, with that order's columns."""
     return lookup(priced_lines(tables), orders(tables, statuses, where), "order_id")
 
 
-def with_shared_sales(tables: Tables) -> Tables:
-    """The same tables with orders and lines joined once, for a job that asks many questions."""
-    joined = stage(sales(tables, SOLD).drop("net"))
-    return tables.deriving(sales=joined.withColumn("net", net_amount()))
-
-
-def _order_amounts() -> list[Column]:
-    return [F.sum("net").alias("net"), F.sum(gross_amount()).alias("gross")]
-
-
 def line_totals(tables: Tables) -> DataFrame:
     """``net`` and ``gross`` of the priced lines, summed per order id."""
-    return priced_lines(tables).groupBy("order_id").agg(*_order_amounts())
+    amounts = [F.sum("net").alias("net"), F.sum(gross_amount()).alias("gross")]
+    return priced_lines(tables).groupBy("order_id").agg(*amounts)
 
 
 def order_totals(
     tables: Tables, statuses: Sequence[str] = COMPLETED, where: Column | None = None
 ) -> DataFrame:
     """One row per order with a sale. Lines are summed before the join, which is one to one."""
-    if "sales" in tables.derived:
-        return sales(tables, statuses, where).groupBy(*SALES_ORDERS.columns).agg(*_order_amounts())
+    if "per_order" in tables.derived:
+        return tables.derived["per_order"].where(_chosen(statuses, where))
     return orders(tables, statuses, where).join(line_totals(tables), "order_id")
 
 
@@ -99,6 +89,31 @@ def product_totals(sold: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
+def order_revenue(tables: Tables, statuses: Sequence[str] = COMPLETED) -> DataFrame:
+    """Orders' columns with ``net`` amounts to sum: shared totals if there are any, else sales."""
+    at_hand = order_totals if "per_order" in tables.derived else sales
+    return at_hand(tables, statuses)
+
+
+def product_revenue(tables: Tables) -> DataFrame:
+    """The :func:`product_totals` of all completed orders."""
+    if "per_product" in tables.derived:
+        return tables.derived["per_product"]
+    return product_totals(sales(tables))
+
+
+def with_shared_totals(spark: SparkSession, tables: Tables) -> Tables:
+    """The same tables with net revenue summed once per order and per product.
+
+    That is all the indicators need of the order lines, so a whole report reads them only twice.
+    """
+    totals = {
+        "per_order": order_totals(tables, SOLD).drop("gross"),
+        "per_product": product_revenue(tables),
+    }
+    return tables.deriving(**concurrently(spark, lambda name: stage(totals[name]), totals))
+
+
 def monthly_totals(sold: DataFrame) -> DataFrame:
     """Unrounded ``net`` per ``month`` of the order date."""
     return sold.groupBy(month_of("order_date").alias("month")).agg(F.sum("net").alias("net"))

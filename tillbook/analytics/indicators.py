@@ -25,20 +25,20 @@ def highest_first(measure: str, label: str) -> list[Column]:
 
 def total_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """The value of all completed orders: always one row, null if nothing was sold."""
-    return facts.sales(Tables.of(spark, source)).agg(net_revenue())
+    return facts.order_revenue(Tables.of(spark, source)).agg(net_revenue())
 
 
 def monthly_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Net revenue of each month with a sale, oldest first. Undated sales form a last row."""
-    months = facts.monthly_totals(facts.sales(Tables.of(spark, source)))
+    months = facts.monthly_totals(facts.order_revenue(Tables.of(spark, source)))
     revenue = months.select("month", cents("net").alias("net_revenue"))
     return revenue.orderBy(F.asc_nulls_last("month"))
 
 
-def _revenue_by(tables: Tables, labels: DataFrame) -> DataFrame:
-    """Net revenue by the label that ``labels``, an id and a label column, gives each sale."""
+def _revenue_by(amounts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Net revenue by the label that ``labels``, an id and a label column, gives each amount."""
     key, label = labels.columns
-    per_id = facts.sales(tables).groupBy(key).agg(F.sum("net").alias("net"))
+    per_id = amounts.groupBy(key).agg(F.sum("net").alias("net"))
     revenue = per_id.join(labels, key).groupBy(label).agg(net_revenue())
     return revenue.orderBy(highest_first("net_revenue", label))
 
@@ -46,19 +46,22 @@ def _revenue_by(tables: Tables, labels: DataFrame) -> DataFrame:
 def revenue_by_store(spark: SparkSession, source: Source) -> DataFrame:
     """Net revenue by store name, highest first."""
     tables = Tables.of(spark, source)
-    return _revenue_by(tables, tables["stores"].select("store_id", F.col("name").alias("store")))
+    names = tables["stores"].select("store_id", F.col("name").alias("store"))
+    return _revenue_by(facts.order_revenue(tables), names)
 
 
 def revenue_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Net revenue by product category name, highest first."""
     tables = Tables.of(spark, source)
-    return _revenue_by(tables, facts.catalogue(tables).select("product_id", "category"))
+    categories = facts.catalogue(tables).select("product_id", "category")
+    return _revenue_by(facts.product_revenue(tables), categories)
 
 
 def revenue_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """Net revenue by customer segment, highest first."""
     tables = Tables.of(spark, source)
-    return _revenue_by(tables, tables["customers"].select("customer_id", "segment"))
+    segments = tables["customers"].select("customer_id", "segment")
+    return _revenue_by(facts.order_revenue(tables), segments)
 
 
 def average_ticket_by_channel(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,7 +78,7 @@ def top_products(spark: SparkSession, source: Source, size: int = 10) -> DataFra
     """The product names with the most net revenue, and their units sold."""
     tables = Tables.of(spark, source)
     return (
-        facts.product_totals(facts.sales(tables))
+        facts.product_revenue(tables)
         .join(facts.product_names(tables), "product_id")
         .groupBy("product")
         .agg(F.sum("quantity").alias("units_sold"), net_revenue())
@@ -89,7 +92,7 @@ def gross_margin_by_department(spark: SparkSession, source: Source) -> DataFrame
     tables = Tables.of(spark, source)
     margin = F.sum(margin_amount())
     return (
-        facts.product_totals(facts.sales(tables))
+        facts.product_revenue(tables)
         .join(facts.costed_catalogue(tables), "product_id")
         .groupBy("department")
         .agg(cents(margin).alias("gross_margin"), percent(margin, F.sum("net")).alias("margin_pct"))
@@ -110,7 +113,7 @@ def monthly_refund_rate(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.sum("amount").alias("refunded"))
     )
     return (
-        facts.monthly_totals(facts.sales(tables, facts.SOLD))
+        facts.monthly_totals(facts.order_revenue(tables, facts.SOLD))
         .join(refunds, "month", "left")
         .select(
             "month",

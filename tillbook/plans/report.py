@@ -40,9 +40,9 @@ TABLE_NAMES = {
 
 
 def _publish(report: Store, source: Source, edition: str | None = None) -> None:
-    """Write all indicators from one shared join of orders and lines, and then the marker."""
+    """Write all indicators from totals that they share, and then the marker."""
     spark = report.spark
-    tables = facts.with_shared_sales(Tables.of(spark, source))
+    tables = facts.with_shared_totals(spark, Tables.of(spark, source))
     with report.change(source_edition=edition) as change:
         concurrently(
             spark,
