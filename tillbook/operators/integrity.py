@@ -10,8 +10,9 @@ from tillbook.operators.joins import lookup, union_all
 from tillbook.workspace import materialize, stage
 
 TYPE_RULE = "values fit their types"
-# Once a key has this many rows, so many of the most repeated keys are handled without a shuffle.
+# A key with more rows than this is a flood, not an ordinary redelivery.
 FLOOD_ROWS = 100
+# Bounds what is broadcast for floods. No other key can hold more than one row in this many.
 HOTTEST_KEYS = 10_000
 
 
