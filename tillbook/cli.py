@@ -6,23 +6,33 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 import tillbook
 from tillbook.session import build_session
 from tillbook.streaming.runner import Pace
 
+PACKAGES = ("analytics", "learning", "plans", "quality", "sources", "streaming")
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable]:
+    """A module's jobs by name: its public functions that take ``(spark, source, ...)``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    }
+
 
 def jobs() -> dict[str, Callable]:
-    """The library's jobs by name: its public functions that take ``(spark, source, ...)``."""
+    """The jobs of all modules in :data:`PACKAGES`."""
     found = {}
-    for module in pkgutil.walk_packages(tillbook.__path__, "tillbook."):
-        for name, function in vars(importlib.import_module(module.name)).items():
-            is_own = inspect.isfunction(function) and function.__module__ == module.name
-            if is_own and not name.startswith("_"):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
-                    found[name] = function
+    for package in (importlib.import_module(f"tillbook.{name}") for name in PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            found |= jobs_in(importlib.import_module(module.name))
     return found
 
 
@@ -39,11 +49,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=date.fromisoformat if kind is date else kind, **shown)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job, by default for all :func:`jobs`."""
     parser = argparse.ArgumentParser(prog="tillbook", description=tillbook.__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -56,9 +66,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None
+) -> None:
     """Run the job that the arguments name, and write or show what it returns."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
