@@ -82,19 +82,15 @@ def _merge_spans(rows: DataFrame, *group: Column | str) -> DataFrame:
 
     With starts and ends sorted apart, there is a gap wherever a start lies after the end before it.
     """
-    return (
-        rows.groupBy(*group)
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        .withColumns({"starts": F.sort_array("spans.start"), "ends": F.sort_array("spans.end")})
-        .withColumns(
-            {
-                "start": F.expr("filter(starts, (at, i) -> i = 0 OR at > ends[i - 1])"),
-                "end": F.expr("filter(ends, (at, i) -> i + 1 = size(ends) OR starts[i + 1] > at)"),
-            }
-        )
-        .withColumn("spans", F.arrays_zip("start", "end"))
-        .drop("starts", "ends", "start", "end")
-    )
+    # Binding both arrays to a lambda's argument keeps Spark from sorting them for every element.
+    merged = """transform(
+        array(struct(sort_array(spans.start) AS starts, sort_array(spans.end) AS ends)),
+        s -> zip_with(
+            filter(s.starts, (at, i) -> i = 0 OR at > s.ends[i - 1]),
+            filter(s.ends, (at, i) -> i + 1 = size(s.ends) OR s.starts[i + 1] > at),
+            (first, stop) -> struct(first AS start, stop AS end)))[0]"""
+    grouped = rows.groupBy(*group).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return grouped.withColumn("spans", F.expr(merged))
 
 
 def _regions(texts: DataFrame, length: int) -> DataFrame:
