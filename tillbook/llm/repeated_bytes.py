@@ -127,9 +127,12 @@ def _repeats_by_region(regions: DataFrame, length: int, part_bytes: int) -> Data
         )
         .where("NOT is_decided")
     )
+    # Sorting is much work on few bytes, so Spark must not merge these tasks by their size.
+    tasks = int(regions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     findings = staged(
         lookup(distinct, homes, "home")
         .withColumn("part", F.pmod(F.xxhash64("region"), "parts"))
+        .repartition(tasks, "home", "part")
         .groupBy("home", "part")
         .applyInArrow(
             lambda part: _sort_part(part, length),
