@@ -14,12 +14,14 @@ that brings equal windows together:
    compare 128-bit fingerprints of their distinct windows.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +30,12 @@ from tillbook.llm.rows import ROW_KEY, row_key, staged
 from tillbook.llm.suffix_array import suffix_array
 from tillbook.operators.joins import lookup, union_all
 
-PART_BYTES = 2**17
+PART_BYTES = 2**16
 # A text's windows are taken this many at a time, which also bounds the length of a region.
 CHUNK_WINDOWS = 2**15
 _BASE = 0x9E3779B97F4A7C15
 _DIGEST_BYTES = 16
+_COMPARED_AT_ONCE = 256
 # What the parts of a home tell each other about each of their distinct windows.
 _WINDOW = np.dtype(
     [("fingerprint", "V16"), ("region", f"V{_DIGEST_BYTES}"), ("start", "<i4"), ("is_known", "?")]
@@ -198,50 +201,61 @@ def _sort_part(part: pa.Table, length: int) -> pa.Table:
     pieces = part["data"].to_pylist()
     sizes = np.fromiter(map(len, pieces), np.int64)
     text, offsets = b"".join(pieces), offsets_of(sizes)
-    suffixes = suffix_array(text)
-    owners = np.repeat(np.arange(len(pieces)), sizes)[suffixes]
+    owners = np.repeat(np.arange(len(pieces)), sizes)
+    is_window = np.arange(len(text)) + length <= offsets[owners + 1]
     # Leaving out the suffixes that are too short for a window keeps equal windows side by side.
-    is_window = suffixes + length <= offsets[owners + 1]
-    suffixes, owners = suffixes[is_window], owners[is_window]
-    strings = (text[start : start + length] for start in suffixes.tolist())
-    follows_equal = np.array([False, *(one == other for one, other in pairwise(strings)), False])
-    windows = np.zeros(len(suffixes), _WINDOW)
-    windows["region"] = np.array(part["region"].to_pylist(), _WINDOW["region"])[owners]
-    windows["start"] = suffixes - offsets[owners]
-    windows["is_known"] = follows_equal[:-1] | follows_equal[1:]
-    rows = _covered_spans(windows[windows["is_known"]], length)
+    suffixes = suffix_array(text)
+    suffixes = suffixes[is_window[suffixes]]
+    follows_equal = _follows_equal(text, suffixes, length)
+    windows = np.zeros(len(text), _WINDOW)
+    windows["region"] = np.array(part["region"].to_pylist(), _WINDOW["region"]).repeat(sizes)
+    windows["start"] = np.arange(len(text)) - offsets[owners]
+    windows["is_known"][suffixes] = follows_equal[:-1] | follows_equal[1:]
+    rows = _covered_spans(windows.compress(windows["is_known"]), length)
     home, parts = part["home"][0].as_py(), part["parts"][0].as_py()
     if parts > 1:
-        starts, windows = suffixes[~follows_equal[:-1]].tolist(), windows[~follows_equal[:-1]]
-        prints = b"".join(xxhash.xxh3_128_digest(text[start : start + length]) for start in starts)
-        windows["fingerprint"] = np.frombuffer(prints, "V16")
+        starts = np.sort(suffixes[~follows_equal[:-1]])
+        prints = b"".join(xxhash.xxh3_128_digest(text[at : at + length]) for at in starts.tolist())
+        distinct = windows.take(starts)
+        distinct["fingerprint"] = np.frombuffer(prints, "V16")
         buckets = np.frombuffer(prints, np.int64)[::2] % parts
-        # In the order of the text, windows of one region are together and compress well.
-        order = np.lexsort((starts, buckets))
+        order = np.argsort(buckets, kind="stable")
         for own in np.split(order, run_starts(buckets[order])[1:]):
             bucket = {"home": home, "bucket": buckets[own[0]]}
-            rows.append(bucket | {"windows": windows[own].tobytes()})
+            rows.append(bucket | {"windows": distinct.take(own).tobytes()})
     return pa.Table.from_pylist(rows, _FINDINGS)
 
 
+def _follows_equal(text: bytes, starts: np.ndarray, length: int) -> np.ndarray:
+    """Whether the window at each start equals that at the start before it, and a last false."""
+    windows = sliding_window_view(np.frombuffer(text, np.uint8), length)
+    follows = np.zeros(len(starts) + 1, bool)
+    for first in range(0, len(starts), _COMPARED_AT_ONCE):
+        own = windows[starts[first : first + _COMPARED_AT_ONCE + 1]]
+        follows[first + 1 : first + len(own)] = (own[1:] == own[:-1]).all(axis=1)
+    return follows
+
+
 def _compare_parts(bucket: pa.Table, length: int) -> pa.Table:
     """The spans of the windows that several parts have, where their own part did not know."""
     windows = np.frombuffer(b"".join(bucket["windows"].to_pylist()), _WINDOW)
-    _, kinds, counts = np.unique(windows["fingerprint"], return_inverse=True, return_counts=True)
-    rows = _covered_spans(windows[(counts[kinds] > 1) & ~windows["is_known"]], length)
+    prints = windows["fingerprint"].tolist()
+    counts = np.fromiter(map(Counter(prints).get, prints), np.int64)
+    rows = _covered_spans(windows.compress((counts > 1) & ~windows["is_known"]), length)
     return pa.Table.from_pylist(rows, _FINDINGS).select(["region", "start", "end"])
 
 
 def _covered_spans(windows: np.ndarray, length: int) -> list[dict]:
-    """Rows of ``region``, ``start`` and ``end`` for the runs of bytes that the windows cover."""
-    halves = np.frombuffer(windows["region"].tobytes(), np.int64).reshape(-1, 2)
-    order = np.lexsort((windows["start"], *halves.T))
-    halves, starts = halves[order], windows["start"][order]
-    is_apart = np.ones(len(starts) + 1, bool)
-    is_apart[1:-1] = (halves[1:] != halves[:-1]).any(axis=1) | (np.diff(starts) > length)
+    """Rows of ``region``, ``start`` and ``end`` for the runs of bytes that the windows cover.
+
+    A region's windows must be together, in the order of its text.
+    """
+    regions, starts = windows["region"], windows["start"]
     ends = starts + length
+    is_apart = np.ones(len(starts) + 1, bool)
+    is_apart[1:-1] = (regions[1:] != regions[:-1]) | (starts[1:] > ends[:-1])
     return [
-        {"region": halves[first].tobytes(), "start": starts[first], "end": ends[stop - 1]}
+        {"region": regions[first].tobytes(), "start": starts[first], "end": ends[stop - 1]}
         for first, stop in pairwise(np.flatnonzero(is_apart))
     ]
 

@@ -18,7 +18,7 @@ _LOWEST = -1
 
 def suffix_array(text: bytes) -> np.ndarray:
     """The start positions of all non-empty suffixes of ``text``, in lexicographic order."""
-    return np.array(_emit_groups(*_lyndon_groups(text)), np.int64)
+    return np.fromiter(_emit_groups(*_lyndon_groups(text)), np.int64, len(text))
 
 
 def _lyndon_groups(text: bytes) -> tuple[list[int], list[int]]:
@@ -43,26 +43,28 @@ def _lyndon_groups(text: bytes) -> tuple[list[int], list[int]]:
     for current in range(size - 1, -1, -1):
         if members[current] is None:
             continue
-        followers: dict[int, int] = {}
+        # Positions move together if they share their old group and their number of followers.
+        moves, last, move = defaultdict(list), -1, 0
         for position in members[current]:
             if group[position] == current:
                 smaller = position - 1
                 while group[smaller] >= current:
                     smaller = previous[smaller]
                 previous[position] = smaller
-                followers[smaller] = followers[smaller] + 1 if smaller in followers else 1
+                if smaller != last:
+                    last, move = smaller, group[smaller]
+                    moves[move].append(smaller)
+                elif smaller >= 0:
+                    moves[move + size].append(moves[move].pop())
+                    move += size
         members[current] = None
-        followers.pop(-1, None)
-        moves = defaultdict(list)
-        for position, times in followers.items():
-            moves[times * size + group[position]].append(position)
-        for move in sorted(moves, reverse=True):
-            moved, old = moves[move], move % size
-            end = group_end[old]
-            start = group_end[old] = end - len(moved)
-            members[start], group_end[start] = moved, end
-            for position in moved:
-                group[position] = start
+        for move in sorted(moves, reverse=True) if len(moves) > 1 else moves:
+            if moved := moves[move]:
+                end = group_end[move % size]
+                start = group_end[move % size] = end - len(moved)
+                members[start], group_end[start] = moved, end
+                for position in moved:
+                    group[position] = start
     return group, previous
 
 
@@ -73,12 +75,12 @@ def _emit_groups(group: list[int], previous: list[int]) -> list[int]:
     free slot of its group. Those slots always lie ahead of the one being read.
     """
     size = len(previous)
-    array, next_slot = [0] * size, list(range(size))
+    array, filled = [0] * size, [0] * size
     for placed in chain([size], array):
         position = placed - 1
         while (own := group[position]) != _LOWEST:
-            array[next_slot[own]] = position
-            next_slot[own] += 1
+            array[own + filled[own]] = position
+            filled[own] += 1
             group[position] = _LOWEST
             position = previous[position]
     return array
