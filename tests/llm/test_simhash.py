@@ -81,5 +81,6 @@ def test_the_sample_matches_all_pairs(spark):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in rows}
     close = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3]
     assert close
-    wanted = [(n, f"{prints[n]:016x}", first) for n, first in lowest_reachable(prints, close).items()]
+    components = lowest_reachable(prints, close)
+    wanted = [(doc_id, f"{value:016x}", components[doc_id]) for doc_id, value in prints.items()]
     assert sorted(tuples(queries.simhash_components(spark, folder))) == sorted(wanted)
