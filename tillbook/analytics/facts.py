@@ -89,12 +89,6 @@ def product_totals(sold: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
-def order_revenue(tables: Tables, statuses: Sequence[str] = COMPLETED) -> DataFrame:
-    """Orders' columns with ``net`` amounts to sum: shared totals if there are any, else sales."""
-    at_hand = order_totals if "per_order" in tables.derived else sales
-    return at_hand(tables, statuses)
-
-
 def product_revenue(tables: Tables) -> DataFrame:
     """The :func:`product_totals` of all completed orders."""
     if "per_product" in tables.derived:

@@ -25,12 +25,12 @@ def highest_first(measure: str, label: str) -> list[Column]:
 
 def total_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """The value of all completed orders: always one row, null if nothing was sold."""
-    return facts.order_revenue(Tables.of(spark, source)).agg(net_revenue())
+    return facts.order_totals(Tables.of(spark, source)).agg(net_revenue())
 
 
 def monthly_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Net revenue of each month with a sale, oldest first. Undated sales form a last row."""
-    months = facts.monthly_totals(facts.order_revenue(Tables.of(spark, source)))
+    months = facts.monthly_totals(facts.order_totals(Tables.of(spark, source)))
     revenue = months.select("month", cents("net").alias("net_revenue"))
     return revenue.orderBy(F.asc_nulls_last("month"))
 
@@ -47,7 +47,7 @@ def revenue_by_store(spark: SparkSession, source: Source) -> DataFrame:
     """Net revenue by store name, highest first."""
     tables = Tables.of(spark, source)
     names = tables["stores"].select("store_id", F.col("name").alias("store"))
-    return _revenue_by(facts.order_revenue(tables), names)
+    return _revenue_by(facts.order_totals(tables), names)
 
 
 def revenue_by_category(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,7 +61,7 @@ def revenue_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """Net revenue by customer segment, highest first."""
     tables = Tables.of(spark, source)
     segments = tables["customers"].select("customer_id", "segment")
-    return _revenue_by(facts.order_revenue(tables), segments)
+    return _revenue_by(facts.order_totals(tables), segments)
 
 
 def average_ticket_by_channel(spark: SparkSession, source: Source) -> DataFrame:
@@ -113,7 +113,7 @@ def monthly_refund_rate(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.sum("amount").alias("refunded"))
     )
     return (
-        facts.monthly_totals(facts.order_revenue(tables, facts.SOLD))
+        facts.monthly_totals(facts.order_totals(tables, facts.SOLD))
         .join(refunds, "month", "left")
         .select(
             "month",

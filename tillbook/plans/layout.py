@@ -1,6 +1,5 @@
-"""Tables laid out for their readers: partitions stand in for indexes, buckets for the join."""
+"""Tables laid out for their readers: folders and sorted files stand in for indexes."""
 
-import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -13,15 +12,10 @@ from tillbook.functions.money import EXACT, margin_amount
 from tillbook.model import ORDER_STATUSES
 from tillbook.operators.joins import lookup, union_all
 from tillbook.session import concurrently
+from tillbook.sources.arrangement import OTHER_STATUS, SORT_ORDERS, status_group
 from tillbook.sources.store import Change, Store
 from tillbook.sources.tables import Source, Tables
 
-LINES_PER_BUCKET = 4_000_000
-# Every partition of the orders has a file per bucket, so more buckets would mean small files.
-MAX_BUCKETS = 4096
-# Folder names cannot tell a null status from an empty one, nor everywhere upper from lower case.
-# Unlisted statuses therefore share this folder, and ``status`` stays a column of the files.
-OTHER_STATUS = "other"
 _PARTITIONS = {"sales_orders": ("status_group", "month"), "order_lines": ()}
 
 
@@ -74,14 +68,12 @@ def dated_between(rows: DataFrame, column: str, first: date, last: date) -> Data
 
 
 def _layout_summary(store: Store) -> DataFrame:
-    """Rows and distinct orders by table, month and status.
-
-    Lines are read as plain files and counted per order before the join: a scan by bucket would
-    hand all lines of a hot order to one task.
-    """
-    orders = store.read("sales_orders").select("order_id", "month", "status")
+    """Rows and distinct orders by table, month and status. Lines are counted per order first."""
+    orders = store.read("sales_orders").withColumn("month", month_of("order_date"))
+    orders = orders.select("order_id", "month", "status")
     lines = store.read("order_lines").groupBy("order_id").count()
-    refunds = store.read("refunds").groupBy("order_id", "month").count()
+    refund_month = month_of("refund_date").alias("month")
+    refunds = store.read("refunds").groupBy("order_id", refund_month).count()
     per_order = {
         "sales_orders": orders.withColumn("count", F.lit(1)),
         "order_lines": lines.join(orders, "order_id", "left"),
@@ -94,38 +86,35 @@ def _layout_summary(store: Store) -> DataFrame:
     )
 
 
+def _write_in_buckets(change: Change, name: str, rows: DataFrame, buckets: int) -> None:
+    change.forget(name)
+    if name == "refunds":
+        change.replace(name, rows.withColumn("month", month_of("refund_date")), ["month"])
+        return
+    if name == "sales_orders":
+        rows = rows.withColumns({"status_group": status_group(), "month": month_of("order_date")})
+    write_bucketed(change, name, rows, buckets, _PARTITIONS[name])
+
+
 def write_clustered(
     spark: SparkSession, source: Source, target: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Store the distinct orders, lines and refunds, unchecked, laid out for their usual lookups.
 
-    Orders are partitioned by status and month and refunds by month. Orders and lines share
-    ``buckets``, by default as many as the lines call for. Returns a summary of what was stored.
+    They get the arrangement of a load, which every job uses if ``target`` is its source. With
+    ``buckets`` they are instead put in month folders and bucketed for :func:`read_bucketed`, which
+    suits line-level joins as long as no order is huge. Returns a summary of what was stored.
     """
-    tables = Tables.of(spark, source)
-    if buckets is None:
-        needed = math.ceil(tables["order_lines"].count() / LINES_PER_BUCKET)
-        buckets = min(max(needed, 1), MAX_BUCKETS)
-    listed = F.col("status").isin(*ORDER_STATUSES)
-    folders = {
-        "sales_orders": {
-            "status_group": F.when(listed, F.col("status")).otherwise(OTHER_STATUS),
-            "month": month_of("order_date"),
-        },
-        "order_lines": {},
-        "refunds": {"month": month_of("refund_date")},
-    }
-    store = Store.at(spark, target)
-    with store.change(buckets=buckets) as change:
+    tables, store = Tables.of(spark, source), Store.without_load(spark, target)
+    with store.change(buckets=buckets, unique_keys=True) as change:
 
         def write(name: str) -> None:
-            rows = tables.distinct(name).withColumns(folders[name])
-            if name in _PARTITIONS:
-                write_bucketed(change, name, rows, buckets, _PARTITIONS[name])
+            if buckets:
+                _write_in_buckets(change, name, tables.distinct(name), buckets)
             else:
-                change.replace(name, rows, partition_by=list(folders[name]))
+                change.arrange(name, tables.distinct(name))
 
-        concurrently(spark, write, folders)
+        concurrently(spark, write, SORT_ORDERS)
     return _layout_summary(store)
 
 

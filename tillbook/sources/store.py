@@ -9,14 +9,17 @@ is ever deleted, and a store has one writer at a time.
 import json
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.operators.joins import within_id_range
+from tillbook.operators.joins import union_all, within_id_range
 from tillbook.session import no_rows
+from tillbook.sources.arrangement import SORT_ORDERS, read_by_status, write_arranged
 from tillbook.sources.files import Location
 from tillbook.workspace import new_folder
 
@@ -45,6 +48,14 @@ class Store:
         """The store at ``path``, or a new one in the shared folder if no path is given."""
         return cls(spark, path or new_folder(spark, "store"))
 
+    @classmethod
+    def without_load(cls, spark: SparkSession, path: str | None) -> "Store":
+        """Like :meth:`at`, for a job whose tables would replace those of a load."""
+        store = cls.at(spark, path)
+        if "load" in store.notes or "ready" in store:
+            raise ValueError(f"{store.path} holds a load, which this job would replace")
+        return store
+
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
@@ -75,6 +86,9 @@ class Store:
         paths = [f"{self.path}/{path}" for path in entry["paths"]]
         if not paths:
             return no_rows(self.spark, schema)
+        if entry.get("arranged") and "status" in schema.names:
+            writes = groupby(sorted(paths), lambda path: path.split("/status_group=")[0])
+            return union_all(read_by_status(self.spark, schema, at, [*own]) for at, own in writes)
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     @contextmanager
@@ -105,12 +119,21 @@ class Change:
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        if partition_by:
+        folder = self.reserve(name, rows.schema)
+        if self.tables[name].get("arranged"):
+            write_arranged(name, rows, folder)
+        elif partition_by:
             # Gathers a partition's rows into few files, yet splits a large partition over tasks.
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(self.reserve(name, rows.schema))
+            rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
+        else:
+            rows.write.parquet(folder)
         return self.read(name)
 
+    def arrange(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like :meth:`replace`, in the table's arrangement if it has one. Later writes keep it."""
+        self.tables[name] = {"arranged": name in SORT_ORDERS}
+        return self.replace(name, rows)
+
     def reserve(self, name: str, schema: StructType | None = None) -> str:
         """Point ``name`` at a new folder, for the caller to fill with a table or a saved model."""
         folder = _new_folder(name)
@@ -118,7 +141,7 @@ class Change:
         return f"{self._store.path}/{folder}"
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to an unpartitioned table, and return just those rows as read back."""
+        """Add rows to a plain or arranged table, and return just those rows as read back."""
         earlier = self._paths(name)
         added = self.replace(name, rows)
         self._record(name, rows.schema, earlier + self._paths(name))
@@ -147,7 +170,7 @@ class Change:
             self._record(name, schema, paths)
 
     def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Swap the stored rows that match ``keys`` for ``rows``, in an unpartitioned table.
+        """Swap the stored rows that match ``keys`` for ``rows``, in a plain or arranged table.
 
         Only the files that hold one of the keys are rewritten. A missing table counts as empty.
         ``keys`` is read several times, so it should be cheap to compute.
@@ -155,12 +178,18 @@ class Change:
         if not self._paths(name):
             self.replace(name, rows)
             return
-        entry, stored = self.tables[name], self.read(name)
+        entry, schema = self.tables[name], self.read(name).schema
+        reader = self._store.spark.read.schema(schema).option("recursiveFileLookup", True)
+        stored = reader.parquet(*(f"{self._store.path}/{path}" for path in entry["paths"]))
         touched = _files_holding(stored, keys)
         files = [file[file.rindex(f"/{_TABLES}/") + 1 :] for file in stored.inputFiles()]
         stale = [file for file in files if file.rsplit("/", 1)[1] in touched]
         others = self._store.open({**entry, "paths": stale}).join(keys, keys.columns, "left_anti")
-        self._record(name, stored.schema, sorted(set(files) - set(stale)))
+        # Only the folders that lose a file have to be listed file by file from now on.
+        broken = set(map(_folder_id, stale))
+        whole = [path for path in entry["paths"] if _folder_id(path) not in broken]
+        rest = [file for file in set(files) - set(stale) if _folder_id(file) in broken]
+        self._record(name, schema, sorted(whole + rest))
         self.append(name, rows.unionByName(others))
 
     def compact(self, max_folders: int) -> None:
@@ -170,6 +199,27 @@ class Change:
                 rows = self.read(name)
                 self.replace(name, rows.orderBy(*rows.columns))
 
+    def gather_small(self, max_folders: int, small_bytes: int) -> None:
+        """Merge a table's small recent folders once it has more than ``max_folders`` recent ones.
+
+        A folder of ``small_bytes`` or more is *settled* and not looked at again, so the work does
+        not grow with the table.
+        """
+        for name, entry in list(self.tables.items()):
+            settled = _folder_ids(entry).intersection(entry.get("settled", ()))
+            if len(_folder_ids(entry) - settled) <= max(max_folders, 1):
+                continue
+            sizes, root = Counter(), Location(self._store.spark, self._store.path)
+            for path in entry["paths"]:
+                if _folder_id(path) not in settled:
+                    sizes[_folder_id(path)] += (root / path).size()
+            settled |= {folder for folder, size in sizes.items() if size >= small_bytes}
+            kept = [path for path in entry["paths"] if _folder_id(path) in settled]
+            self.tables[name] = {**entry, "paths": kept, "settled": sorted(settled)}
+            if small := sorted(set(entry["paths"]) - set(kept)):
+                rows = self._store.open({**entry, "paths": small})
+                self.append(name, rows.orderBy(*rows.columns))
+
     def forget(self, name: str) -> None:
         """Take a table out of the store, if it is there. Its files stay where they are."""
         self.tables.pop(name, None)
@@ -178,7 +228,8 @@ class Change:
         return list(self.tables[name]["paths"]) if name in self else []
 
     def _record(self, name: str, schema: StructType, paths: list[str]) -> None:
-        self.tables[name] = {"schema": schema.jsonValue(), "paths": paths}
+        described = {"schema": schema.jsonValue(), "paths": paths}
+        self.tables[name] = self.tables.get(name, {}) | described
 
 
 def _files_holding(stored: DataFrame, keys: DataFrame) -> set[str]:
@@ -193,5 +244,9 @@ def _new_folder(name: str) -> str:
     return f"{_TABLES}/{name}/{uuid.uuid4().hex}"
 
 
+def _folder_id(path: str) -> str:
+    return re.search("[0-9a-f]{32}", path)[0]
+
+
 def _folder_ids(entry: dict) -> set[str]:
-    return {re.search("[0-9a-f]{32}", path)[0] for path in entry["paths"]}
+    return set(map(_folder_id, entry["paths"]))
