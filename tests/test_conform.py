@@ -57,6 +57,7 @@ def test_only_one_complete_object_is_a_payload(spark):
     broken = [whole[:length] for length in range(len(whole))]
     broken += [None, "null", "{'a':'1'}", f"[{whole}]"]
     broken += [whole + trailing for trailing in ("]", "x", whole, f",{whole}")]
+    broken += [whole + closing for closing in (",null]", ",{}] junk", ',{"seal":""}]')]
     payloads = frame(spark, "payload string", zip([f" {whole}\n", "{}", *broken]))
     decoded = [row.fields for row in decode(payloads).collect()]
     assert decoded == [json.loads(whole), {}, *[None] * len(broken)]

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.model import EXTRACTED, INCOMING_ROWS, TEXT, TableSpec
 from tillbook.operators.joins import union_all
 from tillbook.session import concurrently
-from tillbook.sources.extracts import read_table, verify_file, verify_schema
-from tillbook.workspace import materialize
+from tillbook.sources.extracts import read_table, verify_schema
 
 
 def _column_measures(spec: TableSpec) -> Column:
@@ -23,28 +22,10 @@ def _column_measures(spec: TableSpec) -> Column:
 
 
 def profile_extract(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Rows, nulls and the longest text of each column of one extract, from a single scan.
-
-    Spark reads a column that one file lacks as nulls. The scan therefore measures file by file, and
-    the footers of files with an all-null column are checked on their own.
-    """
+    """Rows, nulls and the longest text of each column of one extract, from a single scan."""
     verify_schema(spark, folder, spec)
-    rows, measures = read_table(spark, folder, spec), _column_measures(spec)
-    files = materialize(rows.groupBy("_metadata.file_path").agg(measures))
-    suspects = files.where("exists(measures, column -> column.null_count = column.row_count)")
-    for (uri,) in suspects.select("file_path").collect():
-        verify_file(spark, uri, spec)
-    # Measuring no rows at all gives the zeros that an empty table reports.
-    return (
-        union_all([files, rows.limit(0).agg(measures)])
-        .select(F.lit(spec.name).alias("table_name"), F.inline("measures"))
-        .groupBy("table_name", "column_name", "ordinal")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum("null_count").alias("null_count"),
-            F.max("max_length").alias("max_length"),
-        )
-    )
+    measured = read_table(spark, folder, spec).agg(_column_measures(spec))
+    return measured.select(F.lit(spec.name).alias("table_name"), F.inline("measures"))
 
 
 def profile_extracts(spark: SparkSession, source: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Parquet extracts of the operational tables: one file or folder ``<table>.parquet`` each."""
 
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import read_schema
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.model import TableSpec
 
@@ -29,16 +32,29 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
 
 
 def verify_schema(spark: SparkSession, folder: str, spec: TableSpec) -> None:
-    """Raise :class:`SchemaMismatch` unless the files' merged footers show the declared columns.
+    """Raise :class:`SchemaMismatch` unless every file's footer shows the declared columns.
 
-    No rows are read. A column that only some files lack takes :func:`verify_file` to find.
+    No rows are read. The merged footers show wrong types, but not a column that only some files
+    lack. So tasks also open each footer, and the first file that they cannot vouch for is named.
+    On a file system that Arrow cannot open, that means one small Spark job per file.
     """
-    _verify_footers(spark, [extract_path(folder, spec.name)], spec)
-
-
-def verify_file(spark: SparkSession, uri: str, spec: TableSpec) -> None:
-    """Like :func:`verify_schema`, for one file of an extract."""
-    _verify_footers(spark, [unquote(uri)], spec)
+    path, declared = extract_path(folder, spec.name), set(spec.schema.names)
+    _verify_footers(spark, [path], spec)
+
+    @F.udf("boolean", useArrow=False)
+    def is_whole(file: str) -> bool:
+        uri = quote(file.replace("s3a://", "s3://"), safe=":/@")
+        try:
+            files, name = FileSystem.from_uri(uri)
+            return declared <= set(read_schema(name, filesystem=files).names)
+        except (OSError, ValueError):
+            return False
+
+    doubtful = spark.read.format("binaryFile").load(path).select("path").where(~is_whole("path"))
+    last = ""
+    while row := doubtful.where(F.col("path") > last).orderBy("path").first():
+        last = row.path
+        _verify_footers(spark, [last], spec)
 
 
 def _verify_footers(spark: SparkSession, paths: list[str], spec: TableSpec) -> None:

@@ -42,12 +42,18 @@ def readable(field: Field) -> Column:
 
 def decode(records: DataFrame) -> DataFrame:
     """Add ``fields``, the payload as a map; null unless the payload is one complete JSON object."""
-    # Spark stops reading after the first value; inside brackets, trailing text is an error too.
-    wrapped = F.concat(F.lit("["), "payload", F.lit(",null]"))
+    # Spark stops reading after the first value; inside brackets, trailing text is an error too. A
+    # payload could close the brackets itself, but it cannot supply the seal, its own hash.
+    seal = F.md5("payload")
+    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"seal":"'), seal, F.lit('"}]'))
     values = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
     # Filters cannot move below an explode, so none of them gets its own copy of the JSON parser.
-    parsed = records.withColumn("fields", F.explode(F.array(values)))
-    return parsed.withColumn("fields", F.when(F.size("fields") == 2, F.col("fields")[0]))
+    checked = F.transform(F.array(values), lambda both: _first_if_sealed(both, seal))
+    return records.withColumn("fields", F.explode(checked))
+
+
+def _first_if_sealed(values: Column, seal: Column) -> Column:
+    return F.when((F.size(values) == 2) & (F.get(values, 1)["seal"] == seal), F.get(values, 0))
 
 
 def read_feed(tables: Tables, *specs: TableSpec) -> DataFrame:

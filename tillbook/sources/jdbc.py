@@ -1,16 +1,22 @@
 """Parallel extracts from the operational SQL database."""
 
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping
+from itertools import accumulate, pairwise
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.model import MODEL, TableSpec
+from tillbook.session import concurrently
 from tillbook.sources.store import Store
 
 SETTINGS_PREFIX = "spark.tillbook.jdbc."
 # Without a fetch size, some databases send a whole partition to its task at once.
-_DEFAULT_OPTIONS = {"fetchsize": "10000"}
+_DEFAULT_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+_STRIDES = 1024
 
 
 def connection_options(spark: SparkSession) -> dict[str, str]:
@@ -22,28 +28,81 @@ def connection_options(spark: SparkSession) -> dict[str, str]:
     }
 
 
+class ExtractFailed(RuntimeError):
+    """A table of the database could not be read."""
+
+
+def _id_ranges(
+    spark: SparkSession, options: Mapping[str, str], table: str, key: str, partitions: int
+) -> list[tuple[int, ...]]:
+    """Ranges of ids as lowest, highest and row count, each one id or a small part of a partition.
+
+    The database counts the rows in equal strides, and again in each stride that is too full.
+    """
+
+    def counts(rows: str, grouping: str = "") -> list[tuple[int, ...]]:
+        query = f"SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(k) AS n FROM ({rows}) ids {grouping}"
+        found = spark.read.format("jdbc").options(**options, query=query).load().collect()
+        return [tuple(map(int, row)) for row in found if row[2]]
+
+    pending, ranges = counts(f"SELECT {key} AS k FROM {table}"), []
+    limit = sum(rows for _, _, rows in pending) / partitions / 4
+    while pending:
+        lowest, highest, rows = pending.pop()
+        if rows <= limit or lowest == highest:
+            ranges.append((lowest, highest, rows))
+        else:
+            stride = f"{key} - MOD({key}, {(highest - lowest) // _STRIDES + 1}) AS stride"
+            within = f"{table} WHERE {key} BETWEEN {lowest} AND {highest}"
+            pending += counts(f"SELECT {key} AS k, {stride} FROM {within}", "GROUP BY stride")
+    return sorted(ranges)
+
+
+def _even_conditions(key: str, ranges: list[tuple[int, ...]], partitions: int) -> list[str]:
+    """Conditions of similar row counts. Every row meets exactly one, also one added meanwhile."""
+    if not ranges or partitions == 1:
+        return ["1 = 1"]
+    totals = list(accumulate(rows for _, _, rows in ranges))
+    shares = (totals[-1] * part / partitions for part in range(1, partitions))
+    cuts = [ranges[bisect_left(totals, share)][1] for share in shares]
+    inner = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)]
+    return [f"{key} <= {cuts[0]} OR {key} IS NULL", *inner, f"{key} > {cuts[-1]}"]
+
+
 def read_jdbc(
     spark: SparkSession, options: Mapping[str, str], spec: TableSpec, partitions: int
 ) -> DataFrame:
-    """Read a table in its declared types, over ``partitions`` ranges of its first key column.
+    """Read a table in its declared types, in ``partitions`` reads of similar size.
 
-    The database works out the bounds. The outer ranges are open, so no row can fall outside them.
+    They are ranges of the key column whose values are spread most evenly, cut by row counts, so
+    gaps between ids do not matter. ``received_at`` comes along if the table has it.
     """
+    options = {**_DEFAULT_OPTIONS, **options}
+    ranges = {key: _id_ranges(spark, options, spec.name, key, partitions) for key in spec.key}
+    key = min(ranges, key=lambda name: max((rows for _, _, rows in ranges[name]), default=0))
+    conditions = _even_conditions(key, ranges[key], partitions)
+    rows = spark.read.jdbc(options["url"], spec.name, predicates=conditions, properties=options)
+    wanted = {*spec.columns, *map(str.lower, rows.columns)}
+    fields = [field for field in spec.schema if field.name in wanted]
+    return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in fields))
+
+
+def extract_tables(
+    store: Store, url: str | None, specs: Iterable[TableSpec], partitions: int
+) -> None:
+    """Copy tables side by side into a store: all, or none if :class:`ExtractFailed` names one."""
+    options = connection_options(store.spark) | ({"url": url} if url else {})
+    if "url" not in options:
+        raise ValueError(f"Pass a JDBC URL or set {SETTINGS_PREFIX}url")
+    with store.change(unique_keys=False) as change:
 
-    def load(**more: object) -> DataFrame:
-        return spark.read.format("jdbc").options(**{**_DEFAULT_OPTIONS, **options, **more}).load()
+        def extract(spec: TableSpec) -> None:
+            try:
+                change.replace(spec.name, read_jdbc(store.spark, options, spec, partitions))
+            except (PySparkException, Py4JJavaError) as error:
+                raise ExtractFailed(f"The table {spec.name} could not be read") from error
 
-    key = spec.key[0]
-    bounds = load(query=f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {spec.name}")
-    lowest, highest = (int(bound or 0) for bound in bounds.first())
-    rows = load(
-        dbtable=spec.name,
-        partitionColumn=key,
-        lowerBound=lowest,
-        upperBound=highest,
-        numPartitions=partitions,
-    )
-    return rows.select(*(F.col(f.name).cast(f.type).alias(f.name) for f in spec.fields))
+        concurrently(store.spark, extract, specs)
 
 
 def extract_table(
@@ -58,10 +117,6 @@ def extract_table(
     ``source`` is a JDBC URL, by default that of the setting ``spark.tillbook.jdbc.url``. Other
     options come from settings with the same prefix, which keeps passwords off the command line.
     """
-    options = connection_options(spark) | ({"url": source} if source else {})
-    if "url" not in options:
-        raise ValueError(f"Pass a JDBC URL or set {SETTINGS_PREFIX}url")
-    store = Store.at(spark, target)
-    with store.change() as change:
-        change.replace(table, read_jdbc(spark, options, MODEL[table], partitions))
+    store = Store.without_load(spark, target)
+    extract_tables(store, source, [MODEL[table]], partitions)
     return store.read(table)
