@@ -236,6 +236,8 @@ def test_budget_moves_to_the_campaign_type_with_a_planted_effect(spark, tmp_path
 def test_a_reallocation_keeps_the_total_and_its_limits(spark, messy):
     cells = campaign_budget_reallocation(spark, messy, max_shift_pct=50).collect()
     assert sum(cell.proposed_budget - cell.current_budget for cell in cells) == 0 and cells
+    funded = exact(messy, "SELECT sum(budget) FROM campaigns WHERE budget > 0")
+    assert [(sum(cell.current_budget for cell in cells),)] == funded
     for cell in cells:
         shift = abs(cell.proposed_budget - cell.current_budget)
         assert shift <= cell.current_budget / 2 + Decimal("0.005")

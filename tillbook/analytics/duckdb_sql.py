@@ -220,7 +220,8 @@ FROM stores LEFT JOIN trade USING (store_id) LEFT JOIN given_back USING (store_i
 
 STORE_PAYROLL_PRODUCTIVITY = f"""
 WITH {TERMS}, {RECORDS},
-staff AS (SELECT store_id, salary FROM {newest_valid(EMPLOYEES)} WHERE active),
+staff AS (SELECT store_id, salary FROM {newest_valid(EMPLOYEES)}
+          WHERE active AND year(hired_on) <= 2025),
 figures AS (
     SELECT store_id, count(salary) AS heads, coalesce(sum(salary), 0) AS pay,
            (SELECT coalesce(sum(net), 0) FROM sales
@@ -377,12 +378,12 @@ demand AS (
     SELECT product_id, sum(quantity) AS units FROM completed JOIN all_lines USING (order_id)
     WHERE quantity > 0 AND DATE '2025-12-31' - order_date BETWEEN 0 AND 89 GROUP BY 1
 )
-SELECT supplier_id, product_id, on_hand, min_stock,
+SELECT supplier_id, product_id, on_hand, min_stock, lead_time_days,
        ceil(coalesce(units, 0) * lead_time_days / 90)::BIGINT AS lead_time_demand,
-       min_stock + lead_time_demand - on_hand AS order_units,
+       min_stock + coalesce(lead_time_demand, 0) - on_hand AS order_units,
        {cents("order_units * unit_cost")} AS order_cost
-FROM held LEFT JOIN demand USING (product_id) JOIN products USING (product_id)
-     JOIN {newest_valid(SUPPLIERS)} USING (supplier_id)
+FROM held LEFT JOIN demand USING (product_id) LEFT JOIN products USING (product_id)
+     LEFT JOIN {newest_valid(SUPPLIERS)} USING (supplier_id)
 WHERE order_units > 0
 """
 
@@ -578,3 +579,27 @@ scores(step, product_id, score) AS (
 )
 SELECT product_id, links, score FROM scores JOIN nodes USING (product_id) WHERE step = 20
 """
+
+# The effects are quotients, which DuckDB works out in doubles, so they may be off by a cent.
+MARGIN_CHANGE_DRIVERS = f"""
+WITH {TERMS},
+yearly AS (
+    SELECT department, product_id, year(order_date)::INT AS year, sum(quantity) AS q,
+           sum(quantity * unit_price) AS g, g - sum(net) AS d, {_MARGIN} AS m
+    FROM sales {_COSTED} AND order_date IS NOT NULL GROUP BY 1, 2, 3
+),
+paired AS (
+    SELECT coalesce(a.department, b.department) AS department, coalesce(a.year, b.year + 1) AS year,
+           a.m AS margin, coalesce(a.m, 0) - coalesce(b.m, 0) AS moved,
+           coalesce(a.q > 0 AND b.q > 0, false) AS stayed, (a.q - b.q) * b.m / b.q AS volume,
+           a.g - a.q * b.g / b.q AS price, a.q * b.d / b.q - a.d AS discount
+    FROM yearly a FULL JOIN yearly b ON a.product_id = b.product_id AND a.year = b.year + 1
+)
+SELECT department, year, {cents("sum(margin)")} AS gross_margin,
+       {cents("sum(moved)")} AS margin_change,
+       {cents("sum(if(stayed, volume, 0))")} AS volume_effect,
+       {cents("sum(if(stayed, price, 0))")} AS price_effect,
+       {cents("sum(if(stayed, discount, 0))")} AS discount_effect,
+       {cents("sum(if(stayed, 0, moved))")} AS assortment_effect
+FROM paired GROUP BY 1, 2 HAVING count(margin) > 0
+"""

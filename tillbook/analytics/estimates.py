@@ -10,7 +10,7 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.pairs import tiled_pairs
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Source, Tables
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize, stage
 
 # Sketches of 2**14 entries count distinct values with a standard error of about 0.8 percent.
 SKETCH_BITS = 14
@@ -48,17 +48,23 @@ def approx_buyers_rollup(
 
 
 def approx_ticket_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """The spread of order values in each channel, which the average ticket hides."""
+    """The spread of order values in each channel, which the average ticket hides.
+
+    The sketch works in doubles, so each quantile is mapped back to the ticket that it stands for.
+    """
+    totals = facts.order_totals(Tables.of(spark, source))
+    tickets = stage(totals.select("channel", cents("net").alias("ticket")))
     fractions = [pct / 100 for pct in TICKET_PERCENTILES]
-    quantiles = F.percentile_approx(cents("net"), fractions, QUANTILE_ACCURACY)
-    by_percentile = F.map_from_arrays(F.lit(list(TICKET_PERCENTILES)), "tickets")
-    return (
-        facts.order_totals(Tables.of(spark, source))
-        .groupBy("channel")
-        .agg(F.count("*").alias("order_count"), quantiles.alias("tickets"))
-        .select("channel", "order_count", F.explode(by_percentile).alias("pct", "ticket"))
-        .select("channel", "pct", "order_count", "ticket")
+    quantiles = F.percentile_approx(F.col("ticket").cast("double"), fractions, QUANTILE_ACCURACY)
+    by_percentile = F.map_from_arrays(F.lit(list(TICKET_PERCENTILES)), "quantiles")
+    estimates = stage(
+        tickets.groupBy(F.col("channel").alias("own_channel"))
+        .agg(F.count("*").alias("order_count"), quantiles.alias("quantiles"))
+        .select("own_channel", "order_count", F.explode(by_percentile).alias("pct", "quantile"))
     )
+    stands_for = F.expr("channel <=> own_channel AND double(ticket) = quantile")
+    matched = tickets.join(estimates, stands_for)
+    return matched.groupBy("channel", "pct", "order_count").agg(F.min("ticket").alias("ticket"))
 
 
 def approx_frequent_products(
@@ -123,7 +129,7 @@ def sampled_revenue_preview(
     """
     tables = Tables.of(spark, source)
     drawn = _is_drawn(one_in, seed)
-    store = Store.at(spark, target)
+    store = Store.without_load(spark, target)
     with store.change(unique_keys=True) as change:
         orders = change.replace("sales_orders", tables.distinct("sales_orders", drawn))
         lines = lookup(tables.distinct("order_lines", drawn), orders, "order_id", "left_semi")

@@ -62,3 +62,48 @@ def margin_after_refunds(spark: SparkSession, source: Source) -> DataFrame:
             cents(margin - refunds).alias("margin_after_refunds"),
         )
     )
+
+
+def margin_change_drivers(spark: SparkSession, source: Source) -> DataFrame:
+    """Why each department's margin moved from the year before: volume, price, discount, assortment.
+
+    The first three compare the products that sold in both years, at the earlier year's figures per
+    unit. The assortment effect is the change of all other products, added or dropped. Before
+    rounding, the four add up to ``margin_change``.
+    """
+    tables = Tables.of(spark, source)
+    yearly = (
+        facts.sales(tables, where=facts.filled("order_date"))
+        .withColumn("gross", gross_amount())
+        .groupBy("product_id", F.year("order_date").alias("sold_in"))
+        .agg(*(F.sum(name).alias(name) for name in ("quantity", "gross", "net")))
+        .join(facts.costed_catalogue(tables), "product_id")
+        .withColumns({"discount": F.expr("gross - net"), "margin": margin_amount()})
+    )
+    # A year's totals serve twice: as its own, and as those before the next year.
+    sides = [
+        or_zero(F.sum(F.when(F.expr(f"sold_in {test} year"), F.col(name)))).alias(f"{name}_{side}")
+        for name in ("quantity", "gross", "discount", "margin")
+        for side, test in (("now", "="), ("before", "<"))
+    ]
+    products = (
+        yearly.withColumn("year", F.expr("explode(array(sold_in, sold_in + 1))"))
+        .groupBy("product_id", "department", "year")
+        .agg(*sides, F.bool_or(F.expr("sold_in = year")).alias("sold"))
+    )
+    in_both, change = "quantity_now > 0 AND quantity_before > 0", "margin_now - margin_before"
+    scaled = "quantity_now * {}_before / quantity_before".format
+    sums = {
+        "gross_margin": ("true", "margin_now"),
+        "margin_change": ("true", change),
+        "volume_effect": (in_both, f"{scaled('margin')} - margin_before"),
+        "price_effect": (in_both, f"gross_now - {scaled('gross')}"),
+        "discount_effect": (in_both, f"{scaled('discount')} - discount_now"),
+        "assortment_effect": (f"NOT ({in_both})", change),
+    }
+    amounts = [
+        cents(F.expr(f"sum(if({counts}, {amount}, 0))")).alias(name)
+        for name, (counts, amount) in sums.items()
+    ]
+    years = products.groupBy("department", "year").agg(*amounts, F.bool_or("sold").alias("sold"))
+    return years.where("sold").drop("sold")

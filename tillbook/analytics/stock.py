@@ -56,7 +56,8 @@ def supplier_reorder_plan(spark: SparkSession, source: Source, today: date = YEA
     """What to order from each supplier, so that the chain still holds its minimum on delivery.
 
     Sales during the supplier's lead time are expected at the pace of the last 90 days, rounded up.
-    Unknown and negative stock figures count as zero.
+    Unknown and negative stock figures count as zero. Where the supplier is unknown, the lead time
+    and its demand are null, and the order covers today's shortfall.
     """
     tables = Tables.of(spark, source)
     totals = [F.sum(F.greatest(name, F.lit(0))).alias(name) for name in ("on_hand", "min_stock")]
@@ -65,19 +66,20 @@ def supplier_reorder_plan(spark: SparkSession, source: Source, today: date = YEA
         .groupBy("product_id")
         .agg(*totals)
         .join(_recent_demand(tables, today, "product_id"), "product_id", "left")
-        .join(tables["products"].drop("name"), "product_id")
+        .join(tables["products"].drop("name"), "product_id", "left")
     )
     expected = f"(coalesce(units, 0) * lead_time_days + {DEMAND_DAYS - 1}) DIV {DEMAND_DAYS}"
     return (
-        lookup(products, feed_table(tables, SUPPLIERS), "supplier_id")
+        lookup(products, feed_table(tables, SUPPLIERS), "supplier_id", "left")
         .withColumn("lead_time_demand", F.expr(expected))
-        .withColumn("order_units", F.expr("min_stock + lead_time_demand - on_hand"))
+        .withColumn("order_units", F.expr("min_stock + coalesce(lead_time_demand, 0) - on_hand"))
         .where("order_units > 0")
         .select(
             "supplier_id",
             "product_id",
             "on_hand",
             "min_stock",
+            "lead_time_days",
             "lead_time_demand",
             "order_units",
             cents(F.col("order_units") * F.col("unit_cost")).alias("order_cost"),

@@ -77,7 +77,7 @@ def store_payroll_productivity(
     trade = facts.sales(tables, where=this_year).groupBy("store_id").agg(F.sum("net").alias("net"))
     staff = (
         feed_table(tables, EMPLOYEES)
-        .where("active")
+        .where(F.col("active") & (F.col("hired_on") <= today))
         .groupBy("store_id")
         .agg(F.count("*").alias("employees"), F.sum("salary").alias("salaries"))
     )

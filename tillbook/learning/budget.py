@@ -17,11 +17,12 @@ from tillbook.analytics.campaigns import campaign_periods
 from tillbook.functions.dates import month_number
 from tillbook.functions.money import cents, margin_amount, or_zero
 from tillbook.model import CAMPAIGN_TYPES, SEGMENTS
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.ordering import group_sum, over_ordered_groups, running_sum
 from tillbook.sources.tables import Source, Tables
 from tillbook.workspace import materialize
 
+UNMEASURED = "unmeasured"
 _CELL = ["campaign_type", "segment"]
 
 
@@ -177,29 +178,51 @@ def pooled_returns(effects: DataFrame) -> DataFrame:
     return cells.withColumn("expected_return", expected)
 
 
+def _best_first() -> list[Column | str]:
+    return [F.desc("expected_return"), F.desc("measured_return"), *_CELL]
+
+
 def reallocate(cells: DataFrame, max_shift_pct: int) -> DataFrame:
     """Add ``proposed_budget``, which keeps the total and moves no cell by more than the limit.
 
     Every cell gives up its movable part. The pool then goes to the best expected returns first.
     """
     movable = cells.withColumn("movable", cents(F.col("current_budget") * max_shift_pct / 100))
-    best_first = [F.desc("expected_return"), F.desc("measured_return"), *_CELL]
     queued = over_ordered_groups(
-        movable, [], best_first, through=running_sum("movable"), pool=group_sum("movable")
+        movable, [], _best_first(), through=running_sum("movable"), pool=group_sum("movable")
     )
     granted = F.expr("greatest(0, least(2 * movable, pool - 2 * (through - movable)))")
     proposed = cents(F.col("current_budget") - F.col("movable") + granted)
-    return queued.select(*cells.columns, proposed.alias("proposed_budget")).orderBy(best_first)
+    return queued.select(*cells.columns, proposed.alias("proposed_budget"))
+
+
+def _unmeasured(tables: Tables, cells: DataFrame) -> DataFrame:
+    """Per campaign type, the part of all positive budgets that no measured cell accounts for."""
+    funded = tables["campaigns"].where("budget > 0")
+    amounts = [
+        funded.select(_listed_or_other("campaign_type", CAMPAIGN_TYPES), "budget"),
+        cells.selectExpr("campaign_type", "-current_budget AS budget"),
+    ]
+    rest = cents(F.sum("budget"))
+    return (
+        union_all(amounts)
+        .groupBy("campaign_type", F.lit(UNMEASURED).alias("segment"))
+        .agg(rest.alias("current_budget"), rest.alias("proposed_budget"))
+        .where("current_budget != 0")
+    )
 
 
 def campaign_budget_reallocation(
     spark: SparkSession, source: Source, max_shift_pct: int = 30
 ) -> DataFrame:
-    """Propose how to reassign the measured campaigns' budget among campaign types and segments.
+    """Propose how to reassign the marketing budget among campaign types and segments.
 
     ``expected_gain`` is the margin that a cell's change of budget should win or lose. Unlisted
-    types and segments are pooled as ``other``.
+    types and segments are pooled as ``other``. Money whose effect cannot be measured stays where it
+    is, under the segment ``unmeasured``, so both budgets add up to all positive campaign budgets.
     """
-    plan = reallocate(pooled_returns(campaign_effects(Tables.of(spark, source))), max_shift_pct)
-    gain = F.expr("(proposed_budget - current_budget) * expected_return")
-    return plan.withColumn("expected_gain", gain)
+    tables = Tables.of(spark, source)
+    cells = pooled_returns(campaign_effects(tables))
+    plan = union_all([reallocate(cells, max_shift_pct), _unmeasured(tables, cells)])
+    gain = or_zero(F.expr("(proposed_budget - current_budget) * expected_return"))
+    return plan.withColumn("expected_gain", gain).orderBy(_best_first())

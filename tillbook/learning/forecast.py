@@ -21,8 +21,6 @@ from tillbook.sources.store import Store
 from tillbook.sources.tables import Source, Tables
 from tillbook.workspace import materialize
 
-# A store's level is its share of the chain over this many recent months, or since it opened.
-LEVEL_MONTHS = 24
 # Keeps the curve finite and above zero when stray dates stretch a trend over centuries.
 _MAX_LOG = 100
 
@@ -59,9 +57,12 @@ def revenue_forecast(
     target: str | None = None,
     first_month: date = date(2025, 10, 1),
     months: int = 3,
+    level_months: int = 24,
 ) -> DataFrame:
     """Forecast ``months`` from ``first_month`` out of earlier sales, beside what really came in.
 
+    A store's level is its share of the chain over the last ``level_months``, or since it opened.
+    More months steady it, and fewer follow a change sooner. Trend and seasons use all months.
     ``quality`` sets the summed absolute error against that of repeating each store's last month.
     """
     tables = Tables.of(spark, source)
@@ -75,10 +76,10 @@ def revenue_forecast(
     )
     history = monthly.where("ahead < 0")
     chain = history.groupBy("ahead").agg(F.sum("net").cast("double").alias("net")).where("net > 0")
-    curve = seasonal_trend(dict(sorted(chain.collect())), range(-LEVEL_MONTHS, months))
-    curve_since = {first: sum(map(curve.get, range(first, 0))) for first in range(-LEVEL_MONTHS, 0)}
-    recent = or_zero(F.sum(F.when(F.col("ahead") >= -LEVEL_MONTHS, F.col("net"))))
-    expected = _at(curve_since, F.greatest(F.min("ahead"), F.lit(-LEVEL_MONTHS)))
+    curve = seasonal_trend(dict(sorted(chain.collect())), range(-level_months, months))
+    curve_since = {first: sum(map(curve.get, range(first, 0))) for first in range(-level_months, 0)}
+    recent = or_zero(F.sum(F.when(F.col("ahead") >= -level_months, F.col("net"))))
+    expected = _at(curve_since, F.greatest(F.min("ahead"), F.lit(-level_months)))
     forecasts = (
         history.groupBy("store_id")
         .agg(

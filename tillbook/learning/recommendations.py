@@ -21,9 +21,6 @@ from tillbook.sources.tables import Source, Tables
 from tillbook.workspace import materialize
 
 MIN_SHARED_BASKETS = 3
-# An association is kept if it raises the chance of its product by this much. The chances from one
-# product add up to its mean basket size, so few can pass.
-MIN_GAIN = 0.02
 # A rare product's evidence is discounted as if it had this many more baskets without the partner.
 PRIOR_BASKETS = 5
 _RANKS_PER_ROW = 1024
@@ -46,7 +43,7 @@ def _popularity(known: DataFrame, customers: int) -> DataFrame:
     return ranked.select("product_id", "rank", (F.col("count") / customers).alias("share"))
 
 
-def _associations(tables: Tables, split: date) -> DataFrame:
+def _associations(tables: Tables, split: date, min_gain: float) -> DataFrame:
     """By what ``gain`` the ``bought`` product raises the chance of ``product_id`` in its basket."""
     chunks = baskets_of(tables, facts.filled("customer_id") & (F.col("order_date") < split))
     baskets = chunks.where("is_first").count()
@@ -62,7 +59,7 @@ def _associations(tables: Tables, split: date) -> DataFrame:
         for one, other in ("ab", "ba")
     ]
     pairs = supported_pairs(chunks, MIN_SHARED_BASKETS)
-    return pairs.select(F.inline(F.array(*directions))).where(F.col("gain") >= MIN_GAIN)
+    return pairs.select(F.inline(F.array(*directions))).where(F.col("gain") >= min_gain)
 
 
 def most_popular_unbought(known: DataFrame, popularity: DataFrame, size: int) -> DataFrame:
@@ -101,11 +98,15 @@ def product_recommendations(
     target: str | None = None,
     split: date = HOLDOUT_FROM,
     size: int = 10,
+    min_gain: float = 0.02,
 ) -> DataFrame:
     """Learn from purchases before ``split``, and store each buyer's best new products.
 
     The model is the tables ``popularity`` and ``associations``. ``quality`` sets the later hits and
     the variety of the recommendations against those of offering everyone the best sellers.
+
+    An association is kept if it raises the chance of its product by ``min_gain``; 0 keeps all that
+    raise it. The chances from one product add up to its mean basket size, so few pass the default.
     """
     tables = Tables.of(spark, source)
     purchases = _purchases(tables, split)
@@ -114,7 +115,7 @@ def product_recommendations(
     with store.change() as change:
         customers = known.select("customer_id").distinct().count()
         popularity = change.replace("popularity", _popularity(known, customers))
-        associations = change.replace("associations", _associations(tables, split))
+        associations = change.replace("associations", _associations(tables, split, min_gain))
         baseline = materialize(most_popular_unbought(known, popularity, size))
         suggested = lookup(known.withColumnRenamed("product_id", "bought"), associations, "bought")
         candidates = (
