@@ -85,7 +85,10 @@ def test_an_order_is_flagged_when_its_wait_is_over_and_cleared_by_a_late_payment
 
     add_file(tmp_path, "payments", [])
     assert flagged_after("sales_orders", order_id=1, received_at=start) == []
-    assert flagged_after("sales_orders", order_id=2, received_at=start + timedelta(8)) == [1]
+    assert flagged_after("sales_orders", order_id=2, received_at=start + timedelta(8)) == []
+    # Payments that lag raise no flag, and a stray date on one stream ends no later order's wait.
+    assert flagged_after("payments", order_id=9, received_at=start + timedelta(1)) == []
+    assert flagged_after("payments", order_id=9, received_at=start + timedelta(9999)) == [1]
     assert flagged_after("payments", order_id=1, received_at=start + timedelta(7)) == []
 
 

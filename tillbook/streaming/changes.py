@@ -10,35 +10,58 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.merge import latest
 from tillbook.operators.ordering import over_ordered_groups, previous
 from tillbook.sources import feed
-from tillbook.sources.store import Change
+from tillbook.sources.store import Change, Store
 from tillbook.sources.tables import Tables
 from tillbook.streaming.runner import Pace, StreamJob, first_arrivals, stored_or_empty
-from tillbook.workspace import stage
+from tillbook.workspace import materialize
 
+CUSTOMER_CHANGES = "customer_changes"
+_VERSION = ["updated_at", "record_id"]
 # What an alert needs of an inventory record. A fault in the restocking date does not spoil a count.
 STOCK_COUNTS = dataclasses.replace(
     INVENTORY, fields=tuple(field for field in INVENTORY.fields if field.required)
 )
 
 
-def _merge_customers(change: Change, batch: DataFrame) -> None:
-    """Let each record compete with the stored row, so that an older one never overwrites it."""
+def _note_customers(change: Change, batch: DataFrame) -> None:
+    """Append a batch's usable records, at a cost that does not depend on the stored customers."""
     screened = first_arrivals(change, batch, "record_id")
     updates = feed.accepted(screened, CUSTOMERS).withColumnRenamed("changed_at", "updated_at")
-    ids = stage(updates.select("customer_id").distinct())
-    stored = change.read("customers").join(ids, "customer_id", "left_semi")
-    versions = updates.unionByName(stored)
-    winners = latest(versions, CUSTOMERS.key, ["updated_at", "record_id"])
-    change.replace_keys("customers", ids, winners)
+    change.append(CUSTOMER_CHANGES, latest(updates, CUSTOMERS.key, _VERSION))
     change.append("quarantine/customers_changes", feed.rejected(screened))
 
 
+def _changed_customers(store: Store) -> DataFrame:
+    """The noted customers. Records compete with the stored row, so an older one never wins."""
+    changes = store.read(CUSTOMER_CHANGES)
+    stored = store.read("customers").join(changes, "customer_id", "left_semi")
+    return latest(changes.unionByName(stored), CUSTOMERS.key, _VERSION)
+
+
+def current_customers(store: Store) -> DataFrame:
+    """The customers as of the last batch, also while their stream is running."""
+    if CUSTOMER_CHANGES not in store:
+        return store.read("customers")
+    others = store.read("customers").join(store.read(CUSTOMER_CHANGES), "customer_id", "left_anti")
+    return others.unionByName(_changed_customers(store))
+
+
+def _fold_in_changes(store: Store) -> None:
+    if CUSTOMER_CHANGES in store:
+        changed = materialize(_changed_customers(store))
+        with store.change() as change:
+            change.replace_keys("customers", changed.select("customer_id"), changed)
+            change.forget(CUSTOMER_CHANGES)
+
+
 def stream_customer_upsert(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Merge the feed's customer records into the stored ``customers``, which start as the source's.
 
     Faulty records are set aside. ``updated_at`` is null for a customer that never changed.
+    Batches only append their changes, which :func:`current_customers` applies on reading. The
+    customers' own files are rewritten when the job starts and when it ends.
     """
     job = StreamJob(spark, source, target, pace)
     if "customers" not in job.store:
@@ -48,8 +71,9 @@ def stream_customer_upsert(
         with job.store.change() as change:
             change.replace("customers", seed)
     records = feed.decode(job.read(INCOMING_ROWS))
-    store = job.run(feed.screen(records, CUSTOMERS), _merge_customers)
-    return store.read("customers").drop("record_id")
+    _fold_in_changes(job.store)
+    _fold_in_changes(job.run(feed.screen(records, CUSTOMERS), _note_customers))
+    return current_customers(job.store).drop("record_id")
 
 
 def stock_alerts(counts: DataFrame) -> DataFrame:
@@ -70,7 +94,7 @@ def _correct_alerts(change: Change, batch: DataFrame) -> None:
     counts = first_arrivals(change, batch, "record_id")
     oldest = counts.agg(F.min("changed_at").cast("string")).first()[0]
     is_settled = F.col("changed_at") < F.lit(oldest).cast("timestamp_ntz")
-    shelves = stage(counts.select(*INVENTORY.key).distinct())
+    shelves = materialize(counts.select(*INVENTORY.key).distinct())
     settled = stored_or_empty(change, "stock_alerts", like=counts).where(is_settled).drop("alert")
     recent = stored_or_empty(change, "stock_counts", like=counts).where(~is_settled)
     history = lookup(settled.unionByName(recent), shelves, INVENTORY.key, "left_semi")

@@ -11,7 +11,7 @@ from tillbook.model import PAYMENTS, SALES_ORDERS
 from tillbook.operators.joins import lookup, union_all, within_id_range
 from tillbook.sources.store import Change
 from tillbook.streaming.runner import Pace, StreamJob, first_arrivals, stored_or_empty, with_stored
-from tillbook.workspace import materialize, stage
+from tillbook.workspace import materialize
 
 
 def _count_arrivals(change: Change, batch: DataFrame) -> None:
@@ -54,11 +54,14 @@ def _covered(orders: DataFrame, payments: DataFrame, wait: Column) -> DataFrame:
 
 
 def _advance_clock(change: Change, batch: DataFrame) -> Column:
-    """Note and return the latest arrival seen on either stream."""
-    before = F.lit(change.notes.get("clock")).cast("timestamp_ntz")
-    latest = F.greatest(before, F.max("received_at"), F.max("paid_at"))
-    change.notes["clock"] = batch.agg(latest.cast("string")).first()[0]
-    return F.lit(change.notes["clock"]).cast("timestamp_ntz")
+    """Note each stream's latest arrival, and return the lesser; null until both have begun."""
+    clocks = []
+    for column in ("received_at", "paid_at"):
+        note = f"latest_{column}"
+        before = F.lit(change.notes.get(note)).cast("timestamp_ntz")
+        change.notes[note] = batch.agg(F.greatest(before, F.max(column)).cast("string")).first()[0]
+        clocks.append(F.lit(change.notes[note]).cast("timestamp_ntz"))
+    return F.when(clocks[0].isNotNull() & clocks[1].isNotNull(), F.least(*clocks))
 
 
 def _flag_unpaid(change: Change, batch: DataFrame, wait: Column) -> None:
@@ -72,8 +75,8 @@ def _flag_unpaid(change: Change, batch: DataFrame, wait: Column) -> None:
     unpaid = materialize(orders.join(_covered(orders, payments, wait), "order_id", "left_anti"))
     flagged = stored_or_empty(change, "unpaid_orders", like=new_orders)
     cleared = _covered(within_id_range(flagged, new_payments, "order_id"), new_payments, wait)
-    is_over = F.col("received_at") + wait < _advance_clock(change, batch)
-    change.replace_keys("unpaid_orders", stage(cleared), unpaid.where(is_over))
+    is_over = (F.col("received_at") + wait < _advance_clock(change, batch)).eqNullSafe(True)
+    change.replace_keys("unpaid_orders", materialize(cleared), unpaid.where(is_over))
     change.replace("waiting_orders", unpaid.where(~is_over))
 
 
@@ -87,7 +90,7 @@ def stream_unpaid_orders(
 ) -> DataFrame:
     """Keep ``unpaid_orders`` current: completed orders with no payment within ``wait_hours``.
 
-    An order is flagged once the latest arrival on either stream is past its waiting time. The flag
+    An order is flagged once the latest arrivals of both streams are past its waiting time. The flag
     is taken back if a payment from within that time is delivered later. With ``streams_end``, all
     waiting is over when the input runs out; turn it off if a later run will bring more.
     """

@@ -12,7 +12,7 @@ from tillbook.operators.joins import lookup, union_all, within_id_range
 from tillbook.sources.store import Change
 from tillbook.sources.tables import Tables
 from tillbook.streaming.runner import Pace, StreamJob, first_arrivals, stored_or_empty, with_stored
-from tillbook.workspace import materialize, stage
+from tillbook.workspace import materialize
 
 _ORDER_HEADER = ("order_id", "status", "order_date", "channel")
 _LINE_AMOUNTS = ("line_id", "order_id", "quantity", "unit_price", "discount_pct")
@@ -76,7 +76,7 @@ def stream_top_products(
         lines = first_arrivals(change, batch, "line_id").withColumn("net", net_amount())
         sold = lookup(lines, within_id_range(orders, lines, "order_id"), "order_id")
         gained = materialize(name_totals(tables, sold, "month"))
-        months = stage(gained.select("month").distinct())
+        months = materialize(gained.select("month").distinct())
         earlier = stored_or_empty(change, "name_totals", like=gained)
         amounts = gained.unionByName(earlier.join(months, "month", "left_semi"))
         # Sorting keeps a month's totals in few files, which is all that its next batch rewrites.

@@ -18,10 +18,12 @@ from tillbook.session import no_rows
 from tillbook.sources.extracts import extract_path
 from tillbook.sources.files import Location
 from tillbook.sources.store import Change, Store
-from tillbook.workspace import materialize, stage
+from tillbook.workspace import materialize
 
 # Every batch adds a folder to the tables it appends to, and later batches have to open them all.
-MAX_FOLDERS_PER_TABLE = 200
+MAX_RECENT_FOLDERS = 50
+# Smaller folders are merged as they pile up. Larger ones are never rewritten for that.
+SMALL_FOLDER_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class StreamJob:
     """A stream from a folder of extracts into a store, which also holds the stream's checkpoint."""
 
     def __init__(self, spark: SparkSession, source: str, target: str | None, pace: Pace):
-        self.store = Store.at(spark, target)
+        self.store = Store.without_load(spark, target)
         self._spark = spark
         self._source = source
         self._pace = pace
@@ -64,7 +66,7 @@ class StreamJob:
             if number > self.store.notes.get("batch", -1):
                 with self.store.change(batch=number) as change:
                     apply(change, batch)
-                    change.compact(MAX_FOLDERS_PER_TABLE)
+                    change.gather_small(MAX_RECENT_FOLDERS, SMALL_FOLDER_BYTES)
 
         checkpoint = Location(self._spark, f"{self.store.path}/checkpoint")
         if "batch" in self.store.notes and not checkpoint.exists():
@@ -96,7 +98,7 @@ def first_arrivals(change: Change, rows: DataFrame, key: str) -> DataFrame:
     bit = F.expr(f"shiftleft(1L, int({key} & 63))")
     fresh = materialize(rows.where(F.isnotnull(key)).distinct())
     if name in change:
-        blocks = stage(fresh.select(block).distinct())
+        blocks = materialize(fresh.select(block).distinct())
         seen = (
             within_id_range(change.read(name), blocks, "block")
             .join(blocks, "block", "left_semi")
