@@ -108,6 +108,11 @@ def test_a_refresh_restates_only_months_that_gain_a_sale(spark, tmp_path, stop_a
     assert refresh(until="2025-01-01") == unchanged
     assert refresh() == unchanged
 
+    # A file comes late with arrivals from before the last refresh: one new line, and one copy.
+    lagging = valid_row("order_lines", line_id=12, unit_price="100", discount_pct="0")
+    add_file(source, "order_lines", [lagging, lagging, small_shop()["order_lines"][0]])
+    assert refresh() == "685.03,785.03,True; 136.28,136.28,False; 1.00,1.00,False"
+
 
 @pytest.fixture(scope="module")
 def clustered(cluster_like, shop, tmp_path_factory):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics import facts
 from tillbook.model import CAMPAIGN_CONTACTS, INVENTORY, MODEL, SALES_ORDERS, TableSpec
-from tillbook.operators.joins import union_all
+from tillbook.operators.joins import union_all, within_id_range
 from tillbook.operators.merge import latest, upsert
 from tillbook.operators.ordering import following, over_ordered_groups, previous, rank
 from tillbook.sources import feed
@@ -37,7 +37,21 @@ def _rows_so_far(change: Change, tables: Tables, spec: TableSpec) -> DataFrame |
         rows = resolvers[spec](tables) if spec in resolvers else tables.distinct(spec.name)
     else:
         return None
-    return rows.withColumnRenamed("received_at", "updated_at")
+    unstamped = spec.stamped and "updated_at" not in rows.columns
+    return rows.withColumn("updated_at", F.col("received_at")) if unstamped else rows
+
+
+def _stamped(winners: DataFrame, before: DataFrame | None, spec: TableSpec) -> DataFrame:
+    """The winners with the time of their change, and with their row's first arrival."""
+    if not spec.stamped:
+        return winners.select(*spec.columns)
+    arrival = F.col("changed_at")
+    if before is not None:
+        arrivals = within_id_range(before, winners, spec.key[0]).select(*spec.key, "received_at")
+        winners = winners.join(arrivals, spec.key, "left")
+        arrival = F.coalesce("received_at", arrival)
+    stamps = [arrival.alias("received_at"), F.col("changed_at").alias("updated_at")]
+    return winners.select(*spec.columns, *stamps)
 
 
 def _merge(
@@ -65,15 +79,15 @@ def upsert_table(
     """Insert the feed's new rows of any one table into ``target``, and replace its known ones.
 
     If ``target`` lacks the table, it starts as that of the source, or empty. Returns it with the
-    ``action`` taken on each row. In tables that record arrivals, ``updated_at`` takes the place of
-    ``received_at``: the time of the winning change, or of an untouched row's arrival.
+    ``action`` taken on each row. Tables that record arrivals keep ``received_at`` and gain
+    ``updated_at``: the time of the winning change, or of an untouched row's arrival.
     """
     tables, spec = Tables.of(spark, source), MODEL[table]
     stamp = ["updated_at"] if spec.stamped else []
     with Store.at(spark, target).change(edition=uuid.uuid4().hex) as change:
         winners = latest(_usable_changes(change, tables, spec), spec.key, feed.RECORD_ORDER)
-        rows = winners.withColumnRenamed("changed_at", "updated_at").select(*spec.columns, *stamp)
-        merged = _merge(change, spec, _rows_so_far(change, tables, spec), stage(rows))
+        before = _rows_so_far(change, tables, spec)
+        merged = _merge(change, spec, before, stage(_stamped(winners, before, spec)))
     return merged.select(*spec.columns, "action", *stamp)
 
 

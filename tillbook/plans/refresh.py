@@ -1,5 +1,6 @@
 """Monthly revenue that is brought up to date from newly arrived rows alone."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,12 +8,15 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics import facts
 from tillbook.functions.money import cents, or_zero
-from tillbook.operators.joins import union_all, within_id_range
-from tillbook.sources.store import Store
+from tillbook.operators.joins import lookup, union_all, within_id_range
+from tillbook.sources.store import Change, Store
 from tillbook.sources.tables import Source, Tables
+from tillbook.workspace import stage
 
 TABLE = "monthly_revenue"
 RESTATEMENTS = "last_restatements"
+_KEYS = {"sales_orders": "order_id", "order_lines": "line_id"}
+_FILE = ["file", "modified"]
 
 
 def _arrived_before(instant: str) -> Column:
@@ -29,24 +33,65 @@ def _sales_of(tables: Tables, orders: DataFrame, lines: DataFrame) -> DataFrame:
     return facts.sales(Tables.from_frames(frames, tables.unique_keys))
 
 
-def _gained_sales(tables: Tables, since: str | None, until: str | None) -> DataFrame:
-    """The sales whose order or line, whichever came later, arrived in the span."""
-    orders = tables["sales_orders"].where(_arrived_before(until))
-    lines = tables["order_lines"].where(_arrived_before(until))
-    if since is None:
-        return _sales_of(tables, orders, lines)
-    is_old = _arrived_before(since)
-    new_orders, new_lines = orders.where(~is_old), lines.where(~is_old)
+def _with_file(rows: DataFrame) -> DataFrame:
+    details = ("file_path AS file", "file_modification_time AS modified")
+    return rows.selectExpr("*", *(f"_metadata.{detail}" for detail in details))
+
+
+def _old_and_new(
+    rows: DataFrame, key: str, added_files: DataFrame, since: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that earlier runs counted, and the others.
+
+    Those arrived since, or earlier but in a file that came late. A copy of an old row is neither.
+    """
+    earliest = F.lit(added_files.agg(F.unix_micros(F.min("modified"))).first()[0])
+    early = rows.where(_arrived_before(since))
+    old = early.join(added_files, _FILE, "left_anti")
+    recent = early.where(F.col("modified") >= F.timestamp_micros(earliest.cast("bigint")))
+    late = stage(recent.join(added_files, _FILE, "left_semi"))
+    unseen = lookup(late, within_id_range(old, late, key).select(key).distinct(), key, "left_anti")
+    return old, rows.where(~_arrived_before(since)).unionByName(stage(unseen))
+
+
+def _gained_sales(
+    tables: Tables, added_files: Mapping[str, DataFrame], since: str, until: str
+) -> DataFrame:
+    """The sales of which the line or the order is new."""
+    (old_orders, new_orders), (old_lines, new_lines) = (
+        _old_and_new(
+            _with_file(tables[name]).where(_arrived_before(until)), key, added_files[name], since
+        )
+        for name, key in _KEYS.items()
+    )
+    orders = old_orders.unionByName(new_orders)
     of_new_lines = _sales_of(tables, within_id_range(orders, new_lines, "order_id"), new_lines)
-    early_lines = within_id_range(lines.where(is_old), new_orders, "order_id")
+    early_lines = within_id_range(old_lines, new_orders, "order_id")
     return of_new_lines.unionByName(_sales_of(tables, new_orders, early_lines))
 
 
-def _restate(stored: DataFrame, gained: DataFrame) -> DataFrame:
-    """The months that gained a sale, with their sum ``before`` and their new ``net``."""
-    earlier = stored.selectExpr("month AS stored_month", "net AS before")
-    both = gained.join(earlier, F.expr("month <=> stored_month"), "left")
-    return both.select("month", "before", (or_zero("before") + F.col("net")).alias("net"))
+def _cover_files(change: Change, tables: Tables) -> dict[str, DataFrame] | None:
+    """Record the extracts' files, and return those that were added since the last record.
+
+    Returns nothing if adding is not all that happened: a file has changed or is gone, there was no
+    record, or the source is no folder of extracts and so may have had rows changed in place.
+    """
+    added = {}
+    for name in _KEYS:
+        record = f"covered_files/{name}"
+        before = change.read(record) if record in change else None
+        change.forget(record)
+        if tables.extracts:
+            now = change.replace(record, _with_file(tables[name]).select(*_FILE).distinct())
+            if before is not None and before.subtract(now).isEmpty():
+                added[name] = stage(now.subtract(before))
+    return added if len(added) == len(_KEYS) else None
+
+
+def _beside(months: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    """Monthly sums joined to those of ``other``, which go by the name ``before``."""
+    earlier = other.selectExpr("month AS other_month", "net AS before")
+    return months.join(earlier, F.expr("month <=> other_month"), how).drop("other_month")
 
 
 def advance_monthly_revenue(
@@ -54,9 +99,10 @@ def advance_monthly_revenue(
 ) -> DataFrame:
     """Add the sales that arrived before ``until``, by default all, to the stored months.
 
-    The sums are kept unrounded, and are committed together with the instant up to which arrivals
-    are covered, so nothing counts twice. Pass an earlier ``until`` while the extracts may still
-    gain rows from before their latest arrival. Returns each month before and after.
+    The sums are kept unrounded. They are committed together with the files and the instant that
+    they cover, so a file may come however late, and nothing counts twice. If rows may have changed,
+    as in a store that takes merges, all months are summed anew and those that differ are restated.
+    Returns each month before and after.
     """
     tables = Tables.of(spark, source)
     store = Store.at(spark, target)
@@ -64,12 +110,20 @@ def advance_monthly_revenue(
     until = until or _just_after_last_arrival(tables) or since
     if since:
         until = max(since, until, key=datetime.fromisoformat)
-    gained = facts.monthly_totals(_gained_sales(tables, since, until))
-    stored = store.read(TABLE) if TABLE in store else gained.limit(0)
+    arrived = (tables[name].where(_arrived_before(until)) for name in _KEYS)
+    totals = facts.monthly_totals(_sales_of(tables, *arrived))
+    stored = store.read(TABLE) if TABLE in store else totals.limit(0)
     with store.change(covered_until=until) as change:
-        restated = change.replace(RESTATEMENTS, _restate(stored, gained))
-        same_month = stored["month"].eqNullSafe(restated["month"])
-        untouched = stored.join(restated, same_month, "left_anti")
+        if (added_files := _cover_files(change, tables)) and since:
+            gained = facts.monthly_totals(_gained_sales(tables, added_files, since, until))
+            restated = _beside(gained, stored, "left")
+            restated = restated.withColumn("net", or_zero("before") + F.col("net"))
+        else:
+            totals = stage(totals)
+            restated = _beside(totals, stored, "left").where("NOT before <=> net")
+            stored = _beside(stored, totals, "left_semi")
+        restated = change.replace(RESTATEMENTS, restated)
+        untouched = _beside(stored, restated, "left_anti")
         change.replace(TABLE, untouched.unionByName(restated.drop("before")))
     months = [
         restated.withColumn("restated", F.lit(True)),
