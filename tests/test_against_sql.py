@@ -20,7 +20,16 @@ from tillbook.analytics import duckdb_sql as analytics_sql
 from tillbook.learning import discounts
 from tillbook.learning import duckdb_sql as learning_sql
 from tillbook.plans import duckdb_sql as plans_sql
-from tillbook.plans import ingest, layout, load, merge, refresh, report
+from tillbook.plans import (
+    full_model,
+    ingest,
+    layout,
+    load,
+    merge,
+    refresh,
+    report,
+    root_causes,
+)
 from tillbook.quality import checks, intake, profile
 from tillbook.quality import duckdb_sql as quality_sql
 
@@ -29,6 +38,8 @@ STATEMENTS = {
     load.load_with_quarantine: plans_sql.LOAD_ACCOUNTS,
     report.publish_report: plans_sql.PUBLISHED_FIGURES,
     ingest.ingest_incoming_rows: plans_sql.RECORD_VERDICTS,
+    full_model.load_full_model: plans_sql.REFERENCE_ACCOUNTS,
+    root_causes.quarantine_root_causes: plans_sql.ROOT_CAUSES,
     indicators.total_net_revenue: analytics_sql.TOTAL_NET_REVENUE,
     indicators.monthly_net_revenue: analytics_sql.MONTHLY_NET_REVENUE,
     indicators.revenue_by_store: analytics_sql.REVENUE_BY_STORE,

@@ -94,7 +94,9 @@ def test_rejections_cascade_and_every_row_is_accounted_for(spark, spoiled, tmp_p
     store = Store(spark, str(tmp_path))
     orders = store.read("quarantine/sales_orders").select("order_id", "rule").orderBy("order_id")
     assert as_text(orders) == "1,customer_id IN customers; 2,customer_id IN customers"
-    assert check_foreign_keys(spark, store.path).isEmpty()
+    # The shop's feed has no employees or suppliers, and this load does not look them up.
+    unresolved = check_foreign_keys(spark, store.path).groupBy("column_name").count()
+    assert dict(tuples(unresolved)) == {"employee_id": 6, "supplier_id": 5}
     offered = Tables.of(spark, spoiled)["refunds"]
     assert in_order(tuples(store.read("refunds"))) == in_order(tuples(offered))
 

@@ -10,7 +10,8 @@ import pytest
 from tests.made_up import payload_of, record, rows_of, small_shop
 from tests.support import as_text, frame, in_order, tuples, write_extracts
 from tillbook.analytics.questions import run_sql
-from tillbook.model import INVENTORY, PRODUCTS
+from tillbook.model import CATEGORIES, INVENTORY, PRODUCTS
+from tillbook.plans.full_model import load_from_database
 from tillbook.plans.upkeep import compact_store
 from tillbook.quality.profile import profile_extract
 from tillbook.session import child_session
@@ -24,6 +25,7 @@ from tillbook.workspace import new_folder, shared_folder
     ("column", "spoil"),
     [
         ("restocked_on", lambda table: table.drop_columns("restocked_on")),
+        ("min_stock", lambda table: table.drop_columns("min_stock").slice(0, 0)),
         ("on_hand", lambda table: table.set_column(2, "on_hand", table[2].cast(pa.string()))),
         ("store_id", lambda table: table.set_column(1, "store_id", table[1].cast(pa.int32()))),
     ],
@@ -63,6 +65,21 @@ def test_a_database_table_survives_a_parallel_extract(spark, tmp_path):
     assert in_order(tuples(stored)) == in_order(tuples(products))
 
 
+def test_reads_stay_even_across_a_gap_and_a_missing_table_is_named(spark, tmp_path):
+    ids = [*range(1, 10_001), 2**40]
+    rows = rows_of("categories", "category_id", *zip(ids))
+    categories = read_table(spark, write_extracts(tmp_path, {"categories": rows}), CATEGORIES)
+    url = "jdbc:derby:memory:gap_test;create=true"
+    categories.toDF(*map(str.upper, categories.columns)).write.jdbc(url, "categories")
+    read = jdbc.read_jdbc(spark, {"url": url}, CATEGORIES, 8)
+    found, partitions = zip(*tuples(read.selectExpr("category_id", "spark_partition_id()")))
+    assert sorted(found) == ids
+    assert max(map(partitions.count, range(8))) <= 1.3 * len(ids) / 8
+    with pytest.raises(jdbc.ExtractFailed, match="stores"):
+        load_from_database(spark, url, str(tmp_path / "target"))
+    assert not (tmp_path / "target").exists()
+
+
 def test_an_extract_needs_a_connection(spark):
     with pytest.raises(ValueError, match="spark.tillbook.jdbc.url"):
         jdbc.extract_table(spark)
@@ -117,6 +134,19 @@ def test_compaction_gathers_only_scattered_tables(spark, tmp_path):
     assert compacted.paths("tidy") == store.paths("tidy")
 
 
+def test_gathering_small_folders_leaves_the_large_ones_alone(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with store.change() as change:
+        large = set(change.append("seen", spark.range(50_000)).inputFiles())
+    for batch in range(1, 8):
+        with store.change() as change:
+            change.append("seen", spark.range(-batch, 1 - batch, numPartitions=1))
+            change.gather_small(max_folders=2, small_bytes=50_000)
+        assert len(store.paths("seen")) <= 3
+    assert large <= set(store.read("seen").inputFiles())
+    assert sorted(tuples(store.read("seen"))) == list(zip(range(-7, 50_000)))
+
+
 def test_scratch_folders_lie_in_the_folder_of_the_setting(spark):
     assert new_folder(spark, "scratch").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -14,6 +14,8 @@ TYPE_RULE = "values fit their types"
 FLOOD_ROWS = 100
 # Bounds what is broadcast for floods. No other key can hold more than one row in this many.
 HOTTEST_KEYS = 10_000
+# A foreign key bears the name of its parent's key, so these two say which row it points at.
+REFERENCE = ["column_name", "id"]
 
 
 def key_rule(spec: TableSpec) -> str:
@@ -99,6 +101,36 @@ def orphans(rows: DataFrame, field: Field, parent_ids: DataFrame) -> DataFrame:
     return missing.withColumn("rule", F.lit(parent_rule(field)))
 
 
+def located(rows: DataFrame, spec: TableSpec, *details: Column | str) -> DataFrame:
+    """Rows as ``table_name``, ``row_key`` and the details.
+
+    Unless the rows bring their own, ``row_key`` is their key with ``:`` between two columns.
+    """
+    key = ["row_key"] if "row_key" in rows.columns else spec.key
+    place = [F.lit(spec.name).alias("table_name"), F.concat_ws(":", *key).alias("row_key")]
+    return rows.select(*place, *details)
+
+
+def all_references(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """Every filled foreign key of the :func:`located` rows, from one scan of each table."""
+
+    def stacked(spec: TableSpec) -> Column:
+        pairs = ", ".join(f"'{field.name}', {field.name}" for field in spec.foreign_keys)
+        return F.expr(f"stack({len(spec.foreign_keys)}, {pairs}) AS (column_name, id)")
+
+    children = [spec for spec in tables if spec.foreign_keys]
+    return union_all(located(tables[s], s, stacked(s)) for s in children).dropna(subset="id")
+
+
+def parent_keys(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """The :data:`REFERENCE` that points at each row of the tables that have children."""
+    parents = dict.fromkeys(MODEL[field.parent] for spec in tables for field in spec.foreign_keys)
+    return union_all(
+        tables[spec].selectExpr(f"'{spec.key[0]}' AS column_name", f"{spec.key[0]} AS id")
+        for spec in parents
+    )
+
+
 def with_missing_parent(
     rows: DataFrame, spec: TableSpec, parent_ids: Mapping[TableSpec, DataFrame]
 ) -> DataFrame:
@@ -117,6 +149,11 @@ def with_missing_parent(
     return rows
 
 
+def uncontested(rows: DataFrame) -> DataFrame:
+    """Rows that have their keys to themselves, in the shape of :func:`distinct_rows`."""
+    return rows.withColumns({"copies": F.lit(0).cast("bigint"), "contested": F.lit(False)})
+
+
 def distinct_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Each distinct row with its number of ``copies``, and whether its key is ``contested``.
 
@@ -125,8 +162,7 @@ def distinct_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     alone, sharing = split_by_repeats(rows, spec)
     variants = materialize(sharing.groupBy(*rows.columns).agg((F.count("*") - 1).alias("copies")))
     keys = variants.groupBy(*spec.key).agg((F.count("*") > 1).alias("contested"))
-    plain = alone.withColumns({"copies": F.lit(0).cast("bigint"), "contested": F.lit(False)})
-    return plain.unionByName(lookup(variants, keys, spec.key))
+    return uncontested(alone).unionByName(lookup(variants, keys, spec.key))
 
 
 def bad_keys(rows: DataFrame, spec: TableSpec, ids: Mapping[str, DataFrame]) -> DataFrame:

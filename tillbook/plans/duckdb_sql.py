@@ -1,5 +1,7 @@
 """What the loads, merges and report must return, in DuckDB SQL for the tests to compare with."""
 
+from collections.abc import Collection
+
 from tillbook.analytics import duckdb_sql as analytics
 from tillbook.functions.duckdb_sql import (
     MONTH,
@@ -12,7 +14,17 @@ from tillbook.functions.duckdb_sql import (
     newest_valid,
     percent,
 )
-from tillbook.model import EXTRACTED, INVENTORY, MODEL, PRODUCTS, SALES_ORDERS, RuleKind, TableSpec
+from tillbook.model import (
+    EXTRACTED,
+    FEED_ONLY,
+    INVENTORY,
+    MODEL,
+    PRODUCTS,
+    SALES_ORDERS,
+    STORES,
+    RuleKind,
+    TableSpec,
+)
 
 _UNION = "\nUNION ALL "
 
@@ -21,11 +33,11 @@ def _any(conditions: list[str]) -> str:
     return " OR ".join(f"({condition})" for condition in conditions) or "false"
 
 
-def _screened_extract(spec: TableSpec) -> str:
+def _screened_extract(spec: TableSpec, looked_up: Collection[TableSpec] = EXTRACTED) -> str:
     orphaned = [
         f"{field.name} NOT IN (SELECT {field.name} FROM valid_{field.parent})"
         for field in spec.foreign_keys
-        if MODEL[field.parent] in EXTRACTED
+        if MODEL[field.parent] in looked_up
     ]
     return f"""
     screened_{spec.name} AS MATERIALIZED (
@@ -104,7 +116,7 @@ PUBLISHED_FIGURES = _UNION.join(
 )
 
 
-def _screened_records(spec: TableSpec) -> str:
+def _screened_records(spec: TableSpec, prefix: str = "") -> str:
     missing = [
         f"{field.name} IS NULL AND {given(field) if field.name == spec.serial_key else 'true'}"
         for field in spec.fields
@@ -116,8 +128,8 @@ def _screened_records(spec: TableSpec) -> str:
         for field in spec.foreign_keys
     ]
     return f"""
-    screened_{spec.name} AS MATERIALIZED (
-        SELECT record_id, table_name, {spec.key[0]} AS id, CASE
+    checked_{spec.name} AS MATERIALIZED (
+        SELECT *, {spec.key[0]} AS id, CASE
             WHEN doc IS NULL THEN 'malformed'
             WHEN unreadable THEN 'unreadable'
             WHEN {_any(missing)} THEN 'missing_value'
@@ -127,14 +139,14 @@ def _screened_records(spec: TableSpec) -> str:
         FROM {feed_rows(spec)}
     ),
     known_{spec.name} AS (
-        SELECT id FROM screened_{spec.name} WHERE verdict = 'accepted'
-        {f"UNION SELECT {spec.key[0]} FROM {spec.name}" if spec in EXTRACTED else ""}
+        SELECT id FROM checked_{spec.name} WHERE verdict = 'accepted'
+        {f"UNION SELECT {spec.key[0]} FROM {prefix}{spec.name}" if spec in EXTRACTED else ""}
     )"""
 
 
 RECORD_VERDICTS = f"""
 WITH {RECORDS}, {",".join(map(_screened_records, MODEL.values()))},
-screened AS ({_UNION.join(f"SELECT record_id, verdict FROM screened_{name}" for name in MODEL)})
+screened AS ({_UNION.join(f"SELECT record_id, verdict FROM checked_{name}" for name in MODEL)})
 SELECT record_id, table_name, coalesce(verdict, 'unknown_table') AS verdict
 FROM records LEFT JOIN screened USING (record_id)
 """
@@ -227,3 +239,138 @@ SELECT line_id, order_id, product_id, order_date, status, channel, stores.name A
 FROM sold LEFT JOIN stores USING (store_id) LEFT JOIN customers USING (customer_id)
      LEFT JOIN products USING (product_id) LEFT JOIN categories USING (category_id)
 """
+
+
+def _row_key(spec: TableSpec) -> str:
+    return f"concat_ws(':', {', '.join(spec.key)})"
+
+
+def _offered_by_feed(spec: TableSpec) -> str:
+    return f"""
+    {spec.name} AS (
+        SELECT coalesce(id, record_id + {2**70}) AS {", ".join(spec.columns)}
+        FROM checked_{spec.name} WHERE verdict = 'accepted'
+        QUALIFY id IS NULL
+             OR row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, record_id DESC) = 1
+    )"""
+
+
+FULL_MODEL = ",".join(
+    [
+        RECORDS,
+        *map(_screened_records, (STORES, *FEED_ONLY)),
+        *map(_offered_by_feed, FEED_ONLY),
+        *(_screened_extract(spec, MODEL.values()) for spec in MODEL.values()),
+    ]
+)
+
+REFERENCE_ACCOUNTS = f"WITH {FULL_MODEL} " + _UNION.join(
+    f"""SELECT '{name}' AS table_name, '{key.name}' AS column_name, '{key.parent}' AS parent_table,
+               count(*) AS child_rows, (SELECT count(*) FROM valid_{key.parent}) AS parent_rows,
+               count(DISTINCT {key.name}) AS parents_used,
+               (SELECT count(*) FROM screened_{name} ANTI JOIN valid_{key.parent} USING ({key.name})
+                WHERE verdict = 'orphan') AS orphans
+        FROM valid_{name}"""
+    for name, spec in MODEL.items()
+    for key in spec.foreign_keys
+)
+
+
+def _updated(spec: TableSpec) -> str:
+    """A table's records with their outcome, its orphans with theirs, and its final rows."""
+    name, first, columns = spec.name, spec.key[0], ", ".join(spec.columns)
+    nothing = f"(FROM checked_{name} LIMIT 0)"
+    raw, valid, screened = (
+        prefix + name if spec in EXTRACTED else nothing for prefix in ("", "valid_", "screened_")
+    )
+    blocked = " ".join(
+        f"""WHEN {key.name} NOT IN (SELECT {key.name} FROM final_{key.parent})
+            THEN struct_pack(name := '{key.name}', id := {key.name})"""
+        for key in spec.foreign_keys
+    )
+    return f"""{_screened_records(spec, "valid_")},
+    keyed_{name} AS (
+        SELECT * REPLACE (coalesce(id,
+            greatest(0, max(id) OVER (), (SELECT max({first}) FROM {raw}))
+            + count(*) FILTER (NOT {given(spec.fields[0])}) OVER (ORDER BY record_id)) AS {first})
+        FROM checked_{name}
+    ),
+    applied_{name} AS MATERIALIZED (
+        SELECT *, {_row_key(spec)} AS row_key, CASE
+            WHEN row_number() OVER (
+                PARTITION BY {", ".join(spec.key)} ORDER BY changed_at DESC, record_id DESC
+            ) > 1 THEN 'superseded'
+            WHEN {_row_key(spec)} IN (SELECT {_row_key(spec)} FROM {valid}) THEN 'updated'
+            ELSE 'inserted' END AS outcome
+        FROM keyed_{name} WHERE verdict = 'accepted'
+    ),
+    orphans_{name} AS MATERIALIZED (
+        SELECT *, {_row_key(spec)} IN (SELECT row_key FROM applied_{name}) AS taken,
+               {f"CASE {blocked} END" if blocked else "NULL"} AS blocker
+        FROM {screened} WHERE verdict = 'orphan'
+    ),
+    final_{name} AS MATERIALIZED (
+        SELECT {columns} FROM applied_{name} WHERE outcome != 'superseded'
+        UNION ALL SELECT {columns} FROM {valid}
+                  WHERE {_row_key(spec)} NOT IN (SELECT row_key FROM applied_{name})
+        UNION ALL SELECT {columns} FROM orphans_{name} WHERE NOT taken AND blocker IS NULL
+    )"""
+
+
+_UPDATED = ",".join([VALID_ROWS, RECORDS, *map(_updated, MODEL.values())])
+
+MERGE_OUTCOMES = f"""
+WITH {_UPDATED},
+checked AS ({_UNION.join(f"SELECT record_id, verdict FROM checked_{name}" for name in MODEL)}),
+applied AS ({_UNION.join(f"SELECT record_id, outcome, row_key FROM applied_{n}" for n in MODEL)})
+SELECT record_id, table_name, coalesce(outcome, verdict, 'unknown_table') AS outcome, row_key
+FROM records LEFT JOIN checked USING (record_id) LEFT JOIN applied USING (record_id)
+"""
+
+RELEASE_OUTCOMES = f"WITH {_UPDATED} " + _UNION.join(
+    f"""SELECT '{spec.name}' AS table_name, {_row_key(spec)} AS row_key,
+               if(taken, 'superseded', if(blocker IS NULL, 'released', 'held')) AS outcome,
+               if(taken, NULL, blocker.name) AS blocked_by,
+               if(taken, NULL, blocker.id) AS missing_id
+        FROM orphans_{spec.name}"""
+    for spec in EXTRACTED
+    if spec.foreign_keys
+)
+
+# Each table after a load, a merge and a release.
+UPDATED_TABLES = {name: f"WITH {_UPDATED} FROM final_{name}" for name in MODEL}
+
+
+def _traced(spec: TableSpec) -> str:
+    """The distinct roots that each of a table's orphans reaches, with its blocked revenue."""
+    completed = "order_id IN (SELECT order_id FROM sales_orders WHERE status = 'completed')"
+    net = f"if({completed}, {NET}, 0)" if spec.name == "order_lines" else "0"
+    orphans = f"""(SELECT *, {_row_key(spec)} AS row_key, {net} AS net
+                   FROM screened_{spec.name} WHERE verdict = 'orphan') AS child"""
+    steps = []
+    for key in (key for key in spec.foreign_keys if MODEL[key.parent] in EXTRACTED):
+        steps.append(
+            f"""SELECT row_key, net, '{key.parent}' AS table_name, child.{key.name} AS root_id,
+                       coalesce(parent.verdict, 'missing') AS cause
+                FROM {orphans} LEFT JOIN screened_{key.parent} AS parent USING ({key.name})
+                WHERE cause IN ('missing', 'bad_value')"""
+        )
+        if MODEL[key.parent].foreign_keys:
+            steps.append(
+                f"""SELECT child.row_key, child.net, table_name, root_id, cause FROM {orphans}
+                    JOIN roots_{key.parent} AS parent ON parent.row_key = {key.name}::VARCHAR"""
+            )
+    return f"roots_{spec.name} AS ({' UNION '.join(steps)})"
+
+
+_CHILDREN = [spec for spec in EXTRACTED if spec.foreign_keys]
+_ROOTS = _UNION.join(
+    f"SELECT *, count(*) OVER (PARTITION BY row_key) AS roots FROM roots_{spec.name}"
+    for spec in _CHILDREN
+)
+ROOT_CAUSES = f"""
+WITH {VALID_ROWS}, {",".join(map(_traced, _CHILDREN))}
+SELECT table_name, root_id, cause, count(*) AS orphans, count(*) FILTER (roots = 1) AS sole_orphans,
+       {cents("sum(net)")} AS blocked_revenue
+FROM ({_ROOTS}) GROUP BY ALL
+"""

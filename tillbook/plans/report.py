@@ -37,13 +37,21 @@ TABLE_NAMES = {
     for tab, on_tab in TABS.items()
     for indicator in on_tab
 }
+PREVIOUS_FIGURES = "previous_figures"
 
 
-def _publish(report: Store, source: Source, edition: str | None = None) -> None:
-    """Write all indicators from totals that they share, and then the marker."""
+def publish(report: Store, source: Source, notes: dict, keep_previous: bool = False) -> None:
+    """Write all indicators from totals that they share, and then the marker.
+
+    ``notes`` are those of the source's store, which say which load and edition the report shows.
+    """
     spark = report.spark
     tables = facts.with_shared_totals(spark, Tables.of(spark, source))
-    with report.change(source_edition=edition) as change:
+    origin = {"source_load": notes.get("load"), "source_edition": notes.get("edition")}
+    with report.change(**origin) as change:
+        change.forget(PREVIOUS_FIGURES)
+        if keep_previous:
+            change.replace(PREVIOUS_FIGURES, read_report(report))
         concurrently(
             spark,
             lambda indicator: change.replace(TABLE_NAMES[indicator], indicator(spark, tables)),
@@ -90,7 +98,7 @@ def publish_report(
     """
     report = Store.at(spark, target)
     if overwrite or not markers.is_marked(report, markers.PUBLISHED):
-        _publish(report, source)
+        publish(report, source, {})
     return read_report(report, tab)
 
 
@@ -104,9 +112,9 @@ def load_and_publish(
     """
     target = Store.at(spark, target).path
     ensure_loaded(spark, source, target)
-    edition = Store(spark, target).notes["edition"]
+    notes = Store(spark, target).notes
     published = Store.at(spark, report)
-    current = published.notes.get("source_edition") == edition
+    current = published.notes.get("source_edition") == notes["edition"]
     if not (current and markers.is_marked(published, markers.PUBLISHED)):
-        _publish(published, target, edition)
+        publish(published, target, notes)
     return published.read(TABLE_NAMES[indicators.gross_margin_by_department])

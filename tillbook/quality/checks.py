@@ -7,16 +7,18 @@ where the key is the record's id and only readable values count.
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.model import CAMPAIGNS, EXTRACTED, MODEL, RuleKind, TableSpec
 from tillbook.operators import integrity
+from tillbook.operators.integrity import located
 from tillbook.operators.joins import union_all
 from tillbook.session import concurrently
 from tillbook.sources import feed
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Source, Tables
+from tillbook.workspace import stage
 
 
 def _typed_rows(tables: Tables, specs: Iterable[TableSpec]) -> dict[TableSpec, DataFrame]:
@@ -26,28 +28,30 @@ def _typed_rows(tables: Tables, specs: Iterable[TableSpec]) -> dict[TableSpec, D
         if spec in EXTRACTED or spec.name in tables:
             found[spec] = tables[spec.name]
         elif "incoming_rows" in tables:
-            found[spec] = feed.typed_rows(feed.decode(tables["incoming_rows"]), spec)
+            records = feed.typed_rows(feed.decode(tables["incoming_rows"]), spec)
+            found[spec] = records.withColumnRenamed("record_id", "row_key")
+        else:
+            raise ValueError(f"The source has neither {spec.name} nor a feed to check them in")
     return found
 
 
-def _located(rows: DataFrame, spec: TableSpec, *details: Column | str) -> DataFrame:
-    """Offending rows as findings: ``table_name``, ``row_key`` and the details."""
-    key = ["record_id"] if "record_id" in rows.columns else spec.key
-    place = [F.lit(spec.name).alias("table_name"), F.concat_ws(":", *key).alias("row_key")]
-    return rows.select(*place, *details)
+def _own_tables(tables: Tables) -> list[TableSpec]:
+    """The extracts, with employees and suppliers where the source has them as tables."""
+    return [spec for spec in MODEL.values() if spec in EXTRACTED or spec.name in tables]
 
 
 def _findings(tables: Tables, specs: Iterable[TableSpec], kind: RuleKind) -> DataFrame:
     with_rules = _typed_rows(tables, (spec for spec in specs if spec.rules(kind)))
     return union_all(
-        _located(integrity.violations(rows, spec.rules(kind)), spec, "column_name", "value")
+        located(integrity.violations(rows, spec.rules(kind)), spec, "column_name", "value")
         for spec, rows in with_rules.items()
     )
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls in the extracts' required columns, with the number of the key's rows that hold each."""
-    findings = _findings(Tables.of(spark, source), EXTRACTED, RuleKind.REQUIRED)
+    tables = Tables.of(spark, source)
+    findings = _findings(tables, _own_tables(tables), RuleKind.REQUIRED)
     places = findings.groupBy("table_name", "row_key", "column_name")
     return places.agg(F.count("*").alias("row_count"))
 
@@ -81,24 +85,20 @@ def check_primary_key(spark: SparkSession, source: Source, target: str | None =
         def check(spec: TableSpec) -> DataFrame:
             sharing = integrity.rows_of_repeated_keys(tables[spec.name], spec)
             stored = change.replace(f"repeated_keys/{spec.name}", sharing)
-            return _located(integrity.key_variants(stored, spec), spec, "row_count", "variants")
+            return located(integrity.key_variants(stored, spec), spec, "row_count", "variants")
 
-        summaries = concurrently(spark, check, EXTRACTED)
+        summaries = concurrently(spark, check, _own_tables(tables))
     return union_all(summaries.values())
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Filled foreign keys that match no parent row. The parent need not be valid itself."""
+    """Filled foreign keys that match no parent row. The parent need not be valid itself.
+
+    Only distinct ids are compared with the parents. The missing ones, as a rule few enough to be
+    broadcast, are then looked for in the children.
+    """
     typed = _typed_rows(Tables.of(spark, source), MODEL.values())
-    ids = {spec.name: rows.select(spec.key[0]) for spec, rows in typed.items()}
-    return union_all(
-        _located(
-            integrity.orphans(rows, field, ids[field.parent]),
-            spec,
-            F.lit(field.name).alias("column_name"),
-            F.col(field.name).alias("missing_id"),
-        )
-        for spec, rows in typed.items()
-        for field in spec.foreign_keys
-        if field.parent in ids
-    ).distinct()
+    references, on = integrity.all_references(typed), integrity.REFERENCE
+    missing = stage(references[on].distinct().join(integrity.parent_keys(typed), on, "left_anti"))
+    found = references.join(missing, on, "left_semi").distinct()
+    return found.selectExpr("table_name", "row_key", "column_name", "id AS missing_id")

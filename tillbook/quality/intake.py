@@ -58,7 +58,7 @@ def conform_feed_types(spark: SparkSession, source: Source, target: str | None =
     records = stage(feed.read_feed(Tables.of(spark, source), *MODEL.values()), "table_name")
     values = _typed_values(records)
     faulty = values.where("rejected").select("record_id")
-    with Store.at(spark, target).change(unique_keys=False) as change:
+    with Store.without_load(spark, target).change(unique_keys=False) as change:
 
         def deliver(spec: TableSpec) -> None:
             typed = feed.typed_rows(records, spec).where("fields IS NOT NULL AND unreadable = ''")
