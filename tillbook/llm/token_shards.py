@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import binary_rows, offsets_of
 from tillbook.llm.grammar import Grammar, compress, symbol_type
-from tillbook.llm.tokenizing import map_token_ids
+from tillbook.llm.tokenizing import Memory, map_token_ids
 from tillbook.operators.ordering import over_ordered_groups, running_sum
 
 SHARD_TOKENS = 2**20
+# A shard never spans two batches of text, so batches should hold several shards.
+_MEMORY = Memory(batch_bytes=20 * 2**20, remembered_bytes=24 * 2**20)
 _SHARDS = (
     "tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, "
     "terminals binary, rules binary, rule_lengths binary, sequence binary"
@@ -43,7 +45,9 @@ def write_token_shards(
     """
     order = ["doc_id", F.xxhash64("text")]
     ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = map_token_ids(ordered, tokenizer_file, end_id, _shard_row, _SHARDS, shard_tokens)
+    shards = map_token_ids(
+        ordered, tokenizer_file, end_id, _shard_row, _SHARDS, shard_tokens, _MEMORY
+    )
     numbered = shards.withColumn("shard", F.monotonically_increasing_id())
     numbered.write.options(**_WRITER_OPTIONS).parquet(f"{folder}/shards")
     sizes = _read_shards(docs.sparkSession, folder).select("shard", "tokens")

@@ -20,9 +20,6 @@ from tokenizers import Tokenizer
 
 from tillbook.llm.arrays import even_slices, offsets_of, ranges
 
-# These two bound a task's memory: the text encoded at a time, and the words kept for later texts.
-BATCH_BYTES = 20 * 2**20
-REMEMBERED_BYTES = 24 * 2**20
 _WORDS_PER_CALL = 128
 # The last two UTF-8 bytes of each white-space character beyond ASCII.
 _WIDE_SPACES = [
@@ -32,6 +29,16 @@ _WIDE_SPACES = [
 _PROBE = "It's  a test,\n\n of Café au lait. 12,5 %\t \nİ x.y end. "
 
 
+class Memory(NamedTuple):
+    """Bounds on a worker's text that is encoded at a time, and on the words it keeps for later.
+
+    Larger bounds encode fewer words again, and take about ten times their bytes in memory.
+    """
+
+    batch_bytes: int = 5 * 2**20
+    remembered_bytes: int = 10 * 2**20
+
+
 class _Words(NamedTuple):
     """Words with all their ids in a row, and the number of ids of each."""
 
@@ -43,13 +50,13 @@ class _Words(NamedTuple):
 class Encoder:
     """Encodes Arrow columns of texts, and ends every text with ``end_id``."""
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int, memory: Memory = Memory()):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id = end_id
+        self._end_id, self._memory = end_id, memory
         # A vocabulary marks either a word's last token, with a suffix, or its first, with a space.
         self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
@@ -112,7 +119,7 @@ class Encoder:
         encoded = map(self._encode_together, batched(plain.tolist(), _WORDS_PER_CALL))
         parts = zip((known.ids, known.lengths), *encoded, self._encode_apart(others.tolist()))
         known = _Words(pa.concat_arrays([known.texts, texts]), *map(np.concatenate, parts))
-        if known.texts.nbytes <= REMEMBERED_BYTES:
+        if known.texts.nbytes <= self._memory.remembered_bytes:
             self._known = known
         return known.ids, offsets_of(known.lengths)[entries], known.lengths[entries]
 
@@ -150,6 +157,7 @@ def map_token_ids(
     consume: Callable[[pa.Array, np.ndarray, np.ndarray], pa.RecordBatch],
     schema: str,
     tokens_at_once: int = 2**20,
+    memory: Memory = Memory(),
 ) -> DataFrame:
     """Encode all documents, in their order, and return the rows that ``consume`` makes of them.
 
@@ -163,12 +171,13 @@ def map_token_ids(
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps a broadcast value from task to task, and with it the words it has seen.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"], end_id)
+            shared.value["encoder"] = Encoder(shared.value["definition"], end_id, memory)
         encoder = shared.value["encoder"]
         for batch in batches:
             sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-            for part in map(batch.__getitem__, even_slices(sizes, BATCH_BYTES)):
+            for part in map(batch.__getitem__, even_slices(sizes, memory.batch_bytes)):
                 for rows, ids, counts in encoder.encode(part["text"], tokens_at_once):
                     yield consume(part["doc_id"][rows], ids, counts)
+                pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, schema)
