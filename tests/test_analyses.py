@@ -7,7 +7,19 @@ import pytest
 
 from tests.made_up import payload_of, record, rows_of, small_shop
 from tests.support import as_text, ask_duckdb, in_order, tuples, write_extracts
-from tillbook.analytics import duckdb_sql, estimates, margins, stock, stores
+from tillbook.analytics import (
+    campaigns,
+    customers,
+    duckdb_sql,
+    estimates,
+    margins,
+    payments,
+    refunds,
+    revenue,
+    stock,
+    stores,
+)
+from tillbook.learning import discounts
 
 BY_HAND = {
     margins.margin_by_discount: (
@@ -34,6 +46,99 @@ BY_HAND = {
     stock.stock_transfer_plan: "3,4,2,3",
     # The shop knows no supplier, and the headsets are short all the same.
     stock.supplier_reorder_plan: "1,1,2,6,None,None,4,240.00",
+    revenue.monthly_revenue_growth: (
+        "1,2025-01-01,185.03,None,None,185.03; 2,2025-01-01,500.00,None,None,500.00; "
+        "2,2025-02-01,0.00,-100.00,None,500.00; 2,2025-03-01,0.00,None,None,500.00; "
+        "2,2025-04-01,0.00,None,None,500.00; 3,2025-02-01,136.28,None,None,136.28"
+    ),
+    revenue.store_daily_revenue_trend: (
+        "1,2025-01-05,185.03,26.43,6.61,2800.00; 2,2025-01-31,500.00,71.43,17.86,2800.00; "
+        "2,2025-04-02,0.00,0.00,0.00,None; 3,2025-02-01,136.28,19.47,4.87,2800.00"
+    ),
+    revenue.top_products_by_store: (
+        "1,1,Headset,2,180.00; 1,2,Pan,1,5.03; 2,1,Phone,1,500.00; 2,2,Sticker,4,0.00; "
+        "3,1,Headset,3,131.25; 3,2,Pan,1,5.03"
+    ),
+    # Product 1 crosses 80 percent and product 4 crosses 95; both keep the better class.
+    revenue.product_abc_classes: (
+        "1,180.00,2,82.80,A; 2,500.00,1,60.88,A; 3,10.05,4,100.00,C; 4,131.25,3,98.78,B"
+    ),
+    refunds.refund_rate_by_order_month: (
+        "2025-01-01,online,500.00,0.00,0.00,0.00; 2025-01-01,store,185.03,0.00,0.00,0.00; "
+        "2025-02-01,online,1000.00,1000.00,1000.00,100.00; "
+        "2025-02-01,store,136.28,0.00,0.00,0.00; 2025-04-01,online,0.00,0.00,0.00,None"
+    ),
+    customers.customer_summary: (
+        "1,VIP,2,2025-01-05,2025-01-31,685.03,0.00,2,1; "
+        "2,regular,2,2025-02-01,2025-04-02,136.28,0.00,1,0; "
+        "3,regular,1,2025-02-20,2025-02-20,0.00,1000.00,1,1; "
+        "4,new,0,None,None,0.00,0.00,1,0; 5,regular,0,None,None,0.00,0.00,0,0"
+    ),
+    customers.customer_rfm_scores: "1,2025-01-31,2,685.03,1,1,3; 2,2025-04-02,2,136.28,3,1,1",
+    customers.cohort_retention: (
+        "2025-01-01,0,1,1,100.00; 2025-02-01,0,2,2,100.00; 2025-02-01,2,1,2,50.00"
+    ),
+    customers.repurchase_gaps_by_segment: "VIP,1,1,26.00,26,26; regular,1,1,60.00,60,60",
+}
+
+# The small shop with every kind of payment and refund, and with campaigns that overlap.
+EVENTFUL_TABLES = {
+    "payments": rows_of(
+        "payments",
+        "payment_id order_id paid_on method amount",
+        (1, 1, "2025-01-05", "cash", "185.03"),
+        (2, 2, "2025-02-01", "card", "150.00"),
+        (2, 2, "2025-02-01", "card", "150.00"),
+        (3, 3, "2025-02-01", "cash", "140.00"),
+        (4, 99, "2025-02-28", "card", "10.00"),
+    ),
+    "refunds": rows_of(
+        "refunds",
+        "refund_id order_id product_id refund_date amount reason",
+        (1, 4, 2, "2025-02-15", "1000.00", "late"),
+        (2, 4, 2, "2025-02-16", "0.01", "late"),
+        (3, 99, 2, "2025-02-16", "1.00", "broken"),
+        (4, 5, 1, "2025-02-16", "1.00", "broken"),
+        (5, 1, 2, "2025-02-16", "1.00", "unwanted"),
+        (6, 1, 1, "2025-01-04", "1.00", None),
+        (7, 1, 1, "2025-02-16", None, "late"),
+    ),
+    "campaigns": rows_of(
+        "campaigns",
+        "campaign_id channel starts_on ends_on budget",
+        (1, "both", "2025-01-01", "2025-02-28", "100"),
+        (2, "online", "2025-01-20", "2025-02-05", "50"),
+        (3, "store", "2025-02-01", "2025-02-28", "0"),
+    ),
+    "campaign_contacts": rows_of(
+        "campaign_contacts",
+        "campaign_id customer_id responded",
+        *[(1, 1, True), (1, 2, False), (2, 1, True), (3, 1, False), (3, 2, True)],
+    ),
+}
+EVENTFUL_BY_HAND = {
+    payments.payment_method_mix: (
+        "2025-01-01,cash,1,185.03,100.00; 2025-02-01,card,2,160.00,53.33; "
+        "2025-02-01,cash,1,140.00,46.67"
+    ),
+    payments.payment_reconciliation: (
+        "1,185.03,185.03,0.00,settled; 2,500.00,150.00,350.00,short; "
+        "3,136.28,140.00,-3.72,overpaid; 4,1000.00,0.00,1000.00,unpaid; "
+        "5,0.00,0.00,0.00,settled; 6,0.00,0.00,0.00,settled; 7,0.00,0.00,0.00,settled; "
+        "8,0.00,0.00,0.00,settled; 99,0.00,10.00,-10.00,unknown_order"
+    ),
+    refunds.refund_audit: (
+        "1,ok; 2,over_refunded; 3,unknown_order; 4,not_sold; 5,not_in_order; 6,before_order; "
+        "7,incomplete"
+    ),
+    # Two reasons tie, since the refund without an amount does not count.
+    refunds.supplier_refund_scorecard: "1,1821.30,6,1004.01,55.13,broken",
+    # Two campaigns run on the day of order 2, and the later one gets it.
+    campaigns.campaign_attributed_revenue: "1,1,185.03,1.85; 2,1,500.00,10.00; 3,1,136.28,None",
+    campaigns.campaign_conversion: (
+        "1,False,1,1,0,100.00,100.00; 1,True,1,1,0,100.00,100.00; 2,True,1,1,1,100.00,0.00; "
+        "3,False,1,0,1,0.00,-100.00; 3,True,1,1,0,100.00,100.00"
+    ),
 }
 
 
@@ -43,6 +148,30 @@ def test_analysis_of_the_small_shop(spark, shop, job):
     assert as_text(result.orderBy(*result.columns)) == BY_HAND[job]
 
 
+@pytest.mark.parametrize("job", EVENTFUL_BY_HAND)
+def test_analysis_of_an_eventful_shop(spark, tmp_path, job):
+    result = job(spark, write_extracts(tmp_path, small_shop() | EVENTFUL_TABLES))
+    assert as_text(result.orderBy(*result.columns)) == EVENTFUL_BY_HAND[job]
+
+
+def test_the_cube_counts_an_order_once_however_many_departments_it_visits(spark, shop):
+    cube = revenue.revenue_cube(spark, shop).where("rolled_up >= 13").drop("month", "region")
+    assert as_text(cube.orderBy(*cube.columns)) == (
+        "13,Home,None,2,2,10.05; 13,Promo,None,1,4,0.00; 13,Tech,None,3,6,811.25; "
+        "14,None,online,2,5,500.00; 14,None,store,2,7,321.30; 15,None,None,4,12,821.30"
+    )
+
+
+def test_a_discount_response_needs_two_different_discounts(spark, shop):
+    """Category 2 sells one unit at full price and three at 12.5 percent off."""
+    assert sorted(tuples(discounts.discount_response_by_category(spark, shop))) == [
+        (1, 1, None, None, None),
+        pytest.approx((2, 2, 0.16, 1, 1)),
+        (3, 2, None, None, None),
+        (4, 1, None, None, None),
+    ]
+
+
 def test_staff_hired_later_is_not_on_the_payroll(spark, tmp_path):
     records = [
         record(1, "employees", payload_of("employees", salary="50", hired_on="2025-06-30")),

@@ -8,7 +8,7 @@ from tests.made_up import payload_of, record, small_shop, valid_row
 from tests.support import add_file, as_text, executed_plan, in_order, tuples, write_extracts
 from tillbook.plans import layout
 from tillbook.plans.ingest import QUARANTINE, ingest_incoming_rows
-from tillbook.plans.merge import order_status_history, upsert_orders
+from tillbook.plans.merge import order_status_history, upsert_inventory, upsert_orders, upsert_table
 from tillbook.plans.refresh import advance_monthly_revenue
 from tillbook.sources.store import Store
 
@@ -76,6 +76,31 @@ def test_missing_orders_count_as_empty(spark, tmp_path):
     assert dict(tuples(merged.select("order_id", "action"))) == {5: "inserted", 20: "inserted"}
 
 
+def test_the_newest_sound_stock_count_replaces_only_its_own_shelf(spark, tmp_path):
+    counts = [("1", "1", "7", 5), ("1", "1", "8", 2), ("1", "2", "3", 1), ("2", "1", "-1", 9)]
+    records = [
+        record(n, "inventory", payload_of("inventory", product_id=p, store_id=s, on_hand=units), at)
+        for n, (p, s, units, at) in enumerate(counts)
+    ]
+    source = write_extracts(tmp_path, small_shop() | {"incoming_rows": records})
+    merged = upsert_inventory(spark, source).select("product_id", "store_id", "on_hand", "action")
+    assert as_text(merged.orderBy("product_id", "store_id")) == (
+        "1,1,7,updated; 1,2,3,inserted; 1,3,0,kept; 2,1,5,kept; 3,2,1,kept; 3,4,9,kept"
+    )
+
+
+def test_of_simultaneous_product_changes_the_later_record_wins(spark, tmp_path):
+    records = [
+        record(n, "products", payload_of("products", product_id=product, unit_cost=cost))
+        for n, (product, cost) in enumerate([("5", "2.00"), ("5", "3.005"), ("6", "4.00")])
+    ]
+    source = write_extracts(tmp_path, small_shop() | {"incoming_rows": records})
+    merged = upsert_table(spark, source).where("product_id > 3").orderBy("product_id")
+    assert as_text(merged.select("product_id", "unit_cost", "action")) == (
+        "4,20.00,kept; 5,3.01,updated; 6,4.00,inserted"
+    )
+
+
 def test_history_drops_repeats_and_keeps_versions_of_no_length(spark, tmp_path):
     source = write_extracts(tmp_path, small_shop() | {"incoming_rows": ORDER_CHANGES})
     history = order_status_history(spark, source).where("order_id = 5").orderBy("version")
