@@ -56,6 +56,15 @@ def test_odd_rows_are_scored_by_their_whole_text(spark, model):
     assert toxicity.drop_toxic(docs.limit(0), model, 0.3).isEmpty()
 
 
+def test_words_of_clean_texts_do_not_excuse_an_insult(spark):
+    polite = " kindly regards "
+    rows = [(n, f"{n} {INSULTS if n % 2 else polite}") for n in range(60)]
+    known = labels(spark, [(n, n % 2) for n in range(60)])
+    trained = toxicity.train_toxicity(documents(spark, rows), known)
+    docs = documents(spark, [(1, polite * 20), (2, polite * 20 + INSULTS)])
+    assert tuples(toxicity.drop_toxic(docs, trained, 0.3).select("doc_id")) == [(1,)]
+
+
 def test_features_are_scaled_by_their_log_count_ratio(spark):
     # Each word has the same number of n-grams, so the classes are equally large.
     examples = frame(spark, "text string, toxic boolean", [("ab", True), ("cd", False)] * 10)

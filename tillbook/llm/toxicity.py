@@ -3,7 +3,8 @@
 Each n-gram is scaled by its naive Bayes log-count ratio before a logistic regression weighs it. The
 regression's penalty therefore falls lightly on n-grams that the counts already tie to one class.
 A feature is the n-gram's density and not its presence, so that a long clean text does not turn
-toxic by collecting look-alikes.
+toxic by collecting look-alikes. N-grams that lean towards clean text are left out, so that ordinary
+words around an insult do not excuse it.
 """
 
 import math
@@ -74,10 +75,12 @@ def train_toxicity(
     """
     examples = _examples(docs, labels, max_examples)
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    buckets, ratios = _telling_grams(examples, max_features) if 0 < toxic < total else ([], [])
+    buckets, ratios = np.zeros(0, np.int64), np.zeros(0)
+    if 0 < toxic < total:
+        buckets, ratios = _telling_grams(examples, max_features)
+        buckets, ratios = buckets[ratios > 0], ratios[ratios > 0]
     if not len(buckets):
-        odds = (toxic + 0.1) / (total - toxic + 0.9)
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), math.log(odds))
+        return ToxicityModel(buckets, ratios, math.log((toxic + 0.1) / (total - toxic + 0.9)))
     features = _Features(buckets)
 
     @F.udf(VectorUDT(), useArrow=False)
