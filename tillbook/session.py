@@ -75,6 +75,16 @@ def concurrently(spark: SparkSession, job: Callable, items: Iterable) -> dict:
 
     Returns each item's result under the item. A failure is raised once all jobs have ended.
     """
+    return overlapping(spark, lambda item, _: job(item), items)
+
+
+def overlapping(spark: SparkSession, job: Callable, items: Iterable) -> dict:
+    """Like :func:`concurrently`, for jobs that at some point need the results of earlier items.
+
+    ``job`` also gets the futures of all items before its own, and waits only for those it needs.
+    """
+    running = {}
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        for item in items:
+            running[item] = pool.submit(inheritable_thread_target(spark)(job), item, dict(running))
     return {item: future.result() for item, future in running.items()}

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.model import TableSpec
+from tillbook.sources.files import Location
 
 
 class SchemaMismatch(ValueError):
@@ -35,11 +36,13 @@ def verify_schema(spark: SparkSession, folder: str, spec: TableSpec) -> None:
     """Raise :class:`SchemaMismatch` unless every file's footer shows the declared columns.
 
     No rows are read. The merged footers show wrong types, but not a column that only some files
-    lack. So tasks also open each footer, and the first file that they cannot vouch for is named.
-    On a file system that Arrow cannot open, that means one small Spark job per file.
+    lack. So tasks also open each footer of a folder, and the first file that they cannot vouch for
+    is named. On a file system that Arrow cannot open, that means one small Spark job per file.
     """
     path, declared = extract_path(folder, spec.name), set(spec.schema.names)
     _verify_footers(spark, [path], spec)
+    if Location(spark, path).is_file():
+        return
 
     @F.udf("boolean", useArrow=False)
     def is_whole(file: str) -> bool:
