@@ -1,5 +1,6 @@
 """Streams must end at the batch answer, whatever the order of arrival, batches and stops."""
 
+import json
 import shutil
 from datetime import datetime, timedelta
 
@@ -117,3 +118,24 @@ def test_a_skipped_customer_record_is_set_aside_once(spark, tmp_path):
     assert tuples(stored.select("segment", "updated_at")) == [("VIP", None)]
     skipped = Store(spark, target).read("quarantine/customers_changes")
     assert tuples(skipped.select("payload", "verdict")) == [(faulty["payload"], "bad_value")]
+
+
+def test_customer_changes_are_folded_in_while_the_stream_runs(spark, tmp_path, stop_at_commit):
+    add_file(tmp_path, "customers", rows_of("customers", "customer_id", *zip(range(1, 21))))
+    for first in range(1, 13, 3):
+        records = [
+            record(n, "customers", payload_of("customers", customer_id=str(n), segment="new"))
+            for n in range(first, first + 3)
+        ]
+        add_file(tmp_path, "incoming_rows", records)
+    target = tmp_path / "target"
+    # The seed and all four batches are committed, but the job never gets to its end.
+    with pytest.raises(stop_at_commit(target, skipping=5)):
+        changes.stream_customer_upsert(spark, str(tmp_path), str(target), Pace(files_per_batch=1))
+    versions = [json.loads(file.read_text()) for file in sorted(target.glob("versions/*.json"))]
+    waiting = [changes.CUSTOMER_CHANGES in version["tables"] for version in versions]
+    assert waiting == [False, False, True, False, True]
+    store = Store(spark, str(target))
+    assert store.read("customers").where("segment = 'new'").count() == 9
+    segments = changes.current_customers(store).groupBy("segment").count()
+    assert dict(tuples(segments)) == {"new": 12, "VIP": 8}

@@ -16,6 +16,10 @@ from tillbook.streaming.runner import Pace, StreamJob, first_arrivals, stored_or
 from tillbook.workspace import materialize
 
 CUSTOMER_CHANGES = "customer_changes"
+# Changes are folded into the customers once they outnumber this share of them. The rows rewritten
+# per change then stay the same however many customers there are.
+FOLD_SHARE = 0.25
+_UNTIL_FOLD = "changes_until_fold"
 _VERSION = ["updated_at", "record_id"]
 # What an alert needs of an inventory record. A fault in the restocking date does not spoil a count.
 STOCK_COUNTS = dataclasses.replace(
@@ -24,14 +28,17 @@ STOCK_COUNTS = dataclasses.replace(
 
 
 def _note_customers(change: Change, batch: DataFrame) -> None:
-    """Append a batch's usable records, at a cost that does not depend on the stored customers."""
+    """Append a batch's usable records, and fold them in if enough have gathered."""
     screened = first_arrivals(change, batch, "record_id")
     updates = feed.accepted(screened, CUSTOMERS).withColumnRenamed("changed_at", "updated_at")
-    change.append(CUSTOMER_CHANGES, latest(updates, CUSTOMERS.key, _VERSION))
+    noted = change.append(CUSTOMER_CHANGES, latest(updates, CUSTOMERS.key, _VERSION))
     change.append("quarantine/customers_changes", feed.rejected(screened))
+    change.notes[_UNTIL_FOLD] = change.notes.get(_UNTIL_FOLD, 0) - noted.count()
+    if change.notes[_UNTIL_FOLD] < 0:
+        _fold_in_changes(change)
 
 
-def _changed_customers(store: Store) -> DataFrame:
+def _changed_customers(store: Store | Change) -> DataFrame:
     """The noted customers. Records compete with the stored row, so an older one never wins."""
     changes = store.read(CUSTOMER_CHANGES)
     stored = store.read("customers").join(changes, "customer_id", "left_semi")
@@ -46,12 +53,11 @@ def current_customers(store: Store) -> DataFrame:
     return others.unionByName(_changed_customers(store))
 
 
-def _fold_in_changes(store: Store) -> None:
-    if CUSTOMER_CHANGES in store:
-        changed = materialize(_changed_customers(store))
-        with store.change() as change:
-            change.replace_keys("customers", changed.select("customer_id"), changed)
-            change.forget(CUSTOMER_CHANGES)
+def _fold_in_changes(change: Change) -> None:
+    changed = materialize(_changed_customers(change))
+    change.replace_keys("customers", changed.select("customer_id"), changed)
+    change.forget(CUSTOMER_CHANGES)
+    change.notes[_UNTIL_FOLD] = int(FOLD_SHARE * change.read("customers").count())
 
 
 def stream_customer_upsert(
@@ -60,8 +66,9 @@ def stream_customer_upsert(
     """Merge the feed's customer records into the stored ``customers``, which start as the source's.
 
     Faulty records are set aside. ``updated_at`` is null for a customer that never changed.
-    Batches only append their changes, which :func:`current_customers` applies on reading. The
-    customers' own files are rewritten when the job starts and when it ends.
+    Batches append their changes, which :func:`current_customers` applies on reading. The customers'
+    own files are rewritten at the first change, whenever changes outnumber :data:`FOLD_SHARE` of
+    the customers, and when the job ends.
     """
     job = StreamJob(spark, source, target, pace)
     if "customers" not in job.store:
@@ -71,9 +78,11 @@ def stream_customer_upsert(
         with job.store.change() as change:
             change.replace("customers", seed)
     records = feed.decode(job.read(INCOMING_ROWS))
-    _fold_in_changes(job.store)
-    _fold_in_changes(job.run(feed.screen(records, CUSTOMERS), _note_customers))
-    return current_customers(job.store).drop("record_id")
+    store = job.run(feed.screen(records, CUSTOMERS), _note_customers)
+    if CUSTOMER_CHANGES in store:
+        with store.change() as change:
+            _fold_in_changes(change)
+    return current_customers(store).drop("record_id")
 
 
 def stock_alerts(counts: DataFrame) -> DataFrame:
