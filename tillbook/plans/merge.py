@@ -41,14 +41,19 @@ def _rows_so_far(change: Change, tables: Tables, spec: TableSpec) -> DataFrame |
     return rows.withColumn("updated_at", F.col("received_at")) if unstamped else rows
 
 
-def _stamped(winners: DataFrame, before: DataFrame | None, spec: TableSpec) -> DataFrame:
+def _replaced_rows(before: DataFrame, winners: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows whose key has a winner, from one scan that skips files outside the winners' ids."""
+    candidates = within_id_range(before, winners, spec.key[0])
+    return materialize(candidates.join(winners, spec.key, "left_semi"))
+
+
+def _stamped(winners: DataFrame, replaced: DataFrame | None, spec: TableSpec) -> DataFrame:
     """The winners with the time of their change, and with their row's first arrival."""
     if not spec.stamped:
         return winners.select(*spec.columns)
     arrival = F.col("changed_at")
-    if before is not None:
-        arrivals = within_id_range(before, winners, spec.key[0]).select(*spec.key, "received_at")
-        winners = winners.join(arrivals, spec.key, "left")
+    if replaced is not None:
+        winners = winners.join(replaced.select(*spec.key, "received_at"), spec.key, "left")
         arrival = F.coalesce("received_at", arrival)
     stamps = [arrival.alias("received_at"), F.col("changed_at").alias("updated_at")]
     return winners.select(*spec.columns, *stamps)
@@ -61,8 +66,9 @@ def _merge(
 
     The first merge writes the whole table. Later ones rewrite only the files that they touch.
     """
-    replaced = None if before is None else before.join(winners, spec.key, "left_semi")
-    applied = change.replace(f"last_merge/{spec.name}", upsert(replaced, winners, spec.key))
+    replaced = None if before is None else _replaced_rows(before, winners, spec)
+    stamped = _stamped(winners, replaced, spec)
+    applied = change.replace(f"last_merge/{spec.name}", upsert(replaced, stamped, spec.key))
     keys, updates = applied.select(*spec.key), applied.drop("action")
     if spec.name in change and change.read(spec.name).columns == updates.columns:
         change.replace_keys(spec.name, keys, updates)
@@ -86,8 +92,7 @@ def upsert_table(
     stamp = ["updated_at"] if spec.stamped else []
     with Store.at(spark, target).change(edition=uuid.uuid4().hex) as change:
         winners = latest(_usable_changes(change, tables, spec), spec.key, feed.RECORD_ORDER)
-        before = _rows_so_far(change, tables, spec)
-        merged = _merge(change, spec, before, stage(_stamped(winners, before, spec)))
+        merged = _merge(change, spec, _rows_so_far(change, tables, spec), stage(winners))
     return merged.select(*spec.columns, "action", *stamp)
 
 
