@@ -1,7 +1,7 @@
 """Upkeep of stores that streams and merges keep adding files to."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.sources.store import Store
 
@@ -17,5 +17,4 @@ def compact_store(spark: SparkSession, source: str, max_folders: int = 20) -> Da
         raise FileNotFoundError(f"{source} holds no store")
     with store.change() as change:
         change.compact(max_folders)
-    folders = F.lit(store.superseded()).cast("array<string>")
-    return spark.range(1).select(F.explode(folders).alias("folder"))
+    return spark.createDataFrame(pa.table({"folder": pa.array(store.superseded(), pa.string())}))
