@@ -1,6 +1,7 @@
 """Every batch job that SQL can state, compared with DuckDB on messy tables and on the samples."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, sample_folder
 from tillbook.analytics import (
@@ -32,6 +33,7 @@ from tillbook.plans import (
 )
 from tillbook.quality import checks, intake, profile
 from tillbook.quality import duckdb_sql as quality_sql
+from tillbook.workspace import materialize, stage
 
 STATEMENTS = {
     report.load_and_publish: plans_sql.MARGIN_OF_VALID_ROWS,
@@ -105,12 +107,39 @@ STATEMENTS = {
 UNWANTED_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all rows that a test writes or checkpoints, which reading them back hides."""
+    plans, frames = [], type(spark.range(0))
+
+    def noting(action):
+        def noted(rows):
+            plans.append(plan_of(rows))
+            return action(rows)
+
+        return noted
+
+    monkeypatch.setattr(frames, "write", property(noting(frames.write.fget)))
+    monkeypatch.setattr(frames, "checkpoint", noting(frames.checkpoint))
+    return plans
+
+
+@pytest.mark.parametrize("keep", [stage, materialize])
+def test_the_plan_behind_stored_rows_is_seen(spark, stored_plans, keep):
+    kept = keep(spark.range(3).toDF("a").join(spark.range(3).toDF("b"), F.expr("a < b")))
+    assert ["NestedLoopJoin" in plan for plan in (*stored_plans, plan_of(kept))] == [True, False]
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement_on_messy_tables(spark, messy, job):
+def test_job_matches_its_statement_on_messy_tables(spark, messy, stored_plans, job):
     result = job(spark, messy)
     assert assert_matches_sql(result, messy, STATEMENTS[job]) > 0
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    plans = "".join([*stored_plans, plan_of(result)])
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plans]
 
 
 @pytest.mark.parametrize(
