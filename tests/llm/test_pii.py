@@ -123,3 +123,31 @@ def test_the_sample_keeps_all_pattern_spans_and_its_plain_prose(spark):
         assert set(listed) <= set(spans.split(","))
         assert not spans or re.search("[0-9]", text)
     assert not texts
+
+
+def test_the_samples_secrets_get_spans(spark):
+    folder = sample_folder("sf0.01")
+    found = dict(tuples(queries.personal_data_spans(spark, folder).select("doc_id", "spans")))
+    secrets = [
+        (doc_id, f"secret:{match.start(1)}:{match.end(1)}")
+        for doc_id, text in texts_of(spark, folder)
+        for match in re.finditer(r'token = "(\w+)"', text)
+    ]
+    assert secrets
+    assert [(n, span) for n, span in secrets if span not in found[n].split(",")] == []
+
+
+def test_cues_hold_however_often_the_corpus_uses_them(spark):
+    draw = random.Random(4)
+    # The secrets and names are made up for the test.
+    letter = 'token = "{:040x}" signed by Ilsa Quendrow, ask Mr. Ode Varn'
+    rows = [(n, f"{letter.format(draw.getrandbits(160))}. {prose(draw, 60)}") for n in range(300)]
+    model = pii.train_pii(documents(spark, rows))
+    found = redacted(model, letter.format(draw.getrandbits(160)))
+    assert found == 'token = "<SECRET>" signed by <NAME>, ask Mr. <NAME>'
+
+
+def test_copies_do_not_crowd_other_texts_out_of_the_excerpts(spark):
+    rows = [(n, f"own {n}" if n < 30 else f"one start {n}") for n in range(3000)]
+    excerpts = pii._distinct_excerpts(documents(spark, rows), 20, 9)
+    assert len(excerpts) == len(set(excerpts)) == 20

@@ -12,7 +12,8 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain, compress, cycle, pairwise, repeat
+from functools import cache
+from itertools import accumulate, chain, compress, cycle, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import each_text, even_slices, offsets_of
-from tillbook.llm.pii_examples import Example, plant_values
+from tillbook.llm.pii_examples import CUES, Example, plant_values
 from tillbook.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from tillbook.llm.rows import bounded_sample
 from tillbook.llm.skip_chain import Graph, RandomField, fit_field
@@ -30,7 +31,7 @@ KINDS = (*PATTERN_KINDS, "name", "secret")
 # The field adds a span only where it is this sure of the label.
 CONFIDENCE = 0.8
 # Words are learned from this many examples or more: as ordinary if they are never personal data,
-# and as a cue if this share of what follows them is.
+# and as a cue if this share of what follows them is. The planted cues need neither.
 MIN_EXAMPLES = 8
 CUE_SHARE = 0.9
 _LABELS = ("", *KINDS)
@@ -66,7 +67,8 @@ class _Tokens:
             for node, (place, following) in enumerate(pairwise(places))
             if following == place + 2 and parts[place + 1] in _JOINERS
         ]
-        self.skip_edges = list(_skip_edges(parts[place] for place in places))
+        self.cores = [_core(parts[place]) for place in places]
+        self.skip_edges = list(_skip_edges(self.cores))
         self.features = [
             _features(*parts[place - 4 : place + 1], covering)
             for place, covering in zip(places, self.kinds_under(self.matches))
@@ -80,6 +82,16 @@ class _Tokens:
             kinds[first:stop] = [kind] * (stop - first)
         return kinds
 
+    def cued_words(self) -> set[str]:
+        """The cores of the tokens that follow a planted cue, and of those joined to them."""
+        cued = [
+            any(name[:-1] in _cue_contexts() for name in row[_IDENTITY + 1 :])
+            for row in self.features
+        ]
+        for node, following in self.chain_edges:
+            cued[following] |= cued[node]
+        return set(compress(self.cores, cued))
+
     def added_spans(self, labels: np.ndarray) -> list[Span]:
         """The runs of joined tokens with one label that no pattern covers."""
         if not labels.any():
@@ -146,33 +158,54 @@ def train_pii(
 ) -> PiiModel:
     """Fit the field on made-up values planted in corpus text, and on any ``labelled`` examples.
 
-    The sample is bounded: ``example_chars`` characters from each of ``examples`` documents. A
+    The sample is bounded: ``examples`` different excerpts of ``example_chars`` characters. A
     smaller corpus is used repeatedly, and an empty one leaves the made-up values on their own.
+    The excerpts may hold real personal data, so what a cue points to in them is not learned from.
     """
-    excerpts = docs.select("doc_id", F.substring("text", 1, example_chars).alias("text"))
-    sample = bounded_sample(excerpts, "doc_id", examples).collect()
-    backgrounds = cycle(sorted(row.text or "" for row in sample) or [""])
+    excerpts = _distinct_excerpts(docs, examples, example_chars) or [""]
+    backgrounds = list(islice(cycle(excerpts), examples))
     planted = map(plant_values, backgrounds, range(examples))
     texts, spans = zip(*planted, *labelled)
     documents = list(map(_Tokens, texts))
     kinds = chain.from_iterable(map(_Tokens.kinds_under, documents, spans))
     labels = np.fromiter(map(_LABELS.index, kinds), np.int64)
-    vocabulary = _vocabulary(documents, labels)
-    field = fit_field(_graph_of(documents, vocabulary), labels, len(vocabulary) + 1, len(_LABELS))
-    return PiiModel(vocabulary, field)
-
-
-def _vocabulary(documents: list[_Tokens], labels: np.ndarray) -> dict[tuple, int]:
-    """Numbers, from 1, for all features of form, for ordinary words, and for cues."""
+    # Planting can part a real cue from its value and put a decoy there. Both are left out.
+    doubts = [
+        _Tokens(background).cued_words() | tokens.cued_words()
+        for background, tokens in zip(backgrounds, documents)
+    ]
+    doubts += [set()] * len(labelled)
+    sure = [core not in cued for tokens, cued in zip(documents, doubts) for core in tokens.cores]
+    known = np.array(sure, bool) | (labels > 0)
+    vocabulary = _vocabulary(documents, labels, known)
+    graph = _graph_of(documents, vocabulary).among(known)
+    return PiiModel(vocabulary, fit_field(graph, labels, len(vocabulary) + 1, len(_LABELS)))
+
+
+def _distinct_excerpts(docs: DataFrame, count: int, chars: int) -> list[str]:
+    """Up to ``count`` different beginnings of texts. Only hashes are shuffled to draw them."""
+    excerpt = F.substring(F.coalesce("text", F.lit("")), 1, chars)
+    excerpts = docs.select(excerpt.alias("text"), F.xxhash64(excerpt).alias("key"))
+    drawn = bounded_sample(excerpts.select("key").distinct(), "key", count)
+    sample = excerpts.join(F.broadcast(drawn), "key", "semi").distinct()
+    return sorted(row.text for row in sample.collect())
+
+
+def _vocabulary(
+    documents: list[_Tokens], labels: np.ndarray, known: np.ndarray
+) -> dict[tuple, int]:
+    """Numbers, from 1, for the ``known`` tokens' features of form, ordinary words and cues."""
     rows = [row for tokens in documents for row in tokens.features]
-    counts = Counter(chain.from_iterable(rows))
+    owners = [number for number, tokens in enumerate(documents) for _ in tokens.features]
+    counts = Counter(chain.from_iterable(compress(rows, known)))
     personal = Counter(chain.from_iterable(compress(rows, labels)))
-    examples = Counter(name for tokens in documents for name in set(chain(*tokens.features)))
+    uses = {(name, owner) for row, owner in compress(zip(rows, owners), known) for name in row}
+    examples = Counter(name for name, _ in uses)
 
     def is_kept(name: tuple) -> bool:
         if name[0] == "word":
             return examples[name] >= MIN_EXAMPLES and not personal[name]
-        if name[0] == "after":
+        if name[0] == "after" and name[:-1] not in _cue_contexts():
             return examples[name] >= MIN_EXAMPLES and personal[name] >= CUE_SHARE * counts[name]
         return True
 
@@ -189,23 +222,47 @@ def _features(
         classes = {"0" if char.isdigit() else "a" if char.isalpha() else char for char in set(word)}
         family, shape = "mixed" if "a" in classes else "digits", "".join(sorted(classes))
         family += " long" * (len(word) >= 7)
-    gap = gap.replace(" ", "")[-2:]
-    # Any capitalised word may be a first name, which passes the cue before it on to the next word.
-    between = f"Aa{gap}" if last.istitle() and last != word else last.lower()
+    near, far = _contexts(second_last, last, gap, word)
     return (
         ("any",),
         ("shape", shape, family),
         ("pattern", covering) if covering else ("word", word.lower()),
-        ("after", last.lower(), gap, family),
-        ("after", (second_last.lower(), between), family),
+        (*near, family),
+        (*far, family),
     )
 
 
-def _skip_edges(words: Iterable[str]) -> Iterator[tuple[int, int]]:
+def _contexts(second_last: str, last: str, gap: str, word: str) -> tuple[tuple, tuple]:
+    """What comes before a token: one word with the gap, and two words."""
+    gap = gap.replace(" ", "")[-2:]
+    # Any capitalised word may be a first name, which passes the cue before it on to the next word.
+    between = f"Aa{gap}" if last.istitle() and last != word else last.lower()
+    return ("after", last.lower(), gap), ("after", (second_last.lower(), between))
+
+
+@cache
+def _cue_contexts() -> frozenset[tuple]:
+    """The contexts that the planted cues give their values: "signed by" is one, but not "by"."""
+    contexts = set()
+    for kind, phrases in CUES.items():
+        for phrase in phrases:
+            *_, second_last, _, last, gap = "", *_TOKEN.split(phrase.partition("{}")[0])
+            near, far = _contexts(second_last, last, gap, "")
+            contexts.add(far if second_last else near)
+            if kind == "name" and not second_last:
+                contexts.add(_contexts(last, "Given", " ", "Family")[1])
+    return frozenset(contexts)
+
+
+def _core(word: str) -> str:
+    """A token without its case and punctuation."""
+    return word.lower() if word.isalpha() else word.lower().translate(_INNER_MARKS)
+
+
+def _skip_edges(cores: Iterable[str]) -> Iterator[tuple[int, int]]:
     """Links each word, unless short, to the first that equals it but for case and punctuation."""
     first_seen: dict[str, int] = {}
-    for node, word in enumerate(words):
-        core = word.lower() if word.isalpha() else word.lower().translate(_INNER_MARKS)
+    for node, core in enumerate(cores):
         if len(core) >= (7 if core.isdigit() else 3) and first_seen.setdefault(core, node) < node:
             yield first_seen[core], node
 

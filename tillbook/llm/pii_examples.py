@@ -13,7 +13,7 @@ import string
 from tillbook.llm.pii_patterns import Span, passes_luhn, pattern_spans
 
 # Phrases that announce a value, in English, German, French and Spanish.
-_CUES = {
+CUES = {
     "name": (
         *("Dear {},", "Mr {}", "Mr. {}", "Mrs {}", "Mrs. {}", "Ms {}", "Ms. {}", "Dr. {}"),
         *("my name is {}", "Name: {}", "signed by {}", "Regards, {}", "Sincerely, {}"),
@@ -61,10 +61,10 @@ def _mentions(draw: random.Random) -> list[tuple[str, str, str]]:
     mentions = [("{}", form) for form in draw.choices(later, k=draw.randint(0, 5))]
     if draw.random() < 0.4:
         return [("", *mention) for mention in mentions]
-    if pattern_spans(first) and (kind not in _CUES or draw.random() < 0.5):
+    if pattern_spans(first) and (kind not in CUES or draw.random() < 0.5):
         mentions.append(("{}", first))
     else:
-        mentions.append((draw.choice(_CUES[kind]), draw.choice(later[:2])))
+        mentions.append((draw.choice(CUES[kind]), draw.choice(later[:2])))
     return [(kind, *mention) for mention in mentions]
 
 

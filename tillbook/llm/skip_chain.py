@@ -24,6 +24,11 @@ class Graph(NamedTuple):
     values: np.ndarray
     edges: list[np.ndarray]
 
+    def among(self, nodes: np.ndarray) -> "Graph":
+        """The graph in which nodes outside the mask have no features or edges, so teach nothing."""
+        edges = [ends[:, nodes[ends].all(axis=0)] for ends in self.edges]
+        return Graph(self.features, self.values * nodes[:, None], edges)
+
 
 @dataclass(frozen=True)
 class RandomField:
