@@ -9,19 +9,30 @@ from tillbook.llm import queries
 from tillbook.llm.sentence_spans import SpanRule, remove_repeated_sentences, split_sentences
 
 
+def first_long_run(words, runs):
+    """A list of the first of the runs that has enough words for the default rule, if any has."""
+    for first, end in runs:
+        if sum(map(len, words[first:end])) >= (15 if end - first >= 3 else 25):
+            return [(first, end)]
+    return []
+
+
 def single_pass(rows):
     """The default rule, with all spans remembered in one set."""
     seen = set()
     for doc_id, text in sorted(rows):
         sentences, gone = split_sentences(text), set()
         words = [tuple(sentence.lower().split()) for sentence in sentences]
-        for first in range(len(words)):
-            for end in range(first + 1, len(words) + 1):
-                span = tuple(words[first:end])
-                if sum(map(len, span)) >= (15 if len(span) >= 3 else 25):
-                    gone.update(range(first, end) if span in seen else ())
-                    seen.add(span)
-                    break
+        count, runs = len(words), set()
+        for first in range(count):
+            for least in (1, 3):
+                ends = range(first + least, count + 1)
+                runs.update(first_long_run(words, ((first, end) for end in ends)))
+        runs.update(first_long_run(words, ((first, count) for first in reversed(range(count)))))
+        for first, end in sorted(runs):
+            span = tuple(words[first:end])
+            gone.update(range(first, end) if span in seen else ())
+            seen.add(span)
         kept = "".join(sentence for n, sentence in enumerate(sentences) if n not in gone)
         yield doc_id, kept, len(sentences), len(gone)
 
@@ -57,6 +68,18 @@ def test_only_the_first_occurrence_of_a_span_stays(cluster_like):
     assert remove_repeated_sentences(docs.limit(0)).isEmpty()
 
 
+def test_short_sentences_at_the_end_of_a_repeated_passage_go_with_it(spark):
+    def passage(word, *lengths):
+        return "".join(f"{f'{word} ' * (length - 1)}{n}. " for n, length in enumerate(lengths))
+
+    inner, closing, pair = passage("a", 13, 36, 10), passage("b", 36, 2, 2, 2), passage("c", 30, 4)
+    originals = [(1, f"Before. {inner}After."), (2, closing), (3, pair)]
+    repeats = [(4, f"Own start. {inner}Own end."), (5, closing), (6, pair)]
+    cleaned = remove_repeated_sentences(documents(spark, originals + repeats))
+    wanted = [*originals, (4, "Own start. Own end."), (5, ""), (6, "")]
+    assert sorted(tuples(cleaned.select("doc_id", "text"))) == wanted
+
+
 def test_the_sample_matches_a_single_pass(spark):
     folder = sample_folder("sf0.01")
     rows = texts_of(spark, folder)

@@ -7,7 +7,7 @@ per task before the shuffle, and is never joined.
 """
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise, repeat
@@ -28,10 +28,11 @@ _CLEANED = pa.struct({"text": pa.string(), "n_sentences": pa.int64(), "n_removed
 
 @dataclass(frozen=True)
 class SpanRule:
-    """How far the span that begins at a sentence reaches.
+    """Which runs of sentences are spans.
 
-    It takes ``sentences`` sentences. Short ones such as "Yes. No. Thanks." recur by chance, so it
-    takes more until it has ``min_words``. Long ones do not, so it stops at ``enough_words``.
+    A span takes ``sentences`` sentences. Short ones such as "Yes. No. Thanks." recur by chance, so
+    it takes more until it has ``min_words``. Long ones do not, so a shorter run is a span as well
+    once it has ``enough_words``.
     """
 
     sentences: int = 3
@@ -39,18 +40,40 @@ class SpanRule:
     enough_words: int = 25
 
     def ends(self, sentences: list[str]) -> list[int]:
-        """Where the spans that begin at the first, second, ... sentence end, while they fit."""
-        words = list(accumulate((len(sentence.split()) for sentence in sentences), initial=0))
+        """Where the shortest spans from the first, second, ... sentence end, while they fit."""
+        return self._ends(_word_offsets(sentences))
+
+    def spans(self, sentences: list[str]) -> list[tuple[int, int]]:
+        """Each span's first sentence and exclusive end, in order.
+
+        Every sentence begins its shortest span and its full run, if they fit. One more span
+        reaches back from the last sentence, so that short closing sentences lie in one too.
+        """
+        words, count = _word_offsets(sentences), len(sentences)
+        spans = []
+        for first, end in enumerate(self._ends(words)):
+            spans.append((first, end))
+            if end < first + self.sentences <= count:
+                spans.append((first, first + self.sentences))
+        first = max(count - self.sentences, bisect_right(words, words[-1] - self.enough_words) - 1)
+        first = min(first, count - 1, bisect_right(words, words[-1] - self.min_words) - 1)
+        return sorted({*spans, (first, count)}) if first >= 0 else spans
+
+    def _ends(self, words: list[int]) -> list[int]:
         ends = []
-        for first in range(len(sentences)):
+        for first in range(len(words) - 1):
             end = min(first + self.sentences, bisect_left(words, words[first] + self.enough_words))
             end = max(end, first + 1, bisect_left(words, words[first] + self.min_words))
-            if end > len(sentences):
+            if end >= len(words):
                 break
             ends.append(end)
         return ends
 
 
+def _word_offsets(sentences: list[str]) -> list[int]:
+    return list(accumulate((len(sentence.split()) for sentence in sentences), initial=0))
+
+
 def split_sentences(text: str) -> list[str]:
     """The sentences, each with the white space after it, so that they add up to the text."""
     edges = [0, *(match.end() for match in _SENTENCE_END.finditer(text)), len(text)]
@@ -90,12 +113,12 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
 
 
 def _hash_spans(batches: Iterable[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
-    """Each document's spans, numbered by their first sentence, with a hash of 128 bits."""
+    """Each document's spans, numbered in their order, with a hash of 128 bits."""
 
     def digests(text: str) -> bytes:
         sentences = split_sentences(text)
         plain = [" ".join(sentence.lower().split()).encode() for sentence in sentences]
-        spans = (b"\n".join(plain[first:end]) for first, end in enumerate(rule.ends(sentences)))
+        spans = (b"\n".join(plain[first:end]) for first, end in rule.spans(sentences))
         return b"".join(map(xxhash.xxh3_128_digest, spans))
 
     for batch in batches:
@@ -109,8 +132,8 @@ def _hash_spans(batches: Iterable[pa.RecordBatch], rule: SpanRule) -> Iterator[p
 
 def _clean(text: str, originals: list[int], rule: SpanRule) -> tuple[str, int, int]:
     sentences = split_sentences(text)
-    ends = rule.ends(sentences)
-    repeats = set(range(len(ends))).difference(originals)
-    covered = {sentence for first in repeats for sentence in range(first, ends[first])}
+    spans = rule.spans(sentences)
+    repeats = set(range(len(spans))).difference(originals)
+    covered = {sentence for number in repeats for sentence in range(*spans[number])}
     kept = (sentence for number, sentence in enumerate(sentences) if number not in covered)
     return "".join(kept), len(sentences), len(covered)
