@@ -80,6 +80,12 @@ def test_propagation_is_exact_on_a_tree_and_close_on_a_loop():
     [
         ("Dear Ilsa Quendrow,", "Quendrow", "NAME"),
         ("ask Mr. Quendrow", "QUENDROW", "NAME"),
+        ("Dear Quendrow,", "quendrow", "NAME"),
+        ("my name is quendrow", "quendrow", "NAME"),
+        ("Dear 王小明,", "王小明", "NAME"),
+        ("Name: سلمى قندرو,", "قندرو", "NAME"),
+        ("password: swordfish", "swordfish", "SECRET"),
+        ("password: 芝麻开门", "芝麻开门", "SECRET"),
         ("ring +1 (702) 555-0142", "555.0142", "PHONE"),
         ("mail ilsa.quendrow@post.example", "ilsa_quendrow", "EMAIL"),
         ("password: x7kq92mm41zz", "x7kq92mm41zz", "SECRET"),
@@ -93,6 +99,15 @@ def test_distant_mentions_follow_the_one_that_is_given_away(model, giveaway, men
     assert found.endswith(rest.replace(mention, f"<{kind}>")) and found.count(kind) == times + 1
 
 
+def test_lower_case_prose_near_a_cue_or_a_name_stays(model):
+    plain = "call me about the card game, die Frau geht, signed by everyone ten ms later"
+    plain += ", and it is raining"
+    assert redacted(model, plain) == plain
+    assert redacted(model, "Mr. Quendrow went home. Went he?") == "Mr. <NAME> went home. Went he?"
+    word = min(model.common)
+    assert redacted(model, f"Dear {word.title()}, we {word} go").endswith(f", we {word} go")
+
+
 def test_odd_rows(spark, model):
     long = prose(random.Random(3), 100_000)
     both = "\U0001f6d2 +4222222222222 a@b.example"

@@ -5,6 +5,10 @@ word, from its form, the words before it and the pattern that covers it. Neighbo
 linked in a chain. *Skip edges* link each token to the first similar one, however far away, and make
 it costly to label the two differently. So a name that "Dear" gives away once, or the last digits of
 a phone number, are found again where nothing else points to them.
+
+A word without a capital is labelled too if it follows a cue or is similar to a labelled token. The
+corpus's common words need a cue that assigns them, as in "password: will": "Dear Will" says nothing
+about the verb.
 """
 
 import re
@@ -22,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import each_text, even_slices, offsets_of
-from tillbook.llm.pii_examples import CUES, Example, plant_values
+from tillbook.llm.pii_examples import CUES, LOWER_CASE_CUES, Example, plant_values
 from tillbook.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from tillbook.llm.rows import bounded_sample
 from tillbook.llm.skip_chain import Graph, RandomField, fit_field
@@ -37,6 +41,7 @@ CUE_SHARE = 0.9
 _LABELS = ("", *KINDS)
 _BYTES_AT_ONCE = 2**19
 _TOKEN = re.compile(r"(\w+(?:[-._+]\w+)*+)")
+_CUE_WORDS = frozenset(_TOKEN.findall(" ".join(chain(*CUES.values())).lower()))
 _INNER_MARKS = str.maketrans("", "", "-._+")
 # What may stand between two tokens of one value.
 _JOINERS = (" ", "'")
@@ -50,22 +55,20 @@ _SPANS = pa.list_(
 class _Tokens:
     """A text's tokens that may be personal data, with their features and edges."""
 
-    def __init__(self, text: str):
+    def __init__(self, text: str, common: frozenset[str] = frozenset()):
         self.matches = pattern_spans(text)
         # Gaps and tokens by turns, behind two empty tokens that give the first ones a context.
         parts = ["", "", "", "", *_TOKEN.split(text)]
-        places = [
-            place
-            for place, word in zip(range(5, len(parts), 2), parts[5::2])
-            if not (word.isalpha() and word == word.lower())
-        ]
+        places = _node_places(parts, common)
         bounds = list(accumulate(map(len, parts)))
         self.starts = [bounds[place - 1] for place in places]
         self.ends = [bounds[place] for place in places]
         self.chain_edges = [
             (node, node + 1)
             for node, (place, following) in enumerate(pairwise(places))
-            if following == place + 2 and parts[place + 1] in _JOINERS
+            if following == place + 2
+            and parts[place + 1] in _JOINERS
+            and _is_lower(parts[place]) == _is_lower(parts[following])
         ]
         self.cores = [_core(parts[place]) for place in places]
         self.skip_edges = list(_skip_edges(self.cores))
@@ -109,10 +112,11 @@ class _Tokens:
 
 @dataclass(frozen=True)
 class PiiModel:
-    """A trained field, and the number of each feature that it knows."""
+    """A trained field, the number of each feature that it knows, and the common words."""
 
     vocabulary: dict[tuple, int]
     field: RandomField
+    common: frozenset[str]
 
     def spans(self, text: Column | str) -> Column:
         """All personal data in a whole text, by ``start`` and then in the order of :data:`KINDS`.
@@ -143,7 +147,7 @@ class PiiModel:
         """The :meth:`spans` of each text of a batch."""
         sizes = pc.binary_length(texts).fill_null(0).to_numpy()
         for rows in even_slices(sizes, _BYTES_AT_ONCE):
-            documents = list(map(_Tokens, each_text(texts[rows])))
+            documents = [_Tokens(text, self.common) for text in each_text(texts[rows])]
             marginals = self.field.marginals(_graph_of(documents, self.vocabulary))
             labels = marginals.argmax(axis=0) * (marginals.max(axis=0) >= CONFIDENCE)
             bounds = offsets_of([len(tokens.starts) for tokens in documents])
@@ -166,12 +170,13 @@ def train_pii(
     backgrounds = list(islice(cycle(excerpts), examples))
     planted = map(plant_values, backgrounds, range(examples))
     texts, spans = zip(*planted, *labelled)
-    documents = list(map(_Tokens, texts))
+    common = _common_words(excerpts)
+    documents = [_Tokens(text, common) for text in texts]
     kinds = chain.from_iterable(map(_Tokens.kinds_under, documents, spans))
     labels = np.fromiter(map(_LABELS.index, kinds), np.int64)
     # Planting can part a real cue from its value and put a decoy there. Both are left out.
     doubts = [
-        _Tokens(background).cued_words() | tokens.cued_words()
+        _Tokens(background, common).cued_words() | tokens.cued_words()
         for background, tokens in zip(backgrounds, documents)
     ]
     doubts += [set()] * len(labelled)
@@ -179,7 +184,8 @@ def train_pii(
     known = np.array(sure, bool) | (labels > 0)
     vocabulary = _vocabulary(documents, labels, known)
     graph = _graph_of(documents, vocabulary).among(known)
-    return PiiModel(vocabulary, fit_field(graph, labels, len(vocabulary) + 1, len(_LABELS)))
+    field = fit_field(graph, labels, len(vocabulary) + 1, len(_LABELS))
+    return PiiModel(vocabulary, field, common)
 
 
 def _distinct_excerpts(docs: DataFrame, count: int, chars: int) -> list[str]:
@@ -191,6 +197,49 @@ def _distinct_excerpts(docs: DataFrame, count: int, chars: int) -> list[str]:
     return sorted(row.text for row in sample.collect())
 
 
+def _common_words(excerpts: list[str]) -> frozenset[str]:
+    """The words without a capital that many excerpts use with no cue pointing to them."""
+    uncued = (set(_TOKEN.findall(text)) - _Tokens(text).cued_words() for text in excerpts)
+    counts = Counter(filter(str.isalpha, chain.from_iterable(uncued)))
+    return frozenset(
+        word for word, count in counts.items() if count >= MIN_EXAMPLES and word == word.lower()
+    )
+
+
+def _node_places(parts: list[str], common: frozenset[str]) -> list[int]:
+    """Where the tokens that the field labels stand among a text's gaps and tokens."""
+    places, words = range(5, len(parts), 2), parts[5::2]
+    lowered = list(map(str.lower, words))
+    nodes = {
+        place
+        for place, word, lower in zip(places, words, lowered)
+        if word != lower or not word.isalpha()
+    }
+    for cue in compress(places, map(_CUE_WORDS.__contains__, lowered)):
+        following = range(cue + 2, min(cue + 6, len(parts)), 2)
+        nodes.update(at for at in following if _is_announced(*parts[at - 4 : at + 1], common))
+    similar = {_core(parts[place]) for place in nodes} - common
+    return sorted(nodes.union(compress(places, map(similar.__contains__, words))))
+
+
+def _is_announced(
+    second_last: str, _: str, last: str, gap: str, word: str, common: frozenset[str]
+) -> bool:
+    """Whether a word stands where a planted cue could have it as its value."""
+    if word in common and ":" not in gap and "=" not in gap:
+        return False
+    return not _cue_contexts(_is_lower(word)).isdisjoint(_contexts(second_last, last, gap, word))
+
+
+def _is_lower(word: str) -> bool:
+    return word.islower() and word.isalpha()
+
+
+def _is_title(word: str) -> bool:
+    """Whether a word is written as a name would be: capitalised, or in a script without case."""
+    return word.istitle() or (word.isalpha() and not word.islower() and word == word.lower())
+
+
 def _vocabulary(
     documents: list[_Tokens], labels: np.ndarray, known: np.ndarray
 ) -> dict[tuple, int]:
@@ -206,6 +255,9 @@ def _vocabulary(
         if name[0] == "word":
             return examples[name] >= MIN_EXAMPLES and not personal[name]
         if name[0] == "after" and name[:-1] not in _cue_contexts():
+            # Most lower-case words are no nodes, so their share would make a cue of a mere "is".
+            if name[-1] == "lower":
+                return False
             return examples[name] >= MIN_EXAMPLES and personal[name] >= CUE_SHARE * counts[name]
         return True
 
@@ -216,8 +268,10 @@ def _features(
     second_last: str, _: str, last: str, gap: str, word: str, covering: str
 ) -> tuple[tuple, ...]:
     """What the field sees of a token: the two words before it, the gap, and the token itself."""
-    if word.isalpha():
-        family, shape = "letters", "Aa" if word.istitle() else "AA" if word.isupper() else "aA"
+    if _is_lower(word):
+        family, shape = "lower", "aa"
+    elif word.isalpha():
+        family, shape = "letters", "Aa" if _is_title(word) else "AA" if word.isupper() else "aA"
     else:
         classes = {"0" if char.isdigit() else "a" if char.isalpha() else char for char in set(word)}
         family, shape = "mixed" if "a" in classes else "digits", "".join(sorted(classes))
@@ -236,20 +290,20 @@ def _contexts(second_last: str, last: str, gap: str, word: str) -> tuple[tuple,
     """What comes before a token: one word with the gap, and two words."""
     gap = gap.replace(" ", "")[-2:]
     # Any capitalised word may be a first name, which passes the cue before it on to the next word.
-    between = f"Aa{gap}" if last.istitle() and last != word else last.lower()
+    between = f"Aa{gap}" if _is_title(last) and last != word else last.lower()
     return ("after", last.lower(), gap), ("after", (second_last.lower(), between))
 
 
 @cache
-def _cue_contexts() -> frozenset[tuple]:
+def _cue_contexts(lower_case: bool = False) -> frozenset[tuple]:
     """The contexts that the planted cues give their values: "signed by" is one, but not "by"."""
     contexts = set()
     for kind, phrases in CUES.items():
-        for phrase in phrases:
+        for phrase in set(phrases).intersection(LOWER_CASE_CUES) if lower_case else phrases:
             *_, second_last, _, last, gap = "", *_TOKEN.split(phrase.partition("{}")[0])
             near, far = _contexts(second_last, last, gap, "")
             contexts.add(far if second_last else near)
-            if kind == "name" and not second_last:
+            if kind == "name" and not second_last and not lower_case:
                 contexts.add(_contexts(last, "Given", " ", "Family")[1])
     return frozenset(contexts)
 

@@ -23,6 +23,11 @@ CUES = {
     "card": ("card {}", "card: {}", "card number {}", "card number: {}", "visa {}"),
     "secret": ("password: {}", "password={}", 'token = "{}"', "token: {}", "api_key={}"),
 }
+# Cues whose value may be in lower case. After others, as in "die Frau geht", that is mostly prose.
+LOWER_CASE_CUES = (
+    *("Dear {},", "Mr {}", "Mr. {}", "Mrs {}", "Mrs. {}", "Dr. {}", "my name is {}", "Name: {}"),
+    *CUES["secret"],
+)
 _KINDS = ("name", "name", "name", "phone", "card", "secret", "email", "ip")
 _VALUES_PER_TEXT = 4
 
@@ -64,7 +69,9 @@ def _mentions(draw: random.Random) -> list[tuple[str, str, str]]:
     if pattern_spans(first) and (kind not in CUES or draw.random() < 0.5):
         mentions.append(("{}", first))
     else:
-        mentions.append((draw.choice(CUES[kind]), draw.choice(later[:2])))
+        cue, form = draw.choice(CUES[kind]), draw.choice(later[:2])
+        is_lowered = kind == "name" and cue in LOWER_CASE_CUES and draw.random() < 0.3
+        mentions.append((cue, later[-1] if is_lowered else form))
     return [(kind, *mention) for mention in mentions]
 
 
@@ -79,7 +86,7 @@ def _forms(kind: str, draw: random.Random) -> list[str]:
     match kind:
         case "name":
             full = f"{given} {family}".title()
-            return [full, full, family.title(), family.title(), family.upper()]
+            return [full, full, family.title(), family.title(), family.upper(), family]
         case "email":
             handles = [f"{given}.{family}", f"{given}_{family}"]
             return [f"{handles[0]}@{text(string.ascii_lowercase, 3, 9)}.example", *handles]
@@ -95,5 +102,7 @@ def _forms(kind: str, draw: random.Random) -> list[str]:
             (number,) = filter(passes_luhn, (digits + check for check in string.digits))
             groups = re.findall("....", number)
             return [draw.choice(["", "-"]).join(groups), ".".join(groups), "_".join(groups)]
+    if draw.random() < 0.5:
+        return [draw.choice([given, given.title()])] * 2
     alphabet = draw.choice(["0123456789abcdef", string.ascii_letters + string.digits])
     return [f"{given[0]}{digits[0]}{text(alphabet, 6, 46)}"] * 2
