@@ -74,6 +74,26 @@ def test_a_large_vocabulary_takes_wide_symbols():
     assert (grammar.decode(0, len(ids)) == ids).all()
 
 
+def test_passes_that_gain_little_do_not_end_the_compression():
+    draw = np.random.default_rng(1)
+    pairs = np.arange(40_000, dtype="<u4").reshape(-1, 2)
+    ids = draw.permutation(np.repeat(pairs, 8, axis=0)).ravel()
+    grammar = compress(ids)
+    assert len(grammar.rules) == len(pairs) and len(grammar.sequence) == len(ids) // 2
+    assert (grammar.decode(0, len(ids)) == ids).all()
+
+
+@pytest.mark.parametrize(("noise", "width"), [(0, 4), (1_000_000, 2)])
+def test_rules_outgrow_short_symbols_where_that_makes_a_shard_smaller(noise, width):
+    draw = np.random.default_rng(1)
+    passages = np.tile(draw.permutation(45_000), 20)
+    ids = np.concatenate([passages, draw.integers(0, 45_000, noise)]).astype("<u4")
+    (shard,) = token_shards._shard_row(pa.array([1]), ids, np.array([len(ids)])).to_pylist()
+    grammar = token_shards._grammar_of(shard)
+    assert grammar.sequence.itemsize == width
+    assert (grammar.decode(0, len(ids)) == ids).all()
+
+
 def test_shards_give_back_documents_and_ranges(spark, tmp_path):
     draw = random.Random(1)
     rows = [(None, "no id"), (-3, None), (0, ""), *((n, prose(draw, n)) for n in range(1, 150))]

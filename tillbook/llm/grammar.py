@@ -15,14 +15,13 @@ from tillbook.llm.arrays import offsets_of, run_starts
 MIN_USES = 5
 # The first pass takes this many pairs, and each later one four times as many as the one before.
 _FIRST_PAIRS = 512
-# Passes end when one shortens the sequence by less than this share.
-_MIN_GAIN = 0.03
 _SHORT_SYMBOLS = 2**16
 
 
-def symbol_type(terminals: int) -> np.dtype:
-    """Two bytes per symbol if that leaves a quarter of all symbols for rules, or else four."""
-    return np.dtype("<u2" if terminals <= 0.75 * _SHORT_SYMBOLS else "<u4")
+def symbol_type(terminals: int, rules: int = 0) -> np.dtype:
+    """Two bytes per symbol if that leaves a quarter for rules and the rules fit, or else four."""
+    is_short = terminals <= 0.75 * _SHORT_SYMBOLS and terminals + rules < _SHORT_SYMBOLS
+    return np.dtype("<u2" if is_short else "<u4")
 
 
 @dataclass(frozen=True)
@@ -38,6 +37,11 @@ class Grammar:
     rule_lengths: np.ndarray
     sequence: np.ndarray
 
+    @property
+    def nbytes(self) -> int:
+        """The size of the four arrays together."""
+        return sum(array.nbytes for array in vars(self).values())
+
     def decode(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` up to ``stop``. Only symbols that overlap them are expanded."""
         first_rule = len(self.terminals)
@@ -60,26 +64,37 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs by new symbols, again and again, until little more is gained."""
+    """Replace frequent pairs by new symbols, again and again, until no pair pays for its rule.
+
+    Symbols are widened when the rules outgrow two bytes. If the further rules do not make up for
+    the wider symbols, the result is the smaller grammar from before.
+    """
     in_use = np.bincount(ids) > 0
     terminals = np.flatnonzero(in_use).astype("<u4")
     kind = symbol_type(len(terminals))
     sequence = (np.cumsum(in_use) - 1).astype(kind).take(ids)
     rules, lengths = np.empty((0, 2), kind), np.ones(len(terminals), "<u4")
-    quota = _FIRST_PAIRS
-    while len(sequence) > MIN_USES and (room := np.iinfo(kind).max - len(lengths)):
-        before = len(sequence)
-        sequence, pairs = _replace_pairs(sequence, len(lengths), min(quota, room))
+    quota, grammars = _FIRST_PAIRS, []
+    while len(sequence) > MIN_USES:
+        room = np.iinfo(sequence.dtype).max - len(lengths)
+        sequence, pairs, tried = _replace_pairs(sequence, len(lengths), min(quota, room))
         rules = np.concatenate([rules, pairs])
         lengths = np.concatenate([lengths, lengths[pairs].sum(axis=1, dtype="<u4")])
-        if len(sequence) > (1 - _MIN_GAIN) * before:
+        if not len(pairs) and tried < min(quota, room):
             break
+        if not len(pairs) and tried == room:
+            grammars.append(Grammar(terminals, rules, lengths[len(terminals) :], sequence))
+            rules, sequence = rules.astype("<u4"), sequence.astype("<u4")
         quota *= 4
-    return Grammar(terminals, rules, lengths[len(terminals) :], sequence)
+    kind = symbol_type(len(terminals), len(rules))
+    whole = Grammar(terminals, rules.astype(kind), lengths[len(terminals) :], sequence.astype(kind))
+    return min([*grammars, whole], key=lambda grammar: grammar.nbytes)
 
 
-def _replace_pairs(sequence: np.ndarray, first_symbol: int, quota: int) -> tuple[np.ndarray, ...]:
-    """One pass: the shorter sequence, and the pairs for which its new symbols stand."""
+def _replace_pairs(
+    sequence: np.ndarray, first_symbol: int, quota: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """One pass: the shorter sequence, the pairs of its new symbols, and how many pairs it tried."""
     # Two neighbouring symbols, read as one number of twice the width.
     width = sequence.itemsize
     pairs = np.ndarray(len(sequence) - 1, f"<u{2 * width}", sequence, strides=(width,)).copy()
@@ -99,7 +114,8 @@ def _replace_pairs(sequence: np.ndarray, first_symbol: int, quota: int) -> tuple
     sequence[places] = (first_symbol - 1 + np.cumsum(pays)).astype(sequence.dtype).take(ranks)
     stays = np.ones(len(sequence), bool)
     stays[1:][places] = False
-    return sequence.compress(stays), frequent[pays].view(sequence.dtype).reshape(-1, 2)
+    rules = frequent[pays].view(sequence.dtype).reshape(-1, 2)
+    return sequence.compress(stays), rules, len(frequent)
 
 
 def _most_frequent(pairs: np.ndarray, quota: int) -> np.ndarray:

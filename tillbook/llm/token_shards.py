@@ -114,11 +114,12 @@ def _shard_row(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray) -> pa.Rec
 
 def _grammar_of(shard: dict) -> Grammar:
     terminals = np.frombuffer(shard["terminals"], "<u4")
-    symbol = symbol_type(len(terminals))
+    rule_lengths = np.frombuffer(shard["rule_lengths"], "<u4")
+    symbol = symbol_type(len(terminals), len(rule_lengths))
     return Grammar(
         terminals,
         np.frombuffer(shard["rules"], symbol).reshape(-1, 2),
-        np.frombuffer(shard["rule_lengths"], "<u4"),
+        rule_lengths,
         np.frombuffer(shard["sequence"], symbol),
     )
 
