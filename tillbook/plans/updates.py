@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from tillbook.model import FEED_ONLY, INCOMING_ROWS, MODEL, TableSpec, parents_first
 from tillbook.operators.integrity import located, parent_rule, with_missing_parent
-from tillbook.operators.joins import union_all, within_id_range
+from tillbook.operators.joins import never_broadcast, union_all, within_id_range
 from tillbook.operators.merge import latest
 from tillbook.plans import ingest, markers
 from tillbook.plans.load import MERGE_LOG, loaded_store
 from tillbook.plans.report import PREVIOUS_FIGURES, publish, read_report
 from tillbook.session import concurrently, no_rows
-from tillbook.sources.feed import RECORD_ORDER
+from tillbook.sources.feed import RECORD_ORDER, is_for
 from tillbook.sources.store import Change, Store
 from tillbook.sources.tables import Source, Tables
 from tillbook.workspace import stage
@@ -31,7 +31,8 @@ def _reopen_feed_tables(change: Change, records: DataFrame) -> None:
         if spec.name not in change:
             change.replace(spec.name, no_rows(records.sparkSession, spec.schema))
         elif f"origins/{spec.name}" in change:
-            again = change.read(f"origins/{spec.name}").join(records, "record_id", "left_semi")
+            origins = change.read(f"origins/{spec.name}")
+            again = origins.join(never_broadcast(records), "record_id", "left_semi")
             change.replace(spec.name, change.read(spec.name).join(again, spec.key, "left_anti"))
 
 
@@ -50,7 +51,8 @@ def _apply(change: Change, spec: TableSpec, winners: DataFrame) -> DataFrame:
     stored = change.read(spec.name)
     undeclared = [name for name in stored.columns if name not in spec.columns]
     known = stored.select(*spec.key, *undeclared, F.lit("updated").alias("outcome"))
-    merged = stage(winners.join(known, spec.key, "left").fillna({"outcome": "inserted"}))
+    matched = winners.join(never_broadcast(known), spec.key, "left")
+    merged = stage(matched.fillna({"outcome": "inserted"}))
     if spec.stamped:
         arrival = F.coalesce("received_at", "changed_at")
         merged = merged.withColumns({"received_at": arrival, "updated_at": F.col("changed_at")})
@@ -64,7 +66,7 @@ def _merge(store: Store, feed: Tables) -> None:
     earlier = [store.read(MERGE_LOG)] if MERGE_LOG in store else []
     if earlier:
         logged = within_id_range(*earlier, feed[INCOMING_ROWS.name], "record_id")
-        records = stage(records.join(logged, "record_id", "left_anti"))
+        records = stage(records.join(never_broadcast(logged), "record_id", "left_anti"))
         if records.isEmpty():
             return
     with store.change(edition=uuid.uuid4().hex) as change:
@@ -72,13 +74,14 @@ def _merge(store: Store, feed: Tables) -> None:
         parents = Tables.from_frames({name: change.read(name) for name in MODEL})
         accepted, rejected = ingest.sort_records(records, parents, _keys_in_use(change))
         versions = stage(union_all(located(accepted[s], s, *RECORD_ORDER) for s in accepted))
-        rivals = [log.join(versions, _ROW, "left_semi").drop("outcome") for log in earlier]
-        newest = stage(latest(union_all([versions, *rivals]), _ROW, RECORD_ORDER))
+        rivals = [log.join(never_broadcast(versions), _ROW, "left_semi") for log in earlier]
+        newest = stage(latest(union_all([versions, *rivals]).drop("outcome"), _ROW, RECORD_ORDER))
 
         def apply(spec: TableSpec) -> DataFrame:
-            return _apply(change, spec, accepted[spec].join(newest, "record_id", "left_semi"))
+            own = never_broadcast(newest.where(is_for(spec)))
+            return _apply(change, spec, accepted[spec].join(own, "record_id", "left_semi"))
 
-        applied = union_all(concurrently(store.spark, apply, accepted).values())
+        applied = never_broadcast(union_all(concurrently(store.spark, apply, accepted).values()))
         outcomes = versions.join(applied, "record_id", "left").fillna({"outcome": "superseded"})
         refused = change.append(ingest.QUARANTINE, rejected).withColumnRenamed("verdict", "outcome")
         change.append(MERGE_LOG, union_all([outcomes, refused.drop("payload")]))
