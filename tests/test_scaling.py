@@ -11,6 +11,7 @@ from tests.support import as_text, write_extracts
 from tillbook.plans import updates
 from tillbook.plans.full_model import load_full_model
 from tillbook.session import child_session
+from tillbook.sources.store import Store
 
 
 def plan_of(rows):
@@ -62,3 +63,15 @@ def test_a_merge_broadcasts_neither_its_winners_nor_the_stored_keys(cycle):
     assert as_text(outcomes) == "superseded; inserted; updated"
     assert not re.findall(r"BroadcastHashJoin \[record_id.*LeftSemi", merge.plans)
     assert not re.findall(r"BroadcastHashJoin \[customer_id.*LeftOuter", merge.plans)
+
+
+def test_many_keys_are_replaced_exactly_without_being_broadcast(spark, tmp_path):
+    keys = spark.range(0, 900_000, 3).selectExpr("int(id) AS id")
+    with Store(spark, str(tmp_path)).change() as change:
+        change.replace("notes", spark.range(600_000).selectExpr("id", "'old' AS note"))
+        with written_plans(spark) as plans:
+            change.replace_keys("notes", keys, keys.selectExpr("bigint(id) AS id", "'new' AS note"))
+    notes = change.read("notes").selectExpr("note", "id % 3 = 0 AS listed")
+    counts = notes.groupBy("note", "listed").count().orderBy("note")
+    assert as_text(counts) == "new,True,300000; old,False,400000"
+    assert "BroadcastHashJoin [id" not in "".join(plans)

@@ -17,7 +17,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.operators.joins import union_all, within_id_range
+from tillbook.operators.joins import split_by_keys, union_all, within_id_range
 from tillbook.session import no_rows
 from tillbook.sources.arrangement import SORT_ORDERS, read_by_status, write_arranged
 from tillbook.sources.files import Location
@@ -184,7 +184,7 @@ class Change:
         touched = _files_holding(stored, keys)
         files = [file[file.rindex(f"/{_TABLES}/") + 1 :] for file in stored.inputFiles()]
         stale = [file for file in files if file.rsplit("/", 1)[1] in touched]
-        others = self._store.open({**entry, "paths": stale}).join(keys, keys.columns, "left_anti")
+        _, others = split_by_keys(self._store.open({**entry, "paths": stale}), keys)
         # Only the folders that lose a file have to be listed file by file from now on.
         broken = set(map(_folder_id, stale))
         whole = [path for path in entry["paths"] if _folder_id(path) not in broken]
@@ -236,8 +236,8 @@ def _files_holding(stored: DataFrame, keys: DataFrame) -> set[str]:
     """The names of the files in which any of the keys occurs."""
     file_name = stored.metadataColumn("_metadata")["file_name"].alias("_file")
     candidates = within_id_range(stored.select(*keys.columns, file_name), keys, keys.columns[0])
-    matches = candidates.join(keys, keys.columns, "left_semi").select("_file").distinct()
-    return {name for (name,) in matches.collect()}
+    matches, _ = split_by_keys(candidates, keys)
+    return {name for (name,) in matches.select("_file").distinct().collect()}
 
 
 def _new_folder(name: str) -> str:
