@@ -7,7 +7,9 @@ from types import SimpleNamespace
 import pytest
 
 from tests.made_up import payload_of, record, rows_of, small_shop
-from tests.support import as_text, write_extracts
+from tests.support import as_text, frame, tuples, write_extracts
+from tillbook.model import PAYMENTS, SALES_ORDERS
+from tillbook.operators import integrity
 from tillbook.plans import updates
 from tillbook.plans.full_model import load_full_model
 from tillbook.session import child_session
@@ -75,3 +77,21 @@ def test_many_keys_are_replaced_exactly_without_being_broadcast(spark, tmp_path)
     counts = notes.groupBy("note", "listed").count().orderBy("note")
     assert as_text(counts) == "new,True,300000; old,False,400000"
     assert "BroadcastHashJoin [id" not in "".join(plans)
+
+
+def test_a_release_broadcasts_no_table_id_by_id(cycle):
+    release = cycle[updates.release_from_quarantine]
+    assert as_text(release.result.where("row_key IN ('50', '51')").orderBy("row_key")) == (
+        "sales_orders,50,released,None,None; sales_orders,51,held,customer_id,71"
+    )
+    assert not re.findall(r"BroadcastHashJoin \[~?\w+_id#.*LeftOuter", release.plans)
+
+
+def test_masks_find_exactly_the_parents_that_exist(spark):
+    known = [-(2**63), -65, -1, 0, 63, 64, 2**40 + 7, 2**63 - 1]
+    unknown = [None, 1 - 2**63, -64, -2, 1, 31, 62, 127, 7, 2**63 - 2]
+    orders = integrity.key_masks(frame(spark, "order_id long", zip([*known, None])), SALES_ORDERS)
+    payments = frame(spark, "order_id long", zip(known + unknown))
+    found = tuples(integrity.with_missing_parent(payments, PAYMENTS, {SALES_ORDERS: orders}))
+    assert len(found) == len(known + unknown)
+    assert dict(found) == dict.fromkeys(known) | dict.fromkeys(unknown, "order_id IN sales_orders")

@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.model import FEED_ONLY, INCOMING_ROWS, MODEL, TableSpec, parents_first
-from tillbook.operators.integrity import located, parent_rule, with_missing_parent
+from tillbook.operators.integrity import (
+    all_key_masks,
+    located,
+    parent_rule,
+    parents_of,
+    with_missing_parent,
+)
 from tillbook.operators.joins import never_broadcast, union_all, within_id_range
 from tillbook.operators.merge import latest
 from tillbook.plans import ingest, markers
-from tillbook.plans.load import MERGE_LOG, loaded_store
+from tillbook.plans.load import MERGE_LOG, ByTable, loaded_store
 from tillbook.plans.report import PREVIOUS_FIGURES, publish, read_report
 from tillbook.session import concurrently, no_rows
 from tillbook.sources.feed import RECORD_ORDER, is_for
@@ -87,13 +93,12 @@ def _merge(store: Store, feed: Tables) -> None:
         change.append(MERGE_LOG, union_all([outcomes, refused.drop("payload")]))
 
 
-def _release_table(change: Change, spec: TableSpec) -> DataFrame:
+def _release_table(change: Change, spec: TableSpec, parents: ByTable) -> DataFrame:
     """Move one table's orphans whose parents are all stored, and say what became of each."""
     quarantine, stored = f"quarantine/{spec.name}", change.read(spec.name)
-    parents = {MODEL[key.parent]: change.read(key.parent)[[key.name]] for key in spec.foreign_keys}
     orphans = change.read(quarantine).where("verdict = 'orphan'")
     orphans = with_missing_parent(orphans, spec, parents)
-    taken = stored.select(*spec.key, F.lit("superseded").alias("outcome"))
+    taken = never_broadcast(stored.select(*spec.key, F.lit("superseded").alias("outcome")))
     outcome = F.expr("coalesce(outcome, if(missing_parent IS NULL, 'released', 'held'))")
     decided = stage(orphans.join(taken, spec.key, "left").withColumn("outcome", outcome))
     leaving = decided.where("outcome != 'held'")
@@ -114,10 +119,12 @@ def _release_table(change: Change, spec: TableSpec) -> DataFrame:
 def _release(store: Store) -> DataFrame:
     """Reconsider all orphans. Parents go first, so that releases cascade to their children."""
     specs = [s for s in MODEL.values() if s.foreign_keys and f"quarantine/{s.name}" in store]
-    edition, decided = uuid.uuid4().hex, {}
+    spark, edition, parents, decided = store.spark, uuid.uuid4().hex, {}, {}
     with store.change(edition=edition, released_edition=edition) as change:
         for wave in parents_first(specs):
-            decided |= concurrently(store.spark, lambda spec: _release_table(change, spec), wave)
+            needed = parents_of(wave) - parents.keys()
+            parents |= all_key_masks(spark, lambda spec: change.read(spec.name), needed)
+            decided |= concurrently(spark, lambda spec: _release_table(change, spec, parents), wave)
     return union_all(decided.values())
 
 
