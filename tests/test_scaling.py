@@ -7,13 +7,16 @@ from types import SimpleNamespace
 import pytest
 
 from tests.made_up import payload_of, record, rows_of, small_shop
-from tests.support import as_text, frame, tuples, write_extracts
+from tests.support import as_text, assert_matches_sql, frame, tuples, write_extracts
+from tillbook.analytics import duckdb_sql as analytics_sql
+from tillbook.analytics.revenue import revenue_cube
 from tillbook.model import PAYMENTS, SALES_ORDERS
 from tillbook.operators import integrity
 from tillbook.plans import updates
 from tillbook.plans.full_model import load_full_model
 from tillbook.session import child_session
 from tillbook.sources.store import Store
+from tillbook.sources.tables import Tables
 
 
 def plan_of(rows):
@@ -95,3 +98,35 @@ def test_masks_find_exactly_the_parents_that_exist(spark):
     found = tuples(integrity.with_missing_parent(payments, PAYMENTS, {SALES_ORDERS: orders}))
     assert len(found) == len(known + unknown)
     assert dict(found) == dict.fromkeys(known) | dict.fromkeys(unknown, "order_id IN sales_orders")
+
+
+@pytest.fixture
+def all_tables_large(monkeypatch):
+    monkeypatch.setattr("tillbook.sources.tables.SMALL_TABLE_BYTES", 0, raising=False)
+
+
+def dealt_by(rows):
+    """The columns by which a plan deals rows out to a number of tasks of its own choosing."""
+    return set(re.findall(r"hashpartitioning\((\w+)#\w+, \d+\), REPARTITION_BY_NUM", plan_of(rows)))
+
+
+def test_the_cube_of_large_tables_is_exact_and_sorts_no_best_seller(
+    cluster_like, messy, all_tables_large
+):
+    cube = revenue_cube(cluster_like, messy)
+    assert dealt_by(cube) == {"line_id", "order_id"}
+    assert "SortMergeJoin [~product_id" not in plan_of(cube)
+    assert assert_matches_sql(cube, messy, analytics_sql.REVENUE_CUBE) > 0
+
+
+def test_tasks_stay_small_and_a_flood_of_copies_is_not_dealt_out(
+    spark, tmp_path, monkeypatch, all_tables_large
+):
+    monkeypatch.setattr("tillbook.operators.grouping.ROWS_PER_TASK", 10_000)
+    lines = spark.range(300_000).selectExpr("if(id < 100000, 0, id) AS line_id")
+    lines.write.parquet(f"{tmp_path}/order_lines.parquet")
+    distinct = Tables.of(spark, str(tmp_path)).distinct("order_lines")
+    tasks = distinct.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in tuples(tasks)]
+    assert sum(sizes) == 200_001 and max(sizes) <= 10_000
+    assert re.search(r"ENSURE_REQUIREMENTS.*\n.*HashAggregate\(keys=\[line_id", plan_of(distinct))

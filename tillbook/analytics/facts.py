@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_of
 from tillbook.functions.money import gross_amount, net_amount
 from tillbook.model import INVENTORY, ORDER_LINES, SALES_ORDERS
-from tillbook.operators.joins import lookup
+from tillbook.operators.grouping import Combine
+from tillbook.operators.joins import lookup, never_broadcast
 from tillbook.operators.merge import latest
 from tillbook.session import concurrently
 from tillbook.sources.tables import Tables
@@ -67,6 +68,12 @@ def sales(
     return lookup(priced_lines(tables), orders(tables, statuses, where), "order_id")
 
 
+def by_order(tables: Tables, lines: DataFrame, combine: Combine) -> DataFrame:
+    """``combine`` applied to order lines, order by order, ready for a merge join on the order."""
+    like = tables["order_lines"].where(filled("order_id"))
+    return never_broadcast(tables.grouped("order_lines", lines, ["order_id"], combine, like))
+
+
 def line_totals(tables: Tables) -> DataFrame:
     """``net`` and ``gross`` of the priced lines, summed per order id."""
     amounts = [F.sum("net").alias("net"), F.sum(gross_amount()).alias("gross")]

@@ -33,11 +33,16 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     dimensions = ["month", "region", "department", "channel"]
     first_of_order = F.row_number().over(Window.partitionBy("order_id").orderBy("department")) == 1
     amounts = [F.sum("quantity").alias("quantity"), F.sum("net").alias("net")]
+
+    def per_department(lines: DataFrame) -> DataFrame:
+        summed = lines.groupBy("order_id", "department").agg(*amounts)
+        return summed.withColumn("first_of_order", first_of_order)
+
+    # A hash join streams a best seller's lines past its product; a merge join would sort them all.
+    catalogue = facts.catalogue(tables).hint("shuffle_hash")
+    lines = lookup(facts.priced_lines(tables), catalogue, "product_id", "left")
     cells = (
-        lookup(facts.priced_lines(tables), facts.catalogue(tables), "product_id", "left")
-        .groupBy("order_id", "department")
-        .agg(*amounts)
-        .withColumn("first_of_order", first_of_order)
+        facts.by_order(tables, lines, per_department)
         .join(facts.orders(tables), "order_id")
         .groupBy(month_of("order_date").alias("month"), "store_id", "department", "channel")
         .agg(F.count("*").alias("visits"), F.count_if("first_of_order").alias("orders"), *amounts)

@@ -1,16 +1,20 @@
 """The input of every job: the model's tables by name, wherever they lie."""
 
 import functools
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillbook.model import MASTER_DATA, SPECS
+from tillbook.operators.grouping import Combine, in_bounded_tasks, probe
 from tillbook.sources.extracts import extract_path, read_table
 from tillbook.sources.files import Location
 from tillbook.sources.store import Store
 
+# A table of up to this size cannot fill a task's memory, so it is not worth measuring.
+SMALL_TABLE_BYTES = 2**25
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -19,6 +23,7 @@ class Tables:
     Raw extracts may repeat a row. Loaded tables hold each key once and say so with ``unique_keys``,
     which spares every query the shuffle that removes copies. ``extracts`` is the folder that raw
     tables come from, and ``derived`` holds intermediate results that several queries share.
+    ``size`` gives the bytes of a table's files, or 0 where they are not known.
     """
 
     read: Callable[[str], DataFrame]
@@ -26,6 +31,7 @@ class Tables:
     unique_keys: bool = False
     extracts: str | None = None
     derived: Mapping[str, DataFrame] = field(default_factory=dict)
+    size: Callable[[str], int] = field(default=lambda name: 0)
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> "Tables":
@@ -34,12 +40,17 @@ class Tables:
             return source
         store = Store(spark, source)
         if store.version:
-            unique_keys = store.notes.get("unique_keys", False)
-            return cls(functools.cache(store.read), store.__contains__, unique_keys)
+            return cls(
+                functools.cache(store.read),
+                store.__contains__,
+                store.notes.get("unique_keys", False),
+                size=lambda name: sum(Location(spark, path).size() for path in store.paths(name)),
+            )
         return cls(
             functools.cache(lambda name: read_table(spark, source, SPECS[name])),
             lambda name: Location(spark, extract_path(source, name)).exists(),
             extracts=source,
+            size=functools.cache(lambda name: Location(spark, extract_path(source, name)).size()),
         )
 
     @classmethod
@@ -71,7 +82,19 @@ class Tables:
         spec = SPECS[name]
         if self.unique_keys or spec in MASTER_DATA:
             return rows
-        return rows.dropDuplicates(spec.key) if spec.serial_key else rows.distinct()
+        key = spec.key if spec.serial_key else rows.columns
+        return self.grouped(name, rows, key, lambda own: own.dropDuplicates(key), like=rows)
+
+    def grouped(
+        self, name: str, rows: DataFrame, key: Sequence[str], combine: Combine, like: DataFrame
+    ) -> DataFrame:
+        """``combine`` applied per ``key`` to rows from a table; in bounded tasks if it is large.
+
+        ``like`` holds about the same keys as ``rows``, and is cheap to scan.
+        """
+        if self.size(name) <= SMALL_TABLE_BYTES:
+            return combine(rows)
+        return in_bounded_tasks(rows, key, combine, probe(like.select(*key)))
 
 
 Source = str | Tables
