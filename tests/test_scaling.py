@@ -130,3 +130,10 @@ def test_tasks_stay_small_and_a_flood_of_copies_is_not_dealt_out(
     sizes = [size for _, size in tuples(tasks)]
     assert sum(sizes) == 200_001 and max(sizes) <= 10_000
     assert re.search(r"ENSURE_REQUIREMENTS.*\n.*HashAggregate\(keys=\[line_id", plan_of(distinct))
+
+
+def test_a_load_finds_the_orders_of_lines_and_payments_without_shuffling_them(cycle):
+    load = cycle[load_full_model]
+    assert not re.findall(r"Exchange hashpartitioning\(~(?:order_id|_block)", load.plans)
+    files = list(load.store.glob("tables/order_lines/*/*.parquet"))
+    assert files and all(file.name.endswith(".zstd.parquet") for file in files)
