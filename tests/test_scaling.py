@@ -137,3 +137,12 @@ def test_a_load_finds_the_orders_of_lines_and_payments_without_shuffling_them(cy
     assert not re.findall(r"Exchange hashpartitioning\(~(?:order_id|_block)", load.plans)
     files = list(load.store.glob("tables/order_lines/*/*.parquet"))
     assert files and all(file.name.endswith(".zstd.parquet") for file in files)
+
+
+def test_references_are_counted_without_holding_or_sorting_each_id(cycle):
+    accounts = cycle[load_full_model].result
+    by_id = r"(?:HashAggregate\(keys=|SortMergeJoin )\[[^\]]*\bid#"
+    assert not re.findall(by_id, plan_of(accounts))
+    buyers = accounts.where("table_name = 'sales_orders' AND column_name = 'customer_id'")
+    used = len({order["customer_id"] for order in small_shop()["sales_orders"]})
+    assert tuples(buyers.select("parents_used", "orphans")) == [(used, 2)]
