@@ -10,6 +10,7 @@ from tests.made_up import payload_of, record, rows_of, small_shop
 from tests.support import as_text, assert_matches_sql, frame, tuples, write_extracts
 from tillbook.analytics import duckdb_sql as analytics_sql
 from tillbook.analytics.revenue import revenue_cube
+from tillbook.learning.recommendations import most_popular_unbought, product_recommendations
 from tillbook.model import PAYMENTS, SALES_ORDERS
 from tillbook.operators import integrity
 from tillbook.plans import updates
@@ -146,3 +147,24 @@ def test_references_are_counted_without_holding_or_sorting_each_id(cycle):
     buyers = accounts.where("table_name = 'sales_orders' AND column_name = 'customer_id'")
     used = len({order["customer_id"] for order in small_shop()["sales_orders"]})
     assert tuples(buyers.select("parents_used", "orphans")) == [(used, 2)]
+
+
+def test_candidates_are_shuffled_once_on_their_way_to_being_recommended(cluster_like, messy):
+    with written_plans(cluster_like) as plans:
+        assert not product_recommendations(cluster_like, messy).isEmpty()
+    (ranking,) = (plan for plan in plans if "score#" in plan)
+    assert "partial_sum(gain" in ranking.split("Exchange")[0]
+
+
+def test_unbought_best_sellers_are_found_however_many_a_customer_has(spark):
+    bought = {1: [60], 2: range(1, 33), 3: range(1, 34), 4: range(2, 58), 5: range(1, 61)}
+    pairs = [(customer, 100 - rank) for customer, ranks in bought.items() for rank in ranks]
+    known = frame(spark, "customer_id long, product_id long", pairs)
+    popularity = spark.range(1, 61).selectExpr("100 - id product_id", "id rank", "1 / id share")
+    wanted = [
+        (customer, 100 - rank)
+        for customer, ranks in bought.items()
+        for rank in [free for free in range(1, 61) if free not in ranks][:10]
+    ]
+    found = most_popular_unbought(known, popularity, 10).select("customer_id", "product_id")
+    assert sorted(tuples(found)) == sorted(wanted)

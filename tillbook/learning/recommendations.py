@@ -12,28 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.analytics import facts
-from tillbook.analytics.baskets import baskets_of, supported_pairs
+from tillbook.analytics.baskets import supported_pairs
 from tillbook.learning.training import HOLDOUT_FROM, report_quality
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.grouping import in_bounded_tasks, probe
+from tillbook.operators.joins import lookup, never_broadcast, union_all
 from tillbook.operators.ordering import over_ordered_groups, rank, top_per_group
+from tillbook.operators.pairs import chunk_baskets
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Source, Tables
-from tillbook.workspace import materialize
+from tillbook.workspace import stage
 
 MIN_SHARED_BASKETS = 3
 # A rare product's evidence is discounted as if it had this many more baskets without the partner.
 PRIOR_BASKETS = 5
 _RANKS_PER_ROW = 1024
+# Few customers have bought more than this many of the very best sellers.
+_SPARE_LEADERS = 32
 _PAIR = ["customer_id", "product_id"]
 
 
-def _purchases(tables: Tables, split: date) -> DataFrame:
-    """Each customer and product bought, and whether ``before`` the split, ``after`` it or both."""
+def _bought_lines(tables: Tables, split: date) -> DataFrame:
+    """The lines of customers' completed orders, ``early`` if they were before the split."""
     orders = facts.orders(tables, where=facts.filled("customer_id", "order_date"))
-    early = F.col("order_date") < split
-    bought = lookup(facts.product_lines(tables), orders, "order_id").groupBy(*_PAIR)
-    periods = [F.bool_or(early).alias("before"), F.bool_or(~early).alias("after")]
-    return materialize(bought.agg(*periods))
+    orders = orders.withColumn("early", F.col("order_date") < split)
+    lines = lookup(facts.product_lines(tables), orders, "order_id")
+    return stage(lines.select("order_id", *_PAIR, "early"), compression="zstd")
+
+
+def _purchases(lines: DataFrame) -> DataFrame:
+    """Each customer and product bought, and whether ``before`` the split, ``after`` it or both."""
+    periods = [F.bool_or("early").alias("before"), F.bool_or(~F.col("early")).alias("after")]
+    purchases = lines.groupBy(*_PAIR).agg(*periods)
+    return stage(purchases.sortWithinPartitions("customer_id"), compression="zstd")
 
 
 def _popularity(known: DataFrame, customers: int) -> DataFrame:
@@ -43,9 +53,9 @@ def _popularity(known: DataFrame, customers: int) -> DataFrame:
     return ranked.select("product_id", "rank", (F.col("count") / customers).alias("share"))
 
 
-def _associations(tables: Tables, split: date, min_gain: float) -> DataFrame:
+def _associations(lines: DataFrame, min_gain: float) -> DataFrame:
     """By what ``gain`` the ``bought`` product raises the chance of ``product_id`` in its basket."""
-    chunks = baskets_of(tables, facts.filled("customer_id") & (F.col("order_date") < split))
+    chunks = chunk_baskets(lines.selectExpr("order_id AS basket", "product_id AS item"))
     baskets = chunks.where("is_first").count()
     directions = [
         F.struct(
@@ -63,7 +73,23 @@ def _associations(tables: Tables, split: date, min_gain: float) -> DataFrame:
 
 
 def most_popular_unbought(known: DataFrame, popularity: DataFrame, size: int) -> DataFrame:
-    """For each customer, the ``size`` best-ranked products that they did not buy.
+    """Each customer's ``size`` best-ranked products that they did not buy, with their ``share``.
+
+    Nearly all find them on a short list of leaders. Only the others search the whole ranking.
+    """
+    leaders = F.broadcast(popularity.where(F.col("rank") <= size + _SPARE_LEADERS))
+    by_customer = known.join(leaders, "product_id", "left").groupBy("customer_id")
+    taken = stage(by_customer.agg(F.collect_list("rank").alias("taken")))
+    has_enough = F.size("taken") <= _SPARE_LEADERS
+    free = F.array_except(F.sequence(F.lit(1), F.lit(size + _SPARE_LEADERS)), "taken")
+    ranks = taken.where(has_enough).withColumn("rank", F.explode(F.slice(free, 1, size)))
+    others = stage(taken.where(~has_enough).select("customer_id"))
+    searched = _search_ranking(lookup(known, others, "customer_id", "left_semi"), popularity, size)
+    return ranks.join(leaders, "rank").select(*_PAIR, "share").union(searched)
+
+
+def _search_ranking(known: DataFrame, popularity: DataFrame, size: int) -> DataFrame:
+    """What :func:`most_popular_unbought` returns, however much a customer bought.
 
     Whoever bought n products finds them among the first n + ``size``, so the work is linear in the
     purchases. A long run of ranks is unrolled in chunks, on different tasks.
@@ -76,13 +102,45 @@ def most_popular_unbought(known: DataFrame, popularity: DataFrame, size: int) ->
     )
     last = F.least("depth", F.col("first") + _RANKS_PER_ROW - 1)
     ranks = chunks.select("customer_id", F.explode(F.sequence("first", last)).alias("rank"))
-    unbought = lookup(ranks, popularity, "rank").join(known, _PAIR, "left_anti")
-    return top_per_group(unbought, ["customer_id"], ["rank"], size).select(*_PAIR)
+    unbought = lookup(ranks, popularity, "rank").join(never_broadcast(known), _PAIR, "left_anti")
+    return top_per_group(unbought, ["customer_id"], ["rank"], size).select(*_PAIR, "share")
+
+
+def _best_offers(
+    known: DataFrame, baseline: DataFrame, popularity: DataFrame, associations: DataFrame, size: int
+) -> DataFrame:
+    """Each customer's ``size`` best candidates, summed, sifted and ranked after a single shuffle.
+
+    Candidates far outnumber the purchases, so they get their ``share`` before they multiply.
+    """
+    # Purchases stream past the model, so those of a best seller are never held or sorted.
+    partners = lookup(associations, popularity, "product_id").hint("shuffle_hash")
+
+    def candidates(bought: DataFrame, popular: DataFrame) -> DataFrame:
+        parts = [
+            lookup(bought.withColumnRenamed("product_id", "bought"), partners, "bought"),
+            popular.withColumn("gain", F.lit(0.0)),
+            bought,
+        ]
+        return union_all(parts).select(*_PAIR, "share", "gain")
+
+    def best(rows: DataFrame) -> DataFrame:
+        # Rounding hides the order in which the gains were added up, so that ties stay ties.
+        score = F.round(F.max("share") + F.sum("gain"), 9).alias("score")
+        # Only the row of a purchase has no gain.
+        is_new = F.every(F.isnotnull("gain")).alias("is_new")
+        scored = rows.groupBy(*_PAIR).agg(score, F.max("share").alias("share"), is_new)
+        order = [F.desc("score"), F.desc("share"), "product_id"]
+        return top_per_group(scored.where("is_new"), ["customer_id"], order, size)
+
+    probed = candidates(probe(known), probe(baseline))
+    offers = in_bounded_tasks(candidates(known, baseline), ["customer_id"], best, probed)
+    return offers.select("customer_id", "place", "product_id", "score")
 
 
 def _against_baseline(ours: DataFrame, baseline: DataFrame, later: DataFrame) -> DataFrame:
     offers = union_all([ours.select(*_PAIR, F.lit(True).alias("ours")), baseline]).fillna(False)
-    outcomes = offers.join(later.withColumn("hit", F.lit(True)), _PAIR, "left")
+    outcomes = offers.join(never_broadcast(later.withColumn("hit", F.lit(True))), _PAIR, "left")
     per_product = outcomes.groupBy("ours", "product_id").agg(F.count("hit").alias("hits"))
     return per_product.selectExpr(
         "coalesce(sum(hits) FILTER (WHERE ours), 0) AS hits",
@@ -109,27 +167,16 @@ def product_recommendations(
     raise it. The chances from one product add up to its mean basket size, so few pass the default.
     """
     tables = Tables.of(spark, source)
-    purchases = _purchases(tables, split)
+    lines = _bought_lines(tables, split)
+    purchases = _purchases(lines)
     known = purchases.where("before").select(*_PAIR)
     store = Store.at(spark, target)
     with store.change() as change:
         customers = known.select("customer_id").distinct().count()
         popularity = change.replace("popularity", _popularity(known, customers))
-        associations = change.replace("associations", _associations(tables, split, min_gain))
-        baseline = materialize(most_popular_unbought(known, popularity, size))
-        suggested = lookup(known.withColumnRenamed("product_id", "bought"), associations, "bought")
-        candidates = (
-            union_all([suggested, baseline.withColumn("gain", F.lit(0.0))])
-            .groupBy(*_PAIR)
-            .agg(F.sum("gain").alias("gain"))
-            .join(known, _PAIR, "left_anti")
-        )
-        # Rounding hides the order in which the gains were added up, so that ties stay ties.
-        scored = lookup(candidates, popularity, "product_id").withColumn(
-            "score", F.round(F.col("share") + F.col("gain"), 9)
-        )
-        best = top_per_group(scored, ["customer_id"], [F.desc("score"), "rank"], size)
-        best = best.select("customer_id", "place", "product_id", "score")
+        associations = change.replace("associations", _associations(lines.where("early"), min_gain))
+        baseline = stage(most_popular_unbought(known, popularity, size))
+        best = _best_offers(known, baseline, popularity, associations, size)
         ours = change.replace("recommendations", best)
         later = purchases.where("after").select(*_PAIR)
         report_quality(change, _against_baseline(ours, baseline, later))

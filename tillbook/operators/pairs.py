@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import lookup, never_broadcast, union_all
 from tillbook.operators.ordering import top_per_group
 from tillbook.workspace import stage
 
@@ -25,21 +25,21 @@ def _chunk_count(size: Column, chunk_size: int = CHUNK_SIZE) -> Column:
     return F.ceil(size / chunk_size)
 
 
-def chunk_baskets(entries: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Gather rows of ``basket`` and ``item`` ids, for the ``wanted`` baskets, into sorted sets.
+def chunk_baskets(entries: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Gather rows of ``basket`` and ``item`` ids into sorted sets, of all or ``wanted`` baskets.
 
     A basket is one row of ``items``, or several if it is large, so that no set grows far beyond
     :data:`CHUNK_SIZE`. ``basket_size`` counts its entries, repeats included. ``is_first`` marks one
     of its rows, so that baskets can be counted without a shuffle. The result is a scratch table.
     """
-    baskets = (
-        entries.groupBy("basket")
-        .agg(F.count("*").alias("basket_size"), F.min("item").alias("first_item"))
-        .join(wanted, "basket", "left_semi")
+    baskets = entries.groupBy("basket").agg(
+        F.count("*").alias("basket_size"), F.min("item").alias("first_item")
     )
+    if wanted is not None:
+        baskets = baskets.join(wanted, "basket", "left_semi")
     chunk = F.pmod(F.xxhash64("item"), _chunk_count(F.col("basket_size"))).alias("chunk")
     return stage(
-        lookup(entries, baskets, "basket")
+        lookup(entries, never_broadcast(baskets), "basket")
         .groupBy("basket", "basket_size", chunk)
         .agg(
             F.sort_array(F.collect_set("item")).alias("items"),
