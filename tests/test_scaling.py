@@ -9,6 +9,8 @@ import pytest
 from tests.made_up import payload_of, record, rows_of, small_shop
 from tests.support import as_text, assert_matches_sql, frame, tuples, write_extracts
 from tillbook.analytics import duckdb_sql as analytics_sql
+from tillbook.analytics import facts
+from tillbook.analytics.indicators import average_ticket_by_channel
 from tillbook.analytics.revenue import revenue_cube
 from tillbook.learning.recommendations import most_popular_unbought, product_recommendations
 from tillbook.model import PAYMENTS, SALES_ORDERS
@@ -168,3 +170,11 @@ def test_unbought_best_sellers_are_found_however_many_a_customer_has(spark):
     ]
     found = most_popular_unbought(known, popularity, 10).select("customer_id", "product_id")
     assert sorted(tuples(found)) == sorted(wanted)
+
+
+def test_tickets_of_large_tables_are_summed_in_bounded_tasks(spark, messy, all_tables_large):
+    totals = facts.line_totals(Tables.of(spark, messy))
+    assert dealt_by(totals) == {"line_id", "order_id"}
+    assert "ENSURE_REQUIREMENTS" not in plan_of(totals)
+    averages = average_ticket_by_channel(spark, messy)
+    assert assert_matches_sql(averages, messy, analytics_sql.AVERAGE_TICKET_BY_CHANNEL) > 0

@@ -77,7 +77,13 @@ def by_order(tables: Tables, lines: DataFrame, combine: Combine) -> DataFrame:
 def line_totals(tables: Tables) -> DataFrame:
     """``net`` and ``gross`` of the priced lines, summed per order id."""
     amounts = [F.sum("net").alias("net"), F.sum(gross_amount()).alias("gross")]
-    return priced_lines(tables).groupBy("order_id").agg(*amounts)
+
+    def summed(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("order_id").agg(*amounts)
+
+    # Loaded lines lie together by order and collapse as they are read. Dropping copies mixes them.
+    lines = priced_lines(tables)
+    return summed(lines) if tables.unique_keys else by_order(tables, lines, summed)
 
 
 def order_totals(
