@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.support import documents, prose, texts_of
+from tests.llm.support import documents, prose, texts_of, write_corpus
 from tests.support import sample_folder, tuples
 from tillbook.llm import queries
 from tillbook.llm.repeated_bytes import remove_repeated_bytes
@@ -73,3 +73,18 @@ def test_the_sample_matches_brute_force(spark):
     ]
     assert any(row[2] for row in wanted)
     assert sorted(tuples(queries.repeated_byte_removal(spark, folder))) == sorted(wanted)
+
+
+def test_the_remaining_text_follows_the_counts(spark, tmp_path):
+    draw = random.Random(2)
+    long, short = (prose(draw, 90).encode("ascii", "ignore").decode()[:n] for n in (400, 399))
+    # "é" and "è" start with the same byte, so the repeat ends inside them.
+    texts = [f"<{long}>", f"({long}é)", f"[{long}è]", f"<{short}>", f"({short})", "ñ", None]
+    left = ["<>", "(�)", "[�]", f"<{short}>", f"({short})", "ñ", ""]
+    rows = list(enumerate(texts))
+    folder = write_corpus(tmp_path, [(*row, "web") for row in rows], [])
+    wanted = [
+        (doc_id, size, size - len(kept), runs, hashlib.sha256(kept).hexdigest(), text)
+        for (doc_id, size, runs, kept), text in zip(brute_force(rows, 400), left, strict=True)
+    ]
+    assert sorted(tuples(queries.texts_without_repeated_bytes(spark, folder))) == wanted
